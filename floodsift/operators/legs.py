@@ -1,0 +1,185 @@
+"""Fixed-size, mergeable summaries of a flow's packets.
+
+Gaps between packets follow the order of arrival, which would put a whole flood into one sorted task.
+Instead a conversation is cut into *pieces* of consecutive packets, and each side of a piece is reduced
+to one *leg*. A leg remembers its first and last packet, so the gaps between pieces can be restored
+exactly. The same merge joins the slices of a table, the captures of a flow table and the batches of
+a stream.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from floodsift.functions.numbers import ratio
+from floodsift.functions.sql import named
+from floodsift.operators.conversations import (
+    FLAG_COUNTS,
+    FLOW_ID,
+    HASHED_CONVERSATION,
+    IS_LOOP,
+    ORIENTED_KEY,
+    by_conversation,
+    gap,
+)
+from floodsift.operators.slices import EARLIER_ROWS, ROWS_SO_FAR, over, slice_by_number
+
+# Of two legs that begin with copies of one packet, the one that leads its piece came first.
+LEG_ORDER = "first_seq, leads DESC"
+
+# Each measure of a leg: how packets give it, and how consecutive legs give it.
+_MEASURES = {
+    "leads": ("bool_or(place = 1)", "bool_or(place = 1)"),
+    "opens_with_reply": ("min_by(is_reply, seq)", "min_by(opens_with_reply, place)"),
+    "first_seq": ("min(seq)", "min(first_seq)"),
+    "last_seq": ("max(seq)", "max(last_seq)"),
+    "first_us": ("min_by(ts_us, seq)", "min_by(first_us, place)"),
+    "last_us": ("max_by(ts_us, seq)", "max_by(last_us, place)"),
+    "start_us": ("min(ts_us)", "min(start_us)"),
+    "end_us": ("max(ts_us)", "max(end_us)"),
+    "packets": ("count(*)", "sum(packets)"),
+    "bytes": ("sum(length)", "sum(bytes)"),
+    "header_bytes": ("sum(header_length)", "sum(header_bytes)"),
+    "min_length": ("min(length)", "min(min_length)"),
+    "first_window": (
+        "min_by(tcp_window, nvl2(tcp_window, seq, NULL))",
+        "min_by(first_window, nvl2(first_window, place, NULL))",
+    ),
+    **{name: (count, f"sum({name})") for name, count in FLAG_COUNTS.items()},
+    "flow_gap_sum": ("coalesce(sum(flow_gap), 0)", "sum(flow_gap_sum + coalesce(flow_bridge, 0))"),
+    "gap_sum": ("coalesce(sum(side_gap), 0)", "sum(gap_sum + coalesce(bridge, 0))"),
+    "gap_max": ("coalesce(max(side_gap), 0)", "max(greatest(gap_max, bridge))"),
+    # Squared deviations from the mean gap, which unlike plain squares stay exact for a steady flood.
+    "gap_scatter": (
+        "coalesce(var_pop(side_gap) * (count(*) - 1), 0)",
+        "sum(gap_scatter + (packets - 1) * leg_offset * leg_offset + coalesce(bridge_offset * bridge_offset, 0))",
+    ),
+}
+
+LEG_COLUMNS = ("from_a", *_MEASURES)
+
+
+def _last_of_same_side(time_us: str, earlier: str) -> str:
+    of_a = f"last(if(from_a, {time_us}, NULL), true) {earlier}"
+    of_b = f"last(if(from_a, NULL, {time_us}), true) {earlier}"
+    return f"if(from_a, {of_a}, {of_b})"
+
+
+def summarize_pieces(keyed: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """The legs of each piece; the ``piece`` columns tell a conversation's pieces apart.
+
+    In a loop the piece's first packet becomes a leg of its own, since it may prove to be the one
+    backward packet of the flow.
+    """
+    keys = [*HASHED_CONVERSATION, *piece]
+    earlier = over(keys, "seq", EARLIER_ROWS)
+    placed = keyed.selectExpr(
+        "*",
+        f"count(*) {earlier} + 1 AS place",
+        f"last(ts_us) {earlier} AS previous_us",
+        f"{_last_of_same_side('ts_us', earlier)} AS same_side_us",
+    )
+    gaps = placed.selectExpr(
+        "* EXCEPT (from_a)",
+        f"from_a OR (place = 1 AND {IS_LOOP}) AS from_a",
+        f"double({gap('ts_us', 'previous_us')}) AS flow_gap",
+        f"double(if(place = 2 AND {IS_LOOP}, NULL, {gap('ts_us', 'same_side_us')})) AS side_gap",
+    )
+    measures = {name: of_packets for name, (of_packets, _) in _MEASURES.items()}
+    return gaps.groupBy(*keys, "from_a").agg(*named(**measures)).drop(*piece)
+
+
+def packet_legs(packets: DataFrame) -> DataFrame:
+    """The legs of normalized packets, at most two per conversation and slice of the arrival order."""
+    return summarize_pieces(slice_by_number(by_conversation(packets), "seq"), ["slice"])
+
+
+def merge_legs(legs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Reduce each flow to one leg per direction, marked ``forward`` or not.
+
+    A flow is a conversation, further divided by the ``within`` columns. The result can be merged
+    again with the legs of packets that arrived before or after.
+    """
+    flow = [*HASHED_CONVERSATION, *within]
+    earlier, so_far = over(flow, LEG_ORDER, EARLIER_ROWS), over(flow, LEG_ORDER, ROWS_SO_FAR)
+    placed = legs.selectExpr(
+        "*",
+        f"count(*) {so_far} AS place",
+        f"first(opens_with_reply) {so_far} AS opened_by_reply",
+        f"first(from_a) {so_far} AS opened_by_a",
+        f"max_by(last_us, last_seq) {earlier} AS previous_us",
+        f"{_last_of_same_side('last_us', earlier)} AS same_side_us",
+    )
+    bridged = placed.selectExpr(
+        "* EXCEPT (from_a)",
+        f"if({IS_LOOP}, place = 1 AND opened_by_reply, from_a) AS from_a",
+        f"opened_by_a != opened_by_reply AND NOT {IS_LOOP} AS source_is_a",
+        f"if(leads, {gap('first_us', 'previous_us')}, NULL) AS flow_bridge",
+        f"""CASE WHEN NOT {IS_LOOP} THEN {gap("first_us", "same_side_us")}
+                 WHEN place > 2 OR NOT opened_by_reply THEN {gap("first_us", "previous_us")} END AS bridge""",
+    )
+    side = over([*flow, "from_a"])
+    centered = bridged.selectExpr(
+        "*", f"sum(gap_sum + coalesce(bridge, 0)) {side} / greatest(sum(packets) {side} - 1, 1) AS mean_gap"
+    ).selectExpr(
+        "*",
+        "from_a = source_is_a AS forward",
+        f"{ratio('gap_sum', 'packets - 1')} - mean_gap AS leg_offset",
+        "bridge - mean_gap AS bridge_offset",
+    )
+    measures = {name: of_legs for name, (_, of_legs) in _MEASURES.items()}
+    return centered.groupBy(*flow, "forward", "from_a").agg(*named(**measures))
+
+
+def flows_of_legs(merged: DataFrame, within: Sequence[str] = (), keep_legs: bool = False) -> DataFrame:
+    """One oriented row per flow of merged legs: the assembled flow's columns and its gap statistics.
+
+    With ``keep_legs`` the row also holds what :func:`legs_of_flows` needs to give the legs back.
+    """
+
+    def forward(measure: str, otherwise: int = 0) -> str:
+        return f"coalesce(max(if(forward, {measure}, NULL)), {otherwise})"
+
+    def backward(measure: str, otherwise: int = 0) -> str:
+        return f"coalesce(max(if(forward, NULL, {measure})), {otherwise})"
+
+    totals = {
+        "start_ts": "timestamp_micros(min(start_us))",
+        "end_ts": "timestamp_micros(max(end_us))",
+        "duration_us": "max(end_us) - min(start_us)",
+        "packet_count": "sum(packets)",
+        "fwd_packets": forward("packets"),
+        "bwd_packets": backward("packets"),
+        "total_bytes": "sum(bytes)",
+        "fwd_header_bytes": forward("header_bytes"),
+        "bwd_header_bytes": backward("header_bytes"),
+        **{name: f"sum({name})" for name in FLAG_COUNTS},
+        "init_win_fwd": forward("first_window", -1),
+        "init_win_bwd": backward("first_window", -1),
+        "first_seq": "min(first_seq)",
+        "min_length": "min(min_length)",
+        "fwd_min_length": forward("min_length"),
+        "fwd_bytes": forward("bytes"),
+        "flow_gap_sum": "sum(flow_gap_sum)",
+        "fwd_gap_sum": forward("gap_sum"),
+        "fwd_gap_scatter": forward("gap_scatter"),
+        "bwd_gap_sum": backward("gap_sum"),
+        "bwd_gap_max": backward("gap_max"),
+    }
+    legs = {"legs": f"collect_list(struct({', '.join(LEG_COLUMNS)}))"} if keep_legs else {}
+    conversation = [name for name in HASHED_CONVERSATION if keep_legs and name != "protocol"]
+    return (
+        merged.groupBy(*HASHED_CONVERSATION, *within)
+        .agg(*named(source_is_a="bool_or(from_a = forward)", **totals, **legs))
+        .selectExpr(*ORIENTED_KEY, f"{FLOW_ID} AS flow_id", *totals, *conversation, *legs)
+    )
+
+
+def legs_of_flows(flows: DataFrame) -> DataFrame:
+    """The one or two legs that each flow row has kept."""
+    return flows.selectExpr(*HASHED_CONVERSATION, "inline(legs)")
+
+
+def flow_statistics(packets: DataFrame) -> DataFrame:
+    """Everything that the model features need to know about each flow of the normalized packets."""
+    return flows_of_legs(merge_legs(packet_legs(packets)))
