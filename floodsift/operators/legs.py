@@ -94,6 +94,18 @@ def packet_legs(packets: DataFrame) -> DataFrame:
     return summarize_pieces(slice_by_number(by_conversation(packets), "seq"), ["slice"])
 
 
+def burst_legs(packets: DataFrame, timeout_us: int) -> DataFrame:
+    """Like :func:`packet_legs`, but a piece also ends where the time jumps by more than the timeout.
+
+    Each piece then lies within one session, however later packets extend or unite the sessions.
+    """
+    keys = [*HASHED_CONVERSATION, "slice"]
+    jumps = slice_by_number(by_conversation(packets), "seq").selectExpr(
+        "*", f"abs(ts_us - lag(ts_us) {over(keys, 'seq')}) > {timeout_us} AS jumps"
+    )
+    return summarize_pieces(jumps.selectExpr("*", f"count_if(jumps) {over(keys, 'seq')} AS burst"), ["slice", "burst"])
+
+
 def merge_legs(legs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Reduce each flow to one leg per direction, marked ``forward`` or not.
 

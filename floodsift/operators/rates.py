@@ -11,6 +11,7 @@ from floodsift.operators.sketches import frequent_values
 from floodsift.operators.slices import over
 
 WINDOW_METRICS = ("packets_per_s", "bytes_per_s", "mean_packet_size", "syn_ack_ratio", "entropy_bits")
+WINDOW_MIX = ("source_count", "top_source_share", "syn_share", "udp_share", "icmp_share")
 
 # 2^13 registers give a relative standard error of 1.15%; small groups are counted almost exactly.
 _DISTINCT_SKETCH_BITS = 13
@@ -60,7 +61,7 @@ def syn_ack_ratio(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS)
 
 
 def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window: ``packet_count``, ``source_count`` and the ``WINDOW_METRICS``.
+    """Per window: ``packet_count``, the ``WINDOW_METRICS`` and the ``WINDOW_MIX``.
 
     Works on a table and on a watermarked stream, where rows without ``seq`` are heartbeats that count
     for nothing.
@@ -71,6 +72,8 @@ def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
             bytes="sum(nvl2(seq, length, 0))",
             syns="count_if(protocol = 'TCP' AND syn)",
             acks="count_if(protocol = 'TCP' AND ack)",
+            udp="count_if(protocol = 'UDP')",
+            icmp="count_if(protocol = 'ICMP')",
         )
     )
     per_window = (
@@ -83,16 +86,20 @@ def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
                 byte_count="sum(bytes)",
                 syn_ack_ratio="try_divide(sum(syns), sum(acks))",
                 concentration="sum(packets * log2(packets))",
+                top_source_share="max(packets) / sum(packets)",
+                syn_share="sum(syns) / sum(packets)",
+                udp_share="sum(udp) / sum(packets)",
+                icmp_share="sum(icmp) / sum(packets)",
             )
         )
     )
     return per_window.selectExpr(
         "window.start AS window_start",
         "packet_count",
-        "source_count",
         *windows.rates(),
         "syn_ack_ratio",
         "if(source_count = 1, 0D, log2(packet_count) - concentration / packet_count) AS entropy_bits",
+        *WINDOW_MIX,
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodsift.operators import features, flows, gaps, packets, subnets
 from floodsift.operators.flows import FLOW_COLUMNS, FLOW_TIMEOUT_SECONDS
 from floodsift.operators.legs import flow_statistics
+from floodsift.operators.slices import equal_ranges
 from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
 from floodsift.sinks.flow_table import FlowTable
@@ -89,10 +90,7 @@ def merge_flow_table(spark: SparkSession, data_dir: str, output: str | None = No
     The ranges depend only on the packets, so a rerun into the same folder resumes where it stopped.
     """
     arrived = normalize_packets(spark, data_dir)
-    first, last = arrived.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
-    width = (last - first) // captures + 1
     table = FlowTable(spark, f"{output_folder(spark, output, 'flow-table')}/flows")
-    for start in range(first, first + captures * width, width):
-        stop = start + width - 1
-        table.merge(f"seq_{start}_to_{stop}", arrived.where(f"seq >= {start} AND seq <= {stop}"))
+    for capture in equal_ranges(arrived, "seq", captures):
+        table.merge(capture, arrived.where(capture))
     return table.read().select(*FLOW_COLUMNS)
