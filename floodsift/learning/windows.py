@@ -1,7 +1,7 @@
 """Telling kinds of flood from a window's rates, SYN ratio, source entropy and packet mix.
 
 Nobody labels windows, but flows are labeled. So a flow model teaches a window model: it types every
-flow, the flows' packets vote on their windows, and a forest learns those votes from the window
+session, the sessions' packets vote on their windows, and a forest learns those votes from the window
 metrics. The window model then needs no flow state at all, which is what runs out first in a flood.
 """
 
@@ -12,11 +12,11 @@ from floodsift.functions.times import floor_to, micros
 from floodsift.learning.bundle import Bundle
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.learning.trainer import Trainer, classes_of
-from floodsift.operators.conversations import CONVERSATION, by_conversation
+from floodsift.operators.conversations import CONVERSATION
 from floodsift.operators.features import with_features
 from floodsift.operators.joins import Lookup
-from floodsift.operators.legs import flows_of_legs, merge_legs, packet_legs
-from floodsift.operators.rates import WINDOW_METRICS, WINDOW_MIX, SlidingWindows, window_metrics
+from floodsift.operators.legs import session_statistics, with_sessions
+from floodsift.operators.rates import WINDOW_METRICS, WINDOW_MIX, SlidingWindows, window_metrics, window_mix
 from floodsift.operators.raw_csv import BENIGN_LABEL
 from floodsift.operators.subnets import MonitoredNetworks
 
@@ -30,12 +30,16 @@ _HELD_OUT = f"pmod({floor_to('unix_micros(window_start)', _BLOCK_US)} div {_BLOC
 def labeled_windows(
     packets: DataFrame, monitored: MonitoredNetworks, flow_model: Bundle, windows: SlidingWindows, flood_share: float
 ) -> DataFrame:
-    """Window metrics with ``flow_verdict``: the commonest flood, if floods sent that share of the packets."""
-    flows = with_features(flows_of_legs(merge_legs(packet_legs(packets)), keep_legs=True), monitored)
+    """Window metrics with ``flow_verdict``: the commonest flood, if floods sent that share of the packets.
+
+    Sessions end at any pause longer than a window, so that a bot's separate bursts are typed one by one.
+    """
+    sessioned, session = with_sessions(packets, micros(windows.length_seconds)), [*CONVERSATION, "session"]
+    flows = with_features(session_statistics(sessioned, keep_key=True), monitored)
     is_flood = f"predicted_type != {literal(BENIGN_LABEL)}"
-    types = Lookup(flow_model.predict_type(flows).select(*CONVERSATION, "predicted_type"))
+    types = Lookup(flow_model.predict_type(flows).select(*session, "predicted_type"))
     votes = (
-        types.join(by_conversation(packets), CONVERSATION, spread_by="seq")
+        types.join(sessioned, session, spread_by="seq")
         .groupBy(windows.column(), "predicted_type")
         .agg(*named(packets="count(*)"))
         .groupBy(*named(window_start="window.start"))
@@ -49,6 +53,7 @@ def labeled_windows(
     verdict = f"coalesce(if(flood_share >= {literal(flood_share)}, commonest_flood, NULL), {literal(BENIGN_LABEL)})"
     return (
         window_metrics(packets, windows)
+        .join(window_mix(packets, windows), "window_start", "left")
         .join(votes, "window_start")
         .selectExpr(
             "window_start", "packet_count", *WINDOW_FEATURES, f"{verdict} AS flow_verdict", f"{_HELD_OUT} AS held_out"

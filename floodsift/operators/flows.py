@@ -130,20 +130,24 @@ def session_columns(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(*ORIENTED_KEY, *_TIMES, *_COUNTS)
 
 
-def flow_sessions(packets: DataFrame, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
-    """Cut conversations wherever they are idle for longer than the timeout; orient each part anew.
+def stretch_of(time_us: str, timeout_us: int) -> str:
+    """The start of a timeout-wide stretch of the clock. A conversation's packets in one share a session."""
+    return floor_to(time_us, timeout_us + 1)
+
 
-    Packets within one timeout-wide stretch of the clock always share a session. They are aggregated
-    first, so the window sees at most one row per stretch however many packets a flood sends.
+def numbered_stretches(keyed: DataFrame, timeout_us: int) -> DataFrame:
+    """``PACKET_TOTALS`` and the ``session`` per conversation and ``stretch``.
+
+    The window sees at most one row per stretch, however many packets a flood sends.
     """
-    timeout_us = micros(timeout_seconds)
-    stretches = (
-        by_conversation(packets)
-        .groupBy(*HASHED_CONVERSATION, *named(stretch=floor_to("ts_us", timeout_us + 1)))
-        .agg(*named(**PACKET_TOTALS))
-    )
-    sessions = with_session_numbers(stretches, HASHED_CONVERSATION, timeout_us)
-    return session_columns(sessions.groupBy(*HASHED_CONVERSATION, "session").agg(*named(**_MERGED_TOTALS)))
+    stretches = keyed.groupBy(*HASHED_CONVERSATION, *named(stretch=stretch_of("ts_us", timeout_us)))
+    return with_session_numbers(stretches.agg(*named(**PACKET_TOTALS)), HASHED_CONVERSATION, timeout_us)
+
+
+def flow_sessions(packets: DataFrame, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
+    """Cut conversations wherever they are idle for longer than the timeout; orient each part anew."""
+    stretches = numbered_stretches(by_conversation(packets), micros(timeout_seconds))
+    return session_columns(stretches.groupBy(*HASHED_CONVERSATION, "session").agg(*named(**_MERGED_TOTALS)))
 
 
 def flow_totals(packets: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from floodsift.operators.conversations import (
     by_conversation,
     gap,
 )
+from floodsift.operators.flows import numbered_stretches, stretch_of
+from floodsift.operators.joins import Lookup
 from floodsift.operators.slices import EARLIER_ROWS, ROWS_SO_FAR, over, slice_by_number
 
 # Of two legs that begin with copies of one packet, the one that leads its piece came first.
@@ -65,13 +67,13 @@ def _last_of_same_side(time_us: str, earlier: str) -> str:
     return f"if(from_a, {of_a}, {of_b})"
 
 
-def summarize_pieces(keyed: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """The legs of each piece; the ``piece`` columns tell a conversation's pieces apart.
+def summarize_pieces(keyed: DataFrame, piece: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The legs of each piece. ``within`` divides a conversation into flows, and ``piece`` a flow into pieces.
 
     In a loop the piece's first packet becomes a leg of its own, since it may prove to be the one
     backward packet of the flow.
     """
-    keys = [*HASHED_CONVERSATION, *piece]
+    keys = [*HASHED_CONVERSATION, *within, *piece]
     earlier = over(keys, "seq", EARLIER_ROWS)
     placed = keyed.selectExpr(
         "*",
@@ -179,7 +181,7 @@ def flows_of_legs(merged: DataFrame, within: Sequence[str] = (), keep_legs: bool
         "bwd_gap_max": backward("gap_max"),
     }
     legs = {"legs": f"collect_list(struct({', '.join(LEG_COLUMNS)}))"} if keep_legs else {}
-    conversation = [name for name in HASHED_CONVERSATION if keep_legs and name != "protocol"]
+    conversation = [name for name in (*HASHED_CONVERSATION, *within) if keep_legs and name != "protocol"]
     return (
         merged.groupBy(*HASHED_CONVERSATION, *within)
         .agg(*named(source_is_a="bool_or(from_a = forward)", **totals, **legs))
@@ -195,3 +197,17 @@ def legs_of_flows(flows: DataFrame) -> DataFrame:
 def flow_statistics(packets: DataFrame) -> DataFrame:
     """Everything that the model features need to know about each flow of the normalized packets."""
     return flows_of_legs(merge_legs(packet_legs(packets)))
+
+
+def with_sessions(packets: DataFrame, timeout_us: int) -> DataFrame:
+    """Normalized packets under their conversation key, each with the number of its ``session``."""
+    keyed, keys = by_conversation(packets), [*HASHED_CONVERSATION, "stretch"]
+    after_a_pause = Lookup(numbered_stretches(keyed, timeout_us).where("session > 0").select(*keys, "session"))
+    stretched = keyed.selectExpr("*", f"{stretch_of('ts_us', timeout_us)} AS stretch")
+    return after_a_pause.join(stretched, keys, spread_by="seq", how="left").fillna({"session": 0})
+
+
+def session_statistics(sessioned: DataFrame, keep_key: bool = False) -> DataFrame:
+    """Like :func:`flow_statistics` for the result of :func:`with_sessions`: each session is a flow."""
+    legs = summarize_pieces(slice_by_number(sessioned, "seq"), ["slice"], ["session"])
+    return flows_of_legs(merge_legs(legs, ["session"]), ["session"], keep_legs=keep_key)

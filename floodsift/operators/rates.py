@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.functions.sql import literal, named
-from floodsift.functions.times import MICROS_PER_MINUTE, micros, minute_start_us
+from floodsift.functions.times import MICROS_PER_MINUTE, floor_to, micros, minute_start_us
 from floodsift.operators.sketches import frequent_values
 from floodsift.operators.slices import over
 
 WINDOW_METRICS = ("packets_per_s", "bytes_per_s", "mean_packet_size", "syn_ack_ratio", "entropy_bits")
-WINDOW_MIX = ("source_count", "top_source_share", "syn_share", "udp_share", "icmp_share")
+
+# A source bursts when it sends this many packets within one tick.
+_BURST_PACKETS = 3
+_BURST_TICK_US = 10_000
+
+# The shares of a window's packets that are of some kind, given the counts per source and tick.
+WINDOW_MIX = {
+    "syn_share": "syns",
+    "udp_share": "udp",
+    "icmp_share": "icmp",
+    "burst_share": f"if(packets >= {_BURST_PACKETS}, packets, 0)",
+    **{f"{kind}_burst_share": f"if({kind} >= {_BURST_PACKETS}, {kind}, 0)" for kind in ("tcp", "udp", "icmp")},
+}
 
 # 2^13 registers give a relative standard error of 1.15%; small groups are counted almost exactly.
 _DISTINCT_SKETCH_BITS = 13
@@ -61,7 +73,7 @@ def syn_ack_ratio(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS)
 
 
 def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window: ``packet_count``, the ``WINDOW_METRICS`` and the ``WINDOW_MIX``.
+    """Per window: ``packet_count``, ``source_count`` and the ``WINDOW_METRICS``.
 
     Works on a table and on a watermarked stream, where rows without ``seq`` are heartbeats that count
     for nothing.
@@ -72,8 +84,6 @@ def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
             bytes="sum(nvl2(seq, length, 0))",
             syns="count_if(protocol = 'TCP' AND syn)",
             acks="count_if(protocol = 'TCP' AND ack)",
-            udp="count_if(protocol = 'UDP')",
-            icmp="count_if(protocol = 'ICMP')",
         )
     )
     per_window = (
@@ -86,20 +96,29 @@ def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
                 byte_count="sum(bytes)",
                 syn_ack_ratio="try_divide(sum(syns), sum(acks))",
                 concentration="sum(packets * log2(packets))",
-                top_source_share="max(packets) / sum(packets)",
-                syn_share="sum(syns) / sum(packets)",
-                udp_share="sum(udp) / sum(packets)",
-                icmp_share="sum(icmp) / sum(packets)",
             )
         )
     )
     return per_window.selectExpr(
         "window.start AS window_start",
         "packet_count",
+        "source_count",
         *windows.rates(),
         "syn_ack_ratio",
         "if(source_count = 1, 0D, log2(packet_count) - concentration / packet_count) AS entropy_bits",
-        *WINDOW_MIX,
+    )
+
+
+def window_mix(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """Per window the ``WINDOW_MIX``. A bot's burst lasts milliseconds and vanishes in the mean rates."""
+    tick = f"timestamp_micros({floor_to('unix_micros(ts)', _BURST_TICK_US)})"
+    by_protocol = {kind: f"count_if(protocol = '{kind.upper()}')" for kind in ("tcp", "udp", "icmp")}
+    return (
+        packets.groupBy("src_ip", *named(ts=tick))
+        .agg(*named(packets="count(*)", syns="count_if(syn AND NOT ack)", **by_protocol))
+        .groupBy(windows.column())
+        .agg(*named(**{name: f"sum({amount}) / sum(packets)" for name, amount in WINDOW_MIX.items()}))
+        .selectExpr("window.start AS window_start", *WINDOW_MIX)
     )
 
 

@@ -6,8 +6,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from floodsift.functions.times import micros
 from floodsift.operators import audit
+from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
 from floodsift.operators.joins import use_all_cores
+from floodsift.operators.legs import session_statistics, with_sessions
 from floodsift.operators.monitoring import MONITORING_COLUMNS, Detector, as_live_records, run_counts
 from floodsift.operators.packets import frame_counts, frames_as_packets, normalize_packets
 from floodsift.operators.scoring import Trees
@@ -57,6 +60,13 @@ def analyze_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyze_packet_files(spark, *paths)
 
 
+def analyze_sessions(spark: SparkSession, data_dir: str, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
+    """Give each session a monitoring record of its own, so that pauses do not dilute a flood's features."""
+    sessioned = with_sessions(normalize_packets(read_table(spark, data_dir, "packets")), micros(timeout_seconds))
+    analyzed = detector_of(spark, data_dir).analyze_flows(session_statistics(sessioned))
+    return analyzed.select("start_ts", *MONITORING_COLUMNS)
+
+
 def _try_to_audit(audit_log: AuditLog, flows: DataFrame, name: str) -> None:
     try:
         audit_log.append(flows, name)

@@ -9,7 +9,7 @@ from floodsift.functions.times import micros
 from floodsift.operators.conversations import HASHED_CONVERSATION, by_conversation
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS, PACKET_TOTALS, session_columns
 from floodsift.operators.packets import normalize_packets
-from floodsift.operators.rates import DEFAULT_WINDOWS, WINDOW_MIX, SlidingWindows, window_metrics
+from floodsift.operators.rates import DEFAULT_WINDOWS, SlidingWindows, window_metrics
 from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.sinks.batch_table import BatchTable
 from floodsift.sinks.flow_table import FlowTable
@@ -88,5 +88,5 @@ def start_window_metrics(
     interval_seconds: float = 0,
 ) -> list[StreamingQuery]:
     """Append each sliding window's rates, SYN ratio and source entropy to the table ``windows``."""
-    metrics = window_metrics(_watermarked(packets, wait_seconds), windows).drop(*WINDOW_MIX)
+    metrics = window_metrics(_watermarked(packets, wait_seconds), windows).drop("source_count")
     return _start_with_late_count(packets, metrics, output, "windows", wait_seconds, interval_seconds)

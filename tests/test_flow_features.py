@@ -86,6 +86,13 @@ def test_monitoring_records(spark, data_dir):
     assert_rows(monitoring.analyze_packets(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_monitoring_records_of_sessions(spark, data_dir):
+    sessions = analyzed(data_dir, packets_of(data_dir), timeout_seconds=120)
+    expected = [only(session, "start_ts", *MONITORING_COLUMNS) for session in sessions]
+    assert_rows(monitoring.analyze_sessions(spark, data_dir), expected)
+
+
 def test_snapshot_features(spark, data_dir):
     networks, expected = networks_of(data_dir), []
     for row in read_rows(data_dir, "flow_snapshots"):
