@@ -1,6 +1,7 @@
 """IPv4 and IPv6 addresses as fixed-width hexadecimal text, which sorts like the addresses do."""
 
-from floodsift.functions.sql import literal
+from floodsift.functions.sql import let, literal
+from floodsift.functions.text import trimmed
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -10,8 +11,13 @@ _AT_MOST_SEVEN_GROUPS = "(?!(?::*+[^:]++){8})"
 _IPV6 = f"{_GROUP}(?::{_GROUP}){{7}}|{_AT_MOST_SEVEN_GROUPS}(?:{_GROUPS})?::(?:{_GROUPS})?"
 
 
+def _is_all(text: str, pattern: str) -> str:
+    return f"{text} RLIKE {literal('^(?:' + pattern + r')\z')}"
+
+
 def _octets_hex(dotted: str) -> str:
-    number = f"aggregate(split({dotted}, '\\\\.'), 0L, (total, octet) -> total * 256 + int(octet))"
+    octets = (f"bigint(substring_index(substring_index({dotted}, '.', {count}), '.', -1))" for count in (4, 3, 2, 1))
+    number = " | ".join(f"shiftleft({octet}, {8 * place})" for place, octet in enumerate(octets))
     return f"lpad(hex({number}), 8, '0')"
 
 
@@ -19,31 +25,38 @@ def _groups_hex(groups: str) -> str:
     return f"array_join(transform(split({groups}, ':'), part -> if(part = '', '', lpad(part, 4, '0'))), '')"
 
 
-def ipv4_hex(text: str) -> str:
-    """Eight upper-case digits for four decimal numbers without leading zeros, else null."""
-    return f"if({text} RLIKE {literal(rf'^{_IPV4}\z')}, {_octets_hex(text)}, NULL)"
+def _without_dotted_tail(text: str) -> str:
+    """The text with a closing ``:a.b.c.d`` rewritten as two groups."""
+    as_groups = f"concat(regexp_extract({text}, '(?s)^(.*:)'), left(dotted, 4), ':', right(dotted, 4))"
+    return let(f"coalesce({as_groups}, {text})", dotted=ipv4_hex(f"substring_index({text}, ':', -1)"))
 
 
-def without_dotted_tail(text: str) -> str:
-    """The text with a closing ``:a.b.c.d`` rewritten as two IPv6 groups."""
-    tail = f"regexp_replace({_octets_hex(f"substring_index({text}, ':', -1)")}, '^.{{4}}', '$0:')"
-    has_tail = f"contains({text}, ':') AND {text} RLIKE {literal(rf':{_IPV4}\z')}"
-    return f"if({has_tail}, concat(regexp_extract({text}, '(?s)^(.*:)'), {tail}), {text})"
+def ipv4_hex(text: str) -> str:
+    """Eight upper-case digits for four decimal numbers without leading zeros, else null."""
+    return f"if({_is_all(text, _IPV4)}, {_octets_hex(text)}, NULL)"
 
 
 def ipv6_hex(text: str) -> str:
-    """Thirty-two upper-case digits for an IPv6 address written in groups only, else null."""
-    head = _groups_hex(f"split_part({text}, '::', 1)")
-    tail = _groups_hex(f"split_part({text}, '::', 2)")
-    expanded = f"translate(concat(rpad({head}, 32 - length({tail}), '0'), {tail}), 'abcdef', 'ABCDEF')"
-    return f"if({text} RLIKE {literal(rf'^(?:{_IPV6})\z')}, {expanded}, NULL)"
+    """Thirty-two upper-case digits for any standard spelling of an IPv6 address, else null."""
+    expanded = let(
+        "translate(concat(rpad(front, 32 - length(back), '0'), back), 'abcdef', 'ABCDEF')",
+        front=_groups_hex("split_part(grouped, '::', 1)"),
+        back=_groups_hex("split_part(grouped, '::', 2)"),
+    )
+    return let(f"if({_is_all('grouped', _IPV6)}, {expanded}, NULL)", grouped=_without_dotted_tail(text))
 
 
 def address_hex(text: str) -> str:
-    """Either family's digits, for text that has been through :func:`without_dotted_tail`."""
+    """The digits of an address of either family, else null."""
     return f"coalesce({ipv4_hex(text)}, {ipv6_hex(text)})"
 
 
+def host_hex(text: str) -> str:
+    """Like :func:`address_hex`, but the text may be padded, and ``localhost`` means 127.0.0.1."""
+    lenient = f"if({_is_all('bare', '(?i)localhost')}, '7F000001', {address_hex('bare')})"
+    return f"coalesce({ipv4_hex(text)}, {let(lenient, bare=trimmed(text))})"
+
+
 def family(digits: str) -> str:
     """4 or 6, or null without an address."""
     return f"CASE length({digits}) WHEN 8 THEN 4 WHEN 32 THEN 6 END"

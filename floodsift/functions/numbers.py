@@ -1,8 +1,9 @@
 """Reading numbers from text and handling values that are not finite."""
 
 from floodsift.functions.sql import literal
+from floodsift.functions.text import WHITE_SPACE
 
-_PADDING = r"\p{IsWhite_Space}*+"
+_PADDING = f"{WHITE_SPACE}*+"
 _NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?))"
 _NOT_A_NUMBER = r"[+-]?(?i:nan)"
 _INTEGER = r"[+-]?[0-9]++"
@@ -39,6 +40,11 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('inf'))"
 
 
+def all_finite(values: str) -> str:
+    """Whether an array holds no null, NaN or infinity."""
+    return f"(arrays_overlap({values}, array(double('nan'), double('inf'), double('-inf'))) IS FALSE)"
+
+
 def finite_or(value: str, fallback: float | None) -> str:
     """The value if it is finite, else the fallback."""
     return f"if({is_finite(value)}, {value}, {literal(fallback)})"

@@ -1,6 +1,7 @@
 """Turning Python values and names into Spark SQL text, and SQL text into columns."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +26,28 @@ def literal(value: str | bool | int | float | list | tuple | None) -> str:
     return str(value)
 
 
+def constant_array(values: Iterable, element_type: str) -> str:
+    """A long array of numbers or of words without commas. It is one node of the plan, not one per value."""
+    listed = ",".join(map(str, values))
+    items = f"split({literal(listed)}, ',')" if listed else "array()"
+    return f"cast({items} AS ARRAY<{element_type}>)"
+
+
 def one_of(value: str, choices: tuple | list) -> str:
     """Whether the value is among the constants."""
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def let(body: str, **bindings: str) -> str:
+    """The body with each name standing for a value that is computed once; later values may use earlier names.
+
+    Unlike a column of its own, such a value is computed only if its branch of a condition is taken.
+    """
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

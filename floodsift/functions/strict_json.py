@@ -1,53 +1,64 @@
 """Strict JSON objects whose members keep their JSON type, using built-in functions only.
 
 ``from_json`` alone cannot validate a payload: it ignores text after the value, reads ``"5"`` and
-``5`` alike and cannot tell a null member from an absent one. So every scalar is first rewritten as
-a *tagged* string, ``<bare token>:<string content>``. The number 5 becomes ``5:``, the text "5"
-becomes ``:5`` and null becomes ``null:``. An absent member stays SQL null, and an object or array
-keeps its brackets. The functions below read such tagged members.
+``5`` alike and cannot tell a null member from an absent one. So the values that it would confuse
+are first rewritten as *tagged* strings. Every member then arrives as text that shows its type:
+
+=====================  ==========================================
+absent                 SQL null
+number, boolean        as written: ``5``, ``true``
+object, array          with its brackets
+string                 after two colons: ``::5``
+null, NaN, Infinity    between two colons: ``:null:``, ``:NaN:``
+=====================  ==========================================
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from floodsift.functions.numbers import parse_number
-from floodsift.functions.sql import literal, quoted
+from floodsift.functions.sql import let, literal, quoted
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_BARE_TOKEN = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null|NaN|-?Infinity)"
-_SCALAR = rf"{_STRING}|(?<![0-9]){_BARE_TOKEN}(?=[ \t\r\n]*+[,\]}}])"
+_SPACE = r"[ \t\r\n]*+"
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NAME = f'"{_STRING_CONTENT}"{_SPACE}:'
+_NEXT_VALUE_TO_TAG = rf'\G((?:[^"nNI-]++|{_NAME}|-(?!I))*+)(?:(null|NaN|-?Infinity)|"({_STRING_CONTENT})")'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END_MARKER = "end of text"
 
 
-def _fields(names: Iterable[str]) -> str:
-    return ", ".join(f"{quoted(':' + name)}: STRING" for name in names)
+def _struct_of(names: Iterable[str]) -> str:
+    return f"STRUCT<{', '.join(quoted(name) + ': STRING' for name in names)}>"
 
 
 def parse_object(text: str, names: Iterable[str]) -> str:
-    """A struct of the named members, tagged, or null unless the text is exactly one JSON object.
+    """A struct of the named members, or null unless the text is exactly one JSON object.
 
     Bare ``NaN`` and ``Infinity`` are numbers, and of repeated names the last counts. The text is
-    parsed inside an array that ends with a marker. The text cannot forge the marker, whose name has
-    no tag, so finding it in second place proves that nothing followed the object.
+    parsed inside an array that ends with a marker. The text cannot forge the marker, a string without
+    a tag, so finding it in second place proves that nothing followed the object.
     """
-    tagged = f"""regexp_replace({text}, {literal(_SCALAR)}, '"$2:$1"')"""
-    schema = literal(f"ARRAY<STRUCT<marker: STRING, {_fields(names)}>>")
-    pair = f"""from_json(concat('[', {tagged}, ',{{"marker":""}}]'), {schema}, {_STRICT})"""
-    checked = f"transform(array({pair}), pair -> if(get(pair, 1).marker IS NULL, NULL, pair[0]))[0]"
-    return f"if({text} RLIKE {literal(r'^[ \t\r\n]*+[{]')}, {checked}, NULL)"
+    tagged = f"regexp_replace({text}, {literal(_NEXT_VALUE_TO_TAG)}, {literal('$1":$2:$3"')})"
+    ending = literal(f', {{"{_END_MARKER}": "reached"}}]')
+    schema = literal(f"ARRAY<{_struct_of([_END_MARKER, *names])}>")
+    checked = let(
+        f"if({member('get(pair, 1)', _END_MARKER)} = 'reached', pair[0], NULL)",
+        pair=f"from_json(concat('[', {tagged}, {ending}), {schema}, {_STRICT})",
+    )
+    return f"if(startswith({text}, '{{') OR {text} RLIKE {literal('^' + _SPACE + '[{]')}, {checked}, NULL)"
 
 
 def nested_object(value: str, names: Iterable[str]) -> str:
     """A struct of the named members of a member, or null if that member is no object."""
-    return f"if(startswith({value}, '{{'), from_json({value}, {literal(f'STRUCT<{_fields(names)}>')}), NULL)"
+    return f"if(startswith({value}, '{{'), from_json({value}, {literal(_struct_of(names))}), NULL)"
 
 
 def member(struct: str, name: str) -> str:
-    """One tagged member of a parsed object."""
-    return f"{struct}.{quoted(':' + name)}"
+    """One member of a parsed object."""
+    return f"{struct}.{quoted(name)}"
 
 
 def members(struct: str, names: Iterable[str]) -> str:
-    """Several tagged members as an array."""
+    """Several members as an array."""
     return f"array({', '.join(member(struct, name) for name in names)})"
 
 
@@ -58,24 +69,35 @@ def member_count(value: str) -> str:
 
 def is_absent_or_null(value: str) -> str:
     """Whether the member says nothing."""
-    return f"(coalesce({value}, 'null:') = 'null:')"
+    return f"(coalesce({value}, ':null:') = ':null:')"
 
 
 def as_string(value: str) -> str:
     """The member's text if it is a JSON string, else null."""
-    return f"if(startswith({value}, ':'), substring({value}, 2), NULL)"
+    return f"if(startswith({value}, '::'), substring({value}, 3), NULL)"
+
+
+def as_boolean(value: str) -> str:
+    """The member's value if it is ``true`` or ``false``, else null."""
+    return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _start_with_sign_or_digit(least: str, greatest: str) -> str:
+    return f"{least} >= '-' AND {greatest} < ':'"
 
 
 def as_number(value: str) -> str:
-    """The member's value if it is a JSON number, else null."""
-    return f"if(contains('-0123456789IN', left({value}, 1)), double(substring_index({value}, ':', 1)), NULL)"
+    """The member's value if it is a JSON number, else null. Spark hands on an overflow as ``"Infinity"``."""
+    not_finite = f"""nullif(regexp_extract({value}, '^[:"]?(NaN|-?Infinity)'), '')"""
+    return f"double(if({_start_with_sign_or_digit(value, value)}, {value}, {not_finite}))"
 
 
 def as_number_or_number_text(value: str) -> str:
     """The member's value if it is a JSON number or a string that spells one, else null."""
-    return f"if(startswith({value}, ':'), {parse_number(f'substring({value}, 2)')}, {as_number(value)})"
+    return f"if(startswith({value}, '::'), {parse_number(f'substring({value}, 3)')}, {as_number(value)})"
 
 
-def as_boolean(value: str) -> str:
-    """The member's value if it is ``true`` or ``false``, else null."""
-    return f"CASE {value} WHEN 'true:' THEN true WHEN 'false:' THEN false END"
+def as_numbers(values: str, convert: Callable[[str], str]) -> str:
+    """An array of members as DOUBLE. Only an array with more than plain numbers is converted item by item."""
+    all_plain = _start_with_sign_or_digit(f"array_min({values})", f"array_max({values})")
+    return f"if({all_plain}, cast({values} AS ARRAY<DOUBLE>), transform({values}, item -> {convert('item')}))"

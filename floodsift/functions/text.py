@@ -4,19 +4,16 @@ from collections.abc import Iterable
 
 from floodsift.functions.sql import literal
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
+_OUTER_SPACE = rf"^{WHITE_SPACE}++|{WHITE_SPACE}(?<!{WHITE_SPACE}{{2}}){WHITE_SPACE}*+\z"
 _QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
 _CELL_AFTER_COMMA = f",((?:{_QUOTED_PART})?+[^,]*+)"
 
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end; Spark's ``trim`` removes spaces only."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
 
 
 def contains_any(text: str, words: Iterable[str]) -> str:

@@ -1,37 +1,28 @@
 """A trained classifier with everything that it needs to score raw rows."""
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput
-from floodsift.functions.sql import literal
+from floodsift.functions.sql import let, literal
+from floodsift.learning.logistic import LogisticModel
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.sources.storage import publish, read_document, write_document
 
 
-def model_input(values: dict[str, str], features: list[str], scaling: dict[str, list[float]] | None) -> Column:
-    """The feature vector from an expression per feature, standardized by ``[mean, scale]`` if given."""
-    terms = [values[name] for name in features]
-    if scaling:
-        moments = (scaling[name] for name in features)
-        terms = [f"({term} - {literal(mean)}) / {literal(scale)}" for term, (mean, scale) in zip(terms, moments)]
-    return array_to_vector(F.expr(f"array({', '.join(terms)})"))
-
-
 @dataclass(frozen=True)
 class Bundle:
-    """A Spark ML model with its feature order, medians, dropped columns, scaling, classes and notes."""
+    """A model with its feature order, medians, dropped columns, class names and notes."""
 
-    model: classification.ProbabilisticClassificationModel
+    model: LogisticModel | classification.ProbabilisticClassificationModel
     features: list[str]
     preprocessor: Preprocessor
     classes: list
-    scaling: dict[str, list[float]] | None = None
-    metadata: dict = field(default_factory=dict)
+    metadata: dict
 
     def save(self, spark: SparkSession, path: str, **metadata) -> None:
         """Write the bundle to a new folder, which appears only once it is complete."""
@@ -40,13 +31,15 @@ class Bundle:
             "features": self.features,
             "preprocessor": asdict(self.preprocessor),
             "classes": self.classes,
-            "scaling": self.scaling,
             "metadata": self.metadata | metadata,
         }
 
         def write(folder: str) -> None:
-            self.model.save(f"{folder}/model")
             write_document(spark, f"{folder}/manifest.json", manifest)
+            if isinstance(self.model, LogisticModel):
+                write_document(spark, f"{folder}/model.json", asdict(self.model))
+            else:
+                self.model.save(f"{folder}/model")
 
         publish(spark, path, write)
 
@@ -54,7 +47,11 @@ class Bundle:
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         """Read what :meth:`save` wrote."""
         manifest = read_document(spark, f"{path}/manifest.json")
-        model = getattr(classification, manifest.pop("model_class")).load(f"{path}/model")
+        model_class = manifest.pop("model_class")
+        if model_class == LogisticModel.__name__:
+            model = LogisticModel(**read_document(spark, f"{path}/model.json"))
+        else:
+            model = getattr(classification, model_class).load(f"{path}/model")
         return cls(model, preprocessor=Preprocessor(**manifest.pop("preprocessor")), **manifest)
 
     def importances(self) -> dict[str, float]:
@@ -69,7 +66,11 @@ class Bundle:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class. Gaps, text and absent features get their medians."""
-        vector = model_input(self.preprocessor.filled(rows), self.features, self.scaling)
+        filled = self.preprocessor.filled(rows)
+        values = [filled[name] for name in self.features]
+        if isinstance(self.model, LogisticModel):
+            return rows.selectExpr("*", f"{let('array(1 - p, p)', p=self.model.probability(values))} AS probabilities")
+        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
         scored = self.model.transform(rows.withColumn(self.model.getFeaturesCol(), vector))
         probability = self.model.getProbabilityCol()
         added = (self.model.getFeaturesCol(), self.model.getRawPredictionCol(), self.model.getPredictionCol())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodsift.errors import UnusableInput
 from floodsift.functions.numbers import finite_or
 from floodsift.functions.sql import literal, quoted
-from floodsift.operators.quality import ColumnProfile, profile_columns
+from floodsift.operators.quality import ColumnProfile, as_double, profile_columns
 from floodsift.sources.storage import read_document, write_document
 
 
@@ -61,7 +61,7 @@ class Preprocessor:
         """An expression for each kept feature's finite value; one that the rows lack is its median."""
         present = set(rows.columns)
         return {
-            name: finite_or(f"try_cast({quoted(name)} AS DOUBLE)", median) if name in present else literal(median)
+            name: finite_or(as_double(name), median) if name in present else literal(median)
             for name, median in self.medians.items()
         }
 

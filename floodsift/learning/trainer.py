@@ -1,4 +1,4 @@
-"""Fitting Spark ML classifiers on one set of training rows."""
+"""Fitting classifiers on one set of training rows."""
 
 import math
 import time
@@ -6,18 +6,15 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput
 from floodsift.functions.sql import literal, named
-from floodsift.learning.bundle import Bundle, model_input
+from floodsift.learning.bundle import Bundle
+from floodsift.learning.logistic import fit_logistic
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.operators.joins import collect_at_most
 from floodsift.operators.sampling import DEFAULT_SEED
@@ -27,6 +24,10 @@ from floodsift.sources.storage import materialize
 BINARY_CLASSES = (0, 1)
 MAX_CLASSES = 1000
 FOREST_TREES = 100
+BOOSTED_TREES = 10
+
+# Each level of a tree costs a scan of the training rows.
+DEFAULT_MAX_DEPTH = 8
 
 # Every pass of a fit costs a task per partition, so small sets use few and large ones fill the cluster.
 _FEWEST_ROWS_PER_TASK = 4_000
@@ -40,19 +41,15 @@ _COLUMNS = {
 }
 
 
-def _estimator(kind: str, row_count: int, seed: int) -> Estimator:
-    """The logistic penalty is half the squared weights against the loss summed, not averaged, over rows."""
+def _estimator(kind: str, max_depth: int, seed: int) -> Estimator:
     match kind:
-        case "logistic":
-            return LogisticRegression(
-                **_COLUMNS, family="binomial", maxIter=1000, regParam=1 / row_count, standardization=False, tol=1e-5
-            )
         case "tree":
-            return DecisionTreeClassifier(**_COLUMNS, maxDepth=10, maxBins=64, minInstancesPerNode=2, seed=seed)
+            return DecisionTreeClassifier(**_COLUMNS, maxDepth=max_depth, maxBins=64, minInstancesPerNode=2, seed=seed)
         case "forest":
-            return RandomForestClassifier(**_COLUMNS, numTrees=FOREST_TREES, maxDepth=10, maxBins=32, seed=seed)
+            return RandomForestClassifier(**_COLUMNS, numTrees=FOREST_TREES, maxDepth=max_depth, seed=seed)
         case "boosted":
-            return GBTClassifier(**_COLUMNS, maxIter=15, maxDepth=5, stepSize=0.3, minInstancesPerNode=5, seed=seed)
+            shallow = {"maxDepth": min(max_depth, 5), "minInstancesPerNode": 5}
+            return GBTClassifier(**_COLUMNS, **shallow, maxIter=BOOSTED_TREES, stepSize=0.4, seed=seed)
     raise UnusableInput(f"Unknown model {kind!r}; choose logistic, tree, forest or boosted.")
 
 
@@ -77,8 +74,9 @@ class Trainer:
         target: str = "label",
         classes: Sequence = BINARY_CLASSES,
         seed: int = DEFAULT_SEED,
+        max_depth: int = DEFAULT_MAX_DEPTH,
     ):
-        self.preprocessor, self.classes, self.seed = preprocessor, list(classes), seed
+        self.preprocessor, self.classes, self.seed, self.max_depth = preprocessor, list(classes), seed, max_depth
         self._fitted: dict[tuple, Bundle] = {}
         examples = rows.where(f"{target} IS NOT NULL")
         self.row_count = examples.count()
@@ -123,15 +121,22 @@ class Trainer:
 
     def _fit(self, kind: str, features: list[str]) -> Bundle:
         started = time.perf_counter()
-        scaling = {name: self.scaling[name] for name in features} if kind == "logistic" else None
-        values = {name: f"filled[{place}]" for place, name in enumerate(self.preprocessor.features)}
+        chosen = ", ".join(f"filled[{self.preprocessor.features.index(name)}]" for name in features)
+        examples = self.examples.selectExpr(f"array({chosen}) AS features", "class_index", "copies")
+        if kind == "logistic":
+            means, scales = zip(*(self.scaling[name] for name in features))
+            model = fit_logistic(examples, list(means), list(scales))
+        else:
+            model = _estimator(kind, self.max_depth, self.seed).fit(self._described(examples, len(features)))
+        seconds = time.perf_counter() - started
+        notes = {"model": kind, "train_rows": self.row_count, "train_seconds": seconds, "seed": self.seed}
+        return Bundle(model, features, self.preprocessor, self.classes, notes)
+
+    def _described(self, examples: DataFrame, width: int) -> DataFrame:
+        """Vectors with the metadata that saves Spark ML a scan for their width and one for the classes."""
         class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
-        examples = self.examples.select(
-            model_input(values, features, scaling).alias("model_input", metadata={"ml_attr": {"num_attrs": len(features)}}),
+        return examples.select(
+            array_to_vector("features").alias("model_input", metadata={"ml_attr": {"num_attrs": width}}),
             F.col("class_index").alias("class_index", metadata=class_count),
             "copies",
         )
-        model = _estimator(kind, self.row_count, self.seed).fit(examples)
-        seconds = time.perf_counter() - started
-        notes = {"model": kind, "train_rows": self.row_count, "train_seconds": seconds, "seed": self.seed}
-        return Bundle(model, features, self.preprocessor, self.classes, scaling, notes)

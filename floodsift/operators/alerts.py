@@ -27,7 +27,7 @@ RAISED_ALERT = {
 IS_ATTACK = "(upper(prediction) = 'DDOS')"
 NEEDS_ALERT = f"({IS_ATTACK} OR upper(risk_level) = 'HIGH')"
 
-_CLEAN_STATUS = f"upper({trimmed('status')})"
+_CLEAN_STATUS = f"if({one_of('status', STATUSES)}, status, upper({trimmed('status')}))"
 
 
 def raise_alerts(records: DataFrame) -> DataFrame:

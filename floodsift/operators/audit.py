@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from floodsift.errors import require_columns
 from floodsift.functions import strict_json
-from floodsift.functions.numbers import is_finite
-from floodsift.functions.sql import literal, named
+from floodsift.functions.numbers import all_finite, is_finite
+from floodsift.functions.sql import let, literal, named
 from floodsift.operators.scoring import Trees, score_with_tree
 from floodsift.operators.slices import EARLIER_ROWS, ROWS_SO_FAR, over, slice_by_order
 from floodsift.schemas import MODEL_FEATURE_NAMES, MODEL_FEATURES
@@ -19,16 +19,17 @@ def check_audit_lines(lines: DataFrame) -> DataFrame:
     """
     features = strict_json.member("entry", "features")
     entry = strict_json.parse_object("line_text", ["prediction", "features"])
-    given = strict_json.members("logged", MODEL_FEATURE_NAMES)
-    read = (
-        lines.selectExpr("line_id", f"explode(array({entry})) AS entry")
-        .selectExpr("*", f"{strict_json.nested_object(features, MODEL_FEATURE_NAMES)} AS logged")
-        .selectExpr("*", f"explode(array(transform({given}, item -> {strict_json.as_number('item')}))) AS numbers")
+    numbers = let(
+        strict_json.as_numbers("given", strict_json.as_number),
+        logged=strict_json.nested_object(features, MODEL_FEATURE_NAMES),
+        given=strict_json.members("logged", MODEL_FEATURE_NAMES),
     )
+    entries = lines.selectExpr("line_id", f"explode(array({entry})) AS entry")
+    read = entries.selectExpr("*", f"explode(array({numbers})) AS numbers")
     return read.selectExpr(
         "line_id",
         f"""CASE WHEN entry IS NULL THEN 'unreadable'
-                 WHEN exists(numbers, item -> {is_finite("item")} IS NOT TRUE) THEN 'bad_features'
+                 WHEN NOT {all_finite("numbers")} THEN 'bad_features'
                  WHEN {strict_json.member_count(features)} > {len(MODEL_FEATURES)} THEN 'bad_features'
                  ELSE 'ok' END AS status""",
         f"{strict_json.as_string(strict_json.member('entry', 'prediction'))} AS logged_prediction",

@@ -2,16 +2,20 @@
 
 In each step every vertex merges into the neighbour, or itself, with the lowest hash. The graph
 shrinks by a constant factor whatever its shape, so a chain of n vertices needs about log n steps
-and a star needs one.
+and a star needs one. The last dozen steps would be all overhead, so a remainder of checked size is
+finished by union-find.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from floodsift.functions.sql import named
 from floodsift.operators.joins import Lookup
 from floodsift.sources.storage import materialize
+from floodsift.sources.tables import local_table
+
+MAX_REMAINDER_EDGES = 20_000
 
 
 def _parents(edges: DataFrame, step: int) -> Lookup:
@@ -31,8 +35,22 @@ def _contracted(edges: DataFrame, parents: Lookup, next_step: int) -> DataFrame:
     return lifted.selectExpr(f"greatest({ends}).vertex AS tail", f"least({ends}).vertex AS head").distinct()
 
 
+def _roots_of_remainder(edges: list[Row]) -> list[tuple]:
+    parent = {vertex: vertex for edge in edges for vertex in edge}
+
+    def root(vertex):
+        while parent[vertex] != vertex:
+            parent[vertex] = parent[parent[vertex]]
+            vertex = parent[vertex]
+        return vertex
+
+    for tail, head in edges:
+        parent[root(tail)] = root(head)
+    return [(vertex, root(vertex)) for vertex in parent]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(member, component)`` for stored ``(tail, head)`` edges; a component is named by some member.
+    """``(member, component)`` for stored ``(tail, head)`` edges of text; some member names each component.
 
     Direction does not affect the result, but the first step merges most if the heads are the hubs.
     """
@@ -40,9 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         levels.append(_parents(edges, step))
         edges = materialize(_contracted(edges, levels[-1], step + 1))
-        if edges.isEmpty():
+        if edges.count() <= MAX_REMAINDER_EDGES:
             break
-    roots = levels.pop()
+    remainder = local_table(edges.sparkSession, _roots_of_remainder(edges.collect()), "vertex STRING, parent STRING")
+    roots = Lookup(remainder, stored=True)
     for level in reversed(levels):
         resolved = _lifted(level.rows.toDF("member", "component"), "component", "member", roots)
         roots = Lookup(resolved.toDF("vertex", "parent"))

@@ -38,8 +38,8 @@ _OF_FLOW_STATISTICS = {
 
 def with_features(statistics: DataFrame, monitored: MonitoredNetworks) -> DataFrame:
     """Add the model features to flow statistics. A statistic of no values, or a division by zero, is 0."""
-    return monitored.with_inbound(statistics, "destination_ip").selectExpr(
-        "* EXCEPT (family, inbound)", *(f"double({_OF_FLOW_STATISTICS[name]}) AS {name}" for name in MODEL_FEATURES)
+    return statistics.selectExpr("*", f"{monitored.inbound('destination_ip')} AS inbound").selectExpr(
+        "* EXCEPT (inbound)", *(f"double({_OF_FLOW_STATISTICS[name]}) AS {name}" for name in MODEL_FEATURES)
     )
 
 
@@ -53,11 +53,12 @@ def snapshot_features(snapshots: DataFrame, monitored: MonitoredNetworks) -> Dat
     Fields that were left out count as 0, the windows too, and so does any result that is not finite.
     """
     lists = ("fwd_packet_lengths", "bwd_packet_lengths", "fwd_iats_us", "bwd_iats_us", "flow_iats_us")
-    located = monitored.with_inbound(snapshots, f"coalesce(dst_ip, {literal(DEFAULT_SNAPSHOT_DESTINATION)})")
-    cleaned = located.selectExpr(
+    destination = f"coalesce(dst_ip, {literal(DEFAULT_SNAPSHOT_DESTINATION)})"
+    cleaned = snapshots.selectExpr(
         f"* EXCEPT ({', '.join(lists)})", *(f"coalesce(array_compact({name}), array()) AS {name}" for name in lists)
     ).selectExpr(
         "*",
+        f"{monitored.inbound(destination)} AS inbound",
         "concat(fwd_packet_lengths, bwd_packet_lengths) AS lengths",
         "coalesce(total_fwd_packets, size(fwd_packet_lengths)) AS fwd_packets",
         "coalesce(total_bwd_packets, size(bwd_packet_lengths)) AS bwd_packets",

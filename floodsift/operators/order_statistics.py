@@ -5,7 +5,7 @@ scans divide only those bins, 65,536 ways each time, until the value is known. O
 shuffled. Two or three scans are usual, and the 53 bits of a DOUBLE allow no more than five.
 """
 
-from collections.abc import Hashable
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -75,11 +75,13 @@ def _finer_bins(values: DataFrame, open_bins: list[Row]) -> DataFrame:
     )
 
 
-def order_statistics(values: DataFrame, ranks: str, first_bin: str = RELATIVE_BIN) -> dict[Hashable, Ranked]:
+def order_statistics(
+    values: DataFrame, ranks: str, first_bin: str = RELATIVE_BIN, values_of: Callable[[set], DataFrame] | None = None
+) -> dict[Hashable, Ranked]:
     """The values at given ranks, for rows of ``(grp, value)`` with finite values.
 
     ``ranks`` is an SQL array in terms of ``total``, the group's size. Groups are expected to be as
-    few as columns, classes or days are.
+    few as columns, classes or days are. ``values_of`` may give the rows of some groups more cheaply.
     """
     bins = collect_at_most(_first_bins(values, ranks, first_bin), MAX_WANTED_RANKS, "order statistics to find")
     found = {row.grp: Ranked(row.total, row.least, row.greatest) for row in bins}
@@ -94,9 +96,10 @@ def order_statistics(values: DataFrame, ranks: str, first_bin: str = RELATIVE_BI
                 open_bins.append(row)
         if not open_bins:
             return found
-        bins = _finer_bins(values, open_bins).collect()
+        remaining = values_of({row.grp for row in open_bins}) if values_of else values
+        bins = _finer_bins(remaining, open_bins).collect()
 
 
-def medians(values: DataFrame) -> dict[Hashable, Ranked]:
+def medians(values: DataFrame, values_of: Callable[[set], DataFrame] | None = None) -> dict[Hashable, Ranked]:
     """Size, range and exact median per group."""
-    return order_statistics(values, "array((total + 1) div 2, total div 2 + 1)")
+    return order_statistics(values, "array((total + 1) div 2, total div 2 + 1)", values_of=values_of)

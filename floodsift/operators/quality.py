@@ -5,14 +5,14 @@ of columns in a single scan.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from floodsift.errors import UnusableInput, require_columns
-from floodsift.functions.numbers import finite_or
-from floodsift.functions.sql import named, quoted
+from floodsift.functions.numbers import finite_or, is_finite
+from floodsift.functions.sql import constant_array, named, quoted
 from floodsift.operators.order_statistics import medians
 
 NON_FEATURE_COLUMNS = ("row_id", "label", "attack_type", "file_path", "line_no", "imputed", "shuffle_position")
@@ -25,9 +25,14 @@ def feature_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in NON_FEATURE_COLUMNS]
 
 
+def as_double(column: str) -> str:
+    """A feature column as DOUBLE; text that is no number becomes null."""
+    return f"try_cast({quoted(column)} AS DOUBLE)"
+
+
 def feature_vector(columns: Sequence[str]) -> str:
-    """The columns as an array of DOUBLE; text that is no number becomes null."""
-    return f"cast(array({', '.join(f'try_cast({quoted(name)} AS DOUBLE)' for name in columns)}) AS ARRAY<DOUBLE>)"
+    """The columns as an array of DOUBLE."""
+    return f"cast(array({', '.join(map(as_double, columns))}) AS ARRAY<DOUBLE>)"
 
 
 def _comparable(value: str) -> str:
@@ -55,28 +60,31 @@ class ColumnProfile:
         return self.finite > 0 and self.least == self.greatest
 
 
-def profile_vectors(rows: DataFrame, vector: str, width: int) -> list[ColumnProfile]:
-    """The exact profile of each place of an array of DOUBLE."""
-    finite, infinite, missing = range(3)
-    kind = f"CASE WHEN abs(item) < double('inf') THEN {finite} WHEN NOT isnan(nvl(item, double('nan'))) THEN {infinite}"
-    found = medians(
-        rows.selectExpr(f"posexplode({vector}) AS (place, item)").selectExpr(
-            f"3 * place + {kind} ELSE {missing} END AS grp", f"{finite_or('item', 0.0)} AS value"
+def profile_values(rows: DataFrame, values: Sequence[str]) -> list[ColumnProfile]:
+    """The exact profile of each DOUBLE expression. Its gaps are counted in the same scan, as groups of their own."""
+    width = len(values)
+
+    def long_form(places: Iterable[int]) -> DataFrame:
+        places = sorted(places)
+        items = f"cast(array({', '.join(values[place] for place in places)}) AS ARRAY<DOUBLE>)"
+        gap_offset = f"if({is_finite('item')}, 0, if(abs(item) = double('inf'), {width}, {2 * width}))"
+        return rows.selectExpr(f"posexplode({items}) AS (index, item)").selectExpr(
+            f"{constant_array(places, 'INT')}[index] + {gap_offset} AS grp", f"{finite_or('item', 0.0)} AS value"
         )
-    )
+
+    found = medians(long_form(range(width)), long_form)
     profiles = []
     for place in range(width):
-        gaps = (found[group].count if group in found else 0 for group in (3 * place + missing, 3 * place + infinite))
-        values = found.get(3 * place + finite)
-        spread = (values.count, values.least, values.greatest, values.median) if values else ()
-        profiles.append(ColumnProfile(*gaps, *spread))
+        finite, infinite, missing = (found.get(place + offset) for offset in (0, width, 2 * width))
+        spread = (finite.count, finite.least, finite.greatest, finite.median) if finite else ()
+        profiles.append(ColumnProfile(missing.count if missing else 0, infinite.count if infinite else 0, *spread))
     return profiles
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnProfile]:
     """The exact profile of each column."""
     require_columns(rows, columns, "features")
-    return dict(zip(columns, profile_vectors(rows, feature_vector(columns), len(columns)), strict=True))
+    return dict(zip(columns, profile_values(rows, list(map(as_double, columns))), strict=True))
 
 
 def _column_signatures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

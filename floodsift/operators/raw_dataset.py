@@ -9,7 +9,7 @@ from floodsift.errors import UnusableInput
 from floodsift.functions.numbers import finite_or, is_finite, parse_number
 from floodsift.functions.sql import literal, named, quoted
 from floodsift.operators.joins import Lookup, collect_at_most
-from floodsift.operators.quality import NON_FEATURE_COLUMNS, ColumnProfile, profile_vectors
+from floodsift.operators.quality import NON_FEATURE_COLUMNS, ColumnProfile, profile_values
 from floodsift.operators.raw_csv import RawExports, first_rows_of_files, with_cells, with_labels
 from floodsift.operators.sampling import shuffled_sample
 from floodsift.schemas import column_name
@@ -78,7 +78,8 @@ class CleanDataset:
         self.rows = materialize(self._parsed(names, sample))
         if self.rows.isEmpty():
             raise UnusableInput("The CSV files hold no labeled data row.")
-        described = zip(names, _distinct_columns(names), profile_vectors(self.rows, "numbers", len(names)), strict=True)
+        profiles = profile_values(self.rows, [f"numbers[{place}]" for place in range(len(names))])
+        described = zip(names, _distinct_columns(names), profiles, strict=True)
         self.features = [RawFeature(name, place, *rest) for place, (name, *rest) in enumerate(described)]
         self.kept = [feature for feature in self.features if feature.profile.finite]
 

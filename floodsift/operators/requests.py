@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from floodsift.functions import strict_json
-from floodsift.functions.numbers import finite_or, is_finite, is_integer_text
-from floodsift.functions.sql import literal, one_of
+from floodsift.functions.numbers import all_finite, finite_or, is_finite, is_integer_text
+from floodsift.functions.sql import let, literal, one_of
 from floodsift.operators.scoring import Trees, score_with_tree, verdict_columns
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURE_NAMES, MODEL_FEATURES, RECORD_COLUMNS
 
@@ -37,24 +37,28 @@ def _parsed(requests: DataFrame, endpoints: Sequence[str], names: Sequence[str])
     return distinct.selectExpr("*", f"explode(array({strict_json.parse_object('body', names)})) AS payload")
 
 
+def _feature_value(given: str) -> str:
+    return f"coalesce({strict_json.as_number_or_number_text(given)}, double({strict_json.as_boolean(given)}))"
+
+
 def feature_payloads(requests: DataFrame, endpoints: Sequence[str] = FEATURE_ENDPOINTS) -> DataFrame:
     """Parsed requests with the model features, flat or nested, as ``given`` members and as ``numbers``."""
-    number = f"coalesce({strict_json.as_number_or_number_text('item')}, double({strict_json.as_boolean('item')}))"
     flat, nested = (strict_json.members(struct, MODEL_FEATURE_NAMES) for struct in ("payload", "nested"))
     return _parsed(requests, endpoints, ["features", *MODEL_FEATURE_NAMES, *FLOW_FIELDS]).selectExpr(
         "*",
         f"{strict_json.nested_object(_field('features'), MODEL_FEATURE_NAMES)} AS nested",
         f"if(nested IS NULL, {flat}, {nested}) AS given",
-        f"transform(given, item -> {number}) AS numbers",
+        f"{strict_json.as_numbers('given', _feature_value)} AS numbers",
     )
 
 
 def validate_features(requests: DataFrame, endpoints: Sequence[str] = FEATURE_ENDPOINTS) -> DataFrame:
     """Per request: the first ``reason`` to reject it with its ``bad_features``, or else the 20 values."""
     names = literal(MODEL_FEATURE_NAMES)
+    first_fault = f"int(array_position(transform(numbers, item -> {is_finite('item')} IS TRUE), false)) - 1"
     judged = feature_payloads(requests, endpoints).selectExpr(
         "*",
-        f"int(array_position(transform(numbers, item -> {is_finite('item')} IS TRUE), false)) - 1 AS fault",
+        f"if({all_finite('numbers')}, -1, {first_fault}) AS fault",
         f"""CASE WHEN payload IS NULL THEN 'bad_json'
                  WHEN fault < 0 THEN NULL
                  WHEN exists(given, item -> item IS NULL) THEN 'missing'
@@ -90,7 +94,7 @@ def predict_requests(requests: DataFrame, tree: Trees) -> DataFrame:
 
 
 def _finite_number(name: str) -> str:
-    return f"transform(array({strict_json.as_number_or_number_text(_field(name))}), it -> {finite_or('it', None)})[0]"
+    return let(finite_or("number", None), number=strict_json.as_number_or_number_text(_field(name)))
 
 
 def _converted(name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.functions import addresses
-from floodsift.functions.sql import literal, named
+from floodsift.functions.sql import constant_array, let, literal, named
 from floodsift.functions.text import trimmed
 from floodsift.operators.joins import collect_at_most
 from floodsift.sources.tables import local_table
@@ -29,8 +29,7 @@ def parse_subnets(settings: DataFrame) -> DataFrame:
     )
     read = entries.selectExpr(
         "*",
-        f"{addresses.without_dotted_tail('parts[0]')} AS address",
-        f"{addresses.address_hex('address')} AS digits",
+        f"{addresses.address_hex('parts[0]')} AS digits",
         "get(parts, 1) AS suffix",
         f"lpad(conv({addresses.ipv4_hex('suffix')}, 16, 2), 32, '0') AS mask_bits",
         f"""CASE WHEN suffix IS NULL THEN 4 * length(digits)
@@ -51,28 +50,16 @@ def parse_subnets(settings: DataFrame) -> DataFrame:
     )
 
 
-def _with_digits(rows: DataFrame, address: str) -> DataFrame:
-    """Add ``digits``, the address in hexadecimal. It is trimmed, and ``localhost`` is 127.0.0.1."""
-    named_host = f"bare RLIKE {literal(r'^(?i)localhost\z')}"
-    return rows.selectExpr(
-        "*",
-        f"{trimmed(address)} AS bare",
-        f"if({named_host}, '127.0.0.1', {addresses.without_dotted_tail('bare')}) AS spelled",
-        f"{addresses.address_hex('spelled')} AS digits",
-    ).drop("bare", "spelled")
-
-
-def _with_bounds_passed(rows: DataFrame, bounds: list[str], name: str) -> DataFrame:
-    """Add how many of the sorted bounds lie at or below ``digits``, by binary search; 0 without digits."""
-    table = f"split({literal(','.join([*bounds, '~']))}, ',')"
-    steps = [1 << power for power in reversed(range(len(bounds).bit_length() + 1))]
-    return rows.selectExpr(
-        "*",
-        f"concat({addresses.family('digits')}, digits) AS sort_key",
-        f"""aggregate({literal(steps)}, 0,
-                      (passed, step) -> if(get({table}, passed + step - 1) <= sort_key, passed + step, passed)
-            ) AS {name}""",
-    ).drop("sort_key")
+def _bounds_passed(address: str, bounds: list[str]) -> str:
+    """How many of the sorted bounds lie at or below an address, by binary search; 0 for other text."""
+    table = constant_array(bounds, "STRING")
+    steps = [1 << power for power in reversed(range(max(len(bounds).bit_length(), 1)))]
+    advance = f"if(get({table}, passed + step - 1) <= sort_key, passed + step, passed)"
+    return let(
+        f"aggregate({literal(steps)}, 0, (passed, step) -> {advance})",
+        digits=addresses.host_hex(address),
+        sort_key=f"concat({addresses.family('digits')}, digits)",
+    )
 
 
 @dataclass(frozen=True, order=True)
@@ -118,21 +105,19 @@ class MonitoredNetworks:
                 bounds += [network.start, network.stop]
         return bounds
 
-    def with_inbound(self, rows: DataFrame, address: str) -> DataFrame:
-        """Add the address's ``family``, and ``inbound``: 1 if it lies in a monitored network, else 0."""
-        searched = _with_bounds_passed(_with_digits(rows, address), self.outer_bounds, "bounds_passed")
-        return searched.selectExpr(
-            "* EXCEPT (digits, bounds_passed)",
-            f"{addresses.family('digits')} AS family",
-            "bounds_passed % 2 AS inbound",
-        )
+    def inbound(self, address: str) -> str:
+        """An expression that is 1 if the address lies in a monitored network, else 0."""
+        return f"{_bounds_passed(address, self.outer_bounds)} % 2"
 
 
 def inbound_addresses(records: DataFrame, monitored: MonitoredNetworks) -> DataFrame:
     """Each destination of the stored traffic with its family, whether it is monitored, and its count."""
     destinations = records.groupBy("destination_ip").agg(*named(record_count="count(*)"))
-    return monitored.with_inbound(destinations, "destination_ip").select(
-        "destination_ip", "family", "inbound", "record_count"
+    return destinations.selectExpr(
+        "destination_ip",
+        f"{let(addresses.family('digits'), digits=addresses.host_hex('destination_ip'))} AS family",
+        f"{monitored.inbound('destination_ip')} AS inbound",
+        "record_count",
     )
 
 
@@ -152,11 +137,10 @@ def subnet_traffic(flows: DataFrame, monitored: MonitoredNetworks) -> DataFrame:
         ],
         "first_hex STRING, prefix_length INT, first_zone INT, last_zone INT",
     )
-    for end in ("source", "destination"):
-        flows = _with_bounds_passed(_with_digits(flows, f"{end}_ip"), bounds, f"{end}_zone").drop("digits")
+    zones = {f"{end}_zone": _bounds_passed(f"{end}_ip", bounds) for end in ("source", "destination")}
     amounts = {"flows": "count(*)", "packets": "sum(packet_count)", "bytes": "sum(total_bytes)"}
     crossings = (
-        flows.groupBy("source_zone", "destination_zone")
+        flows.groupBy(*named(**zones))
         .agg(*named(**amounts))
         .selectExpr("*", "stack(2, 'inbound', destination_zone, 'outbound', source_zone) AS (way, zone)")
         .join(F.broadcast(networks.selectExpr("*", "explode(sequence(first_zone, last_zone)) AS zone")), "zone")

@@ -7,7 +7,7 @@ from floodsift.functions.sql import literal
 from floodsift.learning.bundle import Bundle
 from floodsift.learning.deployment import node_table
 from floodsift.learning.preprocessor import Preprocessor
-from floodsift.learning.trainer import Trainer, classes_of
+from floodsift.learning.trainer import DEFAULT_MAX_DEPTH, Trainer, classes_of
 from floodsift.learning.windows import fit_window_model, labeled_windows
 from floodsift.operators.quality import feature_columns, weighted_rows
 from floodsift.operators.rates import SlidingWindows
@@ -32,44 +32,62 @@ def _save(spark: SparkSession, bundle: Bundle, output: str | None) -> str:
     return path
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, kind: str, output: str | None, held_out: str) -> DataFrame:
-    rows = read_labeled_flows(spark, data_dir)
-    training = rows.where(f"NOT ({held_out})")
-    bundle = Trainer(training, Preprocessor.fit(training, feature_columns(rows))).fit(kind)
-    _save(spark, bundle, output)
+def _train_and_save(training: DataFrame, kind: str, output: str | None, **options) -> Bundle:
+    bundle = Trainer(training, Preprocessor.fit(training, feature_columns(training)), **options).fit(kind)
+    _save(training.sparkSession, bundle, output)
+    return bundle
+
+
+def _predict_held_out(rows: DataFrame, kind: str, output: str | None, held_out: str, max_depth: int) -> DataFrame:
+    bundle = _train_and_save(rows.where(f"NOT ({held_out})"), kind, output, max_depth=max_depth)
     return bundle.predict(rows.where(held_out)).select("row_id", "label", "predicted_label", "p_ddos")
 
 
 def train_decision_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, held_out: str = DEFAULT_HELD_OUT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_out: str = DEFAULT_HELD_OUT,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Train and save a decision tree, the kind of model that is deployed, and predict the held-out rows."""
-    return _train_and_predict(spark, data_dir, "tree", output, held_out)
+    return _predict_held_out(read_labeled_flows(spark, data_dir), "tree", output, held_out, max_depth)
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, held_out: str = DEFAULT_HELD_OUT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_out: str = DEFAULT_HELD_OUT,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Train and save a random forest of 100 trees, and predict the held-out rows."""
-    return _train_and_predict(spark, data_dir, "forest", output, held_out)
+    return _predict_held_out(read_labeled_flows(spark, data_dir), "forest", output, held_out, max_depth)
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, held_out: str = DEFAULT_HELD_OUT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_out: str = DEFAULT_HELD_OUT,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Train and save gradient-boosted trees, and predict the held-out rows."""
-    return _train_and_predict(spark, data_dir, "boosted", output, held_out)
+    return _predict_held_out(read_labeled_flows(spark, data_dir), "boosted", output, held_out, max_depth)
 
 
 def train_attack_type_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, held_out: str = DEFAULT_HELD_OUT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_out: str = DEFAULT_HELD_OUT,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Train and save a forest that tells benign flows and kinds of flood apart; type the held-out rows."""
     rows = read_labeled_flows(spark, data_dir)
     training = rows.where(f"NOT ({held_out})")
-    preprocessor = Preprocessor.fit(training, feature_columns(rows))
-    bundle = Trainer(training, preprocessor, "attack_type", classes_of(training, "attack_type")).fit("forest")
-    _save(spark, bundle, output)
+    classes = classes_of(training, "attack_type")
+    bundle = _train_and_save(training, "forest", output, target="attack_type", classes=classes, max_depth=max_depth)
     return bundle.predict_type(rows.where(held_out)).select("row_id", "attack_type", "predicted_type", "confidence")
 
 
@@ -77,10 +95,10 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str, output: str | None
     """Fit and save the standardized, L2-regularized logistic classifier; show its scaling and weights."""
     bundle = _model_feature_trainer(read_labeled_flows(spark, data_dir)).fit("logistic")
     _save(spark, bundle, output)
-    weights = zip(bundle.features, bundle.model.coefficients.toArray().tolist(), strict=True)
+    model = bundle.model
     return local_table(
         spark,
-        [("intercept", None, None, bundle.model.intercept), *((name, *bundle.scaling[name], w) for name, w in weights)],
+        [("intercept", None, None, model.intercept), *zip(bundle.features, model.means, model.scales, model.weights)],
         "term STRING, feature_mean DOUBLE, feature_scale DOUBLE, weight DOUBLE",
     )
 

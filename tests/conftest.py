@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from floodsift.operators import joins
+from floodsift.operators import components, joins
 from floodsift.session import session_settings
 from tests.support.awkward import write_awkward_tables
 
@@ -48,6 +48,7 @@ def data_dir(request) -> str:
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, many partitions, many Arrow batches."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(components, "MAX_REMAINDER_EDGES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -186,7 +186,7 @@ def _spoiled_members(rng: random.Random, members: list[tuple[str, str]]) -> list
 
 def _spoiled_text(rng: random.Random, text: str) -> str:
     broken = ["", "null", "5", '"{}"', f"[{text}]", text[:-9], text + " x", text + text, f"{text},{text}", text + "]"]
-    broken += [text + ',{"marker":""}]', text.replace('"', "'"), "﻿" + text, text[:-1] + ",}", " " + text]
+    broken += [text + ',{"end of text":"reached"}]', text.replace('"', "'"), "﻿" + text, text[:-1] + ",}", " " + text]
     tails = ['"a": 01', '"a": +1', '"a": .5', '"a": 1.', '"a": -NaN', '"a": +INF', '"a": "\t"', '"a": "\\x"', "5: 5"]
     broken += [f"{text[:-1]}, {tail}}}" for tail in [*tails, '"a": nan', '"a": True', "null: 1", '"a": 1 2', '"a": "b""c"']]
     return rng.choice([text] * 5 + [f" \n{text.replace(', "', ' ,\r\n\t"')}\n", "{}", rng.choice(broken)])
