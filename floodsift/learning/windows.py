@@ -15,10 +15,10 @@ from floodsift.learning.trainer import Trainer, classes_of
 from floodsift.operators.conversations import CONVERSATION
 from floodsift.operators.features import with_features
 from floodsift.operators.joins import Lookup
-from floodsift.operators.legs import session_statistics, with_sessions
 from floodsift.operators.rates import WINDOW_METRICS, WINDOW_MIX, SlidingWindows, window_metrics, window_mix
 from floodsift.operators.raw_csv import BENIGN_LABEL
 from floodsift.operators.subnets import MonitoredNetworks
+from floodsift.operators.summaries import oriented, session_summaries, with_sessions
 
 WINDOW_FEATURES = (*WINDOW_METRICS, *WINDOW_MIX)
 
@@ -35,7 +35,8 @@ def labeled_windows(
     Sessions end at any pause longer than a window, so that a bot's separate bursts are typed one by one.
     """
     sessioned, session = with_sessions(packets, micros(windows.length_seconds)), [*CONVERSATION, "session"]
-    flows = with_features(session_statistics(sessioned, keep_key=True), monitored)
+    carried = (name for name in session if name != "protocol")
+    flows = with_features(oriented(session_summaries(sessioned), *carried), monitored)
     is_flood = f"predicted_type != {literal(BENIGN_LABEL)}"
     types = Lookup(flow_model.predict_type(flows).select(*session, "predicted_type"))
     votes = (

@@ -59,7 +59,7 @@ _MERGED_TOTALS = {
 # No packet of a loop is from side a, so there source_is_a means that it opened with a reply.
 _LOOP_OPENED_BY_REPLY = f"(source_is_a AND {IS_LOOP})"
 
-_TIMES = (
+FLOW_TIMES = (
     "timestamp_micros(start_us) AS start_ts",
     "timestamp_micros(end_us) AS end_ts",
     "end_us - start_us AS duration_us",
@@ -106,7 +106,7 @@ def assemble_flows(packets: DataFrame) -> DataFrame:
     return totals.join(_second_windows_of_loops(keyed), list(CONVERSATION), "left").selectExpr(
         *ORIENTED_KEY,
         f"{FLOW_ID} AS flow_id",
-        *_TIMES,
+        *FLOW_TIMES,
         *_COUNTS,
         f"header_bytes - {backward_headers} AS fwd_header_bytes",
         f"{backward_headers} AS bwd_header_bytes",
@@ -127,7 +127,7 @@ def with_session_numbers(spans: DataFrame, keys: Sequence[str], pause_us: int) -
 
 def session_columns(totals: DataFrame) -> DataFrame:
     """Oriented session rows from ``PACKET_TOTALS``."""
-    return totals.selectExpr(*ORIENTED_KEY, *_TIMES, *_COUNTS)
+    return totals.selectExpr(*ORIENTED_KEY, *FLOW_TIMES, *_COUNTS)
 
 
 def stretch_of(time_us: str, timeout_us: int) -> str:

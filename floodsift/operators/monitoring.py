@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from floodsift.operators.features import ALL_FEATURES_FINITE, with_features
-from floodsift.operators.legs import flow_statistics
 from floodsift.operators.scoring import Trees, score_with_tree
 from floodsift.operators.subnets import MonitoredNetworks
+from floodsift.operators.summaries import flow_statistics
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
 from floodsift.session import run_together
 

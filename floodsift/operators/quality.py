@@ -14,6 +14,8 @@ from floodsift.errors import UnusableInput, require_columns
 from floodsift.functions.numbers import finite_or, is_finite
 from floodsift.functions.sql import constant_array, named, quoted
 from floodsift.operators.order_statistics import medians
+from floodsift.operators.sketches import estimate_quantiles
+from floodsift.sources.tables import local_table
 
 NON_FEATURE_COLUMNS = ("row_id", "label", "attack_type", "file_path", "line_no", "imputed", "shuffle_position")
 
@@ -87,6 +89,16 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column
     return dict(zip(columns, profile_values(rows, list(map(as_double, columns))), strict=True))
 
 
+def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
+    """Per column the exact count of finite values and an estimate of their median, 0 if there are none."""
+    values = rows.selectExpr(f"posexplode({feature_vector(columns)}) AS (place, value)").where(is_finite("value"))
+    return (
+        local_table(rows.sparkSession, enumerate(columns), "place INT, feature STRING")
+        .join(estimate_quantiles(values, "value", [0.5], rank_error, ["place"]), "place", "left")
+        .selectExpr("feature", "coalesce(total, 0) AS finite_count", "coalesce(quantiles[0], 0) AS median_estimate")
+    )
+
+
 def _column_signatures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns with two different finite values, each with a hash of which row holds which value."""
     finite = finite_or("value", None)
@@ -122,8 +134,13 @@ def varying_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, str |
 
 def weighted_rows(rows: DataFrame) -> DataFrame:
     """Each distinct label and features once, NaN as null, with its lowest ``row_id`` and its ``copies``."""
-    features = {name: f"nanvl({quoted(name)}, NULL)" for name in feature_columns(rows)}
-    return rows.groupBy("label", *named(**features)).agg(*named(row_id="min(row_id)", copies="count(*)"))
+    columns = feature_columns(rows)
+    features = f"array({', '.join(f'nanvl({quoted(name)}, NULL)' for name in columns)})"
+    return (
+        rows.groupBy("label", *named(features=features))
+        .agg(*named(row_id="min(row_id)", copies="count(*)"))
+        .selectExpr("* EXCEPT (features)", *(f"features[{n}] AS {quoted(name)}" for n, name in enumerate(columns)))
+    )
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:

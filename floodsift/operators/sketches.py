@@ -1,6 +1,7 @@
 """One-scan summaries of fixed size, built on Spark's sketch aggregates."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
@@ -10,24 +11,39 @@ from floodsift.functions.sql import literal, named
 # Sketches are merged in two steps, so that no task receives one from every task of a huge scan.
 SKETCH_MERGERS = 256
 
+# A KLL sketch of size k errs by about 1/k of the ranks, so this leaves a wide margin.
+_SKETCH_SIZE_TIMES_ERROR = 6
+_MAX_SKETCH_SIZE = 65_535
+MIN_RANK_ERROR = _SKETCH_SIZE_TIMES_ERROR / _MAX_SKETCH_SIZE
 
-def _by_merger(rows: DataFrame, value: str) -> GroupedData:
-    values = rows.selectExpr(f"{value} AS value").where("value IS NOT NULL")
-    return values.selectExpr("value", f"spark_partition_id() % {SKETCH_MERGERS} AS merger").groupBy("merger")
 
+def _by_merger(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> GroupedData:
+    values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
+    return values.selectExpr("*", f"spark_partition_id() % {SKETCH_MERGERS} AS merger").groupBy(*keys, "merger")
 
-def even_cuts(rows: DataFrame, position: str, parts: int) -> list[int]:
-    """Rising values of a BIGINT expression that divide the rows into about equal parts."""
-    sketch_size = min(max(8 * parts, 400), 65_535)
-    shares = literal([part / parts for part in range(1, parts + 1)])
-    found = (
-        _by_merger(rows, position)
-        .agg(*named(sketch=f"kll_sketch_agg_bigint(value, {sketch_size})"))
-        .agg(*named(sketch=f"kll_merge_agg_bigint(sketch, {sketch_size})", sketches="count(*)"))
-        .selectExpr(f"if(sketches > 0, kll_sketch_get_quantile_bigint(sketch, {shares}), array())")
-        .first()[0]
+
+def estimate_quantiles(
+    rows: DataFrame, value: str, shares: Sequence[float], rank_error: float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per group that has values: their ``total`` and their ``quantiles``, to within a share of the ranks."""
+    if not MIN_RANK_ERROR <= rank_error < 0.5:
+        raise UnusableInput(f"The rank error must be at least {MIN_RANK_ERROR:.5f} and below 0.5.")
+    size = round(_SKETCH_SIZE_TIMES_ERROR / rank_error)
+    return (
+        _by_merger(rows, f"double({value})", keys)
+        .agg(*named(sketch=f"kll_sketch_agg_double(value, {size})", total="count(*)"))
+        .groupBy(*keys)
+        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {size})", total="sum(total)"))
+        .where("total > 0")
+        .selectExpr(*keys, "total", f"kll_sketch_get_quantile_double(sketch, {literal(list(shares))}) AS quantiles")
     )
-    return sorted(set(found[:-1]))
+
+
+def even_cuts(rows: DataFrame, position: str, parts: int) -> list[float]:
+    """Rising values of a number that divide the rows into about equal parts."""
+    shares = [part / parts for part in range(1, parts)]
+    found = estimate_quantiles(rows, position, shares, max(0.25 / parts, MIN_RANK_ERROR)).first()
+    return sorted(set(found.quantiles)) if found else []
 
 
 def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:

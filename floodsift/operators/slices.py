@@ -4,6 +4,7 @@ The order is cut into consecutive ranges, called slices. A window then runs insi
 ``(group, slice)``, and only one summary row per slice is carried across the whole group.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -27,19 +28,12 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({partition} {'ORDER BY ' + order if order else ''} {frame})"
 
 
-def slice_at(rows: DataFrame, position: str, cuts: Sequence[int]) -> DataFrame:
-    """Add ``slice``: how many of the cuts are at most the row's position."""
-    if not cuts:
-        return rows.selectExpr("*", "0 AS slice")
-    splits = [-float("inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="slice_position", outputCol="slice_number")
-    numbered = bucketizer.transform(rows.selectExpr("*", f"double({position}) AS slice_position"))
-    return numbered.selectExpr("* EXCEPT (slice_position, slice_number)", "int(slice_number) AS slice")
-
-
 def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
-    """Add a ``slice`` that rises with a BIGINT expression. Costs one scan of that column, no shuffle."""
-    return slice_at(rows, position, even_cuts(rows, position, SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
+    """Add a ``slice`` that rises with a numeric column. Costs one scan of that column and no shuffle."""
+    cuts = even_cuts(rows, position, SLICES_PER_TASK * shuffle_width(rows.sparkSession))
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol=position, outputCol="slice_number")
+    return bucketizer.transform(rows).selectExpr("* EXCEPT (slice_number)", "int(slice_number) AS slice")
 
 
 def slice_by_order(rows: DataFrame, *order: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodsift.functions.numbers import finite_or, is_finite
-from floodsift.functions.sql import literal, named, quoted
+from floodsift.functions.numbers import is_finite
+from floodsift.functions.sql import quoted
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.operators import correlation, quality, sampling
-from floodsift.operators.quality import feature_columns, feature_vector
+from floodsift.operators.quality import feature_columns
 from floodsift.operators.sampling import DEFAULT_SEED
 from floodsift.session import run_together
 from floodsift.sources.storage import materialize, output_folder, publish, write_document
@@ -41,21 +41,7 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate each feature's median in a single scan, to within a share of its ranks."""
     rows = read_labeled_flows(spark, data_dir)
-    columns = feature_columns(rows)
-    every_feature = local_table(spark, [(place, None) for place in range(len(columns))], "place INT, value DOUBLE")
-    finite = finite_or("value", None)
-    return (
-        rows.selectExpr(f"posexplode({feature_vector(columns)}) AS (place, value)")
-        .unionByName(every_feature)
-        .groupBy("place")
-        .agg(
-            *named(
-                finite_count=f"count({finite})",
-                median_estimate=f"coalesce(percentile_approx({finite}, 0.5, {round(2 / rank_error)}), 0)",
-            )
-        )
-        .selectExpr(f"{literal(columns)}[place] AS feature", "finite_count", "median_estimate")
-    )
+    return quality.approximate_medians(rows, feature_columns(rows), rank_error)
 
 
 def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +77,8 @@ def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each null, NaN and infinity with its feature's exact median."""
     rows = read_labeled_flows(spark, data_dir)
     columns = feature_columns(rows)
-    filled_count = f"size(filter({feature_vector(columns)}, item -> {is_finite('item')} IS NOT TRUE)) AS filled_count"
+    are_finite = ", ".join(f"{is_finite(quoted(name))} IS TRUE" for name in columns)
+    filled_count = f"size(array_remove(array(true, {are_finite}), true)) AS filled_count"
     return Preprocessor.fit_keeping_all(rows, columns).apply(rows, "row_id", "label", filled_count)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators import features, flows, gaps, packets, subnets
 from floodsift.operators.flows import FLOW_COLUMNS, FLOW_TIMEOUT_SECONDS
-from floodsift.operators.legs import flow_statistics
 from floodsift.operators.slices import equal_ranges
 from floodsift.operators.subnets import MonitoredNetworks
+from floodsift.operators.summaries import flow_statistics
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
 from floodsift.sinks.flow_table import FlowTable
 from floodsift.sources.storage import output_folder

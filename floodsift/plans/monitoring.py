@@ -10,10 +10,10 @@ from floodsift.functions.times import micros
 from floodsift.operators import audit
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
 from floodsift.operators.joins import use_all_cores
-from floodsift.operators.legs import session_statistics, with_sessions
 from floodsift.operators.monitoring import MONITORING_COLUMNS, Detector, as_live_records, run_counts
 from floodsift.operators.packets import frame_counts, frames_as_packets, normalize_packets
 from floodsift.operators.scoring import Trees
+from floodsift.operators.summaries import oriented, session_summaries, with_sessions
 from floodsift.session import run_together
 from floodsift.sinks.audit_log import AuditLog
 from floodsift.sinks.traffic_store import TrafficStore
@@ -63,7 +63,7 @@ def analyze_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_sessions(spark: SparkSession, data_dir: str, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
     """Give each session a monitoring record of its own, so that pauses do not dilute a flood's features."""
     sessioned = with_sessions(normalize_packets(read_table(spark, data_dir, "packets")), micros(timeout_seconds))
-    analyzed = detector_of(spark, data_dir).analyze_flows(session_statistics(sessioned))
+    analyzed = detector_of(spark, data_dir).analyze_flows(oriented(session_summaries(sessioned)))
     return analyzed.select("start_ts", *MONITORING_COLUMNS)
 
 

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators.conversations import HASHED_CONVERSATION, by_conversation
 from floodsift.operators.features import with_features
-from floodsift.operators.legs import flows_of_legs, legs_of_flows, merge_legs, packet_legs
 from floodsift.operators.subnets import MonitoredNetworks
+from floodsift.operators.summaries import SUMMARY_COLUMNS, merge_summaries, oriented, slice_summaries
+from floodsift.schemas import MODEL_FEATURES
 from floodsift.sinks.batch_table import KeyedTable
 
 
 class FlowTable:
-    """One row per flow, which also carries the flow's two legs; earlier packets are never needed again."""
+    """One summary row per flow, so that earlier packets are never needed again."""
 
     def __init__(self, spark: SparkSession, path: str, monitored: MonitoredNetworks | None = None):
-        """Given the monitored networks, each row holds the model features as well."""
+        """Given the monitored networks, each row that is written holds the model features as well."""
         self.table, self.monitored = KeyedTable(spark, path, HASHED_CONVERSATION), monitored
 
     def merged_captures(self) -> list[str]:
@@ -21,20 +22,24 @@ class FlowTable:
         return self.table.labels()
 
     def merge(self, capture: str, packets: DataFrame) -> None:
-        """Merge normalized packets that cover a range of ``seq`` after that of all earlier captures.
+        """Merge normalized packets that arrived after those of all earlier captures.
 
         Only the flows with new packets are written. A capture that is already merged changes nothing.
         """
         merged_before = self.merged_captures()
         if capture in merged_before:
             return
-        legs = packet_legs(packets)
+        pieces = slice_summaries(packets)
         if merged_before:
             known = self.table.current(among=by_conversation(packets).select("conversation_hash"))
-            legs = legs.unionByName(legs_of_flows(known))
-        flows = flows_of_legs(merge_legs(legs), keep_legs=True)
-        self.table.upsert(capture, with_features(flows, self.monitored) if self.monitored else flows)
+            pieces = pieces.unionByName(known.select(*SUMMARY_COLUMNS))
+        flows = merge_summaries(pieces)
+        if self.monitored:
+            statistics = oriented(flows, f"struct({', '.join(SUMMARY_COLUMNS)}) AS summary")
+            flows = with_features(statistics, self.monitored).select("summary.*", *MODEL_FEATURES)
+        self.table.upsert(capture, flows)
 
     def read(self) -> DataFrame:
-        """The current row of every flow."""
-        return self.table.current()
+        """The current statistics of every flow, and its features if the table holds them."""
+        current = self.table.current()
+        return oriented(current, *(name for name in current.columns if name in MODEL_FEATURES))

@@ -2,7 +2,7 @@
 
 ``session_window`` cannot serve here. The features need the gaps between packets in arrival order,
 and a late packet can unite two sessions whose packets arrived interleaved, so an aggregate would have
-to hold every packet of a flood in one state row. Open sessions are kept as legs in a table instead.
+to hold every packet of a flood in one state row. Open sessions are kept as summaries in a table instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from floodsift.functions.times import micros
 from floodsift.operators.conversations import HASHED_CONVERSATION
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS, with_session_numbers
-from floodsift.operators.legs import LEG_ORDER, burst_legs, flows_of_legs, merge_legs
 from floodsift.operators.monitoring import Detector, as_live_records
 from floodsift.operators.packets import normalize_packets
 from floodsift.operators.slices import ROWS_SO_FAR, over
+from floodsift.operators.summaries import LONE_REPLY, PIECE_ORDER, burst_summaries, merge_summaries, oriented
 from floodsift.session import run_together
 from floodsift.sinks.audit_log import AuditLog
 from floodsift.sinks.batch_table import BatchTable
@@ -24,24 +24,25 @@ from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog
 from floodsift.streaming.runtime import batch_name, for_each_batch
 
 
-def settle_sessions(legs: DataFrame, timeout_us: int, horizon_us: int) -> DataFrame:
-    """Merge legs as far as is safe, and mark with ``is_closed`` those of sessions that are over.
+def settle_sessions(pieces: DataFrame, timeout_us: int, horizon_us: int) -> DataFrame:
+    """Merge summaries as far as is safe, and mark with ``is_closed`` the sessions that are over.
 
-    A closed session merges whole. An open one merges only where no other session's packets arrived in
-    between, because the two may yet become one. ``part`` tells the merged groups apart.
+    A closed session merges whole. An open one may yet unite with another, so it merges only where no
+    other session's packets arrived in between, and never past a reply that may or may not open it.
     """
-    by_arrival = over(HASHED_CONVERSATION, LEG_ORDER)
-    so_far = over(HASHED_CONVERSATION, LEG_ORDER, ROWS_SO_FAR)
+    by_arrival = over(HASHED_CONVERSATION, PIECE_ORDER)
+    so_far = over(HASHED_CONVERSATION, f"{PIECE_ORDER}, place", ROWS_SO_FAR)
     parts = (
-        with_session_numbers(legs, HASHED_CONVERSATION, timeout_us)
+        with_session_numbers(pieces, HASHED_CONVERSATION, timeout_us)
+        .selectExpr("*", f"max(end_us) {over([*HASHED_CONVERSATION, 'session'])} < {horizon_us - timeout_us} AS is_closed")
         .selectExpr(
             "*",
-            f"max(end_us) {over([*HASHED_CONVERSATION, 'session'])} + {timeout_us} < {horizon_us} AS is_closed",
-            f"session != lag(session) {by_arrival} AS follows_other_session",
+            f"row_number() {by_arrival} AS place",
+            f"session != lag(session) {by_arrival} OR lag({LONE_REPLY}) {by_arrival} AS begins_part",
         )
-        .selectExpr("*", f"if(is_closed, session, count_if(follows_other_session) {so_far}) AS part")
+        .selectExpr("* EXCEPT (place)", f"if(is_closed, session, count_if(begins_part) {so_far}) AS part")
     )
-    return merge_legs(parts, ["is_closed", "part"])
+    return merge_summaries(parts, ["is_closed", "part"]).drop("part")
 
 
 class StreamMonitor:
@@ -63,12 +64,13 @@ class StreamMonitor:
     def _close_sessions(self, packets: DataFrame, batch_id: int) -> DataFrame:
         self.arrivals.record(packets, batch_id)
         before, after = self.arrivals.after(batch_id - 1), self.arrivals.after(batch_id)
-        legs = burst_legs(packets.where(f"seq IS NOT NULL AND unix_micros(ts) >= {before.horizon_us}"), self.timeout_us)
+        in_time = packets.where(f"seq IS NOT NULL AND unix_micros(ts) >= {before.horizon_us}")
+        pieces = burst_summaries(in_time, self.timeout_us)
         if batch_id:
             still_open = self.sessions.read(batch_name(batch_id - 1)).where("NOT is_closed")
-            legs = legs.unionByName(still_open.select(*legs.columns))
-        self.sessions.append(batch_name(batch_id), settle_sessions(legs, self.timeout_us, after.horizon_us))
-        return flows_of_legs(self.sessions.read(batch_name(batch_id)).where("is_closed"), ["part"])
+            pieces = pieces.unionByName(still_open.drop("is_closed"))
+        self.sessions.append(batch_name(batch_id), settle_sessions(pieces, self.timeout_us, after.horizon_us))
+        return oriented(self.sessions.read(batch_name(batch_id)).where("is_closed"))
 
     def handle(self, packets: DataFrame, batch_id: int) -> None:
         """Classify, store and log the sessions that this batch of normalized packets closes."""

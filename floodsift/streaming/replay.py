@@ -14,6 +14,9 @@ from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, END_OF_STREAM
 
 DEFAULT_DELIVERIES = 3
 
+# A delivery may come from few of the table's files; small row groups let every core read it.
+_ROWS_PER_SPLIT = 100_000
+
 
 class TableReplay:
     """A table cut into deliveries by its first column, which arrive in an inbox one at a time.
@@ -33,7 +36,8 @@ class TableReplay:
 
     def _prepare(self, number: int) -> None:
         if not any(exists(self.spark, f"{self.folder}/{place}/{number}") for place in ("outbox", "inbox")):
-            publish(self.spark, f"{self.folder}/outbox/{number}", self._delivery(number).write.parquet)
+            writer = self._delivery(number).write.option("parquet.block.row.count.limit", _ROWS_PER_SPLIT)
+            publish(self.spark, f"{self.folder}/outbox/{number}", writer.parquet)
 
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
