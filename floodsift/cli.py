@@ -50,6 +50,12 @@ JOBS = _functions(
 WATCHERS = _functions([watch], watch.Queries)
 
 
+def runs_on_a_folder(job: Callable) -> bool:
+    """Whether a data folder is all that the job needs."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
+
+
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     """A function's required parameters become arguments and the others options; values are text or JSON."""
     parser = commands.add_parser(name, description=inspect.getdoc(function))
@@ -74,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in JOBS.items():
         job = _add_command(jobs, name, function)
         job.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
-    watchers = modes.add_parser("watch", help="process files as they arrive").add_subparsers(metavar="job", required=True)
+    watch_mode = modes.add_parser("watch", help="process files as they arrive")
+    watchers = watch_mode.add_subparsers(metavar="job", required=True)
     for name, function in WATCHERS.items():
         watcher = _add_command(watchers, name, function)
         watcher.add_argument("--once", action="store_true", help="stop when the files present have been processed")

@@ -21,7 +21,8 @@ from floodsift.functions.sql import let, literal, quoted
 _SPACE = r"[ \t\r\n]*+"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NAME = f'"{_STRING_CONTENT}"{_SPACE}:'
-_NEXT_VALUE_TO_TAG = rf'\G((?:[^"nNI-]++|{_NAME}|-(?!I))*+)(?:(null|NaN|-?Infinity)|"({_STRING_CONTENT})")'
+_BARE_VALUE = f"(null|NaN|-?Infinity)(?!{_SPACE}:)"
+_NEXT_VALUE_TO_TAG = rf'\G((?:[^"nNI-]++|{_NAME}|-(?!I))*+)(?:{_BARE_VALUE}|"({_STRING_CONTENT})")'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARKER = "end of text"
 

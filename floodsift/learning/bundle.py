@@ -66,12 +66,10 @@ class Bundle:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class. Gaps, text and absent features get their medians."""
-        filled = self.preprocessor.filled(rows)
-        values = [filled[name] for name in self.features]
+        values = self.preprocessor.filled(rows, self.features)
         if isinstance(self.model, LogisticModel):
             return rows.selectExpr("*", f"{let('array(1 - p, p)', p=self.model.probability(values))} AS probabilities")
-        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-        scored = self.model.transform(rows.withColumn(self.model.getFeaturesCol(), vector))
+        scored = self.model.transform(rows.withColumn(self.model.getFeaturesCol(), array_to_vector(F.expr(values))))
         probability = self.model.getProbabilityCol()
         added = (self.model.getFeaturesCol(), self.model.getRawPredictionCol(), self.model.getPredictionCol())
         return scored.withColumn("probabilities", vector_to_array(probability)).drop(probability, *added)

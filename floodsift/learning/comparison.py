@@ -81,7 +81,9 @@ class Comparison:
     ) -> "Comparison":
         """Run the trials. Unless a ranking is supplied, the forest over all candidates provides it."""
         spark, candidates = test.sparkSession, candidates_among(statuses)
-        on_candidates = {kind: partial(Trial.run, trainer, test, "candidate", candidates, kind) for kind in COMPARED_MODELS}
+        on_candidates = {
+            kind: partial(Trial.run, trainer, test, "candidate", candidates, kind) for kind in COMPARED_MODELS
+        }
 
         def after_ranking() -> tuple[FeatureRanking, list[Trial]]:
             ranking = get_ranking() if get_ranking else FeatureRanking.learn(trainer, statuses)

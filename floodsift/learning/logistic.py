@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from floodsift.functions.sql import literal, named
+from floodsift.functions.sql import constant_array, literal, named
 
 MAX_ITERATIONS = 1000
 
@@ -30,13 +30,12 @@ class LogisticModel:
     weights: list[float]
     intercept: float
 
-    def probability(self, values: list[str]) -> str:
-        """An expression for the probability of label 1, given one for each feature."""
-        terms = (
-            f"({value} - {literal(mean)}) * {literal(weight / scale)}"
-            for value, mean, scale, weight in zip(values, self.means, self.scales, self.weights, strict=True)
-        )
-        margin = f"aggregate(array({', '.join(terms)}), {literal(self.intercept)}, (total, term) -> total + term)"
+    def probability(self, values: str) -> str:
+        """An expression for the probability of label 1, given an array of the features."""
+        means = constant_array(self.means, "DOUBLE")
+        slopes = constant_array(np.divide(self.weights, self.scales).tolist(), "DOUBLE")
+        terms = f"transform({values}, (value, place) -> (value - {means}[place]) * {slopes}[place])"
+        margin = f"aggregate({terms}, {literal(self.intercept)}, (total, term) -> total + term)"
         return f"1 / (1 + exp(-nanvl({margin}, 0D)))"
 
 

@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.errors import UnusableInput
-from floodsift.functions.numbers import finite_or
-from floodsift.functions.sql import literal, quoted
+from floodsift.functions.numbers import is_finite
+from floodsift.functions.sql import constant_array, quoted
 from floodsift.operators.quality import ColumnProfile, as_double, profile_columns
 from floodsift.sources.storage import read_document, write_document
 
@@ -57,14 +57,16 @@ class Preprocessor:
     def features(self) -> list[str]:
         return list(self.medians)
 
-    def filled(self, rows: DataFrame) -> dict[str, str]:
-        """An expression for each kept feature's finite value; one that the rows lack is its median."""
+    def filled(self, rows: DataFrame, features: Sequence[str]) -> str:
+        """An array of these features' finite values; one that the rows lack is its median throughout."""
         present = set(rows.columns)
-        return {
-            name: finite_or(as_double(name), median) if name in present else literal(median)
-            for name, median in self.medians.items()
-        }
+        given = ", ".join(as_double(name) if name in present else "double(NULL)" for name in features)
+        medians = constant_array((self.medians[name] for name in features), "DOUBLE")
+        return f"transform(array({given}), (item, place) -> if({is_finite('item')}, item, {medians}[place]))"
 
     def apply(self, rows: DataFrame, *carried: str) -> DataFrame:
         """The carried columns, then only the kept features, in order and without gaps."""
-        return rows.selectExpr(*carried, *(f"{value} AS {quoted(name)}" for name, value in self.filled(rows).items()))
+        return rows.selectExpr(*carried, f"{self.filled(rows, self.features)} AS filled").selectExpr(
+            "* EXCEPT (filled)",
+            *(f"get(filled, {place}) AS {quoted(name)}" for place, name in enumerate(self.features)),
+        )

@@ -50,12 +50,14 @@ class FeatureRanking:
         return cls(document["statuses"], document["importances"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ranked table, partitioned into the top 20 and the rest, and the feature lists."""
+        """Write the full and the top-20 importance tables, and the feature lists."""
         recommended = [name for name in self.ranked if self.importances[name] >= RECOMMENDED_IMPORTANCE]
         lists = {"top20": self.top, "recommended": recommended}
 
         def write(staging: str) -> None:
-            self.table(spark).write.partitionBy("in_top20").parquet(f"{staging}/importance")
+            table = self.table(spark)
+            table.write.parquet(f"{staging}/importance")
+            table.where("in_top20").write.parquet(f"{staging}/top20_importance")
             write_document(spark, f"{staging}/features.json", lists | vars(self))
 
         publish(spark, folder, write)
@@ -72,7 +74,10 @@ class FeatureRanking:
         """One row per feature; only candidates have an importance and a rank."""
         features = local_table(
             spark,
-            [(place, name, status, self.importances.get(name)) for place, (name, status) in enumerate(self.statuses.items())],
+            [
+                (place, name, status, self.importances.get(name))
+                for place, (name, status) in enumerate(self.statuses.items())
+            ],
             "place INT, feature STRING, status STRING, importance DOUBLE",
         )
         return rank_importances(features).selectExpr(

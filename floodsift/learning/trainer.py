@@ -85,7 +85,7 @@ class Trainer:
         tasks = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), core_count(rows.sparkSession))
         content = named(
             class_index=f"double(array_position({literal(self.classes)}, {target}) - 1)",
-            filled=f"array({', '.join(preprocessor.filled(rows).values())})",
+            filled=preprocessor.filled(rows, preprocessor.features),
         )
         self.examples = materialize(
             examples.groupBy(*content)
@@ -96,13 +96,18 @@ class Trainer:
 
     @cached_property
     def scaling(self) -> dict[str, list[float]]:
-        """``[mean, scale]`` per feature: the population standard deviation, or 1 for a constant."""
+        """``[mean, scale]`` per feature: the population standard deviation, or 1 for a constant.
+
+        Summing about the median, which is within one deviation of the mean, avoids cancellation.
+        """
         medians = list(self.preprocessor.medians.values())
+        total_copies = self.row_count
         moments = (
             self.examples.selectExpr("copies", "posexplode(filled) AS (place, value)")
             .selectExpr("copies", "place", f"value - {literal(medians)}[place] AS offset")
             .groupBy("place")
-            .agg(*named(mean="sum(copies * offset) / sum(copies)", square="sum(copies * offset * offset) / sum(copies)"))
+            .agg(*named(mean="sum(copies * offset)", square="sum(copies * offset * offset)"))
+            .selectExpr("place", f"mean / {total_copies} AS mean", f"square / {total_copies} AS square")
         )
         return {
             name: [median + row.mean, math.sqrt(max(row.square - row.mean**2, 0.0)) or 1.0]
@@ -121,7 +126,7 @@ class Trainer:
 
     def _fit(self, kind: str, features: list[str]) -> Bundle:
         started = time.perf_counter()
-        chosen = ", ".join(f"filled[{self.preprocessor.features.index(name)}]" for name in features)
+        chosen = ", ".join(f"get(filled, {self.preprocessor.features.index(name)})" for name in features)
         examples = self.examples.selectExpr(f"array({chosen}) AS features", "class_index", "copies")
         if kind == "logistic":
             means, scales = zip(*(self.scaling[name] for name in features))

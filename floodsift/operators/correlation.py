@@ -4,14 +4,15 @@ Spark ML's ``Correlation`` cannot skip gaps pair by pair, and a thousand ``corr`
 Here each task reduces its rows to per-pair moments with a few matrix products, and Spark merges them.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from floodsift.functions.numbers import finite_or
-from floodsift.functions.sql import literal, named, quoted
+from floodsift.functions.sql import literal, named
+from floodsift.operators.quality import as_double
 from floodsift.operators.slices import over
 from floodsift.sources.tables import local_table
 
@@ -44,9 +45,9 @@ def _moments_per_task(width: int):
 
     def pooled(old, new):
         share = new[0] / np.maximum(old[0] + new[0], 1)
-        step_a, step_b = new[1:3] - old[1:3]
+        step_a, step_b = steps = new[1:3] - old[1:3]
         between = old[0] * share * np.stack([step_a**2, step_b**2, step_a * step_b])
-        return np.vstack([old[0] + new[0], old[1] + step_a * share, old[2] + step_b * share, old[3:] + new[3:] + between])
+        return np.vstack([old[0] + new[0], old[1:3] + steps * share, old[3:] + new[3:] + between])
 
     def reduce_partition(batches):
         moments = np.zeros((len(names) - 2, a.size))
@@ -59,16 +60,20 @@ def _moments_per_task(width: int):
 
 def _near_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns, each less one of its own small values. A shift changes no correlation but saves digits."""
-    finite = [finite_or(f"double({quoted(name)})", None) for name in columns]
-    seen = rows.selectExpr(f"array({', '.join(finite)})").take(_ROWS_FOR_SHIFT)
-    shifts = [min((row[0][place] for row in seen if row[0][place] is not None), key=abs, default=0.0) for place in range(len(columns))]
-    return rows.selectExpr(*(f"{quoted(name)} - {literal(shift)} AS {quoted(name)}" for name, shift in zip(columns, shifts)))
+    seen = rows.selectExpr(*map(as_double, columns)).take(_ROWS_FOR_SHIFT)
+    shifted = {}
+    for place, name in enumerate(columns):
+        finite = [row[place] for row in seen if row[place] is not None and math.isfinite(row[place])]
+        shifted[name] = f"{as_double(name)} - {literal(min(finite, key=abs, default=0.0))}"
+    return rows.select(*named(**shifted))
 
 
 def correlated_pairs(rows: DataFrame, columns: Sequence[str], threshold: float = 0.95) -> DataFrame:
     """The pairs of columns whose correlation is at least the threshold in size."""
     if len(columns) < 2:
-        return local_table(rows.sparkSession, [], "feature_a STRING, feature_b STRING, correlation DOUBLE, pair_rows LONG")
+        return local_table(
+            rows.sparkSession, [], "feature_a STRING, feature_b STRING, correlation DOUBLE, pair_rows LONG"
+        )
     schema = "a BIGINT, b BIGINT, " + ", ".join(f"{name} DOUBLE" for name in _MOMENTS)
 
     def pooled(within: str, x: str, y: str) -> str:

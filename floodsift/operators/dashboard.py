@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput
-from floodsift.functions.numbers import ratio
+from floodsift.functions.numbers import is_finite, ratio
 from floodsift.functions.sql import literal, named, one_of
 from floodsift.functions.text import contains_any
 from floodsift.functions.times import iso_text, utc_clock
 from floodsift.operators.alerts import ACTIVE_STATUSES, IS_ATTACK, current_alerts
-from floodsift.schemas import ALERT_COLUMNS, RECORD_COLUMNS
+from floodsift.schemas import ALERT_COLUMNS
 from floodsift.sources.tables import local_table
 
 DEFAULT_FEED_LENGTH = 50
@@ -181,13 +181,16 @@ def threat_heatmap(records: DataFrame) -> DataFrame:
     )
 
 
-def as_json_lines(records: DataFrame) -> DataFrame:
-    """Each record as one ASCII line in the service's JSON format; nulls are written, NaN stays a number."""
-    members = ", ".join(name for name in RECORD_COLUMNS if name != "created_at")
-    options = "map('ignoreNullFields', 'false', 'writeNonAsciiCharacterAsCodePoint', 'true')"
-    text = f"to_json(struct(id, timestamp_text AS timestamp, {members}), {options})"
-    quoted_number = literal('(,"(?:flow_duration|confidence)":)"(NaN|-?Infinity)"')
-    is_plain = "(abs(coalesce(flow_duration, 0)) + abs(coalesce(confidence, 0)) < double('inf'))"
-    return records.selectExpr("*", f"{iso_text('created_at')} AS timestamp_text").selectExpr(
-        "id", "timestamp_text", f"if({is_plain}, {text}, regexp_replace({text}, {quoted_number}, '$1$2')) AS json_text"
-    )
+def as_json_lines(rows: DataFrame) -> DataFrame:
+    """Each record or alert as one ASCII line in the service's JSON format.
+
+    Nulls are written out. Spark puts NaN and the infinities in quotes, which are taken off again.
+    """
+    members = ", ".join("timestamp_text AS timestamp" if name == "created_at" else name for name in rows.columns)
+    text = f"to_json(struct({members}), map('ignoreNullFields', 'false', 'writeNonAsciiCharacterAsCodePoint', 'true'))"
+    if numbers := [name for name, kind in rows.dtypes if kind == "double"]:
+        quoted_number = literal(f'(,"(?:{"|".join(numbers)})":)"(NaN|-?Infinity)"')
+        has_one = " OR ".join(f"NOT {is_finite(name)}" for name in numbers)
+        text = f"if({has_one}, regexp_replace({text}, {quoted_number}, '$1$2'), {text})"
+    dated = rows.selectExpr("*", f"{iso_text('created_at')} AS timestamp_text")
+    return dated.selectExpr("id", "timestamp_text", f"{text} AS json_text")

@@ -139,7 +139,7 @@ def weighted_rows(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("label", *named(features=features))
         .agg(*named(row_id="min(row_id)", copies="count(*)"))
-        .selectExpr("* EXCEPT (features)", *(f"features[{n}] AS {quoted(name)}" for n, name in enumerate(columns)))
+        .selectExpr("* EXCEPT (features)", *(f"get(features, {n}) AS {quoted(name)}" for n, name in enumerate(columns)))
     )
 
 

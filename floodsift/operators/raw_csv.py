@@ -30,6 +30,7 @@ def last_column_named(words: Sequence[str]) -> str:
 def _describe_files(lines: DataFrame) -> DataFrame:
     written_line_no = "if(length(line_bytes) > 0, line_no, NULL)"
     earlier_uses = "size(filter(slice(names, 1, place), other -> other = name))"
+    distinct_name = f"concat_ws('.', name, string(nullif({earlier_uses}, 0)))"
     return (
         lines.groupBy("file_path")
         .agg(
@@ -46,7 +47,7 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (names)",
-            f"transform(names, (name, place) -> concat_ws('.', name, string(nullif({earlier_uses}, 0)))) AS column_names",
+            f"transform(names, (name, place) -> {distinct_name}) AS column_names",
             "size(names) AS width",
         )
         .selectExpr("*", f"{last_column_named(['label'])} AS label_place")

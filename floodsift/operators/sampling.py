@@ -28,7 +28,8 @@ def _stratified_parts(rows: DataFrame, draw: str, shares: Sequence[float]) -> tu
     yet no row is sorted or shuffled.
     """
     ranks = ", ".join(f"greatest(floor(total * {literal(share)} + 0.5D), 1)" for share in shares)
-    classes = order_statistics(rows.selectExpr("label AS grp", f"{draw} AS value"), f"array({ranks})", UNIT_INTERVAL_BIN)
+    draws = rows.selectExpr("label AS grp", f"{draw} AS value")
+    classes = order_statistics(draws, f"array({ranks})", UNIT_INTERVAL_BIN)
     sizes, cases = [0] * (len(shares) + 1), []
     for label, ranked in classes.items():
         ends = [int(ranked.count * share + 0.5) for share in shares]

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput, require_columns
 from floodsift.functions.numbers import finite_or
-from floodsift.functions.sql import literal
+from floodsift.functions.sql import constant_array, let
 from floodsift.schemas import MODEL_FEATURES
 
 # A model travels to every executor, at about 50 bytes a node.
 MAX_MODEL_NODES = 4_000_000
 
-# A tree within these bounds becomes one SQL expression; a larger one would defeat code generation.
-MAX_INLINE_NODES = 511
-MAX_INLINE_DEPTH = 24
+# A tree within these bounds enters the plan as constant arrays and is walked inside the JVM.
+MAX_INLINE_NODES = 4_000
+MAX_INLINE_DEPTH = 32
 
-MODEL_INPUTS = tuple(f"coalesce({finite_or(f'double({name})', None)}, 0D)" for name in MODEL_FEATURES)
+MODEL_INPUTS = tuple(finite_or(name, 0.0) for name in MODEL_FEATURES)
+
+_LEAF_TYPES = {"leaf_id": "BIGINT", "label": "INT", "confidence": "DOUBLE"}
 
 
 def verdict_columns(label: str) -> tuple[str, str]:
@@ -115,33 +117,38 @@ def _leaf_outcomes(tree: Trees) -> dict[str, np.ndarray]:
     }
 
 
-def _inline_leaf(tree: Trees, inputs: list[str]) -> Column:
-    outcomes = _leaf_outcomes(tree)
-    leaves = []
+def _looked_up_leaf(tree: Trees) -> Column:
+    """One step down per level of the tree. A leaf leads to itself, so rows that arrive early stay there."""
 
-    def descend(node: int) -> str:
-        if not tree.feature_no[node]:
-            leaf_id, label, confidence = (values[node].item() for values in outcomes.values())
-            leaves.append(f"({leaf_id}L AS leaf_id, {label} AS label, {literal(confidence)} AS confidence)")
-            return str(len(leaves) - 1)
-        test = f"{inputs[tree.feature_no[node] - 1]} <= {literal(tree.threshold[node])}"
-        return f"CASE WHEN {test} THEN {descend(tree.left[node])} ELSE {descend(tree.right[node])} END"
+    def at(node: str, values: np.ndarray, element_type: str) -> str:
+        return f"{constant_array(values.tolist(), element_type)}[{node}]"
 
-    position = descend(tree.roots[0])
-    return F.expr(f"array({', '.join(leaves)})[{position}]")
+    tested = f"inputs[{at('node', np.maximum(tree.feature_no - 1, 0), 'INT')}]"
+    left, right = (at("node", side, "INT") for side in (tree.left, tree.right))
+    step = f"if({tested} <= {at('node', tree.threshold, 'DOUBLE')}, {left}, {right})"
+    outcomes = (
+        f"{at('reached', values, _LEAF_TYPES[name])} AS {name}" for name, values in _leaf_outcomes(tree).items()
+    )
+    return F.expr(
+        let(
+            f"struct({', '.join(outcomes)})",
+            inputs=f"array({', '.join(MODEL_INPUTS)})",
+            reached=f"aggregate(array_repeat(0, {tree.depth.max()}), {tree.roots[0]}, (node, level) -> {step})",
+        )
+    )
 
 
-def _routed_leaf(tree: Trees, inputs: list[str]) -> Column:
+def _routed_leaf(tree: Trees) -> Column:
     route, outcomes = tree.router(), _leaf_outcomes(tree)
 
-    @F.arrow_udf("STRUCT<leaf_id: BIGINT, label: INT, confidence: DOUBLE>")
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _LEAF_TYPES.items()))
     def leaf(*features: pa.Array) -> pa.Array:
         reached = np.zeros(len(features[0]), dtype=np.int64)
         for node, rows in route(features):
             reached[rows] = node
         return pa.StructArray.from_arrays([values[reached] for values in outcomes.values()], list(outcomes))
 
-    return leaf(*inputs)
+    return leaf(*map(F.expr, MODEL_INPUTS))
 
 
 def score_with_tree(rows: DataFrame, tree: Trees) -> DataFrame:
@@ -150,18 +157,13 @@ def score_with_tree(rows: DataFrame, tree: Trees) -> DataFrame:
     Features that are null or not finite count as 0, and a tied leaf says Normal.
     """
     require_columns(rows, MODEL_FEATURES, "model features")
-    inputs = [f"model_input_{number}" for number in range(len(MODEL_FEATURES))]
     is_small = tree.node_id.size <= MAX_INLINE_NODES and tree.depth.max() <= MAX_INLINE_DEPTH
-    return (
-        rows.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(inputs, MODEL_INPUTS, strict=True)))
-        .withColumn("leaf", (_inline_leaf if is_small else _routed_leaf)(tree, inputs))
-        .selectExpr(
-            f"* EXCEPT (leaf, {', '.join(inputs)})",
-            "leaf.leaf_id",
-            "leaf.label AS predicted_label",
-            *verdict_columns("leaf.label"),
-            "leaf.confidence",
-        )
+    return rows.withColumn("leaf", _looked_up_leaf(tree) if is_small else _routed_leaf(tree)).selectExpr(
+        "* EXCEPT (leaf)",
+        "leaf.leaf_id",
+        "leaf.label AS predicted_label",
+        *verdict_columns("leaf.label"),
+        "leaf.confidence",
     )
 
 

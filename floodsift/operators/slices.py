@@ -46,7 +46,8 @@ def equal_ranges(rows: DataFrame, column: str, parts: int) -> list[str]:
     """Conditions that cut a BIGINT column into consecutive ranges of equal width, the same on every run."""
     first, last = rows.selectExpr(f"coalesce(min({column}), 0)", f"coalesce(max({column}), 0)").first()
     width = (last - first) // parts + 1
-    return [f"{column} >= {start} AND {column} < {start + width}" for start in range(first, first + parts * width, width)]
+    starts = range(first, first + parts * width, width)
+    return [f"{column} >= {start} AND {column} < {start + width}" for start in starts]
 
 
 def _totals_before_slice(sliced: DataFrame, keys: Sequence[str], amounts: dict[str, str]) -> DataFrame:

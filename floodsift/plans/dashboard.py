@@ -22,6 +22,10 @@ SAVED_TRAFFIC_SEARCHES = (
 SAVED_ALERT_SEARCHES = (("10.0.0.2", "NEW", "HIGH"), ("DÉBIT", "ALL", "ALL"), ("7%", "ALL", "ALL"))
 
 
+def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_alerts(*alerts_and_updates(spark, data_dir)).select("id", *ALERT_COLUMNS)
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five headline counts over the stored records and alerts."""
     return dashboard.summary(read_table(spark, data_dir, "traffic_records"), read_table(spark, data_dir, "alerts"))
@@ -55,8 +59,7 @@ def search_alerts(
     spark: SparkSession, data_dir: str, searches: Sequence[Sequence[str]] = SAVED_ALERT_SEARCHES
 ) -> DataFrame:
     """Search all alerts by text, current status and risk level."""
-    current = current_alerts(*alerts_and_updates(spark, data_dir)).select("id", *ALERT_COLUMNS)
-    return dashboard.search(current, [AlertSearch(*terms) for terms in searches])
+    return dashboard.search(_current_alerts(spark, data_dir), [AlertSearch(*terms) for terms in searches])
 
 
 def traffic_history_pages(
@@ -78,8 +81,17 @@ def threat_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.threat_heatmap(read_table(spark, data_dir, "traffic_records"))
 
 
+def _export(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    spark, lines = rows.sparkSession, dashboard.as_json_lines(rows)
+    publish(spark, f"{output_folder(spark, output, 'export')}/{name}", lines.select("json_text").write.text)
+    return lines
+
+
 def export_traffic_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the traffic history as JSON lines in the service's record format."""
-    lines = dashboard.as_json_lines(read_table(spark, data_dir, "traffic_records"))
-    publish(spark, f"{output_folder(spark, output, 'export')}/traffic", lines.select("json_text").write.text)
-    return lines
+    return _export(read_table(spark, data_dir, "traffic_records"), output, "traffic")
+
+
+def export_alerts_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the alerts, with their current status, as JSON lines in the service's alert format."""
+    return _export(_current_alerts(spark, data_dir), output, "alerts")

@@ -6,7 +6,7 @@ from floodsift.functions.numbers import is_finite
 from floodsift.functions.sql import quoted
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.operators import correlation, quality, sampling
-from floodsift.operators.quality import feature_columns
+from floodsift.operators.quality import feature_columns, feature_vector
 from floodsift.operators.sampling import DEFAULT_SEED
 from floodsift.session import run_together
 from floodsift.sources.storage import materialize, output_folder, publish, write_document
@@ -32,7 +32,10 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = quality.profile_columns(rows, feature_columns(rows))
     return local_table(
         spark,
-        [(name, *vars(profile).values(), not profile.finite, profile.is_constant) for name, profile in profiles.items()],
+        [
+            (name, *vars(profile).values(), not profile.finite, profile.is_constant)
+            for name, profile in profiles.items()
+        ],
         """feature STRING, missing_count BIGINT, infinite_count BIGINT, finite_count BIGINT,
            min_value DOUBLE, max_value DOUBLE, median_value DOUBLE, is_empty BOOLEAN, is_constant BOOLEAN""",
     )
@@ -77,8 +80,7 @@ def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each null, NaN and infinity with its feature's exact median."""
     rows = read_labeled_flows(spark, data_dir)
     columns = feature_columns(rows)
-    are_finite = ", ".join(f"{is_finite(quoted(name))} IS TRUE" for name in columns)
-    filled_count = f"size(array_remove(array(true, {are_finite}), true)) AS filled_count"
+    filled_count = f"size(filter({feature_vector(columns)}, item -> {is_finite('item')} IS NOT TRUE)) AS filled_count"
     return Preprocessor.fit_keeping_all(rows, columns).apply(rows, "row_id", "label", filled_count)
 
 
@@ -103,7 +105,10 @@ def fit_preprocessor(
     learned.save(spark, f"{output_folder(spark, output, 'preprocessor')}/preprocessor.json")
     return local_table(
         spark,
-        [(name, learned.dropped.get(name, "kept"), gaps, learned.medians.get(name)) for name, gaps in learned.gaps.items()],
+        [
+            (name, learned.dropped.get(name, "kept"), gaps, learned.medians.get(name))
+            for name, gaps in learned.gaps.items()
+        ],
         "feature STRING, status STRING, train_gaps BIGINT, train_median DOUBLE",
     )
 

@@ -16,6 +16,7 @@ from floodsift.sources.storage import materialize, output_folder, publish, write
 from floodsift.sources.tables import read_labeled_flows
 
 _TEST_SCORES = (*CONFUSION_CELLS, "accuracy", "precision", "recall", "f1")
+_FOLD_SCORES = ("fold_f1", "cv_mean_f1", "cv_std_f1", "is_winner")
 
 
 class _Holdout:
@@ -25,19 +26,26 @@ class _Holdout:
         self.columns = quality.feature_columns(rows)
         self.preprocessor, split = run_together(
             rows.sparkSession,
-            [lambda: Preprocessor.fit_keeping_all(rows, self.columns), lambda: stratified_split(rows, test_share, seed)],
+            [
+                lambda: Preprocessor.fit_keeping_all(rows, self.columns),
+                lambda: stratified_split(rows, test_share, seed),
+            ],
         )
         self.filled = self.preprocessor.apply(split, "row_id", "split")
         self.test = split.where("split = 'test'")
         self.trainer = Trainer(split.where("split = 'train'"), self.preprocessor, seed=seed)
 
 
+def _write_report(six_rows: DataFrame, path: str) -> None:
+    publish(six_rows.sparkSession, path, six_rows.coalesce(1).write.parquet)
+
+
 def _save_comparison(spark: SparkSession, folder: str, comparison: Comparison, table: DataFrame) -> None:
     best = comparison.best
     run_together(
         spark,
         [
-            lambda: publish(spark, f"{folder}/comparison", table.write.parquet),
+            lambda: _write_report(table, f"{folder}/comparison"),
             lambda: best.bundle.save(spark, f"{folder}/best_model", **best.summary()),
         ],
     )
@@ -154,18 +162,11 @@ def cross_validated_selection(
         spark,
         [
             export_winner,
-            lambda: publish(spark, f"{folder}/comparison", table.write.parquet),
+            lambda: _write_report(table.select("feature_set", "model", *_FOLD_SCORES), f"{folder}/cross_validation"),
+            lambda: _write_report(table.drop(*_FOLD_SCORES), f"{folder}/comparison"),
             lambda: validation.final.ranking.save(spark, f"{folder}/ranking"),
         ],
     )
     return table.selectExpr(
-        "feature_set",
-        "model",
-        "train_rows + test_rows AS distinct_rows",
-        "fold_f1",
-        "cv_mean_f1",
-        "cv_std_f1",
-        "is_winner",
-        *CONFUSION_CELLS,
-        *METRICS,
+        "feature_set", "model", "train_rows + test_rows AS distinct_rows", *_FOLD_SCORES, *CONFUSION_CELLS, *METRICS
     )

@@ -31,7 +31,8 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the exports' data rows into cells and give each row a binary label."""
     exports = open_exports(spark, data_dir)
     exports.warn_about_unlabeled_files()
-    return with_labels(with_cells(exports.labeled_lines())).select("file_path", "line_no", "cells", "raw_label", "label")
+    rows = with_labels(with_cells(exports.labeled_lines()))
+    return rows.select("file_path", "line_no", "cells", "raw_label", "label")
 
 
 def raw_file_heads(spark: SparkSession, data_dir: str, rows: int = 2000) -> DataFrame:

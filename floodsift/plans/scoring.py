@@ -29,7 +29,8 @@ def score_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure tree and forest with and without duplicate rows. Each distinct row is scored once."""
-    by_tree = scoring.score_with_tree(weighted_rows(read_labeled_flows(spark, data_dir)), deployed_tree(spark, data_dir))
+    distinct = weighted_rows(read_labeled_flows(spark, data_dir))
+    by_tree = scoring.score_with_tree(distinct, deployed_tree(spark, data_dir))
     by_both = scoring.score_with_forest(
         by_tree.selectExpr(*MODEL_FEATURES, "label", "copies", "predicted_label AS tree_label"),
         stored_forest(spark, data_dir),

@@ -5,6 +5,7 @@ Without ``wait_seconds`` the wait for late packets is long enough for every stor
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,7 +143,7 @@ def stream_dashboard_summary(
     """Keep the dashboard's five counts current while records, alerts and status changes stream in."""
     folder = output_folder(spark, output, "stream")
     tables = ("traffic_records", "alerts", "alert_updates")
-    replays = run_together(spark, [lambda name=name: TableReplay(spark, data_dir, name, folder, batches) for name in tables])
+    replays = run_together(spark, [partial(TableReplay, spark, data_dir, name, folder, batches) for name in tables])
     streams = (replay.stream() for replay in replays)
     play(service.start_dashboard_summary(*streams, folder, interval_seconds=0), *replays)
     return service.LiveSummary(spark, folder).latest()

@@ -7,19 +7,21 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A micro-batch of the monitor compiles more classes than Spark caches by default, and a generated
+# method of over 8,000 bytes, as wide rows can give, is never compiled to machine code.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "floodsift", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line. The library itself works with any session, in any time zone."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators.alerts import rejected_updates, winning_updates
-from floodsift.sinks.batch_table import BatchTable, KeyedTable
+from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.storage import materialize
 
+_REJECTION_SCHEMA = "update_id BIGINT, alert_id BIGINT, status STRING, reason STRING"
+
 
 class AlertBook:
     """The tables ``alerts`` and ``rejected_updates`` under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["id"])
-        self.rejected = BatchTable(
-            spark, f"{folder}/rejected_updates", "update_id BIGINT, alert_id BIGINT, status STRING, reason STRING"
-        )
+        self.rejected = UniqueTable(spark, f"{folder}/rejected_updates", ["update_id"], _REJECTION_SCHEMA)
 
     def open_with(self, alerts: DataFrame) -> None:
         """Start from a copy of the stored alerts, unless the book has been started before."""
@@ -24,7 +24,7 @@ class AlertBook:
 
     def reject(self, alerts: DataFrame, updates: DataFrame) -> None:
         """Keep, once each, the updates that cannot be applied to those alerts."""
-        self.rejected.append_unseen(rejected_updates(alerts, updates), ["update_id"])
+        self.rejected.add(rejected_updates(alerts, updates))
 
     def merge(self, label: str, updates: DataFrame) -> None:
         """Apply a batch of updates. Only alerts whose winner is newer than their last update are written."""

@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole batches, so that a job can stop anywhere and run again."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -42,23 +42,30 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*map(self._folder, names or self.batches()))
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table lacks.
-
-        The key starts with a number that tends to rise. Its range is pushed down to the stored files,
-        whose statistics then rule out nearly all of the history.
-        """
-        if not self.batches():
-            return rows
-        low, high = rows.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
-        if low is None:
-            return rows
-        stored = self.read().where(f"{key[0]} >= {low} AND {key[0]} <= {high}").select(*key)
-        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
-
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows, each with a key of its own, that the table lacks."""
-        self.append(uuid.uuid4().hex, self.unseen(rows, key))
+
+class UniqueTable(BatchTable):
+    """A batch table that stores each key once, however often and however late it is offered.
+
+    The key starts with a number that tends to rise, and a batch's name ends with its range of that
+    number. New rows are checked only against the batches whose range they touch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def _touched_batches(self, low: int, high: int) -> list[str]:
+        ranges = {name: [int(end) for end in name.split("_")[-2:]] for name in self.batches()}
+        return [name for name, (first, last) in ranges.items() if first <= high and low <= last]
+
+    def add(self, rows: DataFrame, name: str = "", complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store those of the distinct rows whose key is new; ``complete`` may add columns to them first."""
+        number = self.key[0]
+        low, high = rows.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), -1)").first()
+        if touched := self._touched_batches(low, high):
+            stored = self.read(*touched).where(f"{number} >= {low} AND {number} <= {high}")
+            rows = rows.join(stored.select(*self.key), self.key, "left_anti").select(*rows.columns)
+        self.append(f"{name or uuid.uuid4().hex}_{low}_{high}", complete(rows) if complete else rows)
 
 
 class KeyedTable:

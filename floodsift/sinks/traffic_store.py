@@ -7,7 +7,7 @@ from floodsift.operators.alerts import raise_alerts
 from floodsift.operators.slices import with_new_ids
 from floodsift.schemas import ALERT_COLUMNS, RECORD_COLUMNS, TABLE_SCHEMAS
 from floodsift.session import run_together
-from floodsift.sinks.batch_table import BatchTable
+from floodsift.sinks.batch_table import BatchTable, UniqueTable
 
 # What a record was made from: a request's id, or a flow's first packet. It tells a repeat from news.
 ORIGIN = ("origin_no", "origin", "created_at")
@@ -16,6 +16,7 @@ _RECORD_SCHEMA = (
     TABLE_SCHEMAS["traffic_records"].replace("packet_count INT", "packet_count BIGINT")
     + ", origin_no BIGINT, origin STRING"
 )
+_QUARANTINE_SCHEMA = "request_id BIGINT, reason STRING, body STRING"
 
 
 class TrafficStore:
@@ -28,32 +29,34 @@ class TrafficStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.records = BatchTable(spark, f"{folder}/records", _RECORD_SCHEMA)
+        self.records = UniqueTable(spark, f"{folder}/records", ORIGIN, _RECORD_SCHEMA)
         self.alerts = BatchTable(spark, f"{folder}/alerts", TABLE_SCHEMAS["alerts"])
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", "request_id BIGINT, reason STRING, body STRING")
+        self.quarantine = UniqueTable(spark, f"{folder}/quarantine", ["request_id"], _QUARANTINE_SCHEMA)
 
     def _next_batch(self) -> tuple[int, int]:
         """The next batch's number and the greatest id before it. Both are part of a batch's name."""
         batches = self.records.batches()
         if not batches:
             return 0, 0
-        number, id_before = map(int, batches[-1].split("-"))
+        number, id_before = map(int, batches[-1].split("_")[:2])
         return number + 1, self.records.read(batches[-1]).selectExpr(f"coalesce(max(id), {id_before})").first()[0]
 
     def add_records(self, records: DataFrame) -> None:
         """Store the records that are new, under fresh ids, and raise their alerts."""
         number, id_before = self._next_batch()
         typed = (f"bigint({name}) AS {name}" if name == "packet_count" else name for name in RECORD_COLUMNS)
-        news = self.records.unseen(records.selectExpr(*typed, "origin_no", "origin"), ORIGIN)
-        self.records.append(f"{number:010d}-{id_before}", with_new_ids(news, ORIGIN, id_before))
+        self.records.add(
+            records.selectExpr(*typed, "origin_no", "origin"),
+            name=f"{number:010d}_{id_before}",
+            complete=lambda news: with_new_ids(news, ORIGIN, id_before),
+        )
         for batch in sorted(set(self.records.batches()) - set(self.alerts.batches())):
             raised = raise_alerts(self.records.read(batch))
             self.alerts.append(batch, raised.selectExpr("record_id AS id", *ALERT_COLUMNS))
 
     def add_rejections(self, outcomes: DataFrame) -> None:
         """Quarantine the requests that have a ``reason`` to be rejected, with their bodies."""
-        rejected = outcomes.where("reason IS NOT NULL").select("request_id", "reason", "body")
-        self.quarantine.append_unseen(rejected, ["request_id"])
+        self.quarantine.add(outcomes.where("reason IS NOT NULL").select("request_id", "reason", "body"))
 
     def add_request_outcomes(self, outcomes: DataFrame) -> None:
         """Store the accepted requests and quarantine the others. The outcomes are read more than once."""

@@ -56,7 +56,10 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # One call into the JVM for the whole listing, since a stream's table may have thousands of batches.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).strip("{}")
+    names = (path.rpartition("/")[2] for path in listing.split(","))
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
@@ -75,6 +78,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden folder, then rename it, so that readers see all of it or nothing."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists; earlier results are never overwritten, so choose another output.")
     staging = f"{target.rsplit('/', 1)[0]}/_staging-{uuid.uuid4().hex}"
     write(staging)
     rename(spark, staging, target)

@@ -27,6 +27,8 @@ def _declared(reader, table: str, file_format: str):
 
 def read_files(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Parquet or JSON-lines files holding one of the declared tables. Absent fields read as null."""
+    if not exists(spark, path):
+        raise UnusableInput(f"There is no {table} table at {path}.")
     return _declared(spark.read, table, file_format).load(path)
 
 
@@ -36,7 +38,10 @@ def stream_files(spark: SparkSession, folder: str, table: str, file_format: str
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the declared tables of a data folder."""
+    """One of the declared tables of a data folder, kept there as ``<table>.parquet`` or ``<table>.json``."""
+    as_json = f"{data_dir.rstrip('/')}/{table}.json"
+    if not exists(spark, table_path(data_dir, table)) and exists(spark, as_json):
+        return read_files(spark, as_json, table, "json")
     return read_files(spark, table_path(data_dir, table), table)
 
 

@@ -32,9 +32,10 @@ def settle_sessions(pieces: DataFrame, timeout_us: int, horizon_us: int) -> Data
     """
     by_arrival = over(HASHED_CONVERSATION, PIECE_ORDER)
     so_far = over(HASHED_CONVERSATION, f"{PIECE_ORDER}, place", ROWS_SO_FAR)
+    session_end = f"max(end_us) {over([*HASHED_CONVERSATION, 'session'])}"
     parts = (
         with_session_numbers(pieces, HASHED_CONVERSATION, timeout_us)
-        .selectExpr("*", f"max(end_us) {over([*HASHED_CONVERSATION, 'session'])} < {horizon_us - timeout_us} AS is_closed")
+        .selectExpr("*", f"{session_end} < {horizon_us - timeout_us} AS is_closed")
         .selectExpr(
             "*",
             f"row_number() {by_arrival} AS place",

@@ -11,7 +11,7 @@ from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS, PACKET_TOTALS, sessi
 from floodsift.operators.packets import normalize_packets
 from floodsift.operators.rates import DEFAULT_WINDOWS, SlidingWindows, window_metrics
 from floodsift.operators.subnets import MonitoredNetworks
-from floodsift.sinks.batch_table import BatchTable
+from floodsift.sinks.batch_table import UniqueTable
 from floodsift.sinks.flow_table import FlowTable
 from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog
 from floodsift.streaming.runtime import append_to_table, batch_name, for_each_batch
@@ -27,10 +27,10 @@ def start_packet_ingest(packets: DataFrame, output: str, interval_seconds: float
     Redeliveries are recognized against the table itself. That needs neither a watermark, which would
     drop late packets, nor state that grows with every packet.
     """
-    table = BatchTable(packets.sparkSession, f"{output}/packets")
+    table = UniqueTable(packets.sparkSession, f"{output}/packets", ["seq"])
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch_name(batch_id), table.unseen(batch.distinct(), ["seq"]))
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        table.add(batch.distinct())
 
     return [for_each_batch(_without_heartbeats(packets), f"{output}/checkpoints/packets", land, interval_seconds)]
 
@@ -56,10 +56,10 @@ def _watermarked(packets: DataFrame, wait_seconds: float) -> DataFrame:
 def _start_with_late_count(
     packets: DataFrame, results: DataFrame, output: str, table: str, wait_seconds: float, interval_seconds: float
 ) -> list[StreamingQuery]:
-    arrivals = ArrivalLog(packets.sparkSession, output, wait_seconds)
+    arrivals, times = ArrivalLog(packets.sparkSession, output, wait_seconds), packets.select("seq", "ts")
     return [
         append_to_table(results, f"{output}/checkpoints/{table}", f"{output}/{table}", interval_seconds),
-        for_each_batch(packets.select("seq", "ts"), f"{output}/checkpoints/arrivals", arrivals.record, interval_seconds),
+        for_each_batch(times, f"{output}/checkpoints/arrivals", arrivals.record, interval_seconds),
     ]
 
 

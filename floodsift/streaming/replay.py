@@ -63,7 +63,9 @@ class PacketReplay(TableReplay):
 
     def sufficient_wait_seconds(self) -> float:
         """The default wait, or a longer one if some packet would otherwise be too late."""
-        spans = (f"{end}(if({delivery}, unix_seconds(ts), NULL))" for delivery in self.conditions for end in ("min", "max"))
+        spans = (
+            f"{end}(if({delivery}, unix_seconds(ts), NULL))" for delivery in self.conditions for end in ("min", "max")
+        )
         seconds = [second for second in self.rows.selectExpr(*spans).first() if second is not None]
         earliest, latest = seconds[0::2], seconds[1::2]
         delays = (max(latest[:number]) - earliest[number] + 2 for number in range(1, len(earliest)))

@@ -15,7 +15,17 @@ ADDRESSES = [
     *(" 10.0.0.20 ", "LocalHost", "010.0.0.2", "10.0.0", "10.0.0.256", "10.0.0.2.", "10.0.0.٢", "", "\t", "host"),
     *("2001:db8::1", "2001:DB8:0:0:0:0:0:1", "2001:db8::", "2001:db9::", "::", "::1", "::ffff:10.0.0.2", "::10.0.0.2"),
     *("1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "1:2:3:4::5:6:7:8", "1:2:3:4:5:6:10.0.0.2", "1:2:3:4:5:6:7:10.0.0.2"),
-    *("2001:db8::1::2", ":1", "1:", ":::", "fe80::1%eth0", "2001:db8::12345", "::ffff:10.0.0.02", "10.0.0.2::", "ffff::"),
+    *(
+        "2001:db8::1::2",
+        ":1",
+        "1:",
+        ":::",
+        "fe80::1%eth0",
+        "2001:db8::12345",
+        "::ffff:10.0.0.02",
+        "10.0.0.2::",
+        "ffff::",
+    ),
 ]
 
 SUBNET_LISTS = [
@@ -29,7 +39,9 @@ SUBNET_LISTS = [
 ]
 
 NUMBER_TEXTS = ["7", " -7 ", "+7", "007", ".5", "1.e-3", "5.", " 2　", "1e999", "-Infinity", "+inf", "iNf"]
-OTHER_TEXTS = ["", " ", "NaN", " nan ", "-nan", "7d", "1f", "0x1F", "1_0", "1 2", "٣", "e5", ".", "+", "infinit", "\x017"]
+OTHER_TEXTS = [
+    "", " ", "NaN", " nan ", "-nan", "7d", "1f", "0x1F", "1_0", "1 2", "٣", "e5", ".", "+", "infinit", "\x017"
+]
 
 
 def _packets(rng: random.Random) -> list[dict]:
@@ -70,9 +82,16 @@ def _frames(rng: random.Random) -> list[dict]:
             "ts": at(number - rng.choice([0, 0, 0, 50.5])),
             "ether_type": rng.choice([None, "IPv4", "ARP"]),
             "wire_length": rng.randrange(1500),
-            "ip": rng.choice([None] + [{"src": rng.choice(hosts), "dst": rng.choice(hosts), "ihl": rng.choice([None, 6])}] * 4),
+            "ip": rng.choice(
+                [None] + [{"src": rng.choice(hosts), "dst": rng.choice(hosts), "ihl": rng.choice([None, 6])}] * 4
+            ),
             "tcp": rng.choice(
-                [None, {}, ports() | {"dataofs": 8, "flags": rng.choice(["", "SA", "sa", "FRPUEC"]), "window_size": number % 3}]
+                [
+                    None,
+                    {},
+                    ports()
+                    | {"dataofs": 8, "flags": rng.choice(["", "SA", "sa", "FRPUEC"]), "window_size": number % 3},
+                ]
             ),
             "udp": rng.choice([None, ports()]),
             "icmp_type": rng.choice([None, 0]),
@@ -86,7 +105,9 @@ def _snapshots(rng: random.Random) -> list[dict]:
         return rng.choice([None, [], [None], [60, None, 1500], [2**31 - 1] * 3])
 
     def gaps():
-        return rng.choice([None, [], [5.0], [1.0, None, 4.0, -2.5], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [1e9 + 0.5] * 7])
+        return rng.choice(
+            [None, [], [5.0], [1.0, None, 4.0, -2.5], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [1e9 + 0.5] * 7]
+        )
 
     counts = ["total_fwd_packets", "total_bwd_packets", "bwd_header_length", "urg_flag_count", "ack_flag_count"]
     return [{"snapshot_id": -1}] + [
@@ -109,9 +130,13 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     def body(width: int, count: int) -> list[str]:
         lines = []
         for _ in range(count):
-            numbers = [rng.choice(NUMBER_TEXTS + OTHER_TEXTS + [str(rng.randrange(100))] * 20) for _ in range(width - 2)]
+            numbers = [
+                rng.choice(NUMBER_TEXTS + OTHER_TEXTS + [str(rng.randrange(100))] * 20) for _ in range(width - 2)
+            ]
             cells = [*numbers, rng.choice(notes), rng.choice(labels)]
-            shaped = rng.choice([cells] * 6 + [cells[:2], [*cells, ""], [], [" "], [*numbers, '"never, closed, at all']])
+            shaped = rng.choice(
+                [cells] * 6 + [cells[:2], [*cells, ""], [], [" "], [*numbers, '"never, closed, at all']]
+            )
             lines += [",".join(shaped)] * rng.choice([1, 1, 2])
         return lines
 
@@ -139,7 +164,10 @@ def _labeled_flows(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(240):
         label, base, is_rare = rng.randrange(2), rng.gauss(0, 1), rng.random() < 0.1
-        row = {name: rng.choice([rng.uniform(-5, 100 + 900 * label)] * 12 + [None, NAN, INF, -INF, 0.0]) for name in MODEL_FEATURES}
+        row = {
+            name: rng.choice([rng.uniform(-5, 100 + 900 * label)] * 12 + [None, NAN, INF, -INF, 0.0])
+            for name in MODEL_FEATURES
+        }
         row |= {
             "empty": rng.choice([None, NAN, INF]),
             "constant": rng.choice([0.0, -0.0, None]),
@@ -188,7 +216,9 @@ def _spoiled_text(rng: random.Random, text: str) -> str:
     broken = ["", "null", "5", '"{}"', f"[{text}]", text[:-9], text + " x", text + text, f"{text},{text}", text + "]"]
     broken += [text + ',{"end of text":"reached"}]', text.replace('"', "'"), "﻿" + text, text[:-1] + ",}", " " + text]
     tails = ['"a": 01', '"a": +1', '"a": .5', '"a": 1.', '"a": -NaN', '"a": +INF', '"a": "\t"', '"a": "\\x"', "5: 5"]
-    broken += [f"{text[:-1]}, {tail}}}" for tail in [*tails, '"a": nan', '"a": True', "null: 1", '"a": 1 2', '"a": "b""c"']]
+    broken += [
+        f"{text[:-1]}, {tail}}}" for tail in [*tails, '"a": nan', '"a": True', "null: 1", '"a": 1 2', '"a": "b""c"']
+    ]
     return rng.choice([text] * 5 + [f" \n{text.replace(', "', ' ,\r\n\t"')}\n", "{}", rng.choice(broken)])
 
 
@@ -200,12 +230,16 @@ def _requests(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(1500):
         record = [("source_ip", '"1.1.1.1"'), ("destination_ip", '" ::1"'), ("source_port", "1"), ("protocol", '"UDP"')]
-        record += [("destination_port", "80"), ("flow_duration", rng.choice(["0", "0.002", "3"])), ("packet_count", "2")]
+        record += [
+            ("destination_port", "80"), ("flow_duration", rng.choice(["0", "0.002", "3"])), ("packet_count", "2")
+        ]
         record += [("prediction", rng.choice(['"Normal"', '"ddos"', '" DDoS"'])), ("confidence", "0.5")]
         record += [("risk_level", rng.choice(['"LOW"', '"High"'])), ("source_type", '"claimed"')]
         endpoint = rng.choice(["predict", "analyze", "analyze", "traffic", "traffic", "Predict"])
         features = [] if endpoint == "traffic" else _feature_members(rng)
-        nesting = [features, [("features", _object_text(features))], [*features, ("features", rng.choice(["5", '"{}"']))]]
+        nesting = [
+            features, [("features", _object_text(features))], [*features, ("features", rng.choice(["5", '"{}"']))]
+        ]
         body = _spoiled_text(rng, _object_text(_spoiled_members(rng, record) + rng.choice(nesting)))
         row = {"request_id": number, "received_at": at(rng.random()), "endpoint": endpoint, "body": body}
         rows += [row | {"body": None} if number % 97 == 0 else row] * rng.choice([1, 1, 2])
@@ -225,7 +259,9 @@ def _traffic_records(rng: random.Random) -> list[dict]:
     return [
         {
             "id": 7 * number,
-            "created_at": at(rng.choice([rng.randrange(0, 1500, 30), rng.randrange(8) + 0.000001, rng.randrange(10**6)])),
+            "created_at": at(
+                rng.choice([rng.randrange(0, 1500, 30), rng.randrange(8) + 0.000001, rng.randrange(10**6)])
+            ),
             "source_ip": rng.choice(["10.0.0.2", "é\n \"", f"5.5.5.{rng.randrange(15)}", f"6.6.{number}.1"]),
             "destination_ip": ADDRESSES[number % len(ADDRESSES)] if number % 3 else "10.0.0.20",
             "source_port": rng.choice([None, 1]),
@@ -309,5 +345,7 @@ def write_awkward_tables(folder: Path) -> str:
         alerts=_alerts(rng, records),
         alert_updates=_alert_updates(rng),
         monitored_subnets=[{"setting_id": number, "subnet_list": text} for number, text in enumerate(SUBNET_LISTS)],
-        model_nodes=[node for tree_no, depth in enumerate([5, 0, 3, 4, 2]) for node in random_tree(rng, tree_no, depth)],
+        model_nodes=[
+            node for tree_no, depth in enumerate([5, 0, 3, 4, 2]) for node in random_tree(rng, tree_no, depth)
+        ],
     )

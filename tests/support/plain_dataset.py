@@ -38,7 +38,9 @@ def originals_of(rows: list[dict]) -> dict[str, str]:
 
 
 def filled(rows: list[dict], learned_from: list[dict] | None = None) -> list[dict]:
-    medians = {name: statistics.median(finite_values(learned_from or rows, name) or [0.0]) for name in features_of(rows)}
+    medians = {
+        name: statistics.median(finite_values(learned_from or rows, name) or [0.0]) for name in features_of(rows)
+    }
     return [row | {name: median for name, median in medians.items() if not is_finite(row[name])} for row in rows]
 
 

@@ -92,7 +92,9 @@ def _mean(values) -> float:
 def features_of_lists(flow: dict, networks: set) -> dict:
     """The features of a flow in the shape of a complete snapshot."""
     forward, lengths = flow["fwd_packet_lengths"], flow["fwd_packet_lengths"] + flow["bwd_packet_lengths"]
-    backward_count, forward_count, seconds = flow["total_bwd_packets"], flow["total_fwd_packets"], flow["duration_seconds"]
+    backward_count, forward_count, seconds = flow[
+        "total_bwd_packets"
+    ], flow["total_fwd_packets"], flow["duration_seconds"]
     gaps = flow["fwd_iats_us"]
     features = {
         "min_packet_length": _statistic(min, lengths),

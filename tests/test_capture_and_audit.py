@@ -55,10 +55,13 @@ def test_failed_audit_write_does_not_stop_the_run(spark, awkward, tmp_path, capl
 def test_audit_log_holds_what_the_model_saw(spark, data_dir, tmp_path):
     kept = (*FLOW_KEY, "flow_id", "packet_count", "prediction", "risk_level", "confidence", *MODEL_FEATURES)
     expected = [
-        only(flow, *kept) | {"audit_schema_version": "1", "source_type": "live", "flow_duration_s": flow["flow_duration"]}
+        only(flow, *kept)
+        | {"audit_schema_version": "1", "source_type": "live", "flow_duration_s": flow["flow_duration"]}
         for flow in analyzed(data_dir, frames_of(data_dir))
     ]
-    assert_rows(monitoring.write_feature_audit_log(spark, data_dir, str(tmp_path)).drop("capture_timestamp_utc"), expected)
+    assert_rows(
+        monitoring.write_feature_audit_log(spark, data_dir, str(tmp_path)).drop("capture_timestamp_utc"), expected
+    )
 
     lines = logged_lines(tmp_path)
     for entry in map(json.loads, lines):
@@ -71,7 +74,9 @@ def test_audit_log_holds_what_the_model_saw(spark, data_dir, tmp_path):
         audit_lines=[{"line_id": number, "line_text": line} for number, line in enumerate(lines)],
         model_nodes=read_rows(data_dir, "model_nodes"),
     )
-    assert {(row["status"], row["changed"]) for row in rows_of(monitoring.replay_audit_log(spark, replayed))} == {("ok", False)}
+    assert {
+        (row["status"], row["changed"]) for row in rows_of(monitoring.replay_audit_log(spark, replayed))
+    } == {("ok", False)}
 
 
 def test_audit_log_keeps_earlier_lines(spark, awkward, tmp_path):
@@ -95,8 +100,15 @@ def test_replay_audit_log(spark, data_dir):
         logged = logged if isinstance(logged, str) else None
         verdict = model.verdict(features) if features else {}
         expected.append(
-            {"line_id": line["line_id"], "status": "unreadable" if entry is None else "ok" if features else "bad_features"}
-            | {"logged_prediction": logged, "prediction": verdict.get("prediction"), "confidence": verdict.get("confidence")}
+            {
+                "line_id": line["line_id"],
+                "status": "unreadable" if entry is None else "ok" if features else "bad_features",
+            }
+            | {
+                "logged_prediction": logged,
+                "prediction": verdict.get("prediction"),
+                "confidence": verdict.get("confidence"),
+            }
             | {"changed": verdict["prediction"] != logged if verdict and logged is not None else None}
         )
     assert_rows(monitoring.replay_audit_log(spark, data_dir), expected)
@@ -108,7 +120,9 @@ def test_live_feature_drift(spark, data_dir):
     labeled, expected = read_rows(data_dir, "labeled_flows"), []
     for name in MODEL_FEATURES:
         live, train = sorted(vector[name] for vector in vectors if vector), sorted(finite_values(labeled, name))
-        distance = max(abs(bisect_right(live, x) / len(live) - bisect_right(train, x) / len(train)) for x in live + train)
+        distance = max(
+            abs(bisect_right(live, x) / len(live) - bisect_right(train, x) / len(train)) for x in live + train
+        )
         expected.append(
             {"feature": name, "live_count": len(live), "train_count": len(train), "ks_distance": distance}
             | {"live_mean": statistics.fmean(live), "train_mean": statistics.fmean(train)}

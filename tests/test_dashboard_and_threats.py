@@ -18,7 +18,9 @@ from tests.support.tables import at, read_rows, write_tables
 
 @pytest.mark.parametrize(("limit", "length"), [(-3, 1), (7, 7), (9999, 500)])
 def test_feed_length_is_clamped(spark, awkward, limit, length):
-    records = sorted(read_rows(awkward, "traffic_records"), key=lambda row: (row["created_at"], row["id"]), reverse=True)
+    records = sorted(
+        read_rows(awkward, "traffic_records"), key=lambda row: (row["created_at"], row["id"]), reverse=True
+    )
     expected = [record | {"position": position} for position, record in enumerate(records[:length], 1)]
     assert_rows(dashboard.recent_traffic(spark, awkward, limit), expected)
 
@@ -31,10 +33,14 @@ def test_feed_length_must_be_an_integer(spark, awkward, job, limit):
 
 
 def test_search_terms_are_literal(spark, awkward):
-    found = dashboard.search_traffic(spark, awkward, [[""], ["."], ["_"], ["' OR ''='"], ['"']]).groupBy("search_no").count()
+    found = dashboard.search_traffic(
+        spark, awkward, [[""], ["."], ["_"], ["' OR ''='"], ['"']]
+    ).groupBy("search_no").count()
     records = read_rows(awkward, "traffic_records")
     texts = [f"{row['source_ip']} {row['destination_ip']} {row['protocol']}" for row in records]
-    assert dict(found.collect()) == {1: len(records), 2: sum("." in text for text in texts), 5: sum('"' in text for text in texts)}
+    assert dict(found.collect()) == {
+        1: len(records), 2: sum("." in text for text in texts), 5: sum('"' in text for text in texts)
+    }
 
 
 def test_json_export_gives_back_the_records(spark, data_dir, tmp_path):
@@ -42,11 +48,21 @@ def test_json_export_gives_back_the_records(spark, data_dir, tmp_path):
     for record in read_rows(data_dir, "traffic_records"):
         row, timestamp = exported[record["id"]], record.pop("created_at").replace(tzinfo=None).isoformat()
         assert row["timestamp_text"] == timestamp
-        assert json.dumps(json.loads(row["json_text"])) == json.dumps({"id": record["id"], "timestamp": timestamp} | record)
+        assert json.dumps(json.loads(row["json_text"])) == json.dumps(
+            {"id": record["id"], "timestamp": timestamp} | record
+        )
     written = [line for path in tmp_path.glob("traffic/part-*") for line in path.read_text("utf-8").splitlines()]
     assert sorted(written) == sorted(row["json_text"] for row in exported.values())
 
 
+def test_alert_export_shows_the_current_status(spark, data_dir):
+    exported = {
+        row["id"]: json.loads(row["json_text"]) for row in rows_of(dashboard.export_alerts_json(spark, data_dir))
+    }
+    current = run_sql(data_dir, f"SELECT * EXCLUDE (last_update_id) FROM ({alerts_sql.CURRENT_ALERTS})")
+    assert exported == {alert["id"]: {"timestamp": alert.pop("created_at").isoformat()} | alert for alert in current}
+
+
 def test_stopped_merge_leaves_the_alerts_whole_and_a_repeat_changes_nothing(spark, awkward, tmp_path, monkeypatch):
     expected = rows_of(alerts.apply_alert_updates(spark, awkward, str(tmp_path)))
     stop_once(monkeypatch, storage, "rename", lambda _spark, _source, target: "/alerts/" in target)

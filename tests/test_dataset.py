@@ -29,7 +29,11 @@ def test_feature_quality(spark, data_dir, rows):
         values, infinite = finite_values(rows, name), sum(row[name] in (math.inf, -math.inf) for row in rows)
         expected.append(
             {"feature": name, "missing_count": len(rows) - len(values) - infinite, "infinite_count": infinite}
-            | {"finite_count": len(values), "min_value": min(values, default=None), "max_value": max(values, default=None)}
+            | {
+                "finite_count": len(values),
+                "min_value": min(values, default=None),
+                "max_value": max(values, default=None),
+            }
             | {"median_value": statistics.median(values) if values else None}
             | {"is_empty": not values, "is_constant": len(set(values)) == 1}
         )
@@ -82,7 +86,9 @@ def test_correlated_pairs(spark, data_dir, rows):
 
 
 def test_correlations_merge_across_batches_and_tasks(spark, awkward, as_if_large, tmp_path):
-    spark.read.parquet(f"{awkward}/labeled_flows.parquet").repartition(7).write.parquet(f"{tmp_path}/labeled_flows.parquet")
+    spark.read.parquet(f"{awkward}/labeled_flows.parquet").repartition(7).write.parquet(
+        f"{tmp_path}/labeled_flows.parquet"
+    )
     assert_rows(dataset.correlated_pairs(spark, str(tmp_path)), expected_pairs(read_rows(awkward, "labeled_flows")))
 
 
@@ -128,12 +134,16 @@ def test_preprocessor_learns_from_training_rows_only(spark, data_dir, rows, tmp_
         values = finite_values(training, name)
         status = "all_missing" if not values else "constant" if len(set(values)) == 1 < len(values) else "kept"
         median = statistics.median(values) if status == "kept" else None
-        learned.append({"feature": name, "status": status, "train_gaps": len(training) - len(values), "train_median": median})
+        learned.append(
+            {"feature": name, "status": status, "train_gaps": len(training) - len(values), "train_median": median}
+        )
     assert rows_of(dataset.fit_preprocessor(spark, data_dir, str(tmp_path))) == learned
 
     dropped = {row["feature"]: None for row in learned if row["status"] != "kept"}
     cleaned = [only(row, "row_id", "label", *names) | dropped for row in filled(rows, training)]
-    assert_rows(dataset.apply_preprocessor(spark, data_dir), [row | {"held_out": row["row_id"] % 5 == 0} for row in cleaned])
+    assert_rows(
+        dataset.apply_preprocessor(spark, data_dir), [row | {"held_out": row["row_id"] % 5 == 0} for row in cleaned]
+    )
 
     reloaded = Preprocessor.load(spark, f"{tmp_path}/preprocessor.json")
     raw = spark.sql(f"SELECT 'noise' AS {names[1]}, ' 2.5' AS {names[0]}, 1 AS unrelated")
@@ -149,7 +159,9 @@ def test_a_lone_value_is_kept_but_no_feature_at_all_is_an_error(spark, tmp_path)
         dataset.fit_preprocessor(spark, data_dir, held_out="row_id = 1")
 
 
-@pytest.mark.parametrize(("job", "column", "parts"), [("stratified_split", "split", ["test"]), ("stratified_folds", "fold", range(1, 6))])
+@pytest.mark.parametrize(
+    ("job", "column", "parts"), [("stratified_split", "split", ["test"]), ("stratified_folds", "fold", range(1, 6))]
+)
 def test_strata_are_exact_random_and_repeatable(spark, data_dir, rows, tmp_path, job, column, parts):
     def assignment(folder: str, **options) -> dict:
         return {row["row_id"]: row[column] for row in rows_of(getattr(dataset, job)(spark, folder, **options))}

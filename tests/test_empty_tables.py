@@ -1,12 +1,11 @@
 """Every job copes with tables that have no rows: it gives its fixed rows, or none, or says why it cannot."""
 
-import inspect
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from floodsift.cli import JOBS
+from floodsift.cli import JOBS, runs_on_a_folder
 from floodsift.errors import UnusableInput
 from tests.support.compare import rows_of
 
@@ -23,7 +22,9 @@ FIXED_ROWS = {
     "evaluate_stored_models": 4,
     "forest_importance": 20,
 }
-NEED_ROWS = {"preprocess_raw_dataset", "preprocess_report", "stratified_split", "fit_preprocessor", "apply_preprocessor"}
+NEED_ROWS = {
+    "preprocess_raw_dataset", "preprocess_report", "stratified_split", "fit_preprocessor", "apply_preprocessor"
+}
 NUMBERING = {"weekday", "hour_of_day", "importance_rank"}
 
 
@@ -36,7 +37,7 @@ def empty(awkward, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if len(inspect.getfullargspec(job).args) - len(job.__defaults__ or ()) == 2])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if runs_on_a_folder(job)])
 def test_job_on_empty_tables(spark, empty, name):
     if name in NEED_ROWS or JOBS[name].__module__.endswith(("training", "model_selection")):
         with pytest.raises(UnusableInput):
@@ -44,4 +45,9 @@ def test_job_on_empty_tables(spark, empty, name):
         return
     rows = rows_of(JOBS[name](spark, empty))
     assert len(rows) == FIXED_ROWS.get(name, 0)
-    assert not any(value for row in rows for column, value in row.items() if type(value) in (int, float) and column not in NUMBERING)
+    assert not any(
+        value
+        for row in rows
+        for column, value in row.items()
+        if type(value) in (int, float) and column not in NUMBERING
+    )

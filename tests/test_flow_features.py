@@ -96,7 +96,9 @@ def test_monitoring_records_of_sessions(spark, data_dir):
 def test_snapshot_features(spark, data_dir):
     networks, expected = networks_of(data_dir), []
     for row in read_rows(data_dir, "flow_snapshots"):
-        lists = {name: [x for x in row[name] or [] if x is not None] for name in row if name.endswith(("_us", "lengths"))}
+        lists = {
+            name: [x for x in row[name] or [] if x is not None] for name in row if name.endswith(("_us", "lengths"))
+        }
         defaults = {f"total_{side}_packets": len(lists[f"{side}_packet_lengths"]) for side in ("fwd", "bwd")}
         given = {name: value for name, value in row.items() if value is not None}
         complete = dict.fromkeys(row, 0) | defaults | {"dst_ip": "192.168.1.1"} | given | lists
@@ -110,7 +112,9 @@ def test_json_packets_treat_absent_and_null_fields_alike(spark, tmp_path):
     (tmp_path / "packets.json").write_text("\n".join(map(json.dumps, [absent, null])))
     first, second = rows_of(normalize_packets(read_files(spark, str(tmp_path), "packets", "json")))
     assert first == second
-    assert only(first, "ts", "src_ip", "length", "syn") == {"ts": at(1e-6), "src_ip": "0.0.0.0", "length": 64, "syn": False}
+    assert only(first, "ts", "src_ip", "length", "syn") == {
+        "ts": at(1e-6), "src_ip": "0.0.0.0", "length": 64, "syn": False
+    }
 
 
 def test_missing_model_is_reported(spark, awkward, tmp_path):

@@ -54,9 +54,13 @@ def exports_of(data_dir: str) -> list[Export]:
             texts = {number: line.decode("latin-1") for number, line in lines.items() if line}
         parsed = {number: next(csv.reader([text])) for number, text in texts.items()}
         header = [name.strip() for name in parsed.pop(min(parsed))] if parsed else []
-        names = [f"{name}.{uses}" if (uses := header[:place].count(name)) else name for place, name in enumerate(header)]
+        names = [
+            f"{name}.{uses}" if (uses := header[:place].count(name)) else name for place, name in enumerate(header)
+        ]
         rows = {n: cells + [""] * (len(names) - len(cells)) for n, cells in parsed.items() if len(cells) <= len(names)}
-        exports.append(Export(path, sum(len(line) + 1 for line in lines.values()), names, rows, len(parsed) - len(rows)))
+        exports.append(
+            Export(path, sum(len(line) + 1 for line in lines.values()), names, rows, len(parsed) - len(rows))
+        )
     return exports
 
 
@@ -78,9 +82,19 @@ def labeled_rows(exports: list[Export]) -> list[dict]:
 
 
 def feature_medians(exports: list[Export], rows: list[dict]) -> dict[str, float | None]:
-    names = {name for export in exports for label in export.names_with("label")[-1:] for name in export.names if name != label}
+    names = {
+        name
+        for export in exports
+        for label in export.names_with("label")[-1:]
+        for name in export.names
+        if name != label
+    }
     values = {name: list(filter(is_finite, (row["numbers"].get(name) for row in rows))) for name in names}
-    return {name: statistics.median(found) if found else None for name, found in values.items() if name not in IDENTIFIER_COLUMNS}
+    return {
+        name: statistics.median(found) if found else None
+        for name, found in values.items()
+        if name not in IDENTIFIER_COLUMNS
+    }
 
 
 def long_form(exports: list[Export]) -> list[dict]:
@@ -128,7 +142,9 @@ def test_raw_column_profile(spark, data_dir, exports):
             numbers = [number_in(cell) for cell in cells if not is_missing(cell)]
             finite, infinite = sum(map(is_finite, numbers)), sum(number in (math.inf, -math.inf) for number in numbers)
             text = len(numbers) - finite - infinite
-            kind = "empty" if not numbers else "text" if text else "integer" if all(map(is_integer_text, cells)) else "float"
+            kind = "empty" if not numbers else "text" if text else "integer" if all(
+                map(is_integer_text, cells)
+            ) else "float"
             expected.append(
                 {"file_path": export.path, "position": position, "column_name": name, "inferred_type": kind}
                 | {"missing_cells": len(cells) - len(numbers), "finite_cells": finite, "infinite_cells": infinite}
@@ -138,7 +154,9 @@ def test_raw_column_profile(spark, data_dir, exports):
 
 
 def label_counts(exports: list[Export]) -> Counter:
-    columns = ((export.path, export.column(name)) for export in exports for name in export.names_with(*LABEL_WORDS)[-1:])
+    columns = (
+        (export.path, export.column(name)) for export in exports for name in export.names_with(*LABEL_WORDS)[-1:]
+    )
     return Counter((path, cell.strip()) for path, cells in columns for cell in cells if not is_missing(cell))
 
 
@@ -161,7 +179,10 @@ def test_profile_raw_files(spark, data_dir, exports, tmp_path):
         | {"row_count": len(export.rows), "skipped_lines": export.skipped}
         | {"missing_cells": sum(is_missing(cell) for cells in export.rows.values() for cell in cells)}
         | {"duplicate_rows": len(export.rows) - len(set(map(tuple, export.rows.values())))}
-        | {"label_candidates": export.names_with(*LABEL_WORDS), "identifier_candidates": export.names_with(*IDENTIFIER_WORDS)}
+        | {
+            "label_candidates": export.names_with(*LABEL_WORDS),
+            "identifier_candidates": export.names_with(*IDENTIFIER_WORDS),
+        }
         for export in exports
     ]
     assert_rows(raw_exports.profile_raw_files(spark, data_dir, str(tmp_path)), expected)
@@ -171,8 +192,12 @@ def test_profile_raw_files(spark, data_dir, exports, tmp_path):
         size = f"{export.size_bytes:.2f} B" if export.size_bytes < 1024 else f"{export.size_bytes / 1024:.2f} KB"
         assert reports[export.path]["readable_size"] == size
         assert reports[export.path].get("first_rows", []) == list(export.rows.values())[:3]
-    attack_types = {row["name"]: row["count"] for row in json_rows(tmp_path / "summary") if row["finding"] == "attack_type"}
-    assert attack_types == Counter(label for _, label in label_counts(exports).elements() if "benign" not in label.lower())
+    attack_types = {
+        row["name"]: row["count"] for row in json_rows(tmp_path / "summary") if row["finding"] == "attack_type"
+    }
+    assert attack_types == Counter(
+        label for _, label in label_counts(exports).elements() if "benign" not in label.lower()
+    )
 
 
 def test_preprocessing_and_its_report(spark, data_dir, exports, tmp_path):
@@ -190,7 +215,9 @@ def test_preprocessing_and_its_report(spark, data_dir, exports, tmp_path):
         "ddos_rows": labels[1],
         "feature_count": sum(median is not None for median in medians.values()),
         "empty_features": sorted(name for name, median in medians.items() if median is None),
-        "infinities_handled": sum(row["numbers"].get(name) in (math.inf, -math.inf) for row in rows for name in medians),
+        "infinities_handled": sum(
+            row["numbers"].get(name) in (math.inf, -math.inf) for row in rows for name in medians
+        ),
         "gaps_filled": sum(cell["imputed"] for cell in cells),
         "raw_labels": sorted({row["raw_label"] for row in rows} - {None}),
     }

@@ -11,20 +11,28 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.faults import Stop, stop_once
 from tests.support.plain_flows import Model, is_finite, only
 
-RAISED = {"alert_type": "DDoS", "risk_level": "HIGH", "status": "NEW", "message": "DDoS traffic detected by ML classifier."}
+RAISED = {
+    "alert_type": "DDoS", "risk_level": "HIGH", "status": "NEW", "message": "DDoS traffic detected by ML classifier."
+}
 
 
 def assert_stored(store: TrafficStore, outcomes: list[dict]) -> None:
     accepted = [row for row in outcomes if not row["reason"]]
     assert_rows(store.records.read().select(*RECORD_COLUMNS), [only(row, *RECORD_COLUMNS) for row in accepted])
     assert len({row["id"] for row in rows_of(store.records.read())}) == len(accepted)
-    alerts = [only(row, "created_at", "source_ip", "destination_ip") | RAISED for row in accepted if row["alert_created"]]
+    alerts = [
+        only(row, "created_at", "source_ip", "destination_ip") | RAISED for row in accepted if row["alert_created"]
+    ]
     assert_rows(store.alerts.read().drop("id"), alerts)
-    assert_rows(store.quarantine.read().drop("body"), [only(row, "request_id", "reason") for row in outcomes if row["reason"]])
+    assert_rows(
+        store.quarantine.read().drop("body"), [only(row, "request_id", "reason") for row in outcomes if row["reason"]]
+    )
 
 
 def test_validate_feature_requests(spark, data_dir, tmp_path):
-    checked = [row | plain.checked_features(row["payload"]) for row in plain.requests_to(data_dir, "predict", "analyze")]
+    checked = [
+        row | plain.checked_features(row["payload"]) for row in plain.requests_to(data_dir, "predict", "analyze")
+    ]
     assert {row["reason"] for row in checked} == {None, "bad_json", "missing", "null", "not_numeric", "nan", "infinite"}
     result = requests.validate_feature_requests(spark, data_dir, str(tmp_path))
     assert_rows(result, [only(row, "request_id", *plain.checked_features(None)) for row in checked])
@@ -64,13 +72,22 @@ def test_rerun_after_a_stop_stores_nothing_twice_and_loses_nothing(spark, awkwar
 def test_rule_fallback_scoring(spark, data_dir):
     model, expected = Model(data_dir), []
     for request in plain.requests_to(data_dir, "analyze"):
-        packets, seconds = (plain.number_of((request["payload"] or {}).get(name)) for name in ("packet_count", "flow_duration"))
+        packets, seconds = (
+            plain.number_of((request["payload"] or {}).get(name)) for name in ("packet_count", "flow_duration")
+        )
         rate = packets / seconds if is_finite(packets) and is_finite(seconds) and seconds > 0 else None
         decided_by, prediction = "model", plain.answer(plain.checked_features(request["payload"]), model)["prediction"]
         if not prediction:
-            decided_by, prediction = ("none", "Unknown") if rate is None else ("rule", "DDoS" if rate >= 1000 else "Normal")
+            decided_by, prediction = ("none", "Unknown") if rate is None else (
+                "rule", "DDoS" if rate >= 1000 else "Normal"
+            )
         expected.append(
-            {"request_id": request["request_id"], "decided_by": decided_by, "packets_per_s": rate, "prediction": prediction}
+            {
+                "request_id": request["request_id"],
+                "decided_by": decided_by,
+                "packets_per_s": rate,
+                "prediction": prediction,
+            }
             | {"risk_level": {"DDoS": "HIGH", "Normal": "LOW", "Unknown": "UNKNOWN"}[prediction]}
         )
     assert_rows(requests.rule_fallback_scoring(spark, data_dir), expected)

@@ -25,7 +25,12 @@ from tests.support.tables import read_rows, write_tables
 def scored_rows(data_dir: str) -> list[dict]:
     model = Model(data_dir)
     return [
-        {"row_id": row["row_id"], "label": row["label"], "tree": model.verdict(row)["label"], "p_ddos": model.p_ddos(row)}
+        {
+            "row_id": row["row_id"],
+            "label": row["label"],
+            "tree": model.verdict(row)["label"],
+            "p_ddos": model.p_ddos(row),
+        }
         for row in read_rows(data_dir, "labeled_flows")
     ]
 
@@ -71,13 +76,16 @@ def test_evaluate_stored_models(spark, data_dir):
 
 def test_stored_model_roc(spark, data_dir):
     benign, attacks = (
-        [math.floor(row["p_ddos"] * 10_000 + 0.5) for row in scored_rows(data_dir) if row["label"] == label] for label in (0, 1)
+        [math.floor(row["p_ddos"] * 10_000 + 0.5) for row in scored_rows(data_dir) if row["label"] == label]
+        for label in (0, 1)
     )
     auc = sum((a > b) + (a == b) / 2 for a in attacks for b in benign) / (len(attacks) * len(benign))
     expected = []
     for score in {*attacks, *benign}:
         tp, fp = (sum(other >= score for other in scores) for scores in (attacks, benign))
-        expected.append({"score": score, "tp": tp, "fp": fp, "tpr": tp / len(attacks), "fpr": fp / len(benign), "auc": auc})
+        expected.append(
+            {"score": score, "tp": tp, "fp": fp, "tpr": tp / len(attacks), "fpr": fp / len(benign), "auc": auc}
+        )
     assert_rows(scoring.stored_model_roc(spark, data_dir), expected)
 
 

@@ -25,7 +25,9 @@ def interrupted(spark, monkeypatch, tmp_path):
     """Runs a job that is stopped just before its second write to a table, and then runs it again."""
 
     def run(job, data_dir: str, table: str, batches: int = 4):
-        stop_once(monkeypatch, BatchTable, "append", lambda target, *_: target.path.endswith(table) and target.batches())
+        stop_once(
+            monkeypatch, BatchTable, "append", lambda target, *_: target.path.endswith(table) and target.batches()
+        )
         with pytest.raises((StreamingQueryException, Stop), match="stopped for the test"):
             job(spark, data_dir, str(tmp_path), batches)
         return job(spark, data_dir, str(tmp_path), batches)
@@ -40,7 +42,9 @@ def test_packet_ingest_resumes(awkward, interrupted):
 
 def test_flow_features_resume(data_dir, interrupted, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SETS", 1)
-    expected = [only(flow, *FLOW_KEY, "packet_count", *MODEL_FEATURES) for flow in analyzed(data_dir, packets_of(data_dir))]
+    expected = [
+        only(flow, *FLOW_KEY, "packet_count", *MODEL_FEATURES) for flow in analyzed(data_dir, packets_of(data_dir))
+    ]
     assert_rows(interrupted(streams.stream_flow_features, data_dir, "flows"), expected)
 
 
@@ -87,7 +91,9 @@ def test_detection_resumes_between_a_record_and_its_alert(spark, data_dir, inter
 def test_late_packet_unites_sessions_that_arrived_interleaved(spark, awkward, tmp_path, server):
     ends = [("1.1.1.1", 1), server]
     arrivals = [200, 0, 201, 3, 205, 4, 207, 9, 210, 600, 100, 211]
-    packets = [packet(seq, at, *ends[:: 1 if seq % 3 else -1], "syn ack", tcp_window=seq) for seq, at in enumerate(arrivals)]
+    packets = [
+        packet(seq, at, *ends[:: 1 if seq % 3 else -1], "syn ack", tcp_window=seq) for seq, at in enumerate(arrivals)
+    ]
     settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
     data_dir = write_tables(tmp_path / "data", packets=packets, **settings)
     result = streams.stream_detect_and_alert(spark, data_dir, str(tmp_path))
@@ -100,7 +106,9 @@ def test_late_packet_unites_sessions_that_arrived_interleaved(spark, awkward, tm
 def test_packets_beyond_the_wait_are_reported(spark, awkward, tmp_path, job, wait_seconds, late):
     packets = [packet(seq, at, ("1.1.1.1", 1), ("2.2.2.2", 2)) for seq, at in enumerate([0, 9000, 9001, 9002, 1, 2])]
     settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
-    result = job(spark, write_tables(tmp_path / "data", packets=packets, **settings), str(tmp_path), wait_seconds=wait_seconds)
+    result = job(
+        spark, write_tables(tmp_path / "data", packets=packets, **settings), str(tmp_path), wait_seconds=wait_seconds
+    )
     assert ArrivalLog(spark, str(tmp_path)).latest().late_packets == late
     assert sum(row["packet_count"] for row in rows_of(result)) == len(packets) - late
 
@@ -108,7 +116,9 @@ def test_packets_beyond_the_wait_are_reported(spark, awkward, tmp_path, job, wai
 def test_request_ingest_resumes(spark, data_dir, interrupted, tmp_path):
     outcomes = plain_requests.post_outcomes(data_dir) + plain_requests.sample_outcomes(data_dir)
     expected = [
-        only(row, "request_id", *RECORD_COLUMNS) | {"alert_count": int(row["alert_created"])} for row in outcomes if not row["reason"]
+        only(row, "request_id", *RECORD_COLUMNS) | {"alert_count": int(row["alert_created"])}
+        for row in outcomes
+        if not row["reason"]
     ]
     assert_rows(interrupted(streams.stream_request_ingest, data_dir, "alerts"), expected)
     quarantined = TrafficStore(spark, str(tmp_path)).quarantine.read().drop("body")
@@ -116,10 +126,14 @@ def test_request_ingest_resumes(spark, data_dir, interrupted, tmp_path):
 
 
 def test_alert_status_resumes(spark, awkward, interrupted, tmp_path):
-    assert_rows(interrupted(streams.stream_alert_status, awkward, "alerts"), run_sql(awkward, alerts_sql.CURRENT_STATUSES))
+    assert_rows(
+        interrupted(streams.stream_alert_status, awkward, "alerts"), run_sql(awkward, alerts_sql.CURRENT_STATUSES)
+    )
     assert_rows(AlertBook(spark, str(tmp_path)).rejected.read(), run_sql(awkward, alerts_sql.REJECTED_UPDATES))
 
 
 @pytest.mark.parametrize("table", ["summary", "alert_states"])
 def test_dashboard_summary_resumes(awkward, interrupted, table):
-    assert_rows(interrupted(streams.stream_dashboard_summary, awkward, table), run_sql(awkward, dashboard_sql.CURRENT_SUMMARY))
+    assert_rows(
+        interrupted(streams.stream_dashboard_summary, awkward, table), run_sql(awkward, dashboard_sql.CURRENT_SUMMARY)
+    )

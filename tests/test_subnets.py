@@ -24,7 +24,10 @@ def expected_entries(data_dir: str) -> list[dict]:
                 entries.append(
                     {"setting_id": row["setting_id"], "position": position, "entry": entry, "is_valid": bool(network)}
                     | {"family": network and network.version, "prefix_length": network and network.prefixlen}
-                    | {"first_hex": network and network[0].packed.hex(), "last_hex": network and network[-1].packed.hex()}
+                    | {
+                        "first_hex": network and network[0].packed.hex(),
+                        "last_hex": network and network[-1].packed.hex(),
+                    }
                 )
     return entries
 
@@ -64,10 +67,14 @@ def test_every_prefix_length_and_mutated_spellings(spark, tmp_path):
     rng = random.Random(3)
     networks = [ipaddress.ip_network((rng.getrandbits(32), length), strict=False) for length in range(6, 33)]
     networks += [ipaddress.IPv6Network((rng.getrandbits(128), length), strict=False) for length in range(6, 129)]
-    texts = [str(address) for network in networks for address in (network[0] - 1, network[0], network[-1], network[-1] + 1)]
+    texts = [
+        str(address) for network in networks for address in (network[0] - 1, network[0], network[-1], network[-1] + 1)
+    ]
     for text in rng.choices(texts + ADDRESSES * 10, k=3000):
         cut = rng.randrange(len(text) + 1)
-        texts.append(text[:cut] + rng.choice([":", "::", ".", "0", "F", "g", ":1", ""]) + text[cut + rng.randrange(2) :])
+        texts.append(
+            text[:cut] + rng.choice([":", "::", ".", "0", "F", "g", ":1", ""]) + text[cut + rng.randrange(2) :]
+        )
     entries = [f"{network[-1]}/{network.prefixlen}" for network in networks] + texts[-500:]
     data_dir = write_tables(
         tmp_path,
@@ -84,11 +91,17 @@ def test_subnet_traffic(spark, data_dir):
     totals = {network: dict.fromkeys(columns, 0) for network in networks}
     for flow in flows_of(packets_of(data_dir)):
         entered = networks_around(flow["destination_ip"], networks)
-        for way, crossed in {"inbound": entered, "outbound": networks_around(flow["source_ip"], networks) - entered}.items():
+        for way, crossed in {
+            "inbound": entered, "outbound": networks_around(flow["source_ip"], networks) - entered
+        }.items():
             for network in crossed:
-                for amount, value in {"flows": 1, "packets": flow["packet_count"], "bytes": flow["total_bytes"]}.items():
+                for amount, value in {
+                    "flows": 1, "packets": flow["packet_count"], "bytes": flow["total_bytes"]
+                }.items():
                     totals[network][f"{way}_{amount}"] += value
-    expected = [{"first_hex": net[0].packed.hex(), "prefix_length": net.prefixlen} | sums for net, sums in totals.items()]
+    expected = [
+        {"first_hex": net[0].packed.hex(), "prefix_length": net.prefixlen} | sums for net, sums in totals.items()
+    ]
     assert_rows(flows.subnet_traffic(spark, data_dir), expected)
 
 

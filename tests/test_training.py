@@ -31,24 +31,32 @@ def test_held_out_quality_and_reload(spark, typical, tmp_path, job, kind, least_
     assert {row["row_id"]: row["label"] for row in predictions} == held_out
     assert all(0 <= row["p_ddos"] <= 1 and row["predicted_label"] == (row["p_ddos"] > 0.5) for row in predictions)
     assert metrics_of((row["label"], row["predicted_label"]) for row in predictions)["f1"] >= least_f1
-    reloaded = Bundle.load(spark, f"{tmp_path}/{kind}").predict(read_labeled_flows(spark, typical).where("row_id % 5 = 0"))
+    reloaded = Bundle.load(spark, f"{tmp_path}/{kind}").predict(
+        read_labeled_flows(spark, typical).where("row_id % 5 = 0")
+    )
     assert_rows(reloaded.select(*predictions[0]), predictions)
 
 
 def test_only_training_features_and_labels_shape_the_model(spark, awkward, tmp_path):
     altered = [
-        row | {"attack_type": "other"} | ({"row_id": row["row_id"] + 50_000} if row["row_id"] % 5 else {"label": 1 - row["label"]})
+        row
+        | {"attack_type": "other"}
+        | ({"row_id": row["row_id"] + 50_000} if row["row_id"] % 5 else {"label": 1 - row["label"]})
         for row in reversed(read_rows(awkward, "labeled_flows"))
     ]
     before = rows_of(training.train_random_forest(spark, awkward).drop("label"))
-    assert_rows(training.train_random_forest(spark, write_tables(tmp_path, labeled_flows=altered)).drop("label"), before)
+    assert_rows(
+        training.train_random_forest(spark, write_tables(tmp_path, labeled_flows=altered)).drop("label"), before
+    )
 
 
 def test_a_single_class_is_always_predicted(spark, tmp_path):
     table = [{"row_id": number, "x": float(number), "attack_type": "BENIGN", "label": 0} for number in range(20)]
     data_dir = write_tables(tmp_path, labeled_flows=table)
     assert {row["p_ddos"] for row in rows_of(training.train_decision_tree(spark, data_dir))} == {0}
-    assert {row["predicted_type"] for row in rows_of(training.train_attack_type_classifier(spark, data_dir))} == {"BENIGN"}
+    assert {
+        row["predicted_type"] for row in rows_of(training.train_attack_type_classifier(spark, data_dir))
+    } == {"BENIGN"}
 
 
 def test_attack_types(spark, typical, tmp_path):
@@ -56,13 +64,18 @@ def test_attack_types(spark, typical, tmp_path):
     classes = Bundle.load(spark, f"{tmp_path}/forest").classes
     assert all(row["predicted_type"] in classes and 0 < row["confidence"] <= 1 for row in predictions)
     typed = [row for row in predictions if row["attack_type"]]
-    scores = [metrics_of((row["attack_type"] == kind, row["predicted_type"] == kind) for row in typed)["f1"] for kind in classes]
+    scores = [
+        metrics_of((row["attack_type"] == kind, row["predicted_type"] == kind) for row in typed)["f1"]
+        for kind in classes
+    ]
     assert len(typed) < len(predictions) and statistics.fmean(scores) >= 0.88
 
 
 def test_logistic_weights_reach_the_minimum(spark, data_dir):
     rows = filled(read_rows(data_dir, "labeled_flows"))
-    values, labels = np.array([[row[name] for name in MODEL_FEATURES] for row in rows]), np.array([row["label"] for row in rows])
+    values, labels = np.array(
+        [[row[name] for name in MODEL_FEATURES] for row in rows]
+    ), np.array([row["label"] for row in rows])
     means, scales = values.mean(axis=0), np.where(values.std(axis=0) > 0, values.std(axis=0), 1)
     design, penalized = np.column_stack([(values - means) / scales, np.ones(len(rows))]), np.array([1.0] * 20 + [0.0])
 
@@ -79,7 +92,9 @@ def test_logistic_weights_reach_the_minimum(spark, data_dir):
     terms = {row["term"]: row for row in rows_of(training.fit_logistic_weights(spark, data_dir))}
     assert [terms[name]["feature_mean"] for name in MODEL_FEATURES] == pytest.approx(means, rel=1e-9)
     assert [terms[name]["feature_scale"] for name in MODEL_FEATURES] == pytest.approx(scales, rel=1e-9)
-    assert objective(np.array([terms[name]["weight"] for name in [*MODEL_FEATURES, "intercept"]])) <= 1.002 * objective(best)
+    assert objective(
+        np.array([terms[name]["weight"] for name in [*MODEL_FEATURES, "intercept"]])
+    ) <= 1.002 * objective(best)
 
 
 def test_bundle_scores_every_json_object(spark, typical):
@@ -98,7 +113,9 @@ def test_bundle_scores_every_json_object(spark, typical):
 
 
 def test_retrained_model_runs_beside_the_deployed_one(spark, typical):
-    answers = {tuple(row[name] for name in FLOW_KEY): row for row in rows_of(training.retrain_and_monitor(spark, typical))}
+    answers = {
+        tuple(row[name] for name in FLOW_KEY): row for row in rows_of(training.retrain_and_monitor(spark, typical))
+    }
     flows, model, agreements = analyzed(typical, packets_of(typical)), Model(typical), []
     assert len(answers) == len(flows)
     for flow in flows:
@@ -112,10 +129,14 @@ def test_retrained_model_runs_beside_the_deployed_one(spark, typical):
 def test_exported_nodes_score_like_the_trained_models(spark, awkward, tmp_path):
     folder = write_tables(tmp_path, labeled_flows=filled(read_rows(awkward, "labeled_flows")))
     assert training.export_model_nodes(spark, folder, folder).where("node_depth = 0").count() == 101
-    tree, forest = (Bundle.load(spark, f"{folder}/{kind}").predict(read_labeled_flows(spark, folder)) for kind in ("tree", "forest"))
+    tree, forest = (
+        Bundle.load(spark, f"{folder}/{kind}").predict(read_labeled_flows(spark, folder)) for kind in ("tree", "forest")
+    )
     verdicts = rows_of(tree.selectExpr("row_id", "predicted_label", "greatest(p_normal, p_ddos) AS confidence"))
     assert_rows(scoring.score_with_tree(spark, folder).select(*verdicts[0]), verdicts)
-    assert_rows(scoring.score_with_forest(spark, folder).select("row_id", "p_ddos"), rows_of(forest.select("row_id", "p_ddos")))
+    assert_rows(
+        scoring.score_with_forest(spark, folder).select("row_id", "p_ddos"), rows_of(forest.select("row_id", "p_ddos"))
+    )
     with pytest.raises(UnusableInput, match="expects the features"):
         Bundle.load(spark, f"{folder}/tree").require_features(sorted(MODEL_FEATURES))
 
@@ -126,5 +147,7 @@ def test_window_classifier_agrees_with_the_flows_of_unseen_windows(spark, typica
     assert {"BENIGN", "SYN Flood", "UDP Flood"} <= {row["predicted_type"] for row in windows}
     unseen = [row for row in windows if row["held_out"]]
     commonest = statistics.mode(row["flow_verdict"] for row in unseen)
-    errors, errors_of_guessing = (sum(row["flow_verdict"] != (guess or row["predicted_type"]) for row in unseen) for guess in (None, commonest))
+    errors, errors_of_guessing = (
+        sum(row["flow_verdict"] != (guess or row["predicted_type"]) for row in unseen) for guess in (None, commonest)
+    )
     assert errors <= 0.15 * len(unseen) and errors < errors_of_guessing / 2
