@@ -23,7 +23,7 @@ _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NAME = f'"{_STRING_CONTENT}"{_SPACE}:'
 _BARE_VALUE = f"(null|NaN|-?Infinity)(?!{_SPACE}:)"
 _NEXT_VALUE_TO_TAG = rf'\G((?:[^"nNI-]++|{_NAME}|-(?!I))*+)(?:{_BARE_VALUE}|"({_STRING_CONTENT})")'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 _END_MARKER = "end of text"
 
 
@@ -36,14 +36,16 @@ def parse_object(text: str, names: Iterable[str]) -> str:
 
     Bare ``NaN`` and ``Infinity`` are numbers, and of repeated names the last counts. The text is
     parsed inside an array that ends with a marker. The text cannot forge the marker, a string without
-    a tag, so finding it in second place proves that nothing followed the object.
+    a tag, so finding it in second place proves that nothing followed the object. Spark may read on
+    past a syntax error inside a member, but then reports the text as damaged.
     """
     tagged = f"regexp_replace({text}, {literal(_NEXT_VALUE_TO_TAG)}, {literal('$1":$2:$3"')})"
-    ending = literal(f', {{"{_END_MARKER}": "reached"}}]')
-    schema = literal(f"ARRAY<{_struct_of([_END_MARKER, *names])}>")
+    opening, ending = literal('{"pair": ['), literal(f', {{"{_END_MARKER}": "reached"}}]}}')
+    schema = literal(f"STRUCT<pair: ARRAY<{_struct_of([_END_MARKER, *names])}>, damage: STRING>")
+    marker = member("get(wrapped.pair, 1)", _END_MARKER)
     checked = let(
-        f"if({member('get(pair, 1)', _END_MARKER)} = 'reached', pair[0], NULL)",
-        pair=f"from_json(concat('[', {tagged}, {ending}), {schema}, {_STRICT})",
+        f"if(wrapped.damage IS NULL AND {marker} = 'reached', wrapped.pair[0], NULL)",
+        wrapped=f"from_json(concat({opening}, {tagged}, {ending}), {schema}, {_STRICT})",
     )
     return f"if(startswith({text}, '{{') OR {text} RLIKE {literal('^' + _SPACE + '[{]')}, {checked}, NULL)"
 
