@@ -61,16 +61,16 @@ def packet_gaps(packets: DataFrame) -> DataFrame:
 def late_packets(packets: DataFrame, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
     """The packets whose time is behind the greatest time of all packets that arrived before them."""
     sliced = slice_by_number(packets.select("seq", "ts"), "seq")
-    clocks = (
+    before, earlier = over([], "slice", EARLIER_ROWS), over(["slice"], "seq", EARLIER_ROWS)
+    carried = (
         sliced.groupBy("slice")
-        .agg(*named(latest="max(ts)"))
-        .selectExpr("slice", f"max(latest) {over([], 'slice', EARLIER_ROWS)} AS carried_clock")
+        .agg(*named(ts="max(ts)", seq="max(seq)"))
+        .selectExpr("slice", f"max(ts) {before} AS carried_clock", f"max(seq) {before} AS carried_seq")
     )
-    earlier = over(["slice"], "seq", EARLIER_ROWS)
     return (
-        sliced.selectExpr("*", f"max(ts) {earlier} AS slice_clock", f"seq <=> max(seq) {earlier} AS is_copy")
-        .join(clocks, "slice")
-        .selectExpr("*", "unix_micros(greatest(slice_clock, carried_clock)) - unix_micros(ts) AS delay_us")
-        .where("delay_us > 0 AND NOT is_copy")
+        sliced.selectExpr("*", f"max(ts) {earlier} AS clock", f"max(seq) {earlier} AS previous_seq")
+        .join(carried, "slice")
+        .selectExpr("*", "unix_micros(greatest(clock, carried_clock)) - unix_micros(ts) AS delay_us")
+        .where("delay_us > 0 AND seq > coalesce(previous_seq, carried_seq)")
         .selectExpr("seq", "ts", "delay_us", f"delay_us > {micros(timeout_seconds)} AS beyond_timeout")
     )

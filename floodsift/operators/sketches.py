@@ -40,10 +40,10 @@ def estimate_quantiles(
 
 
 def even_cuts(rows: DataFrame, position: str, parts: int) -> list[float]:
-    """Rising values of a number that divide the rows into about equal parts."""
+    """Values of a number that divide the rows into about equal parts. One that fills a part is repeated."""
     shares = [part / parts for part in range(1, parts)]
     found = estimate_quantiles(rows, position, shares, max(0.25 / parts, MIN_RANK_ERROR)).first()
-    return sorted(set(found.quantiles)) if found else []
+    return found.quantiles if found else []
 
 
 def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:

@@ -5,13 +5,14 @@ The order is cut into consecutive ranges, called slices. A window then runs insi
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodsift.functions.sql import named
+from floodsift.functions.sql import named, one_of
 from floodsift.operators.joins import Lookup
 from floodsift.operators.sketches import even_cuts
 from floodsift.session import shuffle_width
@@ -21,6 +22,8 @@ SLICES_PER_TASK = 4
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+_LARGEST_EXACT_CUT = 2**53
+
 
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
@@ -29,11 +32,20 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
 
 
 def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
-    """Add a ``slice`` that rises with a numeric column. Costs one scan of that column and no shuffle."""
-    cuts = even_cuts(rows, position, SLICES_PER_TASK * shuffle_width(rows.sparkSession))
-    splits = [-math.inf, *(cuts or [0.0]), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=position, outputCol="slice_number")
-    return bucketizer.transform(rows).selectExpr("* EXCEPT (slice_number)", "int(slice_number) AS slice")
+    """Add a ``slice`` that rises with a BIGINT column. Costs one scan of that column and no shuffle.
+
+    Rows with the same position must be copies, whose order means nothing. Copies that would overfill a
+    slice are dealt out over slices of their own, and a checkpoint then pins who got which.
+    """
+    parts = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    cuts = Counter(even_cuts(rows, position, parts))
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted(cuts or [0.0]), math.inf], inputCol=position, outputCol="bucket")
+    bucketed = bucketizer.transform(rows)
+    crowded = [int(cut) for cut, uses in cuts.items() if uses > 1 and abs(cut) < _LARGEST_EXACT_CUT]
+    if not crowded:
+        return bucketed.selectExpr("* EXCEPT (bucket)", "int(bucket) AS slice")
+    lane = f"if({one_of(position, crowded)}, monotonically_increasing_id() % {parts}, {parts})"
+    return materialize(bucketed.selectExpr("* EXCEPT (bucket)", f"bigint(bucket) * {parts + 1} + {lane} AS slice"))
 
 
 def slice_by_order(rows: DataFrame, *order: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floodsift.session import core_count, session_settings
+from floodsift.session import core_count, is_local, session_settings
 
 
 def batch_name(batch_id: int) -> str:
@@ -28,13 +28,12 @@ def for_each_batch(
 def append_to_table(stream: DataFrame, checkpoint: str, path: str, interval_seconds: float) -> StreamingQuery:
     """Append a watermarked aggregation's final rows to a Parquet table, exactly once.
 
-    The state is split over the cores. Sessions are merged within each input task first, so a flood
-    reaches its state partition as a few rows.
+    Sessions are merged within each input task first, so a flood reaches its state partition as a few
+    rows. Every state partition costs files in every batch, so one machine gets only one per core.
     """
     spark = stream.sparkSession
-    settings = {
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
     with session_settings(spark, settings):
         return _writer(stream, checkpoint, interval_seconds).format("parquet").start(path)

@@ -10,11 +10,13 @@ from floodsift.operators.joins import Lookup
 from floodsift.operators.order_statistics import medians
 from floodsift.operators.slices import slice_by_number, with_new_ids, with_running_totals
 from floodsift.operators.summaries import flow_statistics, slice_summaries
-from floodsift.plans import alerts, dashboard, flows, monitoring, rates, requests, threats
-from floodsift.schemas import TCP_FLAGS
+from floodsift.plans import alerts, dashboard, flows, flows_sql, monitoring, rates, requests, threats
+from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, TCP_FLAGS
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.tables import local_table
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.plain_flows import analyzed, only, packets_of
+from tests.support.tables import packet, read_rows, write_tables
 
 
 def physical_plan(rows: DataFrame, capsys) -> str:
@@ -59,6 +61,24 @@ def test_a_million_packet_flood_is_cut_into_small_pieces(spark):
     assert flow["fwd_gap_scatter"] == pytest.approx(statistics.pvariance(gaps) * len(gaps), rel=1e-12)
 
 
+@pytest.mark.parametrize("first_seq", [0, 2**62])
+def test_a_packet_that_is_a_third_of_the_table(spark, awkward, tmp_path, first_seq):
+    loop, peer = ("10.0.0.20", 80), ("2.2.2.2", 2)
+    distinct = [
+        packet(first_seq + step, step * 37 % 200, loop, peer if step % 2 else loop, "syn ack", tcp_window=step)
+        for step in range(200)
+    ]
+    settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
+    data_dir = write_tables(tmp_path, packets=distinct + [distinct[0], distinct[11]] * 200, **settings)
+    if first_seq == 0:
+        slices = slice_by_number(flows.normalize_packets(spark, data_dir), "seq").groupBy("slice").count()
+        assert max(row["count"] for row in slices.collect()) < 40
+    assert_rows(flows.packet_gaps(spark, data_dir), run_sql(data_dir, flows_sql.PACKET_GAPS))
+    assert_rows(flows.late_packets(spark, data_dir), run_sql(data_dir, flows_sql.LATE_PACKETS))
+    features = [only(flow, *FLOW_KEY, *MODEL_FEATURES) for flow in analyzed(data_dir, packets_of(data_dir))]
+    assert_rows(flows.flow_features(spark, data_dir), features)
+
+
 def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     rows = spark.range(90_000).selectExpr("id", "if(id % 2 = 0, 7, id % 5000) AS key")
     joined = Lookup(spark.range(4000).selectExpr("id AS key", "-id AS found")).join(rows, ["key"], "id", "left")
