@@ -1 +1 @@
-"""Training, selecting, storing and applying classifiers with Spark ML."""
+"""Training, selecting, storing and applying classifiers."""

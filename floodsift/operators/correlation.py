@@ -19,41 +19,46 @@ from floodsift.sources.tables import local_table
 _MOMENTS = ("n", "mean_a", "mean_b", "scatter_a", "scatter_b", "co_scatter")
 _ROWS_FOR_SHIFT = 100
 
+# A difference below this share of the sums that it came from has lost too many digits.
+_LEAST_TRUSTED_SHARE = 1e-6
+
 
 def _moments_per_task(width: int):
     """A ``mapInArrow`` function. It is built from closures so that executors need only NumPy."""
     a, b = np.triu_indices(width, k=1)
-    names = ["a", "b", *_MOMENTS]
 
     def around(values, finite, center):
-        """The moments of all pairs, summed about a center near the values to limit cancellation."""
+        """Matrices whose cell (i, j) describes column i over the rows that it shares with column j."""
         offset, mask = np.where(finite, values - center[:, None], 0.0), finite.astype(float)
         n, total, squares = mask @ mask.T, offset @ mask.T, offset**2 @ mask.T
         mean = total / np.maximum(n, 1)
         return n, mean + center[:, None], squares - total * mean, offset @ offset.T - total * mean.T, squares
 
     def of_batch(batch):
+        """The ``_MOMENTS`` of every pair. One whose rows lie far from the common center is redone alone."""
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         finite = np.isfinite(values)
-        center = np.array([np.median(row[kept][:64]) if kept.any() else 0.0 for row, kept in zip(values, finite)])
+        center = np.array([np.median(row[kept]) if kept.any() else 0.0 for row, kept in zip(values, finite)])
         n, mean, scatter, co_scatter, squares = around(values, finite, center)
-        cancelled = scatter < 1e-6 * squares
+        cancelled = scatter < _LEAST_TRUSTED_SHARE * squares
         for pair in np.argwhere(np.triu(cancelled | cancelled.T, k=1)):
             shared, block = values[pair][:, finite[pair].all(axis=0)], np.ix_(pair, pair)
             _, mean[block], scatter[block], co_scatter[block], _ = around(shared, np.isfinite(shared), shared[:, 0])
         return np.stack([n[a, b], mean[a, b], mean[b, a], scatter[a, b], scatter[b, a], co_scatter[a, b]])
 
     def pooled(old, new):
-        share = new[0] / np.maximum(old[0] + new[0], 1)
-        step_a, step_b = steps = new[1:3] - old[1:3]
-        between = old[0] * share * np.stack([step_a**2, step_b**2, step_a * step_b])
-        return np.vstack([old[0] + new[0], old[1:3] + steps * share, old[3:] + new[3:] + between])
+        """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        (old_n, old_means, old_scatters), (new_n, new_means, new_scatters) = (np.split(m, [1, 3]) for m in (old, new))
+        new_share = new_n / np.maximum(old_n + new_n, 1)
+        step_a, step_b = steps = new_means - old_means
+        between = old_n * new_share * np.stack([step_a**2, step_b**2, step_a * step_b])
+        return np.vstack([old_n + new_n, old_means + steps * new_share, old_scatters + new_scatters + between])
 
     def reduce_partition(batches):
-        moments = np.zeros((len(names) - 2, a.size))
+        moments = np.zeros((len(_MOMENTS), a.size))
         for batch in batches:
             moments = pooled(moments, of_batch(batch))
-        yield pa.record_batch([a, b, *moments], names)
+        yield pa.record_batch([a, b, *moments], ["a", "b", *_MOMENTS])
 
     return reduce_partition
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from floodsift.errors import UnusableInput
 from floodsift.functions.sql import quoted
 from floodsift.operators.sketches import frequent_values
-from floodsift.session import core_count, shuffle_width
+from floodsift.session import core_count, split_count
 from floodsift.sources.storage import materialize
 from floodsift.sources.tables import local_table
 
@@ -60,7 +60,7 @@ class _SaltPlan:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.key_hash = f"xxhash64({', '.join(keys)})"
-        parts = 4 * shuffle_width(rows.sparkSession)
+        parts = split_count(rows.sparkSession)
         hot = frequent_values(rows, self.key_hash, share=1 / parts, error=0.5 / parts)
         salts = hot.selectExpr("value", f"ceil(estimate / total * {parts})").collect()
         self.salts = local_table(rows.sparkSession, salts, "key_hash BIGINT, salts BIGINT")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from floodsift.errors import UnusableInput
 from floodsift.functions.sql import literal
 from floodsift.operators.order_statistics import UNIT_INTERVAL_BIN, order_statistics
-from floodsift.operators.slices import SLICES_PER_TASK, first_rows, with_running_totals
-from floodsift.session import shuffle_width
+from floodsift.operators.slices import first_rows, with_running_totals
+from floodsift.session import split_count
 
 DEFAULT_SEED = 42
 
@@ -60,7 +60,7 @@ def stratified_folds(rows: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED)
 
 def shuffled_sample(rows: DataFrame, key: Sequence[str], per_class: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw up to ``per_class`` rows of each label without replacement, and number them in random order."""
-    slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    slices = split_count(rows.sparkSession)
     draw, shuffle = (random_draw(key, seed, purpose) for purpose in ("sample", "shuffle"))
     drawn = first_rows(rows, ["label"], ", ".join([draw, *key]), f"floor({draw} * {slices})", per_class)
     sliced = drawn.selectExpr(*rows.columns, f"floor({shuffle} * {slices}) AS slice")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from floodsift.errors import UnusableInput
-from floodsift.functions.sql import literal, named
+from floodsift.functions.sql import constant_array, literal, named
 
 # Sketches are merged in two steps, so that no task receives one from every task of a huge scan.
 SKETCH_MERGERS = 256
@@ -29,13 +29,14 @@ def estimate_quantiles(
     if not MIN_RANK_ERROR <= rank_error < 0.5:
         raise UnusableInput(f"The rank error must be at least {MIN_RANK_ERROR:.5f} and below 0.5.")
     size = round(_SKETCH_SIZE_TIMES_ERROR / rank_error)
+    quantiles = f"kll_sketch_get_quantile_double(sketch, {constant_array(shares, 'DOUBLE')})"
     return (
         _by_merger(rows, f"double({value})", keys)
         .agg(*named(sketch=f"kll_sketch_agg_double(value, {size})", total="count(*)"))
         .groupBy(*keys)
         .agg(*named(sketch=f"kll_merge_agg_double(sketch, {size})", total="sum(total)"))
         .where("total > 0")
-        .selectExpr(*keys, "total", f"kll_sketch_get_quantile_double(sketch, {literal(list(shares))}) AS quantiles")
+        .selectExpr(*keys, "total", f"{quantiles} AS quantiles")
     )
 
 

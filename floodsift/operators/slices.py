@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from floodsift.functions.sql import named, one_of
 from floodsift.operators.joins import Lookup
 from floodsift.operators.sketches import even_cuts
-from floodsift.session import shuffle_width
+from floodsift.session import split_count
 from floodsift.sources.storage import materialize
 
-SLICES_PER_TASK = 4
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -37,7 +36,7 @@ def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
     Rows with the same position must be copies, whose order means nothing. Copies that would overfill a
     slice are dealt out over slices of their own, and a checkpoint then pins who got which.
     """
-    parts = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    parts = split_count(rows.sparkSession)
     cuts = Counter(even_cuts(rows, position, parts))
     bucketizer = Bucketizer(splits=[-math.inf, *sorted(cuts or [0.0]), math.inf], inputCol=position, outputCol="bucket")
     bucketed = bucketizer.transform(rows)
@@ -93,7 +92,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, slice_of: str,
 
 def with_new_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
     """Put first an ``id`` above ``after`` that no other row has. Ids are nearly dense and repeatable."""
-    lanes = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    lanes = split_count(rows.sparkSession)
     identity = ", ".join(key)
     return rows.selectExpr("*", f"pmod(xxhash64({identity}), {lanes}) AS lane").selectExpr(
         f"{after + 1}L + lane + {lanes}L * (row_number() {over(['lane'], identity)} - 1) AS id", *rows.columns

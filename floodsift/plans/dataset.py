@@ -1,5 +1,7 @@
 """Auditing, cleaning and splitting the labeled dataset."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.functions.numbers import is_finite
@@ -33,7 +35,7 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(
         spark,
         [
-            (name, *vars(profile).values(), not profile.finite, profile.is_constant)
+            (name, *astuple(profile), not profile.finite, profile.is_constant)
             for name, profile in profiles.items()
         ],
         """feature STRING, missing_count BIGINT, infinite_count BIGINT, finite_count BIGINT,

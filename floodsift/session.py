@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_SPLITS_PER_TASK = 4
+
+# The sketches that find cuts and hot keys cannot resolve smaller shares than one in this many.
+_MAX_SPLITS = 16_384
+
 
 def build_session(app_name: str = "floodsift", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line. The library itself works with any session, in any time zone."""
@@ -35,9 +40,10 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks share a shuffle; hot groups are split at least this finely."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+def split_count(spark: SparkSession) -> int:
+    """How many ways a group that held every row would be split: a few times the tasks of a shuffle."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return min(_SPLITS_PER_TASK * tasks, _MAX_SPLITS)
 
 
 @contextmanager
