@@ -73,7 +73,8 @@ def forest_importance(labeled: DataFrame, forest: Trees) -> DataFrame:
     """Rank the model features by the Gini impurity that the forest's splits remove from these rows.
 
     A split's gain is written as a square, so it is exactly 0, never a rounding residue, when both
-    sides have the same share of attacks.
+    sides have the same share of attacks. The last digits of an importance are rounded away, so that
+    the order of summation cannot break a tie.
     """
     difference = "try_divide(left_attacks, left_rows) - try_divide(right_attacks, right_rows)"
     gain = f"try_divide(2D * left_rows * right_rows, left_rows + right_rows) * pow({difference}, 2)"

@@ -10,6 +10,7 @@ from floodsift.operators.slices import equal_ranges
 from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.operators.summaries import flow_statistics
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
+from floodsift.session import run_together
 from floodsift.sinks.flow_table import FlowTable
 from floodsift.sources.storage import output_folder
 from floodsift.sources.tables import read_table
@@ -57,8 +58,11 @@ def flow_sessions(spark: SparkSession, data_dir: str, timeout_seconds: float = F
 
 def flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 20 model features of every flow."""
-    statistics = flow_statistics(normalize_packets(spark, data_dir))
-    return features.with_features(statistics, monitored_networks(spark, data_dir)).select(*FLOW_KEY, *MODEL_FEATURES)
+    arrived = normalize_packets(spark, data_dir)
+    statistics, monitored = run_together(
+        spark, [lambda: flow_statistics(arrived), lambda: monitored_networks(spark, data_dir)]
+    )
+    return features.with_features(statistics, monitored).select(*FLOW_KEY, *MODEL_FEATURES)
 
 
 def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from floodsift.operators.joins import use_all_cores
 from floodsift.operators.monitoring import MONITORING_COLUMNS, Detector, as_live_records, run_counts
 from floodsift.operators.packets import frame_counts, frames_as_packets, normalize_packets
 from floodsift.operators.scoring import Trees
-from floodsift.operators.summaries import oriented, session_summaries, with_sessions
+from floodsift.operators.summaries import flow_statistics, oriented, session_summaries, with_sessions
 from floodsift.session import run_together
 from floodsift.sinks.audit_log import AuditLog
 from floodsift.sinks.traffic_store import TrafficStore
@@ -49,9 +49,11 @@ def analyze_packet_files(
     spark: SparkSession, packet_path: str, model_path: str, subnet_path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Classify the flows of Parquet or JSON-lines packet files, wherever model and subnets are kept."""
-    detector = load_detector(spark, model_path, subnet_path)
     packets = normalize_packets(read_files(spark, packet_path, "packets", file_format))
-    return detector.analyze_packets(packets).select(*MONITORING_COLUMNS)
+    detector, flows = run_together(
+        spark, [lambda: load_detector(spark, model_path, subnet_path), lambda: flow_statistics(packets)]
+    )
+    return detector.analyze_flows(flows).select(*MONITORING_COLUMNS)
 
 
 def analyze_packets(spark: SparkSession, data_dir: str) -> DataFrame:

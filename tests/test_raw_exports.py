@@ -189,7 +189,8 @@ def test_profile_raw_files(spark, data_dir, exports, tmp_path):
 
     reports = {report["file_path"]: report for report in json_rows(tmp_path / "files")}
     for export in exports:
-        size = f"{export.size_bytes:.2f} B" if export.size_bytes < 1024 else f"{export.size_bytes / 1024:.2f} KB"
+        in_units = {unit: export.size_bytes / 1024**power for power, unit in enumerate(["B", "KB", "MB", "GB"])}
+        size = next(f"{amount:.2f} {unit}" for unit, amount in in_units.items() if amount < 1024)
         assert reports[export.path]["readable_size"] == size
         assert reports[export.path].get("first_rows", []) == list(export.rows.values())[:3]
     attack_types = {
