@@ -49,19 +49,24 @@ def _roots_of_remainder(edges: list[Row]) -> list[tuple]:
     return [(vertex, root(vertex)) for vertex in parent]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(member, component)`` for stored ``(tail, head)`` edges of text; some member names each component.
+def connected_components(edges: DataFrame, finish_locally: bool = True) -> DataFrame:
+    """``(member, component)`` for stored ``(tail, head)`` edges; some member names each component.
 
     Direction does not affect the result, but the first step merges most if the heads are the hubs.
+    Without ``finish_locally`` the contraction goes on to the last edge, and none is ever collected.
     """
     levels = []
     for step in count():
         levels.append(_parents(edges, step))
         edges = materialize(_contracted(edges, levels[-1], step + 1))
-        if edges.count() <= MAX_REMAINDER_EDGES:
+        left = edges.count()
+        if left <= (MAX_REMAINDER_EDGES if finish_locally else 0):
             break
-    remainder = local_table(edges.sparkSession, _roots_of_remainder(edges.collect()), "vertex STRING, parent STRING")
-    roots = Lookup(remainder, stored=True)
+    if left:
+        kind = dict(edges.dtypes)["head"]
+        remainder = _roots_of_remainder(edges.collect())
+        levels.append(Lookup(local_table(edges.sparkSession, remainder, f"vertex {kind}, parent {kind}"), stored=True))
+    roots = levels.pop()
     for level in reversed(levels):
         resolved = _lifted(level.rows.toDF("member", "component"), "component", "member", roots)
         roots = Lookup(resolved.toDF("vertex", "parent"))

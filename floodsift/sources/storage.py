@@ -52,6 +52,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that begin with the prefix, without it. An absent folder has none."""
     file_system, location = _locate(spark, folder)
@@ -86,16 +92,21 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> N
     rename(spark, staging, target)
 
 
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON document, such as a report or a model's description, to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON document, such as a report or a model's description, to a new file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> dict:
     """Read what :func:`write_document` wrote."""
     file_system, location = _locate(spark, path)
