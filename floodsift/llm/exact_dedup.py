@@ -24,10 +24,11 @@ def md5_bytes(content: Column) -> Column:
 
 
 def _lower_ascii(content: Column) -> Column:
+    """Lower A-Z and no other byte. Latin-1 makes every byte a character; plain ASCII has a faster way."""
     text = content.cast("string")
-    is_ascii = F.length(text) == F.octet_length(text)
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(translated).cast("binary")
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    translated = F.translate(F.decode(content, "ISO-8859-1"), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text).cast("binary")).otherwise(F.encode(translated, "ISO-8859-1"))
 
 
 def exact_duplicates(
