@@ -147,7 +147,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_cues: int = MAX_CUES,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_training_rows`` ids of ``labels`` (``doc_id, toxic``), chosen by hash.
 
