@@ -82,7 +82,7 @@ def _descend(sets: DataFrame, runs: range, threshold: float, leaf_size: int, see
 
 
 def leaves(sets: DataFrame, threshold: float, target_recall: float, leaf_size: int, seed: int) -> DataFrame:
-    """``doc_id`` and ``leaf``, with the leaf's ``members`` and ``volume``, for sets of ``samples``, ``bits``, ``shingles``.
+    """One row per set and ``leaf`` that it ends in, with the leaf's count of ``members`` and ``volume`` of shingles.
 
     Runs are repeated until the depths that they really reached prove the target recall.
     """

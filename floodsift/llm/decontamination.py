@@ -72,7 +72,8 @@ class _PieceIndex:
                 match = (edits, *words.span(first + start, first + stop))
                 nearest[text, item] = min(nearest.get((text, item), match), match)
         matches = [
-            (doc_ids[text], self._item_ids[item], self._lengths[item], *match) for (text, item), match in nearest.items()
+            (doc_ids[text], self._item_ids[item], self._lengths[item], *match)
+            for (text, item), match in nearest.items()
         ]
         return tuple(zip(*matches))
 

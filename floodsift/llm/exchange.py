@@ -100,7 +100,9 @@ class KeyExchange:
         offers = map_groups(sides, ["group"], offer, f"group INT, bucket INT, {_PACKED}")
         return map_groups([offers], ["bucket"], _answer, f"group INT, {_PACKED}")
 
-    def use(self, answers: DataFrame, columns_of: Callable[[pa.Table, EarliestHolders], tuple], schema: str) -> DataFrame:
+    def use(
+        self, answers: DataFrame, columns_of: Callable[[pa.Table, EarliestHolders], tuple], schema: str
+    ) -> DataFrame:
         """Turn each group's rows and answers into other rows."""
         return map_groups(
             [self._rows, answers], ["group"], lambda rows, told: columns_of(rows, EarliestHolders(told)), schema

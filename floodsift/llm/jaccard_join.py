@@ -30,6 +30,7 @@ LEAF_SIZE = 256
 _BLOCK_SHINGLES = 400_000
 _SKETCH_DEVIATIONS = 5
 _TILE = ["leaf", "low", "high"]
+_PARTNER = ["other_doc_id", "similarity"]
 _PLACED = "leaf BIGINT, low INT, high INT, block INT, doc_id BIGINT, copies BIGINT, larger_leaves ARRAY<BIGINT>"
 _LINKS = """doc_id BIGINT, n_links BIGINT, root BIGINT,
     partners ARRAY<STRUCT<other_doc_id: BIGINT, similarity: DOUBLE>>"""
@@ -102,8 +103,8 @@ def _verify(tile: pa.Table, width: int, threshold: float) -> tuple:
     similarity = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
     linked, doc_ids = _own_pairs(tile) & (similarity >= threshold), tile["doc_id"].to_numpy()
     onward = linked & (doc_ids[:, None] < doc_ids)
-    partners = pa.StructArray.from_arrays([doc_ids[onward.nonzero()[1]], similarity[onward]], ["other_doc_id", "similarity"])
-    listed = to_lists(bounds_of(onward.sum(axis=1)), partners)
+    partners = doc_ids[onward.nonzero()[1]], similarity[onward]
+    listed = to_lists(bounds_of(onward.sum(axis=1)), pa.StructArray.from_arrays(partners, _PARTNER))
     return doc_ids, linked @ tile["copies"].to_numpy(), _roots(linked, doc_ids), listed
 
 

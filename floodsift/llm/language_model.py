@@ -84,14 +84,15 @@ def _is_frequent(words: DataFrame) -> Column:
 
 def _sums_per_document(rows: DataFrame, words: DataFrame) -> DataFrame:
     """``n_words``, and the sums over them of being ``known``, of ``log_counts`` and of ``likelihood``."""
-    is_frequent = _is_frequent(words)
-    frequent = rows.sparkSession.sparkContext.broadcast(words.where(is_frequent).drop("uses").toArrow().combine_chunks())
+    is_frequent, context = _is_frequent(words), rows.sparkSession.sparkContext
+    frequent = context.broadcast(words.where(is_frequent).drop("uses").toArrow().combine_chunks())
 
     def sum_frequent(slab: pa.RecordBatch) -> tuple:
         text, word, distinct = _split(slab["text"])
         entries = frequent.value.drop_columns("text").take(pc.index_in(distinct, frequent.value["text"]))
         counts, likelihoods = (entries[name].fill_null(0).to_numpy() for name in ("in_training", "likelihood"))
-        sums = [np.bincount(text, values[word], len(slab)) for values in (counts > 0, np.log10(counts + 1), likelihoods)]
+        per_word = counts > 0, np.log10(counts + 1), likelihoods
+        sums = [np.bincount(text, values[word], len(slab)) for values in per_word]
         is_rare = entries["in_training"].is_null().to_numpy()[word]
         rare = to_lists(bounds_of(np.bincount(text[is_rare], minlength=len(slab))), distinct.take(word[is_rare]))
         return slab["doc_id"], slab["held_out"], np.bincount(text, minlength=len(slab)), *sums, rare
@@ -102,7 +103,7 @@ def _sums_per_document(rows: DataFrame, words: DataFrame) -> DataFrame:
     rest = (
         begun.selectExpr("doc_id", "held_out", "explode(rare) AS text")
         .join(words.where(~is_frequent), "text")
-        .select("doc_id", "held_out", F.lit(0), F.expr("int(in_training > 0)"), F.expr("log10(in_training + 1)"), "likelihood")
+        .selectExpr("doc_id", "held_out", "0", "int(in_training > 0)", "log10(in_training + 1)", "likelihood")
     )
     totals = (F.sum(name).alias(name) for name in ("n_words", "known", "log_counts", "likelihood"))
     return begun.drop("rare").union(rest).groupBy("doc_id", "held_out").agg(*totals)

@@ -67,7 +67,11 @@ _TEXTS = {
 # The usual ways to name a license in one line. One word can change their meaning, so they must match in full.
 _NOTICES = {
     "MIT": ["under the MIT License", "Released under the MIT License", "Licensed under the MIT License"],
-    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": [
+        "Apache License 2.0",
+        "Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0",
+    ],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": ["under the ISC License"],
@@ -103,8 +107,8 @@ def _notices() -> Iterator[tuple[str, list[str]]]:
     for terms in _CC_LICENSES:
         spelled_out = "-".join(_CC_TERMS[term] for term in terms.split("-"))
         for version in _CC_VERSIONS:
-            short = f"CC {terms} {version}"
-            yield f"CC-{terms}-{version}", [short, f"Licensed under {short}", f"Creative Commons {spelled_out} {version}"]
+            short, long = f"CC {terms} {version}", f"Creative Commons {spelled_out} {version}"
+            yield f"CC-{terms}-{version}", [short, f"Licensed under {short}", long]
 
 
 def common_templates(spark: SparkSession) -> DataFrame:

@@ -44,8 +44,8 @@ class _TemplateIndex:
         self._index, self._owners = KeyIndex(grams[places]), words.text_of(places)
         self._offsets = places - words.bounds[self._owners]
         # A candidate needs a quarter of the fingerprints that scattered edits would leave at the least coverage.
-        expected = np.bincount(self._owners, minlength=len(templates)) * templates["min_coverage"].to_numpy() ** GRAM_WORDS
-        self._needed_hits = expected / 4
+        surviving = templates["min_coverage"].to_numpy() ** GRAM_WORDS
+        self._needed_hits = np.bincount(self._owners, minlength=len(templates)) * surviving / 4
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """``(text, template, lowest diagonal, highest diagonal)`` for each large enough cluster of hits."""

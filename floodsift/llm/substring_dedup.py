@@ -160,7 +160,8 @@ def _sites(rows: pa.Table, earliest: EarliestHolders, rules: PassageRules) -> tu
     starts, ends = group.words.span(first, end)
     whole_texts = rows["text"].to_pylist()
     excerpts = [whole_texts[text][start:stop] for text, start, stop in zip(sites.text, starts, ends)]
-    fields = matches.start - np.repeat(first, np.diff(bounds)), matches.start - matches.shift, matches.end - matches.start
+    in_excerpt = matches.start - np.repeat(first, np.diff(bounds))
+    fields = in_excerpt, matches.start - matches.shift, matches.end - matches.start
     listed = to_lists(bounds, pa.StructArray.from_arrays(fields, Match._fields))
     return sites.source_id, group.doc_ids[sites.text], starts, excerpts, listed
 

@@ -133,7 +133,8 @@ def _judge_bin(rows: pa.Table, window: int) -> tuple:
     ends += window - 1
     decided = np.count_nonzero(repeats[starts])
     owner_ids, offsets = fragments.locate(starts)
-    return owner_ids, offsets, offsets + ends - starts, [None] * decided + fragments.cut(starts[decided:], ends[decided:])
+    left_over = fragments.cut(starts[decided:], ends[decided:])
+    return owner_ids, offsets, offsets + ends - starts, [None] * decided + left_over
 
 
 def _repeated_ranges(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:

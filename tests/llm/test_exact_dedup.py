@@ -10,7 +10,7 @@ ROWS, TEXTS = with_odd_rows(dict(enumerate(["Ab", "ab", "cd", "ÉB", "éb", "Éb
 
 
 def expected_groups(keep, compared) -> list[dict]:
-    groups = {own: [other for other in TEXTS if compared(TEXTS[other]) == compared(text)] for own, text in TEXTS.items()}
+    groups = {own: [key for key in TEXTS if compared(TEXTS[key]) == compared(text)] for own, text in TEXTS.items()}
     return [
         {"doc_id": own, "keep_id": keep(group), "group_size": len(group), "kept": own == keep(group)}
         for own, group in groups.items()

@@ -35,7 +35,8 @@ def test_chains_copies_long_texts_and_odd_rows(spark):
     join = JaccardJoin(table(spark, rows))
     assert_rows(join.classes(), brute_force_classes(texts))
     representatives = {row.representative_id: texts[row.representative_id] for row in join.membership().collect()}
-    assert sorted(join.pairs().collect()) == [(*pair, value) for pair, value in brute_force_links(representatives).items()]
+    links = brute_force_links(representatives)
+    assert sorted(join.pairs().collect()) == [(*pair, similarity) for pair, similarity in links.items()]
 
 
 def test_a_hot_class_is_tiled_and_a_hot_passage_is_split(spark, as_if_large):

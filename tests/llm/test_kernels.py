@@ -56,7 +56,9 @@ def test_grams_and_winnowing(values, width, window):
 @given(SEQUENCES, SEQUENCES)
 def test_index_gives_every_hit(keys, probes):
     hits = KeyIndex(mix(np.array(keys, np.uint64))).hits(mix(np.array(probes, np.uint64)))
-    assert sorted(zip(*hits)) == [(i, j) for i, probe in enumerate(probes) for j, key in enumerate(keys) if key == probe]
+    assert sorted(zip(*hits)) == [
+        (i, j) for i, probe in enumerate(probes) for j, key in enumerate(keys) if key == probe
+    ]
 
 
 @REPEATABLY

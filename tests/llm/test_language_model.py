@@ -30,7 +30,8 @@ def test_scores_are_forward_sums_with_the_given_vocabulary(spark, as_if_large, m
         return sums[-1]
 
     rng = random.Random(17)
-    rows, texts = with_odd_rows(dict(enumerate(["KAlo\x0bÉ\xa0x", "ka" * 4_000, prose(rng, 3_000), "lo ka " * 200_000])))
+    listed = ["KAlo\x0bÉ\xa0x", "ka" * 4_000, prose(rng, 3_000), "lo ka " * 200_000]
+    rows, texts = with_odd_rows(dict(enumerate(listed)))
     scored = by_id(score_documents(table(spark, rows), vocabulary, em_steps=0))
     assert scored.keys() == texts.keys()
     for doc_id, text in texts.items():

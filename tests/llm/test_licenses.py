@@ -32,7 +32,8 @@ def test_coverage_of_edited_partial_and_repeated_texts_among_odd_rows(spark):
         " ".join(rng.sample(parts, 200)),
         f"{terms} {prose(rng, 300_000)} {terms}",
     ]
-    given = [("b", "text", 0.8, terms), *[("a", "text", 0.8, terms)] * 2, ("c", "text", 0.8, None), ("d", "tag", 1, "ka")]
+    given = [("b", "text", 0.8, terms), *[("a", "text", 0.8, terms)] * 2]
+    given += [("c", "text", 0.8, None), ("d", "tag", 1, "ka")]
     rows, _ = with_odd_rows(dict(enumerate(listed)))
     found = scan_licenses(table(spark, rows), local_table(spark, given, TEMPLATE_SCHEMA)).collect()
     coverages = {doc_id: [row.coverage for row in found if row.doc_id == doc_id] for doc_id, *_ in found}
@@ -56,4 +57,5 @@ def test_the_job_finds_what_a_plain_search_does(spark, typical):
 
 def test_no_rows(spark):
     assert not scan_licenses(table(spark, [])).collect()
-    assert not scan_licenses(table(spark, {1: "All rights reserved"}), local_table(spark, [], TEMPLATE_SCHEMA)).collect()
+    no_templates = local_table(spark, [], TEMPLATE_SCHEMA)
+    assert not scan_licenses(table(spark, {1: "All rights reserved"}), no_templates).collect()

@@ -28,7 +28,12 @@ def folder(spark, tmp_path_factory) -> str:
 def test_each_stage_drops_just_its_own_cases_and_a_second_run_resumes(spark, folder, tmp_path, monkeypatch):
     packed = corpus_pipeline.run(spark, folder, str(tmp_path))
     before = spark.read.parquet(f"{folder}/documents.parquet").collect()
-    dropped = {"1-toxicity": set(TOXIC), "2-exact_dedup": {200, -4, None}, "3-near_dedup": {201, -3}, "4-decontamination": {202}}
+    dropped = {
+        "1-toxicity": set(TOXIC),
+        "2-exact_dedup": {200, -4, None},
+        "3-near_dedup": {201, -3},
+        "4-decontamination": {202},
+    }
     for stage, ids in dropped.items():
         after = spark.read.parquet(f"{tmp_path}/{stage}").collect()
         assert set(after) <= set(before) and {row.doc_id for row in before} - {row.doc_id for row in after} == ids
