@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from floodsift.functions.sql import named
 from floodsift.functions.text import contains_any, csv_cells, trimmed
 from floodsift.operators.joins import Lookup, use_all_cores
-from floodsift.operators.slices import first_rows
+from floodsift.operators.slices import first_rows, slice_by_order, with_running_totals
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_path")
         .agg(
             *named(
-                size_bytes="sum(length(line_bytes) + 1)",
+                size_bytes="coalesce(sum(length(line_bytes) + 1), 0)",
                 is_utf8="bool_and(is_valid_utf8(string(line_bytes)))",
                 header_line_no=f"min({written_line_no})",
+                last_line_no="max(line_no)",
                 header=f"min_by(line_bytes, {written_line_no})",
             )
         )
@@ -84,6 +85,13 @@ class RawExports:
         """The data rows of the files that have a label column, not yet split."""
         return self.body_lines(**per_file).where("label_place IS NOT NULL AND is_row")
 
+    def with_row_ids(self, rows: DataFrame) -> DataFrame:
+        """Add a ``row_id`` that counts the lines below the headers, file after file, however they are stored."""
+        files = self.files.rows.selectExpr("file_path", "last_line_no", "last_line_no - header_line_no AS lines")
+        counted = with_running_totals(slice_by_order(files, "file_path"), [], "file_path", last_row_id="lines")
+        shifts = Lookup(counted.selectExpr("file_path", "last_row_id - last_line_no AS shift"))
+        return shifts.join(rows, ["file_path"], "line_no").selectExpr("line_no + shift AS row_id", *rows.columns)
+
     def warn_about_unlabeled_files(self) -> int:
         """Log the files that lack a label column, and return how many there are."""
         unlabeled = self.files.rows.where("label_place IS NULL").select("file_path")

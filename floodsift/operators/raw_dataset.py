@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,9 @@ from floodsift.operators.quality import NON_FEATURE_COLUMNS, ColumnProfile, prof
 from floodsift.operators.raw_csv import RawExports, first_rows_of_files, with_cells, with_labels
 from floodsift.operators.sampling import shuffled_sample
 from floodsift.schemas import column_name
-from floodsift.sources.storage import materialize
+from floodsift.session import run_together
+from floodsift.sources.storage import materialize, publish
+from floodsift.sources.tables import table_path
 
 # Columns that name a flow instead of describing it; a model would only memorize them.
 IDENTIFIER_COLUMNS = (
@@ -27,6 +30,9 @@ IDENTIFIER_COLUMNS = (
 )
 
 MAX_FEATURES = 10_000
+MAX_RAW_LABELS = 100_000
+
+_ATTACK_TYPE = "nullif(upper(raw_label), 'NAN') AS attack_type"
 
 
 @dataclass(frozen=True)
@@ -74,14 +80,21 @@ class CleanDataset:
             raise UnusableInput("There is no CSV file to preprocess.")
         self.exports = exports
         self.row_columns = ["file_path", "line_no"] + (["shuffle_position"] if sample else [])
-        names = _feature_names(exports)
-        self.rows = materialize(self._parsed(names, sample))
+        self.names = _feature_names(exports)
+        self.rows = materialize(self._parsed(self.names, sample))
         if self.rows.isEmpty():
             raise UnusableInput("The CSV files hold no labeled data row.")
-        profiles = profile_values(self.rows, [f"numbers[{place}]" for place in range(len(names))])
-        described = zip(names, _distinct_columns(names), profiles, strict=True)
-        self.features = [RawFeature(name, place, *rest) for place, (name, *rest) in enumerate(described)]
-        self.kept = [feature for feature in self.features if feature.profile.finite]
+
+    @cached_property
+    def features(self) -> list[RawFeature]:
+        """Every feature, profiled over all rows."""
+        profiles = profile_values(self.rows, [f"numbers[{place}]" for place in range(len(self.names))])
+        described = zip(self.names, _distinct_columns(self.names), profiles, strict=True)
+        return [RawFeature(name, place, *rest) for place, (name, *rest) in enumerate(described)]
+
+    @property
+    def kept(self) -> list[RawFeature]:
+        return [feature for feature in self.features if feature.profile.finite]
 
     def _parsed(self, names: list[str], sample: Lookup | None) -> DataFrame:
         place_of_name = "nullif(int(array_position(column_names, name)) - 1, label_place)"
@@ -95,18 +108,37 @@ class CleanDataset:
             *self.row_columns, "raw_label", "label", f"{numbers} AS numbers"
         )
 
+    def with_gaps(self) -> DataFrame:
+        """The rows of :meth:`table` with nothing dropped or filled, for jobs that learn that from some rows only."""
+        values = (f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(_distinct_columns(self.names)))
+        numbered = self.exports.with_row_ids(self.rows)
+        return numbered.selectExpr("row_id", *self.row_columns, *values, _ATTACK_TYPE, "label")
+
     def table(self) -> DataFrame:
-        """A ``row_id``, a column per kept feature, the ``label``, and which features were ``imputed``."""
+        """A ``row_id``, a column per kept feature, ``attack_type``, ``label``, and which features were ``imputed``."""
         values = {feature: f"numbers[{feature.place}]" for feature in self.kept}
         places = f"cast({literal([feature.place for feature in self.kept])} AS ARRAY<INT>)"
-        return self.rows.selectExpr(
-            "monotonically_increasing_id() AS row_id",
+        return self.exports.with_row_ids(self.rows).selectExpr(
+            "row_id",
             *self.row_columns,
             *(f"{finite_or(value, kept.profile.median)} AS {quoted(kept.column)}" for kept, value in values.items()),
+            _ATTACK_TYPE,
             "label",
             f"transform({places}, place -> {is_finite('numbers[place]')} IS NOT TRUE) AS imputed",
         )
 
+    def write(self, folder: str) -> DataFrame:
+        """Write the table as ``labeled_flows``, with its ``report``, and return it as written."""
+        spark, table, path = self.rows.sparkSession, self.table(), table_path(folder, "labeled_flows")
+        run_together(
+            spark,
+            [
+                lambda: publish(spark, path, table.write.parquet),
+                lambda: publish(spark, f"{folder}/report", self.report().write.json),
+            ],
+        )
+        return spark.read.schema(table.schema).parquet(path)
+
     def long_form(self, table: DataFrame) -> DataFrame:
         """The result of :meth:`table` with one row per data row and feature, under its header name."""
         names = f"cast({literal([feature.name for feature in self.kept])} AS ARRAY<STRING>)"
@@ -121,9 +153,10 @@ class CleanDataset:
         """One row that says what was read, skipped, dropped and repaired."""
         is_read = self.exports.body_lines().select("is_row")
         empty = sorted(feature.name for feature in self.features if not feature.profile.finite)
-        tallies = is_read.groupBy("is_row").count().unionByName(
-            self.rows.groupBy("label", "raw_label").count(), allowMissingColumns=True
-        )
+        labels = Lookup(self.rows.groupBy("label", "raw_label").count())
+        if labels.count > MAX_RAW_LABELS:
+            raise UnusableInput(f"There are {labels.count:,} different labels; is the label column the right one?")
+        tallies = is_read.groupBy("is_row").count().unionByName(labels.rows, allowMissingColumns=True)
         return tallies.select(
             *named(
                 files_found=f"{self.exports.files.count}L",

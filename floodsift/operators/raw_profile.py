@@ -148,6 +148,11 @@ class ExportProfile:
         rows = with_cells(self.exports.body_lines().join(Lookup(first_lines).hinted(), ["file_path", "line_no"]))
         return rows.groupBy("file_path").agg(*named(first_rows="sort_array(collect_list(struct(row_no, cells))).cells"))
 
+    def columns(self) -> DataFrame:
+        """Each file's ``columns``, with their likely types and missing cells."""
+        described = "sort_array(collect_list(struct(position, column_name, inferred_type, missing_cells)))"
+        return column_profile(self.exports).groupBy("file_path").agg(*named(columns=described))
+
     def summary(self) -> DataFrame:
         """``(finding, name, count)`` over all files: candidate columns by files, and labels by rows."""
         candidates = (
@@ -162,9 +167,9 @@ class ExportProfile:
         return findings.groupBy("finding", "name").count()
 
 
-def file_reports(files: DataFrame, previews: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+def file_reports(files: DataFrame, details: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """The file profiles for people to read. A listed file that gave no lines gets an ``error``."""
-    reports = files.join(previews, "file_path", "left")
+    reports = files.join(details, "file_path", "left")
     if listing is not None:
         unread = listing.join(files, "file_path", "left_anti").selectExpr(
             "file_path", "listed_bytes AS size_bytes", "'The file could not be read.' AS error"

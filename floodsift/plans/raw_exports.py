@@ -64,7 +64,8 @@ def profile_raw_files(spark: SparkSession, data_dir: str, output: str | None = N
             lambda: publish(spark, f"{folder}/summary", profile.summary().write.json),
         ],
     )
-    publish(spark, f"{folder}/files", raw_profile.file_reports(files, previews, listing).write.json)
+    details = profile.columns().join(previews, "file_path", "left")
+    publish(spark, f"{folder}/files", raw_profile.file_reports(files, details, listing).write.json)
     return files
 
 
@@ -74,16 +75,7 @@ def preprocess_raw_dataset(spark: SparkSession, data_dir: str, output: str | Non
     The table is written as ``labeled_flows``, so the output folder can be given to the training jobs.
     """
     dataset = CleanDataset(open_exports(spark, data_dir))
-    folder, table = output_folder(spark, output, "dataset"), dataset.table()
-    path = table_path(folder, "labeled_flows")
-    run_together(
-        spark,
-        [
-            lambda: publish(spark, path, table.write.parquet),
-            lambda: publish(spark, f"{folder}/report", dataset.report().write.json),
-        ],
-    )
-    return dataset.long_form(spark.read.schema(table.schema).parquet(path))
+    return dataset.long_form(dataset.write(output_folder(spark, output, "dataset")))
 
 
 def preprocess_report(spark: SparkSession, data_dir: str) -> DataFrame:

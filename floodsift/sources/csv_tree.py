@@ -4,59 +4,78 @@ Spark's CSV reader assumes one header and one encoding per read. Exports differ
 read as lines, in parallel splits, and interpreted file by file afterwards.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.errors import UnusableInput
 from floodsift.functions.sql import named
 from floodsift.operators.joins import Lookup
 from floodsift.operators.slices import over
-from floodsift.sources.storage import absolute_path, exists
+from floodsift.sources.storage import absolute_path, copy_file, exists, materialize, output_folder, walk_files
+from floodsift.sources.tables import local_table
+
+_HIDDEN = ("_", ".")
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+# Spark reports a scanned file as an encoded URI.
+_SCANNED_PATH = "url_decode(replace(regexp_replace(file_uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
 
 
-def _relative_path(spark: SparkSession, folder: str) -> str:
-    """The scanned file's path below the folder; Spark reports it as an encoded URI."""
+def _csv_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     if not exists(spark, folder):
         raise UnusableInput(f"The folder {folder} does not exist.")
-    path = "url_decode(replace(regexp_replace(file_uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
-    return f"substring({path}, {len(absolute_path(spark, folder).rstrip('/')) + 2})"
+    return {path: size for path, size in walk_files(spark, folder) if path.lower().endswith(".csv")}
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, listed_bytes)`` for every CSV file, without opening any."""
-    file_path = _relative_path(spark, folder)
-    listed = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-    return listed.selectExpr("_metadata.file_path AS file_uri", "length").selectExpr(
-        f"{file_path} AS file_path", "length AS listed_bytes"
+    return local_table(spark, _csv_sizes(spark, folder).items(), "file_path STRING, listed_bytes BIGINT")
+
+
+def _visible_location(spark: SparkSession, folder: str, file_path: str) -> str:
+    """Spark refuses to open a file whose own name looks hidden, so such a file is read from a copy."""
+    location = f"{folder.rstrip('/')}/{file_path}"
+    if not location.rpartition("/")[2].startswith(_HIDDEN):
+        return location
+    copy = f"{output_folder(spark, None, 'export')}.txt"
+    copy_file(spark, location, copy)
+    return copy
+
+
+def _scan(spark: SparkSession, locations: list[str], skip_unreadable: bool) -> DataFrame:
+    reader = spark.read.options(
+        recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable
+    )
+    return reader.text([re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", location) for location in locations]).selectExpr(
+        "_metadata.file_path AS file_uri",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_order",
+        "binary(value) AS line_bytes",
     )
 
 
 def read_csv_lines(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> DataFrame:
-    """``(file_path, line_no, line_bytes)`` for every line of every CSV file.
+    """``(file_path, line_no, line_bytes)`` for every line of every CSV file. An empty file has a null line 0.
 
-    A first scan counts the lines of each split. That gives every split its starting number, so the
-    lines themselves are numbered where they are read and never shuffled.
+    Where Spark splits a file changes with the number of executors, so the files are scanned once and
+    stored. Counting the stored lines of each split gives it its starting number without a shuffle.
     """
-    file_path = _relative_path(spark, folder)
-    split = ["file_uri", "split_start"]
-    lines = (
-        spark.read.options(**_CSV_FILES, ignoreCorruptFiles=skip_unreadable, ignoreMissingFiles=skip_unreadable)
-        .text(folder)
-        .selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            "binary(value) AS line_bytes",
-        )
-    )
-    splits = (
+    sizes = _csv_sizes(spark, folder)
+    locations = {path: _visible_location(spark, folder, path) for path, size in sizes.items() if size}
+    scanned = [(path, absolute_path(spark, location)) for path, location in locations.items()]
+    lines, split = materialize(_scan(spark, list(locations.values()), skip_unreadable)), ["file_uri", "split_start"]
+    splits = Lookup(
         lines.groupBy(*split)
         .agg(*named(lines="count(*)", last_read="max(read_order)"))
-        .selectExpr(
-            *split, f"{file_path} AS file_path", f"sum(lines) {over(['file_uri'], 'split_start')} - last_read AS shift"
-        )
+        .selectExpr(*split, f"sum(lines) {over(['file_uri'], 'split_start')} - last_read AS shift")
+        .selectExpr("*", f"{_SCANNED_PATH} AS scanned_path")
+        .join(local_table(spark, scanned, "file_path STRING, scanned_path STRING"), "scanned_path")
     )
-    return lines.join(Lookup(splits).hinted(), split).selectExpr(
-        "file_path", "read_order + shift AS line_no", "line_bytes"
+    if not skip_unreadable and (unread := len(scanned) - splits.rows.select("file_path").distinct().count()):
+        raise UnusableInput(f"{unread} of the {len(scanned)} CSV files under {folder} gave no lines.")
+    empty = [(path, 0, None) for path, size in sizes.items() if not size]
+    return (
+        lines.join(splits.hinted(), split)
+        .selectExpr("file_path", "read_order + shift AS line_no", "line_bytes")
+        .union(local_table(spark, empty, "file_path STRING, line_no BIGINT, line_bytes BINARY"))
     )

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +70,26 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and size of every file below a folder, also of those that Spark's readers pass over."""
+    file_system, location = _locate(spark, folder)
+    waiting = [("", location)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                waiting.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a path that is not taken."""
+    keeping_both = False, False, spark.sparkContext._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), *keeping_both)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from floodsift.errors import UnusableInput
-from floodsift.operators.raw_dataset import IDENTIFIER_COLUMNS
+from floodsift.operators.raw_dataset import IDENTIFIER_COLUMNS, CleanDataset
 from floodsift.operators.raw_profile import IDENTIFIER_WORDS, LABEL_WORDS
 from floodsift.plans import dataset, raw_exports
 from floodsift.session import session_settings
@@ -277,14 +277,39 @@ def csv_tree(awkward, tmp_path) -> Path:
     return tmp_path / "raw exports"
 
 
-def test_lines_of_a_folder_are_numbered_across_splits(spark, awkward, csv_tree):
+def test_lines_of_a_folder_are_numbered_across_splits_that_change(spark, awkward, csv_tree):
     expected = [
         {"file_path": path, "line_no": number, "line_bytes": line}
         for path, lines in lines_by_file(awkward).items()
         for number, line in enumerate(lines.values(), 1)
     ]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
-        assert_rows(read_csv_lines(spark, str(csv_tree)), expected)
+        lines = read_csv_lines(spark, str(csv_tree))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "170", "spark.sql.files.openCostInBytes": "1"}):
+        assert_rows(lines, expected)
+
+
+def test_files_that_look_hidden_or_are_empty_are_read_too(spark, tmp_path):
+    paths = ["a.csv", "_b.csv", ".c.CSV", "_day2/d.csv", "day=3/e [1] {x},*%20+.csv"]
+    for path in [*paths, "empty.csv"]:
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_text("x,Label\n,BENIGN\n1.5,BENIGN\n" * (path in paths))
+    profiled = rows_of(raw_exports.profile_raw_files(spark, str(tmp_path / "in"), str(tmp_path / "profile")))
+    assert {row["file_path"]: row["row_count"] for row in profiled} == dict.fromkeys(paths, 2) | {"empty.csv": 0}
+    written = {row["file_path"]: row for row in json_rows(tmp_path / "profile" / "files")}
+    described = {"position": 1, "column_name": "x", "inferred_type": "float", "missing_cells": 1}
+    assert written["_b.csv"]["columns"][0] == described
+
+
+def test_row_ids_and_attack_types_ignore_how_the_lines_are_stored(spark, awkward, tmp_path):
+    spark.read.parquet(f"{awkward}/flow_csv_lines.parquet").repartition(5).write.parquet(
+        f"{tmp_path}/flow_csv_lines.parquet"
+    )
+    tables = (CleanDataset(raw_exports.open_exports(spark, folder)).table() for folder in (awkward, str(tmp_path)))
+    first, second = (sorted(rows.select("file_path", "line_no", "attack_type", "row_id").collect()) for rows in tables)
+    assert first == second and [row.row_id for row in first] == sorted({row.row_id for row in first})
+    labels = {(row["raw_label"] or "nan").upper() for row in labeled_rows(exports_of(awkward))}
+    assert {row.attack_type or "NAN" for row in first} == labels
 
 
 def test_unreadable_file_is_noted(spark, awkward, csv_tree, tmp_path):
