@@ -23,8 +23,9 @@ _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NAME = f'"{_STRING_CONTENT}"{_SPACE}:'
 _BARE_VALUE = f"(null|NaN|-?Infinity)(?!{_SPACE}:)"
 _NEXT_VALUE_TO_TAG = rf'\G((?:[^"nNI-]++|{_NAME}|-(?!I))*+)(?:{_BARE_VALUE}|"({_STRING_CONTENT})")'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
-_END_MARKER = "end of text"
+_NO_LIMITS = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNumLen", "maxStringLen", "maxNestingDepth"))
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage'"
+_MARKER = "edge of text"
 
 
 def _struct_of(names: Iterable[str]) -> str:
@@ -35,24 +36,25 @@ def parse_object(text: str, names: Iterable[str]) -> str:
     """A struct of the named members, or null unless the text is exactly one JSON object.
 
     Bare ``NaN`` and ``Infinity`` are numbers, and of repeated names the last counts. The text is
-    parsed inside an array that ends with a marker. The text cannot forge the marker, a string without
-    a tag, so finding it in second place proves that nothing followed the object. Spark may read on
-    past a syntax error inside a member, but then reports the text as damaged.
+    parsed in an array, between two markers. It cannot forge a marker, a string without a tag. So finding
+    them first and third in one array proves that the text neither left that array nor held a second
+    value. Spark may read on past a syntax error inside a member, but then reports the text as damaged.
     """
     tagged = f"regexp_replace({text}, {literal(_NEXT_VALUE_TO_TAG)}, {literal('$1":$2:$3"')})"
-    opening, ending = literal('{"pair": ['), literal(f', {{"{_END_MARKER}": "reached"}}]}}')
-    schema = literal(f"STRUCT<pair: ARRAY<{_struct_of([_END_MARKER, *names])}>, damage: STRING>")
-    marker = member("get(wrapped.pair, 1)", _END_MARKER)
+    marker = f'{{"{_MARKER}": "reached"}}'
+    opening, ending = literal(f'{{"items": [{marker}, '), literal(f", {marker}]}}")
+    schema = literal(f"STRUCT<items: ARRAY<{_struct_of([_MARKER, *names])}>, damage: STRING>")
+    is_enclosed = " AND ".join(f"{member(f'get(wrapped.items, {place})', _MARKER)} = 'reached'" for place in (0, 2))
     checked = let(
-        f"if(wrapped.damage IS NULL AND {marker} = 'reached', wrapped.pair[0], NULL)",
-        wrapped=f"from_json(concat({opening}, {tagged}, {ending}), {schema}, {_STRICT})",
+        f"if(wrapped.damage IS NULL AND {is_enclosed}, wrapped.items[1], NULL)",
+        wrapped=f"from_json(concat({opening}, {tagged}, {ending}), {schema}, map({_STRICT}, {_NO_LIMITS}))",
     )
     return f"if(startswith({text}, '{{') OR {text} RLIKE {literal('^' + _SPACE + '[{]')}, {checked}, NULL)"
 
 
 def nested_object(value: str, names: Iterable[str]) -> str:
     """A struct of the named members of a member, or null if that member is no object."""
-    return f"if(startswith({value}, '{{'), from_json({value}, {literal(_struct_of(names))}), NULL)"
+    return f"if(startswith({value}, '{{'), from_json({value}, {literal(_struct_of(names))}, map({_NO_LIMITS})), NULL)"
 
 
 def member(struct: str, name: str) -> str:
@@ -67,7 +69,7 @@ def members(struct: str, names: Iterable[str]) -> str:
 
 def member_count(value: str) -> str:
     """How many different names a member that is an object has."""
-    return f"size(array_distinct(json_object_keys({value})))"
+    return f"size(array_distinct(map_keys(from_json({value}, 'MAP<STRING, STRING>', map({_NO_LIMITS})))))"
 
 
 def is_absent_or_null(value: str) -> str:

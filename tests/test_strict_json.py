@@ -26,7 +26,28 @@ def test_damaged_objects(spark):
             cut = rng.randrange(len(text) + 1)
             text = text[:cut] + rng.choice(FRAGMENTS) + text[cut + rng.choice([0, 0, 1, 3]) :]
         texts.add(text)
+    assert_read_like_python(spark, texts)
 
+
+def test_texts_that_try_to_leave_the_wrapper(spark):
+    marker = '{"edge of text": "reached"}'
+    reopened = [
+        f'{{}}{closing}], "{name}": [{opening}{{"a": 1}}'
+        for name in ("items", "\\u0069tems", "damage", "other")
+        for closing in ("", f", {marker}")
+        for opening in ("", "{}, ", f"{marker}, ")
+    ]
+    assert_read_like_python(spark, {*reopened, f'{{"a": 1}}, {marker}', f'{{"a": 1}}, {marker}]}}', marker})
+
+
+def test_very_long_numbers_and_very_deep_ignored_members(spark):
+    numbers = ["9" * 1_001, "-" + "9" * 1_200, "0." + "3" * 1_500, "9" * 1_001 + ".5"]
+    ignored = [*numbers, "[" * 1_100 + "]" * 1_100, '{"b":' * 1_100 + "1" + "}" * 1_100, "[" * 1_100 + "]" * 1_099]
+    texts = {f'{{"a": {number}}}' for number in numbers} | {f'{{"b": {value}, "a": 2}}' for value in ignored}
+    assert_read_like_python(spark, texts)
+
+
+def assert_read_like_python(spark, texts: set[str]) -> None:
     expected = []
     for text in texts:
         parsed = object_in(text)
