@@ -23,27 +23,32 @@ def _by_merger(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> Grouped
 
 
 def estimate_quantiles(
-    rows: DataFrame, value: str, shares: Sequence[float], rank_error: float, keys: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    shares: Sequence[float],
+    rank_error: float,
+    keys: Sequence[str] = (),
+    kind: str = "double",
 ) -> DataFrame:
     """Per group that has values: their ``total`` and their ``quantiles``, to within a share of the ranks."""
     if not MIN_RANK_ERROR <= rank_error < 0.5:
         raise UnusableInput(f"The rank error must be at least {MIN_RANK_ERROR:.5f} and below 0.5.")
     size = round(_SKETCH_SIZE_TIMES_ERROR / rank_error)
-    quantiles = f"kll_sketch_get_quantile_double(sketch, {constant_array(shares, 'DOUBLE')})"
+    quantiles = f"kll_sketch_get_quantile_{kind}(sketch, {constant_array(shares, 'DOUBLE')})"
     return (
-        _by_merger(rows, f"double({value})", keys)
-        .agg(*named(sketch=f"kll_sketch_agg_double(value, {size})", total="count(*)"))
+        _by_merger(rows, f"{kind}({value})", keys)
+        .agg(*named(sketch=f"kll_sketch_agg_{kind}(value, {size})", total="count(*)"))
         .groupBy(*keys)
-        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {size})", total="sum(total)"))
+        .agg(*named(sketch=f"kll_merge_agg_{kind}(sketch, {size})", total="sum(total)"))
         .where("total > 0")
         .selectExpr(*keys, "total", f"{quantiles} AS quantiles")
     )
 
 
-def even_cuts(rows: DataFrame, position: str, parts: int) -> list[float]:
-    """Values of a number that divide the rows into about equal parts. One that fills a part is repeated."""
+def even_cuts(rows: DataFrame, position: str, parts: int) -> list[int]:
+    """Values of a BIGINT that divide the rows into about equal parts. One that fills a part is repeated."""
     shares = [part / parts for part in range(1, parts)]
-    found = estimate_quantiles(rows, position, shares, max(0.25 / parts, MIN_RANK_ERROR)).first()
+    found = estimate_quantiles(rows, position, shares, max(0.25 / parts, MIN_RANK_ERROR), kind="bigint").first()
     return found.quantiles if found else []
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodsift.functions.sql import named, one_of
+from floodsift.functions.sql import literal, named, one_of
 from floodsift.operators.joins import Lookup
 from floodsift.operators.sketches import even_cuts
 from floodsift.session import split_count
@@ -21,8 +21,6 @@ from floodsift.sources.storage import materialize
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-_LARGEST_EXACT_CUT = 2**53
-
 
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
@@ -33,18 +31,20 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
 def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
     """Add a ``slice`` that rises with a BIGINT column. Costs one scan of that column and no shuffle.
 
-    Rows with the same position must be copies, whose order means nothing. Copies that would overfill a
+    The order of rows with the same position must mean nothing, as for copies. Those that would overfill a
     slice are dealt out over slices of their own, and a checkpoint then pins who got which.
     """
     parts = split_count(rows.sparkSession)
     cuts = Counter(even_cuts(rows, position, parts))
-    bucketizer = Bucketizer(splits=[-math.inf, *sorted(cuts or [0.0]), math.inf], inputCol=position, outputCol="bucket")
-    bucketed = bucketizer.transform(rows)
-    crowded = [int(cut) for cut, uses in cuts.items() if uses > 1 and abs(cut) < _LARGEST_EXACT_CUT]
+    splits = [-math.inf, *sorted(set(map(float, cuts or [0]))), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=position, outputCol="bucket").transform(rows)
+    crowded = [cut for cut, uses in cuts.items() if uses > 1]
     if not crowded:
         return bucketed.selectExpr("* EXCEPT (bucket)", "int(bucket) AS slice")
+    # Buckets compare doubles, which blur large neighbours, so a crowded position starts a range by itself.
+    stretch = f"bigint(bucket) + size(filter({literal(crowded)}, cut -> cut <= {position}))"
     lane = f"if({one_of(position, crowded)}, monotonically_increasing_id() % {parts}, {parts})"
-    return materialize(bucketed.selectExpr("* EXCEPT (bucket)", f"bigint(bucket) * {parts + 1} + {lane} AS slice"))
+    return materialize(bucketed.selectExpr("* EXCEPT (bucket)", f"({stretch}) * {parts + 1} + {lane} AS slice"))
 
 
 def slice_by_order(rows: DataFrame, *order: str) -> DataFrame:

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from floodsift.functions import addresses
 from floodsift.functions.sql import constant_array, let, literal, named
 from floodsift.functions.text import trimmed
-from floodsift.operators.joins import collect_at_most
+from floodsift.operators.joins import Lookup, collect_at_most
 from floodsift.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -139,12 +138,14 @@ def subnet_traffic(flows: DataFrame, monitored: MonitoredNetworks) -> DataFrame:
     )
     zones = {f"{end}_zone": _bounds_passed(f"{end}_ip", bounds) for end in ("source", "destination")}
     amounts = {"flows": "count(*)", "packets": "sum(packet_count)", "bytes": "sum(total_bytes)"}
-    crossings = (
+    networks_by_zone = Lookup(networks.selectExpr("*", "explode(sequence(first_zone, last_zone)) AS zone"), stored=True)
+    ends = (
         flows.groupBy(*named(**zones))
         .agg(*named(**amounts))
         .selectExpr("*", "stack(2, 'inbound', destination_zone, 'outbound', source_zone) AS (way, zone)")
-        .join(F.broadcast(networks.selectExpr("*", "explode(sequence(first_zone, last_zone)) AS zone")), "zone")
-        .where("way = 'inbound' OR destination_zone NOT BETWEEN first_zone AND last_zone")
+    )
+    crossings = networks_by_zone.join(ends, ["zone"], spread_by="source_zone, destination_zone").where(
+        "way = 'inbound' OR destination_zone NOT BETWEEN first_zone AND last_zone"
     )
     totals = {
         f"{way}_{amount}": f"sum(if(way = '{way}', {amount}, 0))"

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from floodsift.functions.sql import literal, named
+from floodsift.functions.sql import literal, named, one_of
 from floodsift.functions.times import floor_to, micros, minute_start_us
 from floodsift.operators.alerts import IS_ATTACK
 from floodsift.operators.components import connected_components
 from floodsift.operators.flows import with_session_numbers
 from floodsift.operators.joins import Lookup
-from floodsift.operators.slices import over
+from floodsift.operators.slices import over, slice_by_number, with_running_totals
 from floodsift.sources.storage import materialize
 
-# A target's history is summed in spans of this many look-backs, so a tenth of it is read twice.
-_LOOK_BACKS_PER_SPAN = 10
+CONFIRMED_CONFIDENCE = 0.9
+ALERT_TIERS = ("High", "Critical")
 
 
 def top_attack_sources(records: DataFrame, top: int = 10) -> DataFrame:
@@ -113,39 +113,42 @@ def attack_campaigns(records: DataFrame) -> DataFrame:
     )
 
 
-def _target_loads(records: DataFrame, look_back_us: int) -> DataFrame:
-    """Per target and instant, the packets of the look-back that ends there."""
-    span_us = _LOOK_BACKS_PER_SPAN * look_back_us
-    own_span, felt_in = floor_to("at_us", span_us), floor_to(f"(at_us + {look_back_us})", span_us)
-    up_to_now, expired = (
-        over(["destination_ip", "span"], "at_us", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end}")
-        for end in ("CURRENT ROW", f"{look_back_us} PRECEDING")
-    )
-    return (
-        records.groupBy("destination_ip", *named(at_us="unix_micros(created_at)"))
-        .agg(*named(packets="coalesce(sum(packet_count), 0)"))
-        .selectExpr("*", f"explode(array_distinct(array({own_span}, {felt_in}))) AS span")
-        .selectExpr("*", f"sum(packets) {up_to_now} - coalesce(sum(packets) {expired}, 0) AS target_packets")
-        .where(f"span = {own_span}")
-        .selectExpr("destination_ip", "timestamp_micros(at_us) AS created_at", "target_packets")
+def load_changes(records: DataFrame, look_back_us: int) -> DataFrame:
+    """Per target and instant, the packets that enter its look-back less those that leave, in even slices of time."""
+    at, packets = "unix_micros(created_at)", "bigint(coalesce(packet_count, 0))"
+    both = f"stack(2, {at}, {packets}, true, {at} + {look_back_us}, -{packets}, false) AS (at_us, packets, arrives)"
+    changes = (
+        records.selectExpr("destination_ip", both)
+        .groupBy("destination_ip", "at_us")
+        .agg(*named(packets="sum(packets)", has_records="bool_or(arrives)"))
     )
+    return slice_by_number(materialize(changes), "at_us")
+
+
+def risk_tier(is_attack: str, is_loaded: str, confirmed_confidence: float) -> str:
+    """The tier of a row with a ``confidence``."""
+    confirmed = f"{is_attack} AND confidence >= {literal(confirmed_confidence)} AND NOT isnan(confidence)"
+    return f"""CASE WHEN {confirmed} THEN if({is_loaded}, 'Critical', 'High')
+                    WHEN {is_attack} OR {is_loaded} THEN 'Medium'
+                    ELSE 'Low' END"""
 
 
 def risk_tiers(
-    records: DataFrame, look_back_seconds: float = 60, loaded_packets: int = 60_000, confirmed_confidence: float = 0.9
+    records: DataFrame,
+    look_back_seconds: float = 60,
+    loaded_packets: int = 60_000,
+    confirmed_confidence: float = CONFIRMED_CONFIDENCE,
 ) -> DataFrame:
     """Grade each record by its verdict, its confidence and the packets that its target just received."""
-    loaded = f"target_packets >= {loaded_packets}"
-    confirmed = f"{IS_ATTACK} AND confidence >= {literal(confirmed_confidence)} AND NOT isnan(confidence)"
+    changes = load_changes(records, micros(look_back_seconds))
+    loads = with_running_totals(changes, ["destination_ip"], "at_us", target_packets="packets").where("has_records")
     return (
-        Lookup(_target_loads(records, micros(look_back_seconds)))
+        Lookup(loads.selectExpr("destination_ip", "timestamp_micros(at_us) AS created_at", "target_packets"))
         .join(records, ["destination_ip", "created_at"], spread_by="id")
         .selectExpr(
             "id",
             "target_packets",
-            f"""CASE WHEN {confirmed} THEN if({loaded}, 'Critical', 'High')
-                     WHEN {IS_ATTACK} OR {loaded} THEN 'Medium'
-                     ELSE 'Low' END AS risk_tier""",
-            "risk_tier IN ('High', 'Critical') AS needs_alert",
+            f"{risk_tier(IS_ATTACK, f'target_packets >= {loaded_packets}', confirmed_confidence)} AS risk_tier",
+            f"{one_of('risk_tier', ALERT_TIERS)} AS needs_alert",
         )
     )
