@@ -11,7 +11,10 @@ from floodsift.errors import UnusableInput
 from floodsift.functions.sql import let, literal
 from floodsift.learning.logistic import LogisticModel
 from floodsift.learning.preprocessor import Preprocessor
-from floodsift.sources.storage import publish, read_document, write_document
+from floodsift.operators.scoring import verdict_columns
+from floodsift.sources.storage import exists, publish, read_document, write_document
+
+BINARY_CLASSES = (0, 1)
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,16 @@ class Bundle:
 
         publish(spark, path, write)
 
+    @staticmethod
+    def is_saved_at(spark: SparkSession, path: str) -> bool:
+        """Whether the path is the folder of a bundle."""
+        return exists(spark, f"{path}/manifest.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         """Read what :meth:`save` wrote."""
+        if not cls.is_saved_at(spark, path):
+            raise UnusableInput(f"There is no saved model at {path}.")
         manifest = read_document(spark, f"{path}/manifest.json")
         model_class = manifest.pop("model_class")
         if model_class == LogisticModel.__name__:
@@ -64,9 +74,12 @@ class Bundle:
         if features != self.features:
             raise UnusableInput(f"The model expects the features {self.features}, but the rows have {features}.")
 
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class. Gaps, text and absent features get their medians."""
-        values = self.preprocessor.filled(rows, self.features)
+    def with_probabilities(self, rows: DataFrame, values: str | None = None) -> DataFrame:
+        """Add ``probabilities``, one per class. Gaps, text and absent features get their medians.
+
+        ``values`` names an array that already holds the filled features, in place of their columns.
+        """
+        values = values or self.preprocessor.filled(rows, self.features)
         if isinstance(self.model, LogisticModel):
             return rows.selectExpr("*", f"{let('array(1 - p, p)', p=self.model.probability(values))} AS probabilities")
         scored = self.model.transform(rows.withColumn(self.model.getFeaturesCol(), array_to_vector(F.expr(values))))
@@ -74,15 +87,25 @@ class Bundle:
         added = (self.model.getFeaturesCol(), self.model.getRawPredictionCol(), self.model.getPredictionCol())
         return scored.withColumn("probabilities", vector_to_array(probability)).drop(probability, *added)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, values: str | None = None) -> DataFrame:
         """Add a binary model's ``predicted_label``, ``p_normal`` and ``p_ddos``."""
-        return self.with_probabilities(rows).selectExpr(
+        if self.classes != list(BINARY_CLASSES):
+            raise UnusableInput(f"The model tells {self.classes} apart, not benign flows from attacks.")
+        return self.with_probabilities(rows, values).selectExpr(
             "* EXCEPT (probabilities)",
             "int(probabilities[1] > 0.5) AS predicted_label",
             "probabilities[0] AS p_normal",
             "probabilities[1] AS p_ddos",
         )
 
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_label``, ``prediction``, ``risk_level`` and ``confidence``, as the deployed tree does."""
+        return self.predict(rows).selectExpr(
+            "* EXCEPT (p_normal, p_ddos)",
+            *verdict_columns("predicted_label"),
+            "greatest(p_ddos, 1 - p_ddos) AS confidence",
+        )
+
     def predict_type(self, rows: DataFrame) -> DataFrame:
         """Add the most probable class as ``predicted_type`` and its probability as ``confidence``."""
         return self.with_probabilities(rows).selectExpr(

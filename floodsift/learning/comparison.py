@@ -15,6 +15,7 @@ from floodsift.learning.selection import FeatureRanking, candidates_among
 from floodsift.learning.trainer import Trainer
 from floodsift.operators.evaluation import CONFUSION_CELLS, METRICS, classification_metrics
 from floodsift.session import run_together
+from floodsift.sources.storage import materialize
 from floodsift.sources.tables import local_table
 
 COMPARED_MODELS = ("logistic", "tree", "forest")
@@ -43,9 +44,8 @@ class Trial:
     predict_seconds: float
 
     @classmethod
-    def run(cls, trainer: Trainer, test: DataFrame, feature_set: str, features: Sequence[str], kind: str) -> "Trial":
-        """Fit and measure. Trials share the cluster, so their times are wall-clock times under load."""
-        bundle = trainer.fit(kind, features)
+    def run(cls, feature_set: str, bundle: Bundle, test: DataFrame) -> "Trial":
+        """Score the test rows, and time that."""
         started = time.perf_counter()
         scores = classification_metrics(bundle.predict(test)).first().asDict()
         return cls(feature_set, bundle, scores, time.perf_counter() - started)
@@ -65,40 +65,46 @@ class Trial:
 
 
 @dataclass(frozen=True)
-class Comparison:
-    """Six trials, candidates before top 20, and the ranking that chose the top 20."""
+class Contestants:
+    """Fitted models under the names of their feature sets. Nothing that makes them is given a test row."""
 
-    trials: list[Trial]
-    ranking: FeatureRanking
+    models: list[tuple[str, Bundle]]
+    ranking: FeatureRanking | None = None
 
     @classmethod
-    def run(
-        cls,
-        trainer: Trainer,
-        test: DataFrame,
-        statuses: dict[str, str],
-        get_ranking: Callable[[], FeatureRanking] | None = None,
-    ) -> "Comparison":
-        """Run the trials. Unless a ranking is supplied, the forest over all candidates provides it."""
-        spark, candidates = test.sparkSession, candidates_among(statuses)
-        on_candidates = {
-            kind: partial(Trial.run, trainer, test, "candidate", candidates, kind) for kind in COMPARED_MODELS
-        }
-
-        def after_ranking() -> tuple[FeatureRanking, list[Trial]]:
-            ranking = get_ranking() if get_ranking else FeatureRanking.learn(trainer, statuses)
-            on_top = [partial(Trial.run, trainer, test, "top20", ranking.top, kind) for kind in COMPARED_MODELS]
-            return ranking, run_together(spark, [on_candidates["forest"], *on_top])
+    def on_features(cls, trainer: Trainer, feature_set: str, features: Sequence[str]) -> "Contestants":
+        """One model of each kind."""
+        fits = [partial(trainer.fit, kind, features) for kind in COMPARED_MODELS]
+        return cls([(feature_set, bundle) for bundle in run_together(trainer.examples.sparkSession, fits)])
 
-        *early, (ranking, late) = run_together(spark, [on_candidates["logistic"], on_candidates["tree"], after_ranking])
-        return cls(early + late, ranking)
+    @classmethod
+    def on_candidates_and_top(
+        cls, trainer: Trainer, statuses: dict[str, str], get_ranking: Callable[[], FeatureRanking] | None = None
+    ) -> "Contestants":
+        """Each kind on all candidates and on the top 20, which unless supplied the first forest ranks."""
+        on_candidates = cls.on_features(trainer, "candidate", candidates_among(statuses))
+        ranking = get_ranking() if get_ranking else FeatureRanking.learn(trainer, statuses)
+        return cls(on_candidates.models + cls.on_features(trainer, "top20", ranking.top).models, ranking)
 
     @classmethod
-    def isolated(cls, train: DataFrame, test: DataFrame, columns: Sequence[str], seed: int) -> "Comparison":
-        """Run the trials with cleaning, ranking and models all learned from ``train`` alone."""
-        trainer = Trainer(train, Preprocessor.fit(train, columns), seed=seed)
+    def isolated(cls, train: DataFrame, columns: Sequence[str], seed: int, max_depth: int) -> "Contestants":
+        """The same, with the cleaning and the ranking learned from ``train`` too."""
+        trainer = Trainer(train, Preprocessor.fit(train, columns), seed=seed, max_depth=max_depth)
         statuses = {name: trainer.preprocessor.dropped.get(name, "candidate") for name in columns}
-        return cls.run(trainer, test, statuses)
+        return cls.on_candidates_and_top(trainer, statuses)
+
+    def measure(self, test: DataFrame) -> "Comparison":
+        """Store the test rows once and score them with one model at a time, so that the times compare."""
+        stored = materialize(test)
+        return Comparison([Trial.run(*model, stored) for model in self.models], self.ranking)
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """Trials on the same test rows, and the ranking, if any, that chose their top 20 features."""
+
+    trials: list[Trial]
+    ranking: FeatureRanking | None
 
     @property
     def best(self) -> Trial:
@@ -111,6 +117,11 @@ class Comparison:
         rows = [(*trial.summary().values(), *(trial is winner for winner in winners)) for trial in self.trials]
         return local_table(spark, rows, f"{_TRIAL_SCHEMA}, is_best BOOLEAN, best_f1 BOOLEAN, best_recall BOOLEAN")
 
+    def speed_ranks(self, spark: SparkSession) -> DataFrame:
+        """Each trial's place, from 1 for the fastest, in training and in prediction."""
+        ranks = (f"rank() OVER (ORDER BY {step}_seconds) AS {step}_time_rank" for step in ("train", "predict"))
+        return self.table(spark).selectExpr("feature_set", "model", *ranks)
+
 
 def against_baseline(table: DataFrame, baseline_f1: float, baseline_recall: float) -> DataFrame:
     """Add how F1 and recall moved from an earlier result, and a verdict on the size of the move."""
@@ -132,12 +143,18 @@ class CrossValidation:
     final: Comparison
 
     @classmethod
-    def run(cls, train: DataFrame, test: DataFrame, columns: Sequence[str], folds: int, seed: int) -> "CrossValidation":
-        """``train`` has a ``fold`` column. No comparison needs another's result, so all run side by side."""
-        splits = [(train.where(f"fold != {fold}"), train.where(f"fold = {fold}")) for fold in range(1, folds + 1)]
-        comparisons = [partial(Comparison.isolated, *sides, columns, seed) for sides in [*splits, (train, test)]]
-        *by_fold, final = run_together(train.sparkSession, comparisons)
-        return cls(by_fold, final)
+    def run(
+        cls, train: DataFrame, test: DataFrame, columns: Sequence[str], folds: int, seed: int, max_depth: int
+    ) -> "CrossValidation":
+        """``train`` has a ``fold`` column. The final models are measured last, when nothing else runs."""
+
+        def on_fold(fold: int) -> Comparison:
+            fitted = Contestants.isolated(train.where(f"fold != {fold}"), columns, seed, max_depth)
+            return fitted.measure(train.where(f"fold = {fold}"))
+
+        refit = partial(Contestants.isolated, train, columns, seed, max_depth)
+        *by_fold, final = run_together(train.sparkSession, [*(partial(on_fold, n + 1) for n in range(folds)), refit])
+        return cls(by_fold, final.measure(test))
 
     def _fold_f1(self, place: int) -> list[float]:
         return [fold.trials[place].scores["f1"] for fold in self.folds]

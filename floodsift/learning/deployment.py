@@ -1,13 +1,34 @@
-"""Turning trained trees into the node table that the detector reads."""
+"""Putting trained models to work: as they were saved, or as the node table that the detector reads."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from floodsift.errors import UnusableInput
+from floodsift.learning.bundle import Bundle
 from floodsift.operators.joins import collect_at_most
-from floodsift.operators.scoring import MAX_MODEL_NODES
+from floodsift.operators.monitoring import Detector
+from floodsift.operators.scoring import MAX_MODEL_NODES, Classifier, Trees
+from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.schemas import MODEL_FEATURES, TABLE_SCHEMAS
+from floodsift.session import run_together
 from floodsift.sources.storage import read_document
-from floodsift.sources.tables import local_table
+from floodsift.sources.tables import local_table, read_files, read_model_nodes
+
+
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """The deployed tree of a node table, or a saved bundle of any kind that needs only model features."""
+    if not Bundle.is_saved_at(spark, path):
+        return Trees.deployed_tree(read_model_nodes(spark, path))
+    bundle = Bundle.load(spark, path)
+    if foreign := [name for name in bundle.features if name not in MODEL_FEATURES]:
+        raise UnusableInput(f"The model at {path} needs features that flows do not have: {', '.join(foreign)}.")
+    return bundle
+
+
+def load_detector(spark: SparkSession, model_path: str, subnet_path: str) -> Detector:
+    """A classifier together with the networks of a table of subnet settings."""
+    subnets = read_files(spark, subnet_path, "monitored_subnets")
+    loaders = [lambda: load_classifier(spark, model_path), lambda: MonitoredNetworks.from_settings(subnets)]
+    return Detector(*run_together(spark, loaders))
 
 
 def _saved_nodes(spark: SparkSession, bundle_path: str) -> DataFrame:

@@ -12,11 +12,11 @@ from floodsift.operators.quality import ColumnProfile, as_double, profile_column
 from floodsift.sources.storage import read_document, write_document
 
 
-def _reason_to_drop(profile: ColumnProfile) -> str | None:
+def _reason_to_drop(profile: ColumnProfile, drop_constant: bool) -> str | None:
     if not profile.finite:
         return "all_missing"
     is_lone_value = profile.finite == 1 and profile.gaps > 0
-    return "constant" if profile.is_constant and not is_lone_value else None
+    return "constant" if drop_constant and profile.is_constant and not is_lone_value else None
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,11 @@ class Preprocessor:
     gaps: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> "Preprocessor":
+    def fit(cls, training_rows: DataFrame, columns: Sequence[str], drop_constant: bool = True) -> "Preprocessor":
         """Drop the empty and constant features and learn the others' exact medians."""
         profiles = profile_columns(training_rows, columns)
-        dropped = {name: reason for name, profile in profiles.items() if (reason := _reason_to_drop(profile))}
+        reasons = {name: _reason_to_drop(profile, drop_constant) for name, profile in profiles.items()}
+        dropped = {name: reason for name, reason in reasons.items() if reason}
         if len(dropped) == len(columns):
             raise UnusableInput("No feature is left: each is empty or constant in the training rows.")
         medians = {name: profile.median for name, profile in profiles.items() if name not in dropped}
@@ -61,8 +62,12 @@ class Preprocessor:
         """An array of these features' finite values; one that the rows lack is its median throughout."""
         present = set(rows.columns)
         given = ", ".join(as_double(name) if name in present else "double(NULL)" for name in features)
+        return self.fill(f"array({given})", features)
+
+    def fill(self, values: str, features: Sequence[str]) -> str:
+        """An array of these features' values, with the median for each that is not finite."""
         medians = constant_array((self.medians[name] for name in features), "DOUBLE")
-        return f"transform(array({given}), (item, place) -> if({is_finite('item')}, item, {medians}[place]))"
+        return f"transform({values}, (item, place) -> if({is_finite('item')}, item, {medians}[place]))"
 
     def apply(self, rows: DataFrame, *carried: str) -> DataFrame:
         """The carried columns, then only the kept features, in order and without gaps."""

@@ -1,6 +1,7 @@
 """Fitting classifiers on one set of training rows."""
 
 import math
+import threading
 import time
 from collections.abc import Sequence
 from functools import cached_property
@@ -11,27 +12,37 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodsift.errors import UnusableInput
+from floodsift.errors import UnusableInput, require_columns
 from floodsift.functions.sql import literal, named
-from floodsift.learning.bundle import Bundle
+from floodsift.learning.bundle import BINARY_CLASSES, Bundle
 from floodsift.learning.logistic import fit_logistic
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.operators.joins import collect_at_most
 from floodsift.operators.sampling import DEFAULT_SEED
-from floodsift.session import core_count
 from floodsift.sources.storage import materialize
 
-BINARY_CLASSES = (0, 1)
 MAX_CLASSES = 1000
 FOREST_TREES = 100
 BOOSTED_TREES = 10
 
-# Each level of a tree costs a scan of the training rows.
+# Each level of a tree costs a scan of the training rows, and boosting pays that for every tree.
 DEFAULT_MAX_DEPTH = 8
+DEFAULT_BOOSTED_DEPTH = 5
+GREATEST_DEPTH = 30
 
-# Every pass of a fit costs a task per partition, so small sets use few and large ones fill the cluster.
+# Every running fit caches its own binned copy of the training rows.
+MAX_CONCURRENT_FITS = 4
+
+# Every pass of a fit costs a task per partition. Spark ML also seeds its samples by partition, so their
+# number follows the rows alone and never the cluster.
 _FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 250_000
+_TASKS_FOR_SMALL_SETS = 8
+
+# A bootstrap draws rows, not weights. It misses a row in this many parts in one tree of nine million.
+_BOOTSTRAP_PARTS = 16
+
+_running_fits = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 _COLUMNS = {
     "featuresCol": "model_input",
@@ -41,21 +52,26 @@ _COLUMNS = {
 }
 
 
-def _estimator(kind: str, max_depth: int, seed: int) -> Estimator:
+def _estimator(kind: str, max_depth: int, seed: int, row_count: int) -> Estimator:
+    def leaves_of(rows: int) -> dict[str, float]:
+        """A leaf's least size, as a share of the weight so that copies count."""
+        return {"minWeightFractionPerNode": min((rows - 0.5) / row_count, 0.25)}
+
+    common = _COLUMNS | {"maxDepth": max_depth, "seed": seed}
     match kind:
         case "tree":
-            return DecisionTreeClassifier(**_COLUMNS, maxDepth=max_depth, maxBins=64, minInstancesPerNode=2, seed=seed)
+            return DecisionTreeClassifier(**common, **leaves_of(2), maxBins=64)
         case "forest":
-            return RandomForestClassifier(**_COLUMNS, numTrees=FOREST_TREES, maxDepth=max_depth, seed=seed)
+            return RandomForestClassifier(**common, numTrees=FOREST_TREES)
         case "boosted":
-            shallow = {"maxDepth": min(max_depth, 5), "minInstancesPerNode": 5}
-            return GBTClassifier(**_COLUMNS, **shallow, maxIter=BOOSTED_TREES, stepSize=0.4, seed=seed)
+            return GBTClassifier(**common, **leaves_of(5), maxIter=BOOSTED_TREES, stepSize=0.4)
     raise UnusableInput(f"Unknown model {kind!r}; choose logistic, tree, forest or boosted.")
 
 
-def classes_of(rows: DataFrame, target: str) -> list:
-    """The distinct values of a target column, sorted."""
-    values = rows.select(target).dropna().distinct()
+def classes_of(rows: DataFrame, target: str, min_rows: int = 1) -> list:
+    """The distinct values of a target column that have at least so many rows, sorted."""
+    require_columns(rows, [target], "the column to learn")
+    values = rows.groupBy(target).count().dropna().where(f"count >= {min_rows}")
     return sorted(row[0] for row in collect_at_most(values, MAX_CLASSES, f"different values of {target}"))
 
 
@@ -63,8 +79,8 @@ class Trainer:
     """Training rows, prepared once for any number of models.
 
     Equal rows become one weighted row, which removes a hot group of copies without changing the loss.
-    The rows are then laid out by their content and checkpointed. A fit therefore depends neither on
-    ids nor on the input's order, and a lost executor only costs reading its part again.
+    The rows are then laid out by their content and checkpointed. A fit therefore depends not on ids,
+    the input's order or the cluster's size, and a lost executor only costs reading its part again.
     """
 
     def __init__(
@@ -75,25 +91,36 @@ class Trainer:
         classes: Sequence = BINARY_CLASSES,
         seed: int = DEFAULT_SEED,
         max_depth: int = DEFAULT_MAX_DEPTH,
+        favor_rare_classes: bool = False,
     ):
+        if not 0 <= max_depth <= GREATEST_DEPTH:
+            raise UnusableInput(f"max_depth must lie between 0 and {GREATEST_DEPTH}.")
         self.preprocessor, self.classes, self.seed, self.max_depth = preprocessor, list(classes), seed, max_depth
         self._fitted: dict[tuple, Bundle] = {}
         examples = rows.where(f"{target} IS NOT NULL")
         self.row_count = examples.count()
         if not self.row_count:
             raise UnusableInput(f"There are no training rows with a {target}.")
-        tasks = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), core_count(rows.sparkSession))
+        tasks = min(math.ceil(self.row_count / _FEWEST_ROWS_PER_TASK), _TASKS_FOR_SMALL_SETS)
+        weight = f"{literal(self._class_weights(examples, target))}[int(class_index)]" if favor_rare_classes else "1D"
         content = named(
             class_index=f"double(array_position({literal(self.classes)}, {target}) - 1)",
             filled=preprocessor.filled(rows, preprocessor.features),
         )
         self.examples = materialize(
             examples.groupBy(*content)
-            .agg(*named(copies="double(count(*))"))
+            .agg(*named(repeats="count(*)"))
+            .selectExpr("*", f"repeats * {weight} AS copies")
             .repartition(max(tasks, math.ceil(self.row_count / _MOST_ROWS_PER_TASK)), "filled")
             .sortWithinPartitions("filled", "class_index")
         )
 
+    def _class_weights(self, examples: DataFrame, target: str) -> list[float]:
+        """Weights with a mean of 1 that give each class a say as large as the square root of its size."""
+        sizes = dict(collect_at_most(examples.groupBy(target).count(), MAX_CLASSES, f"different values of {target}"))
+        scale = self.row_count / sum(map(math.sqrt, sizes.values()))
+        return [scale / math.sqrt(sizes.get(name, 1)) for name in self.classes]
+
     @cached_property
     def scaling(self) -> dict[str, list[float]]:
         """``[mean, scale]`` per feature: the population standard deviation, or 1 for a constant.
@@ -121,18 +148,25 @@ class Trainer:
             raise UnusableInput("There is no feature to learn from.")
         key = (kind, *features)
         if key not in self._fitted:
-            self._fitted[key] = self._fit(kind, features)
+            with _running_fits:
+                self._fitted[key] = self._fit(kind, features)
         return self._fitted[key]
 
     def _fit(self, kind: str, features: list[str]) -> Bundle:
         started = time.perf_counter()
         chosen = ", ".join(f"get(filled, {self.preprocessor.features.index(name)})" for name in features)
-        examples = self.examples.selectExpr(f"array({chosen}) AS features", "class_index", "copies")
+        examples = self.examples
+        if kind == "forest":
+            parts = examples.selectExpr("*", f"explode(sequence(1, least(repeats, {_BOOTSTRAP_PARTS}))) AS part")
+            share = f"copies / repeats * ((repeats - part) DIV {_BOOTSTRAP_PARTS} + 1)"
+            examples = parts.withColumn("copies", F.expr(share))
+        examples = examples.selectExpr(f"array({chosen}) AS features", "class_index", "copies")
         if kind == "logistic":
             means, scales = zip(*(self.scaling[name] for name in features))
             model = fit_logistic(examples, list(means), list(scales))
         else:
-            model = _estimator(kind, self.max_depth, self.seed).fit(self._described(examples, len(features)))
+            estimator = _estimator(kind, self.max_depth, self.seed, self.row_count)
+            model = estimator.fit(self._described(examples, len(features)))
         seconds = time.perf_counter() - started
         notes = {"model": kind, "train_rows": self.row_count, "train_seconds": seconds, "seed": self.seed}
         return Bundle(model, features, self.preprocessor, self.classes, notes)

@@ -1,71 +1,79 @@
-"""Telling kinds of flood from a window's rates, SYN ratio, source entropy and packet mix.
+"""Telling kinds of flood from the rates, SYN ratio, source entropy and packet mix of a target's window.
 
-Nobody labels windows, but flows are labeled. So a flow model teaches a window model: it types every
-session, the sessions' packets vote on their windows, and a forest learns those votes from the window
-metrics. The window model then needs no flow state at all, which is what runs out first in a flood.
+The model learns from the operators' log of attack periods. Once saved it needs only window
+aggregates and no flow state, which is what runs out first in a flood.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict, dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from floodsift.errors import UnusableInput
 from floodsift.functions.sql import literal, named
 from floodsift.functions.times import floor_to, micros
 from floodsift.learning.bundle import Bundle
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.learning.trainer import Trainer, classes_of
-from floodsift.operators.conversations import CONVERSATION
-from floodsift.operators.features import with_features
-from floodsift.operators.joins import Lookup
-from floodsift.operators.rates import WINDOW_METRICS, WINDOW_MIX, SlidingWindows, window_metrics, window_mix
+from floodsift.operators.backtest import covered_packets
+from floodsift.operators.rates import WINDOW_METRICS, WINDOW_MIX, SlidingWindows, target_window_metrics
 from floodsift.operators.raw_csv import BENIGN_LABEL
-from floodsift.operators.subnets import MonitoredNetworks
-from floodsift.operators.summaries import oriented, session_summaries, with_sessions
 
 WINDOW_FEATURES = (*WINDOW_METRICS, *WINDOW_MIX)
+WINDOW_KEY = ("window_start", "dst_ip")
 
 # Windows overlap and floods last, so whole blocks of time are held out: one in five, each 5 minutes.
 _BLOCK_US = micros(300)
-_HELD_OUT = f"pmod({floor_to('unix_micros(window_start)', _BLOCK_US)} div {_BLOCK_US}, 5) = 0"
-
+HELD_OUT_WINDOWS = f"pmod({floor_to('unix_micros(window_start)', _BLOCK_US)} div {_BLOCK_US}, 5) = 0"
 
-def labeled_windows(
-    packets: DataFrame, monitored: MonitoredNetworks, flow_model: Bundle, windows: SlidingWindows, flood_share: float
-) -> DataFrame:
-    """Window metrics with ``flow_verdict``: the commonest flood, if floods sent that share of the packets.
 
-    Sessions end at any pause longer than a window, so that a bot's separate bursts are typed one by one.
-    """
-    sessioned, session = with_sessions(packets, micros(windows.length_seconds)), [*CONVERSATION, "session"]
-    carried = (name for name in session if name != "protocol")
-    flows = with_features(oriented(session_summaries(sessioned), *carried), monitored)
-    is_flood = f"predicted_type != {literal(BENIGN_LABEL)}"
-    types = Lookup(flow_model.predict_type(flows).select(*session, "predicted_type"))
-    votes = (
-        types.join(sessioned, session, spread_by="seq")
-        .groupBy(windows.column(), "predicted_type")
+def labeled_windows(packets: DataFrame, periods: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Each target's window metrics with ``logged_type``: that of the period covering most, if half, of its packets."""
+    widest = (
+        covered_packets(packets, periods)
+        .groupBy(windows.column(), "dst_ip", "period_id", "attack_type")
         .agg(*named(packets="count(*)"))
-        .groupBy(*named(window_start="window.start"))
-        .agg(
-            *named(
-                flood_share=f"sum(if({is_flood}, packets, 0)) / sum(packets)",
-                commonest_flood=f"max(if({is_flood}, struct(packets, predicted_type), NULL)).predicted_type",
-            )
-        )
+        .groupBy(*named(window_start="window.start"), "dst_ip")
+        .agg(*named(period="max(struct(packets, attack_type))"))
     )
-    verdict = f"coalesce(if(flood_share >= {literal(flood_share)}, commonest_flood, NULL), {literal(BENIGN_LABEL)})"
+    logged_type = f"if(2 * period.packets >= packet_count, period.attack_type, {literal(BENIGN_LABEL)})"
     return (
-        window_metrics(packets, windows)
-        .join(window_mix(packets, windows), "window_start", "left")
-        .join(votes, "window_start")
-        .selectExpr(
-            "window_start", "packet_count", *WINDOW_FEATURES, f"{verdict} AS flow_verdict", f"{_HELD_OUT} AS held_out"
-        )
+        target_window_metrics(packets, windows)
+        .join(widest, list(WINDOW_KEY), "left")
+        .selectExpr("* EXCEPT (period)", f"{logged_type} AS logged_type")
     )
 
 
-def fit_window_model(labeled: DataFrame) -> tuple[Bundle, DataFrame]:
-    """A forest over the window metrics, and the windows. A capture too short for it holds none out."""
-    if labeled.where("NOT held_out").isEmpty():
-        labeled = labeled.selectExpr("* EXCEPT (held_out)", "false AS held_out")
-    training = labeled.where("NOT held_out")
-    preprocessor = Preprocessor.fit_keeping_all(training, WINDOW_FEATURES)
-    return Trainer(training, preprocessor, "flow_verdict", classes_of(training, "flow_verdict")).fit("forest"), labeled
+@dataclass(frozen=True)
+class WindowModel:
+    """A forest over window metrics, with the windows that it was trained on."""
+
+    bundle: Bundle
+    windows: SlidingWindows
+
+    @classmethod
+    def fit(cls, labeled: DataFrame, windows: SlidingWindows, max_depth: int) -> "WindowModel":
+        """Learn ``logged_type``. Flooded windows are rare, so their classes are weighted up."""
+        classes = classes_of(labeled, "logged_type")
+        if len(classes) < 2:
+            raise UnusableInput(
+                f"The training windows have only the types {classes}. Give a longer capture with logged attacks, "
+                "or hold out fewer windows."
+            )
+        preprocessor = Preprocessor.fit_keeping_all(labeled, WINDOW_FEATURES)
+        trainer = Trainer(labeled, preprocessor, "logged_type", classes, max_depth=max_depth, favor_rare_classes=True)
+        return cls(trainer.fit("forest"), windows)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.bundle.save(spark, path, windows=asdict(self.windows))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WindowModel":
+        """Read what :meth:`save` wrote."""
+        bundle = Bundle.load(spark, path)
+        bundle.require_features(list(WINDOW_FEATURES))
+        return cls(bundle, SlidingWindows(**bundle.metadata["windows"]))
+
+    def classify(self, measured: DataFrame) -> DataFrame:
+        """Add ``predicted_type`` and its ``confidence`` to target windows, in place of their packet mix."""
+        return self.bundle.predict_type(measured).drop("source_count", *WINDOW_MIX)

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from floodsift.operators.features import ALL_FEATURES_FINITE, with_features
-from floodsift.operators.scoring import Trees, score_with_tree
+from floodsift.operators.scoring import Classifier
 from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.operators.summaries import flow_statistics
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
-from floodsift.session import run_together
 
 MONITORING_COLUMNS = (
     *FLOW_KEY,
@@ -28,23 +27,17 @@ MONITORING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Detector:
-    """The deployed tree together with the networks that it protects."""
+    """A deployed model together with the networks that it protects."""
 
-    tree: Trees
+    model: Classifier
     monitored: MonitoredNetworks
 
-    @classmethod
-    def load(cls, model_nodes: DataFrame, subnet_settings: DataFrame) -> "Detector":
-        """Read both small tables. Fails if there is no deployed tree or it does not fit the features."""
-        loaders = [lambda: Trees.deployed_tree(model_nodes), lambda: MonitoredNetworks.from_settings(subnet_settings)]
-        return cls(*run_together(model_nodes.sparkSession, loaders))
-
     def analyze_flows(self, statistics: DataFrame) -> DataFrame:
         """``MONITORING_COLUMNS`` per flow, then ``start_ts``, ``first_seq`` and ``is_sound``.
 
         A flow is sound if all its features are finite; only then is its verdict worth keeping.
         """
-        scored = score_with_tree(with_features(statistics, self.monitored), self.tree)
+        scored = self.model.classify(with_features(statistics, self.monitored))
         return scored.selectExpr(
             "*", "duration_us / 1e6 AS flow_duration", "duration_us AS flow_duration_us", "predicted_label AS label"
         ).selectExpr(*MONITORING_COLUMNS, "start_ts", "first_seq", f"{ALL_FEATURES_FINITE} AS is_sound")

@@ -1,28 +1,24 @@
 """Packet statistics over time windows. All inputs are normalized packets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.functions.sql import literal, named
-from floodsift.functions.times import MICROS_PER_MINUTE, floor_to, micros, minute_start_us
+from floodsift.functions.times import MICROS_PER_MINUTE, micros, minute_start_us
 from floodsift.operators.sketches import frequent_values
 from floodsift.operators.slices import over
 
 WINDOW_METRICS = ("packets_per_s", "bytes_per_s", "mean_packet_size", "syn_ack_ratio", "entropy_bits")
 
-# A source bursts when it sends this many packets within one tick.
-_BURST_PACKETS = 3
-_BURST_TICK_US = 10_000
-
-# The shares of a window's packets that are of some kind, given the counts per source and tick.
+# The shares of a window's packets that are of some kind.
 WINDOW_MIX = {
-    "syn_share": "syns",
-    "udp_share": "udp",
-    "icmp_share": "icmp",
-    "burst_share": f"if(packets >= {_BURST_PACKETS}, packets, 0)",
-    **{f"{kind}_burst_share": f"if({kind} >= {_BURST_PACKETS}, {kind}, 0)" for kind in ("tcp", "udp", "icmp")},
+    "syn_share": "protocol = 'TCP' AND syn AND NOT ack",
+    "push_share": "protocol = 'TCP' AND psh",
+    "udp_share": "protocol = 'UDP'",
+    "icmp_share": "protocol = 'ICMP'",
 }
 
 # 2^13 registers give a relative standard error of 1.15%; small groups are counted almost exactly.
@@ -72,23 +68,26 @@ def syn_ack_ratio(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS)
     )
 
 
-def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window: ``packet_count``, ``source_count`` and the ``WINDOW_METRICS``.
+def window_metrics(
+    packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS, keys: Sequence[str] = (), **shares: str
+) -> DataFrame:
+    """Per window and any ``keys``: ``packet_count``, ``source_count``, the ``WINDOW_METRICS`` and any ``shares``.
 
     Works on a table and on a watermarked stream, where rows without ``seq`` are heartbeats that count
     for nothing.
     """
-    per_source = packets.groupBy(windows.column(), "src_ip").agg(
+    per_source = packets.groupBy(windows.column(), *keys, "src_ip").agg(
         *named(
             packets="count(seq)",
             bytes="sum(nvl2(seq, length, 0))",
             syns="count_if(protocol = 'TCP' AND syn)",
             acks="count_if(protocol = 'TCP' AND ack)",
+            **{name: f"count_if({condition})" for name, condition in shares.items()},
         )
     )
     per_window = (
         per_source.where("packets > 0")
-        .groupBy("window")
+        .groupBy("window", *keys)
         .agg(
             *named(
                 packet_count="sum(packets)",
@@ -96,30 +95,25 @@ def window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
                 byte_count="sum(bytes)",
                 syn_ack_ratio="try_divide(sum(syns), sum(acks))",
                 concentration="sum(packets * log2(packets))",
+                **{name: f"sum({name}) / sum(packets)" for name in shares},
             )
         )
     )
     return per_window.selectExpr(
         "window.start AS window_start",
+        *keys,
         "packet_count",
         "source_count",
         *windows.rates(),
         "syn_ack_ratio",
         "if(source_count = 1, 0D, log2(packet_count) - concentration / packet_count) AS entropy_bits",
+        *shares,
     )
 
 
-def window_mix(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window the ``WINDOW_MIX``. A bot's burst lasts milliseconds and vanishes in the mean rates."""
-    tick = f"timestamp_micros({floor_to('unix_micros(ts)', _BURST_TICK_US)})"
-    by_protocol = {kind: f"count_if(protocol = '{kind.upper()}')" for kind in ("tcp", "udp", "icmp")}
-    return (
-        packets.groupBy("src_ip", *named(ts=tick))
-        .agg(*named(packets="count(*)", syns="count_if(syn AND NOT ack)", **by_protocol))
-        .groupBy(windows.column())
-        .agg(*named(**{name: f"sum({amount}) / sum(packets)" for name, amount in WINDOW_MIX.items()}))
-        .selectExpr("window.start AS window_start", *WINDOW_MIX)
-    )
+def target_window_metrics(packets: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """The metrics and the ``WINDOW_MIX`` per window and ``dst_ip``."""
+    return window_metrics(packets, windows, ["dst_ip"], **WINDOW_MIX)
 
 
 def rate_anomalies(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from floodsift.functions import strict_json
 from floodsift.functions.numbers import all_finite, finite_or, is_finite, is_integer_text
 from floodsift.functions.sql import let, literal, one_of
-from floodsift.operators.scoring import Trees, score_with_tree, verdict_columns
+from floodsift.operators.scoring import Classifier, verdict_columns
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURE_NAMES, MODEL_FEATURES, RECORD_COLUMNS
 
 FEATURE_ENDPOINTS = ("predict", "analyze")
@@ -80,9 +80,9 @@ def validate_features(requests: DataFrame, endpoints: Sequence[str] = FEATURE_EN
     )
 
 
-def predict_requests(requests: DataFrame, tree: Trees) -> DataFrame:
+def predict_requests(requests: DataFrame, model: Classifier) -> DataFrame:
     """The answer to each prediction request: a verdict, or why there is none."""
-    return score_with_tree(validate_features(requests, ["predict"]), tree).selectExpr(
+    return model.classify(validate_features(requests, ["predict"])).selectExpr(
         "request_id",
         "if(reason IS NULL, 'success', 'error') AS status",
         "reason",
@@ -119,9 +119,9 @@ def _outcomes(judged: DataFrame, source_type: str, defaults: dict[str, str], *ex
     return judged.selectExpr("request_id", "body", "reason", *extra, *record)
 
 
-def sample_outcomes(requests: DataFrame, tree: Trees) -> DataFrame:
+def sample_outcomes(requests: DataFrame, model: Classifier) -> DataFrame:
     """Per submitted sample flow: the ``reason`` to reject it, or the scored record to store."""
-    converted = score_with_tree(validate_features(requests, ["analyze"]), tree).selectExpr(
+    converted = model.classify(validate_features(requests, ["analyze"])).selectExpr(
         "*", *map(_converted, FLOW_FIELDS)
     )
     judged = converted.selectExpr(
@@ -150,9 +150,14 @@ def post_outcomes(requests: DataFrame) -> DataFrame:
     return _outcomes(judged, "live", POST_DEFAULTS, "missing_fields")
 
 
-def rule_fallback_scoring(requests: DataFrame, tree: Trees, flood_packets_per_s: float = 1000) -> DataFrame:
+def storable_outcomes(requests: DataFrame, model: Classifier) -> DataFrame:
+    """The outcomes of the sample flows and of the posted flows together."""
+    return sample_outcomes(requests, model).unionByName(post_outcomes(requests).drop("missing_fields"))
+
+
+def rule_fallback_scoring(requests: DataFrame, model: Classifier, flood_packets_per_s: float = 1000) -> DataFrame:
     """A verdict for each sample flow: the model's if it can score the flow, else one by packet rate."""
-    rated = score_with_tree(validate_features(requests, ["analyze"]), tree).selectExpr(
+    rated = model.classify(validate_features(requests, ["analyze"])).selectExpr(
         "*",
         f"{_finite_number('flow_duration')} AS seconds",
         f"if(seconds > 0, {_finite_number('packet_count')} / seconds, NULL) AS packets_per_s",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ def verdict_columns(label: str) -> tuple[str, str]:
     )
 
 
+class Classifier(Protocol):
+    """A model that can be deployed."""
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_label``, ``prediction``, ``risk_level`` and ``confidence`` to rows of model features."""
+
+
 @dataclass(frozen=True)
 class Trees:
     """Decision trees as arrays with one entry per node; ``left`` and ``right`` are positions in them."""
@@ -88,6 +96,10 @@ class Trees:
     def weight(self) -> np.ndarray:
         return self.normal.astype(float) + self.ddos
 
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """The verdicts of a single tree, as a :class:`Classifier`."""
+        return score_with_tree(rows, self).drop("leaf_id")
+
     def router(self) -> Callable[[list[pa.Array]], Iterator[tuple[int, np.ndarray]]]:
         """A function that sends a batch down every tree and yields each node with the rows that reach it.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.learning.bundle import Bundle
-from floodsift.learning.comparison import Comparison, CrossValidation, against_baseline
+from floodsift.learning.comparison import Comparison, Contestants, CrossValidation, against_baseline
 from floodsift.learning.preprocessor import Preprocessor
 from floodsift.learning.selection import FeatureRanking, candidates_among, screen_features
-from floodsift.learning.trainer import Trainer
+from floodsift.learning.trainer import DEFAULT_MAX_DEPTH, Trainer
 from floodsift.operators import quality
 from floodsift.operators.correlation import correlated_pairs
 from floodsift.operators.evaluation import CONFUSION_CELLS, METRICS
@@ -22,7 +22,7 @@ _FOLD_SCORES = ("fold_f1", "cv_mean_f1", "cv_std_f1", "is_winner")
 class _Holdout:
     """A dataset filled with its overall medians and split once, with a trainer for the training side."""
 
-    def __init__(self, rows: DataFrame, test_share: float, seed: int):
+    def __init__(self, rows: DataFrame, test_share: float, seed: int, max_depth: int):
         self.columns = quality.feature_columns(rows)
         self.preprocessor, split = run_together(
             rows.sparkSession,
@@ -33,30 +33,36 @@ class _Holdout:
         )
         self.filled = self.preprocessor.apply(split, "row_id", "split")
         self.test = split.where("split = 'test'")
-        self.trainer = Trainer(split.where("split = 'train'"), self.preprocessor, seed=seed)
+        self.trainer = Trainer(split.where("split = 'train'"), self.preprocessor, seed=seed, max_depth=max_depth)
 
 
 def _write_report(six_rows: DataFrame, path: str) -> None:
     publish(six_rows.sparkSession, path, six_rows.coalesce(1).write.parquet)
 
 
-def _save_comparison(spark: SparkSession, folder: str, comparison: Comparison, table: DataFrame) -> None:
-    best = comparison.best
+def save_comparison(spark: SparkSession, folder: str, comparison: Comparison, table: DataFrame) -> None:
+    """Write the table with the models' ranks by speed as ``comparison``, and the winner as ``best_model``."""
+    best, ranked = comparison.best, table.join(comparison.speed_ranks(spark), ["feature_set", "model"])
     run_together(
         spark,
         [
-            lambda: _write_report(table, f"{folder}/comparison"),
+            lambda: _write_report(ranked, f"{folder}/comparison"),
             lambda: best.bundle.save(spark, f"{folder}/best_model", **best.summary()),
         ],
     )
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, test_share: float = 0.2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Drop constant and copied features, rank the rest on training rows, and write ranking and audit."""
     rows, folder = read_labeled_flows(spark, data_dir), output_folder(spark, output, "selection")
-    holdout = _Holdout(rows, test_share, seed)
+    holdout = _Holdout(rows, test_share, seed, max_depth)
     statuses = screen_features(holdout.filled, holdout.columns)
 
     def write_audit() -> None:
@@ -77,6 +83,7 @@ def train_and_compare_models(
     ranking: str | None = None,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Train three kinds of classifier on two feature sets, compare them on test rows, and save the best.
 
@@ -84,16 +91,17 @@ def train_and_compare_models(
     """
     folder = output_folder(spark, output, "comparison")
     given = FeatureRanking.load(spark, ranking) if ranking else None
-    holdout = _Holdout(read_labeled_flows(spark, data_dir), test_share, seed)
+    holdout = _Holdout(read_labeled_flows(spark, data_dir), test_share, seed, max_depth)
     statuses = given.statuses if given else screen_features(holdout.filled, holdout.columns)
 
     def written_ranking() -> FeatureRanking:
         FeatureRanking.learn(holdout.trainer, statuses).save(spark, f"{folder}/ranking")
         return FeatureRanking.load(spark, f"{folder}/ranking")
 
-    comparison = Comparison.run(holdout.trainer, holdout.test, statuses, lambda: given or written_ranking())
+    fitted = Contestants.on_candidates_and_top(holdout.trainer, statuses, lambda: given or written_ranking())
+    comparison = fitted.measure(holdout.test)
     table = comparison.table(spark).drop("fpr", "fnr")
-    _save_comparison(spark, folder, comparison, table)
+    save_comparison(spark, folder, comparison, table)
     return table
 
 
@@ -105,15 +113,16 @@ def validate_on_distinct_rows(
     baseline_recall: float = 0.9997,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Repeat the comparison without duplicates and with training-only selection; judge it against a baseline.
 
     Copies of a row on both sides of a split flatter every model. This shows by how much.
     """
     distinct = materialize(quality.weighted_rows(read_labeled_flows(spark, data_dir)))
-    holdout = _Holdout(distinct.drop("copies"), test_share, seed)
+    holdout = _Holdout(distinct.drop("copies"), test_share, seed, max_depth)
     statuses = screen_features(holdout.filled.where("split = 'train'"), holdout.columns)
-    comparison = Comparison.run(holdout.trainer, holdout.test, statuses)
+    comparison = Contestants.on_candidates_and_top(holdout.trainer, statuses).measure(holdout.test)
     kept, removed = distinct.selectExpr("count(*)", "sum(copies - 1)").first()
     measured = comparison.table(spark).selectExpr(
         "feature_set",
@@ -130,7 +139,7 @@ def validate_on_distinct_rows(
         spark,
         [
             lambda: comparison.ranking.save(spark, f"{folder}/ranking"),
-            lambda: _save_comparison(spark, folder, comparison, table),
+            lambda: save_comparison(spark, folder, comparison, table),
         ],
     )
     return table
@@ -143,6 +152,7 @@ def cross_validated_selection(
     folds: int = 5,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """Pick a model by cross-validation with all fitting inside each fold; refit, test once and export it."""
     rows, folder = read_labeled_flows(spark, data_dir), output_folder(spark, output, "cross-validation")
@@ -150,7 +160,7 @@ def cross_validated_selection(
     distinct = materialize(quality.weighted_rows(rows).drop("copies"))
     split = stratified_split(distinct, test_share, seed)
     train, test = stratified_folds(split.where("split = 'train'"), folds, seed), split.where("split = 'test'")
-    validation = CrossValidation.run(train, test, quality.feature_columns(rows), folds, seed)
+    validation = CrossValidation.run(train, test, quality.feature_columns(rows), folds, seed, max_depth)
     table = validation.table(spark)
 
     def export_winner() -> None:

@@ -1,4 +1,7 @@
-"""Classifying captured traffic, and checking afterwards what the model saw."""
+"""Classifying captured traffic, and checking afterwards what the model saw.
+
+A job's ``model`` is a saved bundle or a node table to use in place of the data folder's deployed tree.
+"""
 
 import logging
 
@@ -7,12 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.functions.times import micros
-from floodsift.operators import audit
+from floodsift.learning.deployment import load_classifier, load_detector
+from floodsift.operators import audit, backtest
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
 from floodsift.operators.joins import use_all_cores
 from floodsift.operators.monitoring import MONITORING_COLUMNS, Detector, as_live_records, run_counts
 from floodsift.operators.packets import frame_counts, frames_as_packets, normalize_packets
-from floodsift.operators.scoring import Trees
+from floodsift.operators.scoring import Classifier, Trees
 from floodsift.operators.summaries import flow_statistics, oriented, session_summaries, with_sessions
 from floodsift.session import run_together
 from floodsift.sinks.audit_log import AuditLog
@@ -30,14 +34,14 @@ from floodsift.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def load_detector(spark: SparkSession, model_path: str, subnet_path: str) -> Detector:
-    """The deployed tree of a node table, with the networks of a table of subnet settings."""
-    return Detector.load(read_model_nodes(spark, model_path), read_files(spark, subnet_path, "monitored_subnets"))
+def detector_of(spark: SparkSession, data_dir: str, model: str | None = None) -> Detector:
+    """The detector of a data folder."""
+    return load_detector(spark, model or table_path(data_dir, "model_nodes"), table_path(data_dir, "monitored_subnets"))
 
 
-def detector_of(spark: SparkSession, data_dir: str) -> Detector:
-    """The detector of a data folder."""
-    return load_detector(spark, table_path(data_dir, "model_nodes"), table_path(data_dir, "monitored_subnets"))
+def classifier_of(spark: SparkSession, data_dir: str, model: str | None = None) -> Classifier:
+    """The model at that path, or else the deployed tree of the data folder."""
+    return load_classifier(spark, model or table_path(data_dir, "model_nodes"))
 
 
 def deployed_tree(spark: SparkSession, data_dir: str) -> Trees:
@@ -56,19 +60,30 @@ def analyze_packet_files(
     return detector.analyze_flows(flows).select(*MONITORING_COLUMNS)
 
 
-def analyze_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_packets(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Turn packets into one monitoring record per flow: 20 features, verdict, confidence and risk."""
-    paths = (table_path(data_dir, table) for table in ("packets", "model_nodes", "monitored_subnets"))
-    return analyze_packet_files(spark, *paths)
+    packets, nodes, subnets = (table_path(data_dir, name) for name in ("packets", "model_nodes", "monitored_subnets"))
+    return analyze_packet_files(spark, packets, model or nodes, subnets)
 
 
-def analyze_sessions(spark: SparkSession, data_dir: str, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
+def analyze_sessions(
+    spark: SparkSession, data_dir: str, timeout_seconds: float = FLOW_TIMEOUT_SECONDS, model: str | None = None
+) -> DataFrame:
     """Give each session a monitoring record of its own, so that pauses do not dilute a flood's features."""
     sessioned = with_sessions(normalize_packets(read_table(spark, data_dir, "packets")), micros(timeout_seconds))
-    analyzed = detector_of(spark, data_dir).analyze_flows(oriented(session_summaries(sessioned)))
+    analyzed = detector_of(spark, data_dir, model).analyze_flows(oriented(session_summaries(sessioned)))
     return analyzed.select("start_ts", *MONITORING_COLUMNS)
 
 
+def backtest_detectors(
+    spark: SparkSession, data_dir: str, timeout_seconds: float = FLOW_TIMEOUT_SECONDS, model: str | None = None
+) -> DataFrame:
+    """Show which logged attacks the flow model and the rate rule catch, how soon, and their false alarms."""
+    packets, periods = (read_table(spark, data_dir, name) for name in ("packets", "attack_periods"))
+    detector = detector_of(spark, data_dir, model)
+    return backtest.backtest_detectors(normalize_packets(packets), periods, detector, micros(timeout_seconds))
+
+
 def _try_to_audit(audit_log: AuditLog, flows: DataFrame, name: str) -> None:
     try:
         audit_log.append(flows, name)
@@ -77,10 +92,15 @@ def _try_to_audit(audit_log: AuditLog, flows: DataFrame, name: str) -> None:
 
 
 def live_capture_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, write_audit: bool = True, store: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    write_audit: bool = True,
+    store: bool = True,
+    model: str | None = None,
 ) -> DataFrame:
     """Classify a capture's flows, log and store them, raise their alerts, and report the counts."""
-    detector = detector_of(spark, data_dir)
+    detector = detector_of(spark, data_dir, model)
     frames = read_table(spark, data_dir, "capture_frames")
     analyzed = materialize(detector.analyze_packets(frames_as_packets(frames)))
     captured, flows = run_together(spark, [frame_counts(frames).first, run_counts(analyzed).first])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators import requests
 from floodsift.operators.alerts import NEEDS_ALERT
-from floodsift.plans.monitoring import deployed_tree
+from floodsift.plans.monitoring import classifier_of
 from floodsift.sinks.traffic_store import TrafficStore
 from floodsift.sources.storage import materialize, output_folder
 from floodsift.sources.tables import read_table
@@ -20,9 +20,10 @@ def validate_feature_requests(spark: SparkSession, data_dir: str, output: str |
     return outcomes.drop("body")
 
 
-def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_requests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Answer each prediction request with a verdict or with the reason why it has none."""
-    return requests.predict_requests(read_table(spark, data_dir, "api_requests"), deployed_tree(spark, data_dir))
+    logged = read_table(spark, data_dir, "api_requests")
+    return requests.predict_requests(logged, classifier_of(spark, data_dir, model))
 
 
 def _stored(outcomes: DataFrame, output: str | None) -> DataFrame:
@@ -32,10 +33,12 @@ def _stored(outcomes: DataFrame, output: str | None) -> DataFrame:
     return outcomes.selectExpr("* EXCEPT (body)", f"{NEEDS_ALERT} IS TRUE AS alert_created")
 
 
-def analyze_sample_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def analyze_sample_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Validate and classify submitted sample flows, store them, and raise an alert for each attack."""
     logged = read_table(spark, data_dir, "api_requests")
-    return _stored(requests.sample_outcomes(logged, deployed_tree(spark, data_dir)), output)
+    return _stored(requests.sample_outcomes(logged, classifier_of(spark, data_dir, model)), output)
 
 
 def ingest_traffic_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,7 +46,9 @@ def ingest_traffic_posts(spark: SparkSession, data_dir: str, output: str | None
     return _stored(requests.post_outcomes(read_table(spark, data_dir, "api_requests")), output)
 
 
-def rule_fallback_scoring(spark: SparkSession, data_dir: str, flood_packets_per_s: float = 1000) -> DataFrame:
+def rule_fallback_scoring(
+    spark: SparkSession, data_dir: str, flood_packets_per_s: float = 1000, model: str | None = None
+) -> DataFrame:
     """Judge by packet rate the sample flows that the model cannot score."""
     logged = read_table(spark, data_dir, "api_requests")
-    return requests.rule_fallback_scoring(logged, deployed_tree(spark, data_dir), flood_packets_per_s)
+    return requests.rule_fallback_scoring(logged, classifier_of(spark, data_dir, model), flood_packets_per_s)

@@ -7,14 +7,14 @@ from floodsift.functions.sql import literal
 from floodsift.learning.bundle import Bundle
 from floodsift.learning.deployment import node_table
 from floodsift.learning.preprocessor import Preprocessor
-from floodsift.learning.trainer import DEFAULT_MAX_DEPTH, Trainer, classes_of
-from floodsift.learning.windows import fit_window_model, labeled_windows
+from floodsift.learning.trainer import DEFAULT_BOOSTED_DEPTH, DEFAULT_MAX_DEPTH, Trainer, classes_of
+from floodsift.learning.windows import HELD_OUT_WINDOWS, WindowModel, labeled_windows
 from floodsift.operators.quality import feature_columns, weighted_rows
-from floodsift.operators.rates import SlidingWindows
+from floodsift.operators.rates import SlidingWindows, target_window_metrics
 from floodsift.operators.requests import feature_payloads
 from floodsift.operators.scoring import verdict_columns
 from floodsift.plans.dataset import DEFAULT_HELD_OUT
-from floodsift.plans.flows import monitored_networks, normalize_packets
+from floodsift.plans.flows import normalize_packets
 from floodsift.plans.monitoring import analyze_packets
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURE_NAMES, MODEL_FEATURES
 from floodsift.session import run_together
@@ -22,8 +22,8 @@ from floodsift.sources.storage import materialize, output_folder, publish
 from floodsift.sources.tables import local_table, read_labeled_flows, read_table, table_path
 
 
-def _model_feature_trainer(rows: DataFrame, **target) -> Trainer:
-    return Trainer(rows, Preprocessor.fit_keeping_all(rows, MODEL_FEATURES), **target)
+def _model_feature_trainer(rows: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Trainer:
+    return Trainer(rows, Preprocessor.fit_keeping_all(rows, MODEL_FEATURES), max_depth=max_depth)
 
 
 def _save(spark: SparkSession, bundle: Bundle, output: str | None) -> str:
@@ -32,14 +32,15 @@ def _save(spark: SparkSession, bundle: Bundle, output: str | None) -> str:
     return path
 
 
-def _train_and_save(training: DataFrame, kind: str, output: str | None, **options) -> Bundle:
+def train_and_save(training: DataFrame, kind: str, output: str | None, **options) -> Bundle:
+    """Clean the features, fit one kind of model to them, and save it in a subfolder of that name."""
     bundle = Trainer(training, Preprocessor.fit(training, feature_columns(training)), **options).fit(kind)
     _save(training.sparkSession, bundle, output)
     return bundle
 
 
 def _predict_held_out(rows: DataFrame, kind: str, output: str | None, held_out: str, max_depth: int) -> DataFrame:
-    bundle = _train_and_save(rows.where(f"NOT ({held_out})"), kind, output, max_depth=max_depth)
+    bundle = train_and_save(rows.where(f"NOT ({held_out})"), kind, output, max_depth=max_depth)
     return bundle.predict(rows.where(held_out)).select("row_id", "label", "predicted_label", "p_ddos")
 
 
@@ -70,7 +71,7 @@ def train_boosted_trees(
     data_dir: str,
     output: str | None = None,
     held_out: str = DEFAULT_HELD_OUT,
-    max_depth: int = DEFAULT_MAX_DEPTH,
+    max_depth: int = DEFAULT_BOOSTED_DEPTH,
 ) -> DataFrame:
     """Train and save gradient-boosted trees, and predict the held-out rows."""
     return _predict_held_out(read_labeled_flows(spark, data_dir), "boosted", output, held_out, max_depth)
@@ -87,7 +88,7 @@ def train_attack_type_classifier(
     rows = read_labeled_flows(spark, data_dir)
     training = rows.where(f"NOT ({held_out})")
     classes = classes_of(training, "attack_type")
-    bundle = _train_and_save(training, "forest", output, target="attack_type", classes=classes, max_depth=max_depth)
+    bundle = train_and_save(training, "forest", output, target="attack_type", classes=classes, max_depth=max_depth)
     return bundle.predict_type(rows.where(held_out)).select("row_id", "attack_type", "predicted_type", "confidence")
 
 
@@ -103,9 +104,11 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def bundle_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bundle_inference(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = DEFAULT_MAX_DEPTH
+) -> DataFrame:
     """Train and save a forest, then let the reloaded bundle score every payload, however incomplete."""
-    path = _save(spark, _model_feature_trainer(read_labeled_flows(spark, data_dir)).fit("forest"), output)
+    path = _save(spark, _model_feature_trainer(read_labeled_flows(spark, data_dir), max_depth).fit("forest"), output)
     return score_requests_with_bundle(spark, data_dir, path)
 
 
@@ -121,12 +124,14 @@ def score_requests_with_bundle(spark: SparkSession, data_dir: str, bundle: str)
     return Bundle.load(spark, bundle).predict(vectors).drop(*MODEL_FEATURES)
 
 
-def retrain_and_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_and_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = DEFAULT_MAX_DEPTH
+) -> DataFrame:
     """Train a new forest and run it over the packet flows beside the deployed tree, which stays in place."""
 
     def retrain() -> Bundle:
         distinct = materialize(weighted_rows(read_labeled_flows(spark, data_dir)).select("label", *MODEL_FEATURES))
-        return Bundle.load(spark, _save(spark, _model_feature_trainer(distinct).fit("forest"), output))
+        return Bundle.load(spark, _save(spark, _model_feature_trainer(distinct, max_depth).fit("forest"), output))
 
     candidate, analyzed = run_together(spark, [retrain, lambda: analyze_packets(spark, data_dir)])
     candidate.require_features([name for name in analyzed.columns if name in MODEL_FEATURES])
@@ -140,9 +145,12 @@ def retrain_and_monitor(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def export_model_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_model_nodes(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int = DEFAULT_MAX_DEPTH
+) -> DataFrame:
     """Train a tree and a forest on the model features and write them as a deployable ``model_nodes`` table."""
-    trainer, folder = _model_feature_trainer(read_labeled_flows(spark, data_dir)), output_folder(spark, output, "model")
+    trainer = _model_feature_trainer(read_labeled_flows(spark, data_dir), max_depth)
+    folder = output_folder(spark, output, "model")
     saves = [lambda kind=kind: _save(spark, trainer.fit(kind), folder) for kind in ("tree", "forest")]
     publish(spark, table_path(folder, "model_nodes"), node_table(spark, *run_together(spark, saves)).write.parquet)
     return read_table(spark, folder, "model_nodes")
@@ -154,21 +162,22 @@ def window_flood_classifier(
     output: str | None = None,
     seconds: float = 10,
     slide_seconds: float = 5,
-    flood_share: float = 0.3,
+    held_out: str = HELD_OUT_WINDOWS,
+    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
-    """Classify each sliding window as benign or a kind of flood from its rates, SYN ratio and entropy.
+    """Learn the logged kinds of flood from each target's sliding windows, save ``window_model``, and type them all.
 
-    ``flow_verdict`` is what the window's flows say; on ``held_out`` windows it measures the classifier.
+    Only on ``held_out`` windows does comparing ``predicted_type`` with ``logged_type`` measure the model.
     """
-    labeled = read_labeled_flows(spark, data_dir)
-    teacher = _model_feature_trainer(labeled, target="attack_type", classes=classes_of(labeled, "attack_type"))
-    windows = labeled_windows(
-        normalize_packets(spark, data_dir),
-        monitored_networks(spark, data_dir),
-        teacher.fit("forest"),
-        SlidingWindows(seconds, slide_seconds),
-        flood_share,
-    )
-    bundle, windows = fit_window_model(materialize(windows))
-    _save(spark, bundle, output)
-    return bundle.predict_type(windows).withColumnRenamed("confidence", "probability")
+    windows, periods = SlidingWindows(seconds, slide_seconds), read_table(spark, data_dir, "attack_periods")
+    labeled = labeled_windows(normalize_packets(spark, data_dir), periods, windows)
+    labeled = materialize(labeled.selectExpr("*", f"{held_out} AS held_out"))
+    model = WindowModel.fit(labeled.where("NOT held_out"), windows, max_depth)
+    model.save(spark, f"{output_folder(spark, output, 'model')}/window_model")
+    return model.classify(labeled)
+
+
+def classify_windows(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """Type each target's sliding windows with a saved window model, in one scan of the packets."""
+    saved = WindowModel.load(spark, model)
+    return saved.classify(target_window_metrics(normalize_packets(spark, data_dir), saved.windows))

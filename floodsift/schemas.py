@@ -76,6 +76,8 @@ TABLE_SCHEMAS = {
         id BIGINT, created_at TIMESTAMP, alert_type STRING, risk_level STRING, message STRING,
         source_ip STRING, destination_ip STRING, status STRING""",
     "alert_updates": "update_id BIGINT, alert_id BIGINT, requested_at TIMESTAMP, status STRING",
+    "attack_periods": """
+        period_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, target_ip STRING, attack_type STRING""",
     "monitored_subnets": "setting_id BIGINT, subnet_list STRING",
     "model_nodes": """
         node_id BIGINT, tree_no INT, node_depth INT, feature_no INT, threshold DOUBLE,

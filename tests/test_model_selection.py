@@ -1,13 +1,16 @@
 """Feature selection, model comparison and cross-validation."""
 
+import random
 import statistics
+from functools import partial
+from itertools import product
 
 import pytest
 
 from floodsift.errors import UnusableInput
 from floodsift.learning.bundle import Bundle
 from floodsift.learning.comparison import against_baseline
-from floodsift.plans import model_selection
+from floodsift.plans import dataset, model_selection
 from floodsift.sources.storage import read_document
 from floodsift.sources.tables import local_table
 from tests.support.compare import assert_rows, rows_of
@@ -60,6 +63,8 @@ def test_comparison_uses_the_written_ranking_and_saves_the_best(spark, typical,
     assert min(row["f1"] for row in table) >= 0.88 and best["f1"] >= 0.93 and table[-1]["f1"] >= 0.92
     saved = Bundle.load(spark, f"{tmp_path}/best_model")
     assert (saved.metadata["f1"], len(saved.features)) == (best["f1"], best["feature_count"])
+    for row, step in product(table, ("train", "predict")):
+        row[f"{step}_time_rank"] = 1 + sum(other[f"{step}_seconds"] < row[f"{step}_seconds"] for other in table)
     assert_rows(spark.read.parquet(f"{tmp_path}/comparison"), table)
 
 
@@ -97,6 +102,23 @@ def test_cross_validated_selection(spark, typical, tmp_path):
     assert bundle.metadata["cv_mean_f1"] == winner["cv_mean_f1"] and bundle.preprocessor.dropped
 
 
+@pytest.mark.parametrize(
+    "job", [partial(model_selection.cross_validated_selection, folds=2), model_selection.validate_on_distinct_rows]
+)
+def test_the_test_rows_influence_no_choice(spark, tmp_path, job):
+    rng = random.Random(3)
+    rows = [{"row_id": n, "x": rng.gauss(n % 2, 1), "y": rng.random(), "z": 1.0, "label": n % 2} for n in range(300)]
+    honest = write_tables(tmp_path / "honest", labeled_flows=rows)
+    tested = {row.row_id for row in dataset.stratified_split(spark, honest).where("split = 'test'").collect()}
+    telling = [row | dict.fromkeys("yz", 9.0 * row["label"]) if row["row_id"] in tested else row for row in rows]
+    choices = []
+    for folder in honest, write_tables(tmp_path / "telling", labeled_flows=telling):
+        table = job(spark, folder, folder, max_depth=2)
+        chosen = rows_of(table.select(*{"model", "feature_count", "fold_f1", "is_winner"} & {*table.columns}))
+        choices.append((chosen, read_document(spark, f"{folder}/ranking/features.json")))
+    assert choices[0] == choices[1] and choices[0][1]["statuses"]["z"] == "constant"
+
+
 def test_cross_validation_stops_on_an_unfit_dataset(spark, tmp_path):
     table = [{"row_id": number, "x": float(number), "label": int(number > 2)} for number in range(30)]
     with pytest.raises(UnusableInput, match="benign_rows is 3"):

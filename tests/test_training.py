@@ -4,9 +4,12 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from floodsift.errors import UnusableInput
 from floodsift.learning.bundle import Bundle
+from floodsift.learning.preprocessor import Preprocessor
+from floodsift.learning.trainer import Trainer
 from floodsift.plans import scoring, training
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURE_NAMES, MODEL_FEATURES
 from floodsift.sources.tables import read_labeled_flows
@@ -50,6 +53,34 @@ def test_only_training_features_and_labels_shape_the_model(spark, awkward, tmp_p
     )
 
 
+@pytest.fixture(scope="module")
+def one_repeated_attack(spark) -> DataFrame:
+    values = (f"if(id < 200, 5000D, double(pmod(xxhash64(id, {n}), 1000))) AS x{n}" for n in range(3))
+    return spark.range(400).selectExpr("int(id < 200) AS label", *values)
+
+
+def fit(rows: DataFrame, kind: str, **options) -> Bundle:
+    return Trainer(rows, Preprocessor.fit(rows, rows.columns[1:]), **options).fit(kind)
+
+
+@pytest.mark.parametrize(("kind", "least_chance"), [("tree", 1), ("forest", 0.99), ("boosted", 0.9)])
+def test_a_flood_of_identical_flows_is_learned(one_repeated_attack, kind, least_chance):
+    for row in fit(one_repeated_attack, kind).predict(one_repeated_attack).collect():
+        assert row.p_ddos >= least_chance if row.label else row.p_ddos < 0.1
+
+
+def test_depth_is_obeyed_and_the_cluster_size_changes_no_model(spark, monkeypatch):
+    noise = spark.range(9_000).selectExpr("int(pmod(xxhash64(id), 2)) AS label", "double(id) AS x", "id % 97D AS y")
+    assert max(tree.depth for tree in fit(noise.limit(500), "boosted", max_depth=6).model.trees) == 6
+    forests = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forests.append(fit(noise, "forest", max_depth=2).model.toDebugString.partition("\n")[2])
+    assert forests[0] == forests[1]
+    with pytest.raises(UnusableInput, match="max_depth"):
+        fit(noise, "tree", max_depth=31)
+
+
 def test_a_single_class_is_always_predicted(spark, tmp_path):
     table = [{"row_id": number, "x": float(number), "attack_type": "BENIGN", "label": 0} for number in range(20)]
     data_dir = write_tables(tmp_path, labeled_flows=table)
@@ -139,15 +170,3 @@ def test_exported_nodes_score_like_the_trained_models(spark, awkward, tmp_path):
     )
     with pytest.raises(UnusableInput, match="expects the features"):
         Bundle.load(spark, f"{folder}/tree").require_features(sorted(MODEL_FEATURES))
-
-
-def test_window_classifier_agrees_with_the_flows_of_unseen_windows(spark, typical):
-    windows = rows_of(training.window_flood_classifier(spark, typical))
-    assert sum(row["packet_count"] for row in windows) == 2 * len(read_rows(typical, "packets"))
-    assert {"BENIGN", "SYN Flood", "UDP Flood"} <= {row["predicted_type"] for row in windows}
-    unseen = [row for row in windows if row["held_out"]]
-    commonest = statistics.mode(row["flow_verdict"] for row in unseen)
-    errors, errors_of_guessing = (
-        sum(row["flow_verdict"] != (guess or row["predicted_type"]) for row in unseen) for guess in (None, commonest)
-    )
-    assert errors <= 0.15 * len(unseen) and errors < errors_of_guessing / 2
