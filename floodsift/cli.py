@@ -20,6 +20,7 @@ from floodsift.plans import (
     monitoring,
     rates,
     raw_exports,
+    raw_training,
     requests,
     scoring,
     streams,
@@ -30,7 +31,8 @@ from floodsift.session import build_session
 from floodsift.streaming import watch
 
 
-def _functions(modules: Sequence[ModuleType], returning: object) -> dict[str, Callable]:
+def public_functions(modules: Sequence[ModuleType], returning: object) -> dict[str, Callable]:
+    """By name, the functions that the modules define with that return type."""
     return {
         name: function
         for module in modules
@@ -42,12 +44,12 @@ def _functions(modules: Sequence[ModuleType], returning: object) -> dict[str, Ca
     }
 
 
-JOBS = _functions(
+JOBS = public_functions(
     [flows, monitoring, rates, requests, alerts, dashboard, threats]
-    + [raw_exports, dataset, scoring, training, model_selection, streams],
+    + [raw_exports, dataset, scoring, training, model_selection, raw_training, streams],
     DataFrame,
 )
-WATCHERS = _functions([watch], watch.Queries)
+WATCHERS = public_functions([watch], watch.Queries)
 
 
 def runs_on_a_folder(job: Callable) -> bool:
@@ -70,26 +72,26 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     return parser
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(runnable: dict[str, Callable], watchable: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodsift", description="Network flow analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master URL, unless spark-submit supplies it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     modes = parser.add_subparsers(dest="mode", required=True)
     modes.add_parser("list", help="describe every job")
     jobs = modes.add_parser("run", help="run a job to its end").add_subparsers(metavar="job", required=True)
-    for name, function in JOBS.items():
+    for name, function in runnable.items():
         job = _add_command(jobs, name, function)
         job.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
     watch_mode = modes.add_parser("watch", help="process files as they arrive")
     watchers = watch_mode.add_subparsers(metavar="job", required=True)
-    for name, function in WATCHERS.items():
+    for name, function in watchable.items():
         watcher = _add_command(watchers, name, function)
         watcher.add_argument("--once", action="store_true", help="stop when the files present have been processed")
     return parser
 
 
-def _list_jobs() -> None:
-    for mode, functions in (("run", JOBS), ("watch", WATCHERS)):
+def _list_jobs(**by_mode: dict[str, Callable]) -> None:
+    for mode, functions in by_mode.items():
         for name, function in functions.items():
             print(f"{mode:5} {name:30} {inspect.getdoc(function).splitlines()[0]}")
 
@@ -105,11 +107,13 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, jobs: dict[str, Callable] = JOBS, watchers: dict[str, Callable] = WATCHERS
+) -> int:
     """Run the command line and return its exit code."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs, watchers).parse_args(argv)
     if arguments.mode == "list":
-        _list_jobs()
+        _list_jobs(run=jobs, watch=watchers)
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("floodsift").setLevel(logging.INFO)

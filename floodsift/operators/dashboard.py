@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput
@@ -61,6 +61,30 @@ def newest(rows: DataFrame, limit: int = DEFAULT_FEED_LENGTH) -> DataFrame:
     return top.selectExpr("id", f"row_number() {_NEWEST_FIRST} AS position", "* EXCEPT (id)")
 
 
+def panels(records: DataFrame, alerts: DataFrame, limit: int = DEFAULT_FEED_LENGTH) -> DataFrame:
+    """The summary and both feeds of a store, one ``panel`` below the other.
+
+    A row that was ``added`` from a request has that request's id as its ``origin_id``, and goes first among ties.
+    """
+    made = records.where("origin = 'request'").selectExpr("id", "origin_no AS request_id")
+    newest_first = [F.desc(name) for name in ("created_at", "added", "origin_id")]
+
+    def feed(panel: str, rows: DataFrame, shown: str) -> DataFrame:
+        marked = rows.selectExpr("*", "request_id IS NOT NULL AS added", "coalesce(request_id, id) AS origin_id")
+        return marked.orderBy(*newest_first).limit(limit).select(
+            F.lit(panel).alias("panel"),
+            F.row_number().over(Window.orderBy(*newest_first)).alias("position"),
+            *("added", "origin_id", "created_at", "source_ip", "destination_ip", "risk_level", shown),
+        )
+
+    parts = [
+        feed("traffic", records.selectExpr("*", "if(origin = 'request', origin_no, NULL) AS request_id"), "prediction"),
+        feed("alerts", alerts.join(made, "id", "left"), "status"),
+        summary(records, alerts).selectExpr("'summary' AS panel", "1 AS position", "*"),
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def recent_alerts(alerts: DataFrame, updates: DataFrame, limit: int = DEFAULT_FEED_LENGTH) -> DataFrame:
     """The newest alerts with their current status. Only their own updates are aggregated."""
     feed = newest(alerts, limit)

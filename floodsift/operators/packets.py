@@ -31,9 +31,9 @@ def normalize_packets(packets: DataFrame) -> DataFrame:
     )
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, with_heartbeats: bool = False) -> DataFrame:
     """One packet record per frame with an IPv4 layer. TCP outranks UDP, and UDP outranks ICMP."""
-    return frames.where("ip IS NOT NULL").selectExpr(
+    return frames.where(f"ip IS NOT NULL OR ({with_heartbeats} AND frame_no IS NULL)").selectExpr(
         "frame_no",
         "ts",
         f"coalesce(ip.src, {literal(PACKET_DEFAULTS['src_ip'])}) AS src_ip",
@@ -51,9 +51,9 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def frames_as_packets(frames: DataFrame) -> DataFrame:
+def frames_as_packets(frames: DataFrame, with_heartbeats: bool = False) -> DataFrame:
     """Decoded frames in the shape of normalized packets; the frame number is the arrival order."""
-    return decode_frames(frames).withColumnRenamed("frame_no", "seq")
+    return decode_frames(frames, with_heartbeats).withColumnRenamed("frame_no", "seq")
 
 
 def frame_counts(frames: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from floodsift.operators.conversations import (
     by_conversation,
     gap,
 )
-from floodsift.operators.flows import FLOW_TIMES, numbered_stretches, stretch_of
+from floodsift.operators.flows import FLOW_TIMES, stretch_of, with_session_numbers
 from floodsift.operators.joins import Lookup
 from floodsift.operators.slices import EARLIER_ROWS, over, slice_by_number
 
@@ -114,15 +114,16 @@ def slice_summaries(packets: DataFrame) -> DataFrame:
     return summarize_pieces(slice_by_number(by_conversation(packets), "seq"), ["slice"])
 
 
-def burst_summaries(packets: DataFrame, timeout_us: int) -> DataFrame:
-    """Like :func:`slice_summaries`, but a piece also ends where the time jumps by more than the timeout.
+def burst_summaries(sessioned: DataFrame) -> DataFrame:
+    """Like :func:`slice_summaries`, but a piece also ends where a packet of another ``session`` arrives.
 
-    Each piece then lies within one session, however later packets extend or unite the sessions.
+    Each piece then lies within one session, however later packets extend or unite the sessions. A late
+    packet of the same session ends no piece, so a flood has about one per slice.
     """
     by_arrival = over([*HASHED_CONVERSATION, "slice"], "seq")
     bursts = (
-        slice_by_number(by_conversation(packets), "seq")
-        .selectExpr("*", f"abs(ts_us - lag(ts_us) {by_arrival}) > {timeout_us} AS jumps")
+        slice_by_number(sessioned, "seq")
+        .selectExpr("*", f"session != lag(session) {by_arrival} AS jumps")
         .selectExpr("*", f"count_if(jumps) {by_arrival} AS burst")
     )
     return summarize_pieces(bursts, ["slice", "burst"])
@@ -198,11 +199,18 @@ def flow_statistics(packets: DataFrame) -> DataFrame:
     return oriented(merge_summaries(slice_summaries(packets)))
 
 
-def with_sessions(packets: DataFrame, timeout_us: int) -> DataFrame:
-    """Normalized packets under their conversation key, each with the number of its ``session``."""
-    keyed, keys = by_conversation(packets), [*HASHED_CONVERSATION, "stretch"]
-    after_a_pause = Lookup(numbered_stretches(keyed, timeout_us).where("session > 0").select(*keys, "session"))
-    stretched = keyed.selectExpr("*", f"{stretch_of('ts_us', timeout_us)} AS stretch")
+def with_sessions(packets: DataFrame, timeout_us: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Normalized packets under their conversation key, each with the number of its ``session``.
+
+    ``earlier`` holds the summaries of sessions, or parts of them, that these packets may continue.
+    """
+    stretched = by_conversation(packets).selectExpr("*", f"{stretch_of('ts_us', timeout_us)} AS stretch")
+    keys = [*HASHED_CONVERSATION, "stretch"]
+    spans = stretched.groupBy(*keys).agg(*named(start_us="min(ts_us)", end_us="max(ts_us)"))
+    if earlier is not None:
+        spans = spans.unionByName(earlier.select(*HASHED_CONVERSATION, "start_us", "end_us"), allowMissingColumns=True)
+    numbered = with_session_numbers(spans, HASHED_CONVERSATION, timeout_us)
+    after_a_pause = Lookup(numbered.where("session > 0 AND stretch IS NOT NULL").select(*keys, "session"))
     return after_a_pause.join(stretched, keys, spread_by="seq", how="left").fillna({"session": 0})
 
 

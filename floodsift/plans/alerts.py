@@ -1,28 +1,24 @@
 """The life of alerts: status changes, backlog, history and repairs."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators import alerts
 from floodsift.operators.slices import with_new_ids
-from floodsift.session import run_together
 from floodsift.sinks.alert_book import AlertBook
+from floodsift.sinks.traffic_store import read_service_table
 from floodsift.sources.storage import materialize, output_folder, publish
-from floodsift.sources.tables import read_table, table_path
+from floodsift.sources.tables import table_path
 
 
 def alerts_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored alerts and the requested status changes."""
-    return read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "alert_updates")
+    return read_service_table(spark, data_dir, "alerts"), read_service_table(spark, data_dir, "alert_updates")
 
 
 def apply_alert_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the alerts with their latest valid status, keeping rejected updates apart."""
-    stored, updates = alerts_and_updates(spark, data_dir)
+    """Merge status changes into the written alerts, on top of earlier runs', keeping rejected ones apart."""
     book = AlertBook(spark, output_folder(spark, output, "alerts"))
-    merged = alerts.current_alerts(stored, updates)
-    run_together(spark, [lambda: book.alerts.replace(uuid.uuid4().hex, merged), lambda: book.reject(stored, updates)])
+    book.apply(*alerts_and_updates(spark, data_dir))
     return book.alerts.current().drop("updated_at")
 
 
@@ -50,8 +46,8 @@ def repair_missing_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, within_seconds: float = 2
 ) -> DataFrame:
     """Raise the alerts that attack records never got, and write them out beside the stored ones."""
-    stored = read_table(spark, data_dir, "alerts")
-    missing = materialize(alerts.missing_alerts(read_table(spark, data_dir, "traffic_records"), stored, within_seconds))
+    records, stored = (read_service_table(spark, data_dir, table) for table in ("traffic_records", "alerts"))
+    missing = materialize(alerts.missing_alerts(records, stored, within_seconds))
     last_id = stored.selectExpr("coalesce(max(id), 0)").first()[0]
     repaired = stored.unionByName(with_new_ids(missing, ["record_id"], last_id).drop("record_id"))
     publish(spark, table_path(output_folder(spark, output, "alerts"), "alerts"), repaired.write.parquet)

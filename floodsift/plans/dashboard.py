@@ -1,4 +1,4 @@
-"""The dashboard's counts, feeds, searches and export."""
+"""The dashboard's counts, feeds, searches and export, from a data folder or from a store that the service wrote."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from floodsift.operators import dashboard
 from floodsift.operators.alerts import current_alerts
 from floodsift.operators.dashboard import DEFAULT_FEED_LENGTH, NO_FILTER, SOURCE_CLASS, AlertSearch, TrafficSearch
+from floodsift.operators.requests import storable_outcomes
+from floodsift.operators.slices import equal_ranges
 from floodsift.plans.alerts import alerts_and_updates
+from floodsift.plans.monitoring import classifier_of
 from floodsift.schemas import ALERT_COLUMNS
-from floodsift.sources.storage import output_folder, publish
+from floodsift.sinks.traffic_store import TrafficStore, is_store, read_service_table
+from floodsift.sources.storage import materialize, output_folder, publish
 from floodsift.sources.tables import read_table
 
 # The searches that run unless others are given: term, prediction, risk and source class for traffic;
@@ -26,14 +30,40 @@ def _current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_alerts(*alerts_and_updates(spark, data_dir)).select("id", *ALERT_COLUMNS)
 
 
+def ingest_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    update_runs: int = 2,
+    limit: int = DEFAULT_FEED_LENGTH,
+    model: str | None = None,
+) -> DataFrame:
+    """Add the folder's requests and status changes to the store at ``output``; show its summary and feeds.
+
+    A new store starts with the folder's records and alerts. The other jobs here can then read the store.
+    """
+    store = TrafficStore(spark, output_folder(spark, output, "store"))
+    if not store.records.batches():
+        store.open_with(read_table(spark, data_dir, "traffic_records"), read_table(spark, data_dir, "alerts"))
+    requests, updates = (read_table(spark, data_dir, table) for table in ("api_requests", "alert_updates"))
+    store.add_request_outcomes(materialize(storable_outcomes(requests, classifier_of(spark, data_dir, model))))
+    for run in equal_ranges(updates, "update_id", update_runs):
+        store.add_updates(updates.where(run))
+    return dashboard.panels(store.records.read(), store.current_alerts(), limit)
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the five headline counts over the stored records and alerts."""
-    return dashboard.summary(read_table(spark, data_dir, "traffic_records"), read_table(spark, data_dir, "alerts"))
+    """Give the five headline counts over the stored records and alerts.
+
+    A data folder's status changes are still only requests, whereas a store's have been applied.
+    """
+    alerts = _current_alerts(spark, data_dir) if is_store(spark, data_dir) else read_table(spark, data_dir, "alerts")
+    return dashboard.summary(read_service_table(spark, data_dir, "traffic_records"), alerts)
 
 
 def recent_traffic(spark: SparkSession, data_dir: str, limit: int = DEFAULT_FEED_LENGTH) -> DataFrame:
     """List the newest traffic records for the history feed."""
-    return dashboard.newest(read_table(spark, data_dir, "traffic_records"), limit)
+    return dashboard.newest(read_service_table(spark, data_dir, "traffic_records"), limit)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, limit: int = DEFAULT_FEED_LENGTH) -> DataFrame:
@@ -43,14 +73,14 @@ def recent_alerts(spark: SparkSession, data_dir: str, limit: int = DEFAULT_FEED_
 
 def traffic_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all records by prediction, risk level and source class for the charts."""
-    return dashboard.breakdowns(read_table(spark, data_dir, "traffic_records"))
+    return dashboard.breakdowns(read_service_table(spark, data_dir, "traffic_records"))
 
 
 def search_traffic(
     spark: SparkSession, data_dir: str, searches: Sequence[Sequence[str]] = SAVED_TRAFFIC_SEARCHES
 ) -> DataFrame:
     """Search the whole traffic history by text, prediction, risk level and source class."""
-    records = read_table(spark, data_dir, "traffic_records")
+    records = read_service_table(spark, data_dir, "traffic_records")
     found = dashboard.search(records, [TrafficSearch(*terms) for terms in searches])
     return found.selectExpr("*", f"{SOURCE_CLASS} AS source_class")
 
@@ -72,13 +102,13 @@ def traffic_history_pages(
     page_size: int = 10,
 ) -> DataFrame:
     """Filter the newest 50 records and cut what remains into pages."""
-    records = read_table(spark, data_dir, "traffic_records")
+    records = read_service_table(spark, data_dir, "traffic_records")
     return dashboard.history_pages(records, TrafficSearch(term, prediction, risk, source_class), page_size)
 
 
 def threat_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map attacks over weekday and hour of day."""
-    return dashboard.threat_heatmap(read_table(spark, data_dir, "traffic_records"))
+    return dashboard.threat_heatmap(read_service_table(spark, data_dir, "traffic_records"))
 
 
 def _export(rows: DataFrame, output: str | None, name: str) -> DataFrame:
@@ -89,7 +119,7 @@ def _export(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def export_traffic_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the traffic history as JSON lines in the service's record format."""
-    return _export(read_table(spark, data_dir, "traffic_records"), output, "traffic")
+    return _export(read_service_table(spark, data_dir, "traffic_records"), output, "traffic")
 
 
 def export_alerts_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from floodsift.operators.summaries import flow_statistics
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES
 from floodsift.session import run_together
 from floodsift.sinks.flow_table import FlowTable
+from floodsift.sinks.traffic_store import read_service_table
 from floodsift.sources.storage import output_folder
 from floodsift.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def parse_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbound_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each destination of the stored traffic whether it lies in a monitored network."""
-    records = read_table(spark, data_dir, "traffic_records")
+    records = read_service_table(spark, data_dir, "traffic_records")
     return subnets.inbound_addresses(records, monitored_networks(spark, data_dir))
 
 

@@ -9,10 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodsift.learning.bundle import Bundle
+from floodsift.learning.windows import WindowModel
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
 from floodsift.operators.rates import SlidingWindows
 from floodsift.plans.flows import monitored_networks
-from floodsift.plans.monitoring import deployed_tree, detector_of
+from floodsift.plans.monitoring import classifier_of, detector_of
+from floodsift.plans.training import window_flood_classifier
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, RECORD_COLUMNS
 from floodsift.session import run_together
 from floodsift.sinks.alert_book import AlertBook
@@ -21,7 +24,7 @@ from floodsift.sinks.flow_table import FlowTable
 from floodsift.sinks.traffic_store import TrafficStore
 from floodsift.sources.storage import output_folder
 from floodsift.sources.tables import read_table
-from floodsift.streaming import detection, packets, service
+from floodsift.streaming import detection, floods, packets, service
 from floodsift.streaming.arrivals import ArrivalLog
 from floodsift.streaming.replay import DEFAULT_DELIVERIES, PacketReplay, TableReplay, play
 
@@ -98,9 +101,10 @@ def stream_detect_and_alert(
     batches: int = DEFAULT_DELIVERIES,
     timeout_seconds: float = FLOW_TIMEOUT_SECONDS,
     wait_seconds: float | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Monitor a packet stream: close idle flows, classify and store them, log features and raise alerts."""
-    folder, detector = output_folder(spark, output, "stream"), detector_of(spark, data_dir)
+    folder, detector = output_folder(spark, output, "stream"), detector_of(spark, data_dir, model)
     replay = PacketReplay(spark, data_dir, folder, batches)
     wait_seconds = _wait(replay, wait_seconds)
     play(detection.start_detection(replay.stream(), detector, folder, timeout_seconds, wait_seconds), replay)
@@ -115,13 +119,41 @@ def stream_detect_and_alert(
     )
 
 
+def stream_flood_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = DEFAULT_DELIVERIES,
+    wait_seconds: float | None = None,
+    loaded_packets_per_s: float = floods.LOADED_PACKETS_PER_S,
+    model: str | None = None,
+) -> DataFrame:
+    """Type and grade each target's windows of a stream of frames with a saved model, store them and alert.
+
+    Without a ``model``, one is first learned from all of the data folder's ``packets`` and ``attack_periods``.
+    """
+    folder = output_folder(spark, output, "stream")
+    if not model and not Bundle.is_saved_at(spark, f"{folder}/window_model"):
+        window_flood_classifier(spark, data_dir, folder, held_out="false")
+    saved = WindowModel.load(spark, model or f"{folder}/window_model")
+    replay = PacketReplay(spark, data_dir, folder, batches, "capture_frames")
+    wait_seconds = _wait(replay, wait_seconds)
+    play(floods.start_flood_alerts(replay.stream(), saved, folder, wait_seconds, loaded_packets_per_s), replay)
+    _report_late_packets(spark, folder)
+    return floods.FloodMonitor(spark, folder).windows_with_alert_counts()
+
+
 def stream_request_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = DEFAULT_DELIVERIES,
+    model: str | None = None,
 ) -> DataFrame:
     """Ingest posted and sample flows continuously into one traffic table, with alerts and a quarantine."""
     folder = output_folder(spark, output, "stream")
     replay = TableReplay(spark, data_dir, "api_requests", folder, batches)
-    play(service.start_request_ingest(replay.stream(), deployed_tree(spark, data_dir), folder), replay)
+    play(service.start_request_ingest(replay.stream(), classifier_of(spark, data_dir, model), folder), replay)
     record = (f"int({name}) AS {name}" if name == "packet_count" else name for name in RECORD_COLUMNS)
     records = TrafficStore(spark, folder).records_with_alert_counts()
     return records.selectExpr("origin_no AS request_id", *record, "alert_count")

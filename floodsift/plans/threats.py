@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.operators import threats
-from floodsift.sources.tables import read_table
+from floodsift.sinks.traffic_store import read_service_table
 
 
 def top_attack_sources(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Name the heaviest attacking sources of every attacked destination."""
-    return threats.top_attack_sources(read_table(spark, data_dir, "traffic_records"), top)
+    return threats.top_attack_sources(read_service_table(spark, data_dir, "traffic_records"), top)
 
 
 def attack_incidents(spark: SparkSession, data_dir: str, pause_seconds: float = 600) -> DataFrame:
     """Fold bursts of per-flow alerts into one incident per target and attack."""
-    return threats.attack_incidents(read_table(spark, data_dir, "alerts"), pause_seconds)
+    return threats.attack_incidents(read_service_table(spark, data_dir, "alerts"), pause_seconds)
 
 
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group attackers and targets that are linked through shared addresses, to expose botnets."""
-    return threats.attack_campaigns(read_table(spark, data_dir, "traffic_records"))
+    return threats.attack_campaigns(read_service_table(spark, data_dir, "traffic_records"))
 
 
 def risk_tiers(
@@ -26,8 +26,8 @@ def risk_tiers(
     data_dir: str,
     look_back_seconds: float = 60,
     loaded_packets: int = 60_000,
-    confirmed_confidence: float = 0.9,
+    confirmed_confidence: float = threats.CONFIRMED_CONFIDENCE,
 ) -> DataFrame:
     """Grade every record Low, Medium, High or Critical from its verdict and the load on its target."""
-    records = read_table(spark, data_dir, "traffic_records")
+    records = read_service_table(spark, data_dir, "traffic_records")
     return threats.risk_tiers(records, look_back_seconds, loaded_packets, confirmed_confidence)

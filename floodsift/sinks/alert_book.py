@@ -1,12 +1,16 @@
 """The alerts with their current status, and the status changes that were turned away."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from floodsift.operators.alerts import rejected_updates, winning_updates
+from floodsift.operators.alerts import current_alerts, rejected_updates, winning_updates
+from floodsift.session import run_together
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.storage import materialize
 
-_REJECTION_SCHEMA = "update_id BIGINT, alert_id BIGINT, status STRING, reason STRING"
+REJECTION_SCHEMA = "update_id BIGINT, alert_id BIGINT, status STRING, reason STRING"
 
 
 class AlertBook:
@@ -14,13 +18,25 @@ class AlertBook:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", ["id"])
-        self.rejected = UniqueTable(spark, f"{folder}/rejected_updates", ["update_id"], _REJECTION_SCHEMA)
+        self.rejected = UniqueTable(spark, f"{folder}/rejected_updates", ["update_id"], REJECTION_SCHEMA)
 
     def open_with(self, alerts: DataFrame) -> None:
-        """Start from a copy of the stored alerts, unless the book has been started before."""
-        if not self.alerts.labels():
-            copy = alerts.selectExpr("*", "bigint(NULL) AS last_update_id", "timestamp(NULL) AS updated_at")
-            self.alerts.replace("opening", copy)
+        """Copy in those of the stored alerts that the book does not have yet."""
+        news = alerts.selectExpr("*", "bigint(NULL) AS last_update_id", "timestamp(NULL) AS updated_at")
+        if self.alerts.labels():
+            news = materialize(news.join(self.alerts.with_superseded(), "id", "left_anti"))
+            if news.isEmpty():
+                return
+        self.alerts.upsert("opening", news)
+
+    def apply(self, alerts: DataFrame, updates: DataFrame) -> None:
+        """Take in any new alerts and merge the updates. A new book gets both in one write."""
+        if self.alerts.labels():
+            self.open_with(alerts)
+            self.merge(uuid.uuid4().hex, updates)
+        else:
+            write = partial(self.alerts.upsert, "opening", current_alerts(alerts, updates))
+            run_together(alerts.sparkSession, [write, partial(self.reject, alerts, updates)])
 
     def reject(self, alerts: DataFrame, updates: DataFrame) -> None:
         """Keep, once each, the updates that cannot be applied to those alerts."""

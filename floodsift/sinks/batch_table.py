@@ -8,24 +8,30 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from floodsift.functions.sql import literal
 from floodsift.operators.joins import Lookup
 from floodsift.operators.slices import over
+from floodsift.session import run_together
 from floodsift.sources.storage import exists, list_names, publish
 
 
 class BatchTable:
-    """An append-only table with one ``batch=<name>`` folder per write. It takes one writer at a time."""
+    """An append-only table with one ``batch=<name>`` folder per write.
+
+    It takes one writer at a time, which therefore lists the folder once and then remembers what it adds.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
         """Without a schema the files supply it, and the table can be read only once it has a batch."""
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._known_to_writer: list[str] | None = None
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/batch={name}"
 
     def batches(self) -> list[str]:
         """The names of the complete batches, sorted."""
-        return list_names(self.spark, self.path, "batch=")
+        return list(self._known_to_writer or list_names(self.spark, self.path, "batch="))
 
     def has(self, name: str) -> bool:
         """Whether that batch is complete."""
@@ -35,7 +41,9 @@ class BatchTable:
         """Add a batch, unless an earlier attempt has already added it."""
         self.schema = self.schema or rows.schema
         if not self.has(name):
+            before = self.batches()
             publish(self.spark, self._folder(name), rows.write.parquet)
+            self._known_to_writer = sorted([*before, name])
 
     def read(self, *names: str) -> DataFrame:
         """The named batches, or all of them."""
@@ -69,54 +77,88 @@ class UniqueTable(BatchTable):
 
 
 class KeyedTable:
-    """A table with one current row per key, changed by labeled upserts.
+    """A table whose rows are replaced key by key, in labeled upserts. The key starts with a number.
 
-    An upsert writes only the changed rows, and readers keep each key's newest. After ``MAX_CHANGE_SETS``
-    upserts the whole table is written afresh, which bounds what a reader opens. Batches before the
-    newest whole one are no longer read.
+    An upsert writes only the changed rows, sorted by key, and readers keep each key's newest. Beyond
+    ``MAX_CHANGE_SETS`` it also absorbs the newest earlier writes, but none much larger than those after
+    it. So a large table is rewritten only once the changes amount to half of it, and ``retired`` rows are
+    then left out. Absorbed batches are no longer read.
     """
 
     MAX_CHANGE_SETS = 15
+    MAX_LISTED_KEYS = 256
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self.versions, self.key = BatchTable(spark, path), list(key)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], retired: str = "false"):
+        self.versions, self.key, self.retired = BatchTable(spark, path), list(key), retired
 
     def labels(self) -> list[str]:
         """The labels of the upserts so far, oldest first."""
         return [unquote(name.split("-", 2)[2]) for name in self.versions.batches()]
 
+    @staticmethod
+    def _first_write(name: str) -> int:
+        """The number of the earliest write that a batch holds."""
+        number, kind, _ = name.split("-", 2)
+        return int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since")))
+
     def _live_versions(self) -> list[str]:
-        names = self.versions.batches()
-        whole = [place for place, name in enumerate(names) if name.split("-")[1] == "whole"]
-        return names[whole[-1] :] if whole else []
+        names, live = self.versions.batches(), []
+        before = len(names)
+        while before:
+            live.insert(0, names[before - 1])
+            before = self._first_write(live[0])
+        return live
 
     def _newest(self, versions: list[DataFrame], among: Lookup | None = None) -> DataFrame:
         numbered = (rows.selectExpr("*", f"{place} AS version") for place, rows in enumerate(versions))
         stacked = reduce(DataFrame.unionByName, numbered)
         if among:
-            stacked = stacked.join(among.hinted(), among.rows.columns, "left_semi")
+            stacked = stacked.where(self._page_filter(among)).join(among.hinted(), among.rows.columns, "left_semi")
         if len(versions) > 1:
             stacked = stacked.selectExpr("*", f"max(version) {over(self.key)} AS newest").where("version = newest")
         return stacked.select(*versions[0].columns)
 
+    def _page_filter(self, among: Lookup) -> str:
+        """A condition with which Parquet skips the pages that hold none of the keys: their list, or their range."""
+        number = self.key[0]
+        if among.count <= self.MAX_LISTED_KEYS:
+            return " OR ".join(f"{number} = {literal(row[number])}" for row in among.rows.collect()) or "false"
+        low, high = among.rows.selectExpr(f"min({number})", f"max({number})").first()
+        return f"{number} >= {low} AND {number} <= {high}"
+
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that agree with one of its rows in its key columns."""
         versions = [self.versions.read(name) for name in self._live_versions()]
         return self._newest(versions, None if among is None else Lookup(among.distinct()))
 
+    def with_superseded(self) -> DataFrame:
+        """The current rows and some that they replaced. It is a plain scan, so filters reach the files."""
+        return self.versions.read(*self._live_versions())
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest upsert, with those of any writes that it absorbed."""
+        return self.versions.read(self.versions.batches()[-1])
+
+    def _worth_absorbing(self, live: list[str]) -> list[str]:
+        sizes = run_together(self.versions.spark, [self.versions.read(name).count for name in live])
+        first = len(live) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
     def upsert(self, label: str, changed: DataFrame) -> None:
         """Insert or replace rows. The rows and the record of the label appear in one step."""
         live = self._live_versions()
-        if live and len(live) <= self.MAX_CHANGE_SETS:
-            self._write("changes", label, changed)
+        if len(live) <= self.MAX_CHANGE_SETS:
+            self._write("changes" if live else "whole", label, changed)
+            return
+        absorbed = self._worth_absorbing(live)
+        earlier = [self.versions.read(name) for name in absorbed]
+        if absorbed == live:
+            self._write("whole", label, self._newest([self._newest(earlier).where(f"NOT ({self.retired})"), changed]))
         else:
-            self.replace(label, self._newest([*map(self.versions.read, live), changed]))
-
-    def replace(self, label: str, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._write("whole", label, rows)
+            self._write(f"since{self._first_write(absorbed[0])}", label, self._newest([*earlier, changed]))
 
     def _write(self, kind: str, label: str, rows: DataFrame) -> None:
-        names = self.versions.batches()
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        self.versions.append(f"{number:010d}-{kind}-{quote(label, safe='')}", rows)
+        name = f"{len(self.versions.batches()):010d}-{kind}-{quote(label, safe='')}"
+        self.versions.append(name, rows.sortWithinPartitions(self.key[0]))

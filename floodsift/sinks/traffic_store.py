@@ -1,13 +1,16 @@
-"""The stored traffic records, their alerts, and the requests that were turned away."""
+"""The service's lasting store: traffic records, alerts, status changes, and what was turned away."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.functions.sql import named
-from floodsift.operators.alerts import raise_alerts
+from floodsift.operators.alerts import current_alerts, raise_alerts, rejected_updates
 from floodsift.operators.slices import with_new_ids
 from floodsift.schemas import ALERT_COLUMNS, RECORD_COLUMNS, TABLE_SCHEMAS
 from floodsift.session import run_together
+from floodsift.sinks.alert_book import REJECTION_SCHEMA
 from floodsift.sinks.batch_table import BatchTable, UniqueTable
+from floodsift.sources.storage import exists
+from floodsift.sources.tables import read_table, table_path
 
 # What a record was made from: a request's id, or a flow's first packet. It tells a repeat from news.
 ORIGIN = ("origin_no", "origin", "created_at")
@@ -18,9 +21,12 @@ _RECORD_SCHEMA = (
 )
 _QUARANTINE_SCHEMA = "request_id BIGINT, reason STRING, body STRING"
 
+# The system that a store's history came from may go on using ids, so the store's own begin well above.
+_ID_GAP = 1 << 40
+
 
 class TrafficStore:
-    """The tables ``records``, ``alerts`` and ``quarantine`` under one folder.
+    """The tables ``records``, ``alerts``, ``alert_updates``, ``quarantine`` and ``rejected_updates`` in one folder.
 
     Offering the same rows again stores nothing twice. Alerts are derived from the written records,
     batch for batch, so those that a stop left out are made up for by the next call. An alert has the
@@ -32,6 +38,19 @@ class TrafficStore:
         self.records = UniqueTable(spark, f"{folder}/records", ORIGIN, _RECORD_SCHEMA)
         self.alerts = BatchTable(spark, f"{folder}/alerts", TABLE_SCHEMAS["alerts"])
         self.quarantine = UniqueTable(spark, f"{folder}/quarantine", ["request_id"], _QUARANTINE_SCHEMA)
+        self.updates = UniqueTable(spark, f"{folder}/alert_updates", ["update_id"], TABLE_SCHEMAS["alert_updates"])
+        self.rejected_updates = UniqueTable(spark, f"{folder}/rejected_updates", ["update_id"], REJECTION_SCHEMA)
+
+    def open_with(self, records: DataFrame, alerts: DataFrame) -> None:
+        """Start from a history of records and alerts, which keep their ids, unless the store holds records."""
+        if self.records.batches():
+            return
+        last_id = records.select("id").union(alerts.select("id")).selectExpr("greatest(max(id), 0)").first()[0]
+        name = f"{0:010d}_{last_id + _ID_GAP}_0_-1"
+        # The alerts go first, or a stop in between would have new ones raised for the old records.
+        self.alerts.append(name, alerts)
+        history = records.selectExpr("*", "bigint(NULL) AS origin_no", "'history' AS origin")
+        self.records.append(name, history.withColumn("packet_count", history["packet_count"].cast("bigint")))
 
     def _next_batch(self) -> tuple[int, int]:
         """The next batch's number and the greatest id before it. Both are part of a batch's name."""
@@ -39,7 +58,7 @@ class TrafficStore:
         if not batches:
             return 0, 0
         number, id_before = map(int, batches[-1].split("_")[:2])
-        return number + 1, self.records.read(batches[-1]).selectExpr(f"coalesce(max(id), {id_before})").first()[0]
+        return number + 1, self.records.read(batches[-1]).selectExpr(f"greatest(max(id), {id_before})").first()[0]
 
     def add_records(self, records: DataFrame) -> None:
         """Store the records that are new, under fresh ids, and raise their alerts."""
@@ -63,7 +82,30 @@ class TrafficStore:
         accepted = outcomes.where("reason IS NULL").selectExpr("*", "request_id AS origin_no", "'request' AS origin")
         run_together(self.spark, [lambda: self.add_records(accepted), lambda: self.add_rejections(outcomes)])
 
+    def add_updates(self, updates: DataFrame) -> None:
+        """Keep each status change once: for its alert if it can be applied, else for good among the rejected."""
+        self.rejected_updates.add(rejected_updates(self.alerts.read(), updates))
+        self.updates.add(updates.distinct().join(self.rejected_updates.read(), "update_id", "left_anti"))
+
+    def current_alerts(self) -> DataFrame:
+        """Every stored alert with its current status."""
+        return current_alerts(self.alerts.read(), self.updates.read())
+
     def records_with_alert_counts(self) -> DataFrame:
         """Every stored record with the number of alerts stored for it."""
         counts = self.alerts.read().groupBy("id").agg(*named(alert_count="count(*)"))
         return self.records.read().join(counts, "id", "left").fillna({"alert_count": 0})
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is a :class:`TrafficStore`, and not a data folder with a history of its own."""
+    return exists(spark, f"{folder}/records") and not exists(spark, table_path(folder, "traffic_records"))
+
+
+def read_service_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``traffic_records``, ``alerts`` or ``alert_updates``, from a data folder or from a store."""
+    if not is_store(spark, folder):
+        return read_table(spark, folder, table)
+    store = TrafficStore(spark, folder)
+    stored = {"traffic_records": store.records, "alerts": store.alerts, "alert_updates": store.updates}[table]
+    return stored.read().drop("origin_no", "origin")

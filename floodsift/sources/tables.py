@@ -32,9 +32,12 @@ def read_files(spark: SparkSession, path: str, table: str, file_format: str = "p
     return _declared(spark.read, table, file_format).load(path)
 
 
-def stream_files(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """The stream of such files as they appear anywhere under a folder."""
-    return _declared(spark.readStream, table, file_format).load(folder)
+def stream_files(
+    spark: SparkSession, folder: str, table: str, file_format: str = "parquet", max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The stream of such files as they appear anywhere under a folder. A backlog is taken oldest file first."""
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return _declared(spark.readStream, table, file_format).options(**limit).load(folder)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

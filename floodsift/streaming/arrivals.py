@@ -1,16 +1,21 @@
 """The clock of a packet stream, and how many packets came too far behind it.
 
 A row without ``seq`` is a heartbeat. It is no packet and only moves the clock, which lets a sensor
-on a quiet link close its sessions and windows. A heartbeat at ``END_OF_STREAM`` closes them all.
+on a quiet link close its sessions and windows. In a replay, one at ``END_OF_STREAM`` closes them all.
 """
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from floodsift.functions.times import micros
 from floodsift.sources.storage import exists, list_names, publish, read_document, write_document
-from floodsift.streaming.runtime import batch_name
+from floodsift.streaming.runtime import batch_name, for_each_batch
+
+log = logging.getLogger(__name__)
 
 DEFAULT_WAIT_SECONDS = 15 * 60
 END_OF_STREAM = "TIMESTAMP '9999-01-01 00:00:00Z'"
@@ -25,6 +30,7 @@ class Arrivals:
     packets: int = 0
     late_packets: int = 0
     horizon_us: int = _BEFORE_ALL_TIME_US
+    undated_packets: int = 0
 
 
 class ArrivalLog:
@@ -56,10 +62,32 @@ class ArrivalLog:
                 f"{before.packets} + count(seq)",
                 f"{before.late_packets} + count(if(unix_micros(ts) < {before.horizon_us}, seq, NULL))",
                 f"greatest({before.horizon_us}, unix_micros(max(ts)) - {self.wait_us})",
+                f"{before.undated_packets} + count(if(ts IS NULL, seq, NULL))",
             ).first()
         )
+        late, undated = totals.late_packets - before.late_packets, totals.undated_packets - before.undated_packets
+        if late or undated:
+            log.warning("Batch %d: %d packets came too late and %d have no credible time", batch_id, late, undated)
         publish(
             self.spark,
             self._batch_folder(batch_id),
             lambda staging: write_document(self.spark, f"{staging}/arrivals.json", asdict(totals)),
         )
+
+
+def start_arrival_log(packets: DataFrame, output: str, wait_seconds: float, interval_seconds: float) -> StreamingQuery:
+    """Count a stream's packets, and the late ones, beside a watermarked query that reads it too."""
+    arrivals, times = ArrivalLog(packets.sparkSession, output, wait_seconds), packets.select("seq", "ts")
+    return for_each_batch(times, f"{output}/checkpoints/arrivals", arrivals.record, interval_seconds)
+
+
+def waiting(packets: DataFrame, wait_seconds: float) -> DataFrame:
+    """Normalized packets under a watermark. A heartbeat gets no protocol, so it joins no real session."""
+    marked = packets.withColumn("protocol", F.expr("nvl2(seq, protocol, NULL)"))
+    return marked.withWatermark("ts", f"{micros(wait_seconds)} microseconds")
+
+
+def with_credible_times(stream: DataFrame, wait_seconds: float) -> DataFrame:
+    """Clear any ``ts`` more than the wait ahead of the present. It would make every later packet late, for good."""
+    latest = f"timestamp_micros(unix_micros(current_timestamp()) + {micros(wait_seconds)})"
+    return stream.withColumn("ts", F.expr(f"if(ts <= {latest}, ts, NULL)"))

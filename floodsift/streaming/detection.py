@@ -3,24 +3,32 @@
 ``session_window`` cannot serve here. The features need the gaps between packets in arrival order,
 and a late packet can unite two sessions whose packets arrived interleaved, so an aggregate would have
 to hold every packet of a flood in one state row. Open sessions are kept as summaries in a table instead.
+A batch rewrites only the conversations that have new packets or a session that it closes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from floodsift.functions.times import micros
-from floodsift.operators.conversations import HASHED_CONVERSATION
+from floodsift.operators.conversations import HASHED_CONVERSATION, by_conversation
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS, with_session_numbers
 from floodsift.operators.monitoring import Detector, as_live_records
 from floodsift.operators.packets import normalize_packets
 from floodsift.operators.slices import ROWS_SO_FAR, over
-from floodsift.operators.summaries import LONE_REPLY, PIECE_ORDER, burst_summaries, merge_summaries, oriented
+from floodsift.operators.summaries import (
+    LONE_REPLY,
+    PIECE_ORDER,
+    burst_summaries,
+    merge_summaries,
+    oriented,
+    with_sessions,
+)
 from floodsift.session import run_together
 from floodsift.sinks.audit_log import AuditLog
-from floodsift.sinks.batch_table import BatchTable
+from floodsift.sinks.batch_table import KeyedTable
 from floodsift.sinks.traffic_store import TrafficStore
 from floodsift.sources.storage import materialize
-from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog
+from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog, Arrivals
 from floodsift.streaming.runtime import batch_name, for_each_batch
 
 
@@ -59,19 +67,31 @@ class StreamMonitor:
     ):
         self.spark, self.detector, self.timeout_us = spark, detector, micros(timeout_seconds)
         self.arrivals = ArrivalLog(spark, output, wait_seconds)
-        self.sessions = BatchTable(spark, f"{output}/session_state")
+        self.sessions = KeyedTable(spark, f"{output}/session_state", HASHED_CONVERSATION, retired="is_closed")
         self.store, self.audit_log = TrafficStore(spark, output), AuditLog(spark, f"{output}/audit")
 
-    def _close_sessions(self, packets: DataFrame, batch_id: int) -> DataFrame:
-        self.arrivals.record(packets, batch_id)
+    def _open_sessions(self, packets: DataFrame, before: Arrivals, after: Arrivals) -> DataFrame:
+        """Those of the conversations that have new packets, or that the move of the horizon may close."""
+        first_due, last_due = before.horizon_us - self.timeout_us, after.horizon_us - self.timeout_us - 1
+        due = self.sessions.with_superseded().where(f"end_us >= {first_due} AND end_us <= {last_due} AND NOT is_closed")
+        touched = by_conversation(packets).select("conversation_hash").union(due.select("conversation_hash"))
+        return materialize(self.sessions.current(among=touched).where("NOT is_closed").drop("is_closed"))
+
+    def _settled(self, packets: DataFrame, batch_id: int) -> DataFrame:
         before, after = self.arrivals.after(batch_id - 1), self.arrivals.after(batch_id)
         in_time = packets.where(f"seq IS NOT NULL AND unix_micros(ts) >= {before.horizon_us}")
-        pieces = burst_summaries(in_time, self.timeout_us)
+        still_open = self._open_sessions(in_time, before, after) if batch_id else None
+        pieces = burst_summaries(with_sessions(in_time, self.timeout_us, still_open))
         if batch_id:
-            still_open = self.sessions.read(batch_name(batch_id - 1)).where("NOT is_closed")
-            pieces = pieces.unionByName(still_open.drop("is_closed"))
-        self.sessions.append(batch_name(batch_id), settle_sessions(pieces, self.timeout_us, after.horizon_us))
-        return oriented(self.sessions.read(batch_name(batch_id)).where("is_closed"))
+            pieces = pieces.unionByName(still_open)
+        return settle_sessions(pieces, self.timeout_us, after.horizon_us)
+
+    def _close_sessions(self, packets: DataFrame, batch_id: int) -> DataFrame:
+        self.arrivals.record(packets, batch_id)
+        if batch_name(batch_id) not in self.sessions.labels():
+            self.sessions.upsert(batch_name(batch_id), self._settled(packets, batch_id))
+        closed_now = f"is_closed AND end_us >= {self.arrivals.after(batch_id - 1).horizon_us - self.timeout_us}"
+        return oriented(self.sessions.last_written().where(closed_now))
 
     def handle(self, packets: DataFrame, batch_id: int) -> None:
         """Classify, store and log the sessions that this batch of normalized packets closes."""

@@ -13,7 +13,7 @@ from floodsift.operators.rates import DEFAULT_WINDOWS, SlidingWindows, window_me
 from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.sinks.batch_table import UniqueTable
 from floodsift.sinks.flow_table import FlowTable
-from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog
+from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, start_arrival_log, waiting
 from floodsift.streaming.runtime import append_to_table, batch_name, for_each_batch
 
 
@@ -47,19 +47,12 @@ def start_flow_features(
     return [for_each_batch(_without_heartbeats(packets), f"{output}/checkpoints/flows", merge, interval_seconds)]
 
 
-def _watermarked(packets: DataFrame, wait_seconds: float) -> DataFrame:
-    """Normalized packets under a watermark. A heartbeat gets no protocol, so it joins no real session."""
-    normalized = normalize_packets(packets).withColumn("protocol", F.expr("nvl2(seq, protocol, NULL)"))
-    return normalized.withWatermark("ts", f"{micros(wait_seconds)} microseconds")
-
-
 def _start_with_late_count(
     packets: DataFrame, results: DataFrame, output: str, table: str, wait_seconds: float, interval_seconds: float
 ) -> list[StreamingQuery]:
-    arrivals, times = ArrivalLog(packets.sparkSession, output, wait_seconds), packets.select("seq", "ts")
     return [
         append_to_table(results, f"{output}/checkpoints/{table}", f"{output}/{table}", interval_seconds),
-        for_each_batch(times, f"{output}/checkpoints/arrivals", arrivals.record, interval_seconds),
+        start_arrival_log(packets, output, wait_seconds, interval_seconds),
     ]
 
 
@@ -72,7 +65,7 @@ def start_flow_sessions(
 ) -> list[StreamingQuery]:
     """Append each session to the table ``sessions`` once no packet can extend it, and then forget it."""
     totals = (
-        by_conversation(_watermarked(packets, wait_seconds))
+        by_conversation(waiting(normalize_packets(packets), wait_seconds))
         .groupBy(*HASHED_CONVERSATION, F.session_window("ts", f"{micros(timeout_seconds)} microseconds"))
         .agg(*named(**PACKET_TOTALS))
     )
@@ -88,5 +81,5 @@ def start_window_metrics(
     interval_seconds: float = 0,
 ) -> list[StreamingQuery]:
     """Append each sliding window's rates, SYN ratio and source entropy to the table ``windows``."""
-    metrics = window_metrics(_watermarked(packets, wait_seconds), windows).drop("source_count")
+    metrics = window_metrics(waiting(normalize_packets(packets), wait_seconds), windows).drop("source_count")
     return _start_with_late_count(packets, metrics, output, "windows", wait_seconds, interval_seconds)

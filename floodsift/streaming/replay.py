@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from floodsift.errors import UnusableInput
 from floodsift.operators.slices import equal_ranges
 from floodsift.session import run_together
 from floodsift.sources.storage import exists, make_folder, publish, rename
@@ -18,6 +19,11 @@ DEFAULT_DELIVERIES = 3
 _ROWS_PER_SPLIT = 100_000
 
 
+def holds_a_replay(spark: SparkSession, folder: str) -> bool:
+    """Whether a replay has written to the folder."""
+    return exists(spark, f"{folder}/replay")
+
+
 class TableReplay:
     """A table cut into deliveries by its first column, which arrive in an inbox one at a time.
 
@@ -25,6 +31,8 @@ class TableReplay:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int):
+        if exists(spark, f"{folder}/checkpoints") and not holds_a_replay(spark, folder):
+            raise UnusableInput(f"{folder} belongs to a live stream, which a replay would end; choose another output.")
         self.spark, self.table, self.folder = spark, table, f"{folder}/replay/{table}"
         self.rows = read_table(spark, data_dir, table)
         self.conditions = equal_ranges(self.rows, self.rows.columns[0], deliveries)
@@ -50,10 +58,10 @@ class TableReplay:
 
 
 class PacketReplay(TableReplay):
-    """The packets in batches of rising ``seq``. The last batch also says that the stream has ended."""
+    """Packets or frames in their order of arrival. The last batch also says that the stream has ended."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, deliveries: int):
-        super().__init__(spark, data_dir, "packets", folder, deliveries)
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, deliveries: int, table: str = "packets"):
+        super().__init__(spark, data_dir, table, folder, deliveries)
 
     def _delivery(self, number: int) -> DataFrame:
         packets = super()._delivery(number)

@@ -1,8 +1,9 @@
 """Starting streaming queries in the two ways that the jobs need."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floodsift.session import core_count, is_local, session_settings
@@ -25,15 +26,19 @@ def for_each_batch(
     return _writer(stream, checkpoint, interval_seconds).foreachBatch(handle).start()
 
 
-def append_to_table(stream: DataFrame, checkpoint: str, path: str, interval_seconds: float) -> StreamingQuery:
-    """Append a watermarked aggregation's final rows to a Parquet table, exactly once.
+def stateful_settings(spark: SparkSession) -> AbstractContextManager:
+    """The settings under which a watermarked aggregation is started.
 
     Sessions are merged within each input task first, so a flood reaches its state partition as a few
     rows. Every state partition costs files in every batch, so one machine gets only one per core.
     """
-    spark = stream.sparkSession
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
-    with session_settings(spark, settings):
+    return session_settings(spark, settings)
+
+
+def append_to_table(stream: DataFrame, checkpoint: str, path: str, interval_seconds: float) -> StreamingQuery:
+    """Append a watermarked aggregation's final rows to a Parquet table, exactly once."""
+    with stateful_settings(stream.sparkSession):
         return _writer(stream, checkpoint, interval_seconds).format("parquet").start(path)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from floodsift.functions.sql import named, one_of
 from floodsift.operators.alerts import ACTIVE_STATUSES, winning_updates
 from floodsift.operators.dashboard import SUMMARY_COLUMNS, TRAFFIC_COUNTS, add_up_counts
-from floodsift.operators.requests import post_outcomes, sample_outcomes
-from floodsift.operators.scoring import Trees
+from floodsift.operators.requests import storable_outcomes
+from floodsift.operators.scoring import Classifier
 from floodsift.sinks.alert_book import AlertBook
 from floodsift.sinks.batch_table import BatchTable, KeyedTable
 from floodsift.sinks.traffic_store import TrafficStore
@@ -18,7 +18,7 @@ DASHBOARD_REFRESH_SECONDS = 10
 
 
 def start_request_ingest(
-    requests: DataFrame, tree: Trees, output: str, interval_seconds: float = 0
+    requests: DataFrame, model: Classifier, output: str, interval_seconds: float = 0
 ) -> list[StreamingQuery]:
     """Store posted and sample flows in ``records``, with their ``alerts`` and a ``quarantine``.
 
@@ -27,8 +27,7 @@ def start_request_ingest(
     store = TrafficStore(requests.sparkSession, output)
 
     def ingest(batch: DataFrame, _batch_id: int) -> None:
-        outcomes = sample_outcomes(batch, tree).unionByName(post_outcomes(batch).drop("missing_fields"))
-        store.add_request_outcomes(materialize(outcomes))
+        store.add_request_outcomes(materialize(storable_outcomes(batch, model)))
 
     return [for_each_batch(requests, f"{output}/checkpoints/requests", ingest, interval_seconds)]
 

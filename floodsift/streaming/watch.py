@@ -1,21 +1,34 @@
-"""The streaming jobs, started on folders into which Parquet or JSON-lines files arrive."""
+"""The streaming jobs, started on folders into which Parquet or JSON-lines files arrive.
 
-from pyspark.sql import SparkSession
+A backlog is worked off in batches of ``max_batch_bytes``, oldest file first, so packet files must be
+written in their order of arrival.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from floodsift.errors import UnusableInput
+from floodsift.learning.deployment import load_classifier, load_detector
+from floodsift.learning.windows import WindowModel
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
-from floodsift.operators.monitoring import Detector
 from floodsift.operators.rates import SlidingWindows
-from floodsift.operators.scoring import Trees
 from floodsift.operators.subnets import MonitoredNetworks
-from floodsift.sources.tables import read_files, read_model_nodes, stream_files
-from floodsift.streaming import detection, packets, service
-from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS
+from floodsift.sources.tables import read_files, stream_files
+from floodsift.streaming import detection, floods, packets, service
+from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, with_credible_times
+from floodsift.streaming.replay import holds_a_replay
 from floodsift.streaming.service import DASHBOARD_REFRESH_SECONDS
 
 Queries = list[StreamingQuery]
 
 DEFAULT_INTERVAL_SECONDS = 10
+DEFAULT_BATCH_BYTES = 8 << 30
+
+
+def _arriving(spark: SparkSession, folder: str, table: str, output: str, file_format: str, limit: int) -> DataFrame:
+    if holds_a_replay(spark, output):
+        raise UnusableInput(f"{output} holds a backfill, whose stream has ended; watch into another output.")
+    return stream_files(spark, folder, table, file_format, limit)
 
 
 def packet_ingest(
@@ -24,9 +37,10 @@ def packet_ingest(
     output: str,
     file_format: str = "parquet",
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Land arriving packets in a table exactly once."""
-    stream = stream_files(spark, packet_folder, "packets", file_format)
+    stream = _arriving(spark, packet_folder, "packets", output, file_format, max_batch_bytes)
     return packets.start_packet_ingest(stream, output, interval_seconds)
 
 
@@ -37,10 +51,11 @@ def flow_features(
     output: str,
     file_format: str = "parquet",
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Keep a table of flows and their features up to date."""
     monitored = MonitoredNetworks.from_settings(read_files(spark, subnet_path, "monitored_subnets"))
-    stream = stream_files(spark, packet_folder, "packets", file_format)
+    stream = _arriving(spark, packet_folder, "packets", output, file_format, max_batch_bytes)
     return packets.start_flow_features(stream, monitored, output, interval_seconds)
 
 
@@ -52,10 +67,12 @@ def flow_sessions(
     timeout_seconds: float = FLOW_TIMEOUT_SECONDS,
     wait_seconds: float = DEFAULT_WAIT_SECONDS,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Append each flow to a table once it has fallen idle."""
-    stream = stream_files(spark, packet_folder, "packets", file_format)
-    return packets.start_flow_sessions(stream, output, timeout_seconds, wait_seconds, interval_seconds)
+    stream = _arriving(spark, packet_folder, "packets", output, file_format, max_batch_bytes)
+    dated = with_credible_times(stream, wait_seconds)
+    return packets.start_flow_sessions(dated, output, timeout_seconds, wait_seconds, interval_seconds)
 
 
 def window_metrics(
@@ -67,10 +84,30 @@ def window_metrics(
     slide_seconds: float = 5,
     wait_seconds: float = DEFAULT_WAIT_SECONDS,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Append the rates, SYN ratio and source entropy of each finished window to a table."""
-    stream, windows = stream_files(spark, packet_folder, "packets", file_format), SlidingWindows(seconds, slide_seconds)
-    return packets.start_window_metrics(stream, output, windows, wait_seconds, interval_seconds)
+    stream = _arriving(spark, packet_folder, "packets", output, file_format, max_batch_bytes)
+    dated, windows = with_credible_times(stream, wait_seconds), SlidingWindows(seconds, slide_seconds)
+    return packets.start_window_metrics(dated, output, windows, wait_seconds, interval_seconds)
+
+
+def flood_alerts(
+    spark: SparkSession,
+    frame_folder: str,
+    model_path: str,
+    output: str,
+    file_format: str = "parquet",
+    wait_seconds: float = DEFAULT_WAIT_SECONDS,
+    loaded_packets_per_s: float = floods.LOADED_PACKETS_PER_S,
+    interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
+) -> Queries:
+    """Type and grade each target's finished windows with a saved window model, and alert on the grave ones."""
+    model = WindowModel.load(spark, model_path)
+    stream = _arriving(spark, frame_folder, "capture_frames", output, file_format, max_batch_bytes)
+    dated = with_credible_times(stream, wait_seconds)
+    return floods.start_flood_alerts(dated, model, output, wait_seconds, loaded_packets_per_s, interval_seconds)
 
 
 def detect_and_alert(
@@ -83,11 +120,13 @@ def detect_and_alert(
     timeout_seconds: float = FLOW_TIMEOUT_SECONDS,
     wait_seconds: float = DEFAULT_WAIT_SECONDS,
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Classify each flow that falls idle, and write its record, its audit line and any alert."""
-    detector = Detector.load(read_model_nodes(spark, model_path), read_files(spark, subnet_path, "monitored_subnets"))
-    stream = stream_files(spark, packet_folder, "packets", file_format)
-    return detection.start_detection(stream, detector, output, timeout_seconds, wait_seconds, interval_seconds)
+    detector = load_detector(spark, model_path, subnet_path)
+    stream = _arriving(spark, packet_folder, "packets", output, file_format, max_batch_bytes)
+    dated = with_credible_times(stream, wait_seconds)
+    return detection.start_detection(dated, detector, output, timeout_seconds, wait_seconds, interval_seconds)
 
 
 def request_ingest(
@@ -97,11 +136,12 @@ def request_ingest(
     output: str,
     file_format: str = "parquet",
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Store arriving posted and sample flows, with their alerts and a quarantine."""
-    tree = Trees.deployed_tree(read_model_nodes(spark, model_path))
-    stream = stream_files(spark, request_folder, "api_requests", file_format)
-    return service.start_request_ingest(stream, tree, output, interval_seconds)
+    model = load_classifier(spark, model_path)
+    stream = _arriving(spark, request_folder, "api_requests", output, file_format, max_batch_bytes)
+    return service.start_request_ingest(stream, model, output, interval_seconds)
 
 
 def alert_status(
@@ -111,9 +151,10 @@ def alert_status(
     output: str,
     file_format: str = "parquet",
     interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Keep a copy of the stored alerts current from arriving status changes."""
-    updates = stream_files(spark, update_folder, "alert_updates", file_format)
+    updates = _arriving(spark, update_folder, "alert_updates", output, file_format, max_batch_bytes)
     return service.start_alert_status(read_files(spark, alert_path, "alerts"), updates, output, interval_seconds)
 
 
@@ -125,10 +166,11 @@ def dashboard_summary(
     output: str,
     file_format: str = "parquet",
     interval_seconds: float = DASHBOARD_REFRESH_SECONDS,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> Queries:
     """Publish the dashboard's five counts as records, alerts and status changes arrive."""
     folders = {"traffic_records": record_folder, "alerts": alert_folder, "alert_updates": update_folder}
-    streams = (stream_files(spark, folder, table, file_format) for table, folder in folders.items())
+    streams = (_arriving(spark, path, name, output, file_format, max_batch_bytes) for name, path in folders.items())
     return service.start_dashboard_summary(*streams, output, interval_seconds)
 
 

@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def typical() -> str:
     """Two hours of realistic traffic and 2,000 labeled flows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

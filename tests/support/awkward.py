@@ -328,8 +328,25 @@ def random_tree(rng: random.Random, tree_no: int, depth: int, spine_only: bool =
     return nodes
 
 
+def _attack_periods() -> list[dict]:
+    spans = [
+        ("10.0.0.20", 100, 900, "SYN Flood"),
+        ("10.0.0.20", 100, 900, "SYN Flood"),
+        ("10.0.0.20", 850, 1_300, "UDP Flood"),
+        ("0.0.0.0", 2_000, 2_061, "ICMP Flood"),
+        ("2.2.2.2", -(10**8), 10**8, "HTTP Flood"),
+        ("7.7.7.7", 500, 500, "UDP Flood"),
+        ("7.7.7.7", 530, 510, "UDP Flood"),
+        ("nowhere", 0, 9_000, "UDP Flood"),
+    ]
+    return [
+        {"period_id": number, "target_ip": target, "started_at": at(start), "ended_at": at(end), "attack_type": kind}
+        for number, (target, start, end, kind) in enumerate(spans)
+    ]
+
+
 def write_awkward_tables(folder: Path) -> str:
-    """Write all twelve tables."""
+    """Write all thirteen tables."""
     rng = random.Random(7)
     records = _traffic_records(rng)
     return write_tables(
@@ -344,6 +361,7 @@ def write_awkward_tables(folder: Path) -> str:
         traffic_records=records,
         alerts=_alerts(rng, records),
         alert_updates=_alert_updates(rng),
+        attack_periods=_attack_periods(),
         monitored_subnets=[{"setting_id": number, "subnet_list": text} for number, text in enumerate(SUBNET_LISTS)],
         model_nodes=[
             node for tree_no, depth in enumerate([5, 0, 3, 4, 2]) for node in random_tree(rng, tree_no, depth)

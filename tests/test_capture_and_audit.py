@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from floodsift.plans import monitoring
+from floodsift.plans.flows import decode_frames
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURE_NAMES, MODEL_FEATURES
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain_dataset import finite_values
@@ -128,3 +129,8 @@ def test_live_feature_drift(spark, data_dir):
             | {"live_mean": statistics.fmean(live), "train_mean": statistics.fmean(train)}
         )
     assert_rows(monitoring.live_feature_drift(spark, data_dir), expected)
+
+
+def test_decoding_reports_the_skipped_frames(spark, awkward, caplog):
+    decode_frames(spark, awkward)
+    assert "Skipping {packets_skipped} of {packets_captured} frames".format(**expected_counts(awkward)) in caplog.text

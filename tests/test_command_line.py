@@ -1,16 +1,20 @@
 """The command line, run in this process against the tests' session."""
 
 import json
+import os
 import shutil
+import time
 
 import pytest
 
 from floodsift import cli
-from floodsift.plans import dashboard_sql
+from floodsift.plans import alerts_sql, dashboard_sql
+from floodsift.sinks.alert_book import AlertBook
 from floodsift.sinks.traffic_store import TrafficStore
+from floodsift.streaming.arrivals import ArrivalLog
 from floodsift.streaming.service import LiveSummary
 from tests.support.compare import assert_rows, rows_of, run_sql
-from tests.support.tables import packet
+from tests.support.tables import at, packet, read_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +65,52 @@ def test_watching_a_folder_until_a_heartbeat_closes_the_flow(spark, awkward, tmp
         assert [row["packet_count"] for row in rows_of(TrafficStore(spark, str(output)).records.read())] == stored
 
 
+@pytest.mark.parametrize(("job", "table"), [("detect_and_alert", "records"), ("flow_sessions", "sessions")])
+def test_a_packet_from_the_far_future_does_not_stop_the_clock(spark, awkward, tmp_path, caplog, job, table):
+    inbox, output, ends = tmp_path / "inbox", tmp_path / "output", (("1.1.1.1", 1), ("2.2.2.2", 2))
+    settings = [f"{awkward}/{name}.parquet" for name in ("model_nodes", "monitored_subnets") if table == "records"]
+    files = [packet(1, 0, *ends), packet(2, 10**10, *ends)], [packet(3, 1, *ends), {"ts": at(2000)}]
+    for number, rows in enumerate(files):
+        write_json_lines(inbox / f"{number}.json", rows)
+        os.utime(inbox / f"{number}.json", (0, time.time() - 10 + number))
+    watch(job, inbox, *settings, output, "--file-format", "json", "--max-batch-bytes", 1)
+    assert [row.packet_count for row in spark.read.parquet(f"{output}/{table}").collect()] == [2]
+    assert ArrivalLog(spark, str(output)).after(0).packets == 2 and "1 have no credible time" in caplog.text
+
+
+def test_a_backfill_and_a_watch_never_share_an_output(tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    write_json_lines(inbox / "packets.json", [packet(1, 0, ("1.1.1.1", 1), ("2.2.2.2", 2))])
+    backfill = ["run", "stream_packet_ingest", str(inbox), "--batches", "1", "--output"]
+    live = ["watch", "packet_ingest", "--once", "--interval-seconds", "0", "--file-format", "json", str(inbox)]
+    for name, commands in {"holds a backfill": (backfill, live), "belongs to a live stream": (live, backfill)}.items():
+        assert [cli.main([*command, str(tmp_path / name[:5])]) for command in commands] == [0, 1]
+        assert name in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "written", "key"),
+    [("packet_ingest", "packets", "packets", "seq"), ("request_ingest", "api_requests", "records", "origin_no")],
+)
+def test_copies_in_a_later_batch_are_stored_once(spark, awkward, tmp_path, job, table, written, key):
+    inbox, model = tmp_path / "inbox", [f"{awkward}/model_nodes.parquet"] * (table == "api_requests")
+    rows = read_rows(awkward, table)
+    for name, delivered in {"first": rows[::2], "second": rows}.items():
+        write_tables(inbox / name, **{table: delivered})
+        watch(job, inbox, *model, tmp_path / "output")
+    stored = spark.read.parquet(f"{tmp_path}/output/{written}")
+    assert stored.select("batch").distinct().count() == 2 and stored.select(key).distinct().count() == stored.count()
+
+
+def test_older_updates_in_a_later_batch_change_nothing(spark, awkward, tmp_path):
+    updates = sorted(read_rows(awkward, "alert_updates"), key=lambda row: row["requested_at"])
+    for name, delivered in {"newer": updates[len(updates) // 2 :], "older": updates[: len(updates) // 2 + 9]}.items():
+        write_tables(tmp_path / "inbox" / name, alert_updates=delivered)
+        watch("alert_status", f"{awkward}/alerts.parquet", tmp_path / "inbox", tmp_path / "output")
+    expected = run_sql(awkward, alerts_sql.CURRENT_STATUSES)
+    assert_rows(AlertBook(spark, f"{tmp_path}/output").alerts.current().select(*expected[0]), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "inputs", "written"),
     [

@@ -12,7 +12,9 @@ from tests.support.compare import rows_of
 FIXED_ROWS = {
     "live_capture_run": 1,
     "live_feature_drift": 20,
+    "backtest_detectors": 2,
     "dashboard_summary": 1,
+    "ingest_to_dashboard": 1,
     "stream_dashboard_summary": 1,
     "traffic_breakdowns": 6,
     "threat_heatmap": 168,
@@ -23,9 +25,14 @@ FIXED_ROWS = {
     "forest_importance": 20,
 }
 NEED_ROWS = {
-    "preprocess_raw_dataset", "preprocess_report", "stratified_split", "fit_preprocessor", "apply_preprocessor"
+    "preprocess_raw_dataset",
+    "preprocess_report",
+    "stratified_split",
+    "fit_preprocessor",
+    "apply_preprocessor",
+    "stream_flood_alerts",
 }
-NUMBERING = {"weekday", "hour_of_day", "importance_rank"}
+NUMBERING = {"weekday", "hour_of_day", "importance_rank", "position"}
 
 
 @pytest.fixture(scope="module")

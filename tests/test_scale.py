@@ -5,13 +5,17 @@ import statistics
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floodsift.operators.joins import Lookup
 from floodsift.operators.order_statistics import medians
 from floodsift.operators.slices import slice_by_number, with_new_ids, with_running_totals
-from floodsift.operators.summaries import flow_statistics, slice_summaries
+from floodsift.operators.summaries import burst_summaries, flow_statistics, slice_summaries, with_sessions
+from floodsift.operators.threats import load_changes, risk_tiers
 from floodsift.plans import alerts, dashboard, flows, flows_sql, monitoring, rates, requests, threats
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, TCP_FLAGS
+from floodsift.session import session_settings, split_count
+from floodsift.sinks import batch_table
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.tables import local_table
 from tests.support.compare import assert_rows, rows_of, run_sql
@@ -70,9 +74,10 @@ def test_a_packet_that_is_a_third_of_the_table(spark, awkward, tmp_path, first_s
     ]
     settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
     data_dir = write_tables(tmp_path, packets=distinct + [distinct[0], distinct[11]] * 200, **settings)
+    copies = slice_by_number(flows.normalize_packets(spark, data_dir), "seq").groupBy("slice", "seq").count()
+    assert max(row["count"] for row in copies.collect()) < 20
     if first_seq == 0:
-        slices = slice_by_number(flows.normalize_packets(spark, data_dir), "seq").groupBy("slice").count()
-        assert max(row["count"] for row in slices.collect()) < 40
+        assert max(row[1] for row in copies.groupBy("slice").sum("count").collect()) < 40
     assert_rows(flows.packet_gaps(spark, data_dir), run_sql(data_dir, flows_sql.PACKET_GAPS))
     assert_rows(flows.late_packets(spark, data_dir), run_sql(data_dir, flows_sql.LATE_PACKETS))
     features = [only(flow, *FLOW_KEY, *MODEL_FEATURES) for flow in analyzed(data_dir, packets_of(data_dir))]
@@ -121,11 +126,47 @@ def test_unique_table_recognizes_a_much_later_redelivery(spark, tmp_path):
     assert sorted(row["id"] for row in rows_of(table.read())) == [*range(-5, 9), 20]
 
 
-def test_keyed_table_writes_only_changes_until_it_compacts(spark, tmp_path, monkeypatch):
+def test_keyed_table_is_rewritten_only_once_the_changes_are_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SETS", 2)
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    for step, ids in enumerate([range(10), [1], [1, 10], [2], [3]]):
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], retired="id = 99"), {}
+    for step, ids in enumerate([range(100), [1], [1, 100], [2], [3], range(60), [4], [5]]):
         table.upsert(f"step/{step}-", local_table(spark, [(number, step) for number in ids], "id BIGINT, step INT"))
-    assert table.labels() == [f"step/{step}-" for step in range(5)]
-    assert [table.versions.read(name).count() for name in table.versions.batches()] == [10, 1, 2, 11, 1]
-    assert dict(table.current().collect()) == dict.fromkeys(range(10), 0) | {1: 2, 10: 2, 2: 3, 3: 4}
+        expected |= dict.fromkeys(ids, step)
+        assert dict(table.current().where("id != 99").collect()) | {99: 0} == expected
+    assert table.labels() == [f"step/{step}-" for step in range(8)]
+    assert [table.versions.read(name).count() for name in table.versions.batches()] == [100, 1, 2, 3, 1, 60, 100, 1]
+
+
+def test_a_lookup_of_few_keys_reads_little_and_a_writer_lists_once(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert("all", spark.range(1_000_000, numPartitions=1).selectExpr("xxhash64(id) AS key", "id"))
+    monkeypatch.setattr(batch_table, "list_names", None)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.current(among=spark.range(3).selectExpr("xxhash64(id) AS key"))
+        assert sorted(row.id for row in found.collect()) == [0, 1, 2]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_risk_tiers_spread_one_attack_at_microsecond_times(spark, as_if_large):
+    records = spark.range(90_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 'hot', string(id)) AS destination_ip",
+        "timestamp_micros(if(id % 3 = 0, id * 1000, id * 9999991)) AS created_at",
+        *("1 AS packet_count", "'DDoS' AS prediction", "1D AS confidence"),
+    )
+    tasks = load_changes(records, 60_000_000).groupBy(F.expr("pmod(hash(destination_ip, slice), 8)")).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert max(sizes) < 2 * statistics.median(sizes)
+    assert risk_tiers(records).where("target_packets = if(id % 3 = 0, least(id / 3 + 1, 20000), 1)").count() == 90_000
+
+
+def test_late_packets_of_an_open_flood_make_no_pieces(spark):
+    packets = spark.range(50_000).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(if(id < 1000, id, if(id % 2 = 0, 1000, 300))) AS ts",
+        *("'1.1.1.1' AS src_ip", "'2.2.2.2' AS dst_ip", "1 AS src_port", "2 AS dst_port", "'TCP' AS protocol"),
+        *("60 AS length", "40 AS header_length", "0 AS tcp_window", *(f"false AS {flag}" for flag in TCP_FLAGS)),
+    )
+    sessioned = with_sessions(packets.where("seq >= 1000"), 120_000_000, slice_summaries(packets.where("seq < 1000")))
+    assert burst_summaries(sessioned).count() <= split_count(spark)

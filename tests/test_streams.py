@@ -1,5 +1,7 @@
 """Streaming jobs give their batch results, however the stream is cut and wherever it is stopped."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -101,7 +103,20 @@ def test_late_packet_unites_sessions_that_arrived_interleaved(spark, awkward, tm
     assert_sessions_stored(spark, result, data_dir, tmp_path)
 
 
-@pytest.mark.parametrize("job", [streams.stream_flow_sessions, streams.stream_detect_and_alert])
+def test_a_small_batch_rewrites_no_idle_session(spark, awkward, tmp_path):
+    idle = [packet(seq, 0, ("1.1.1.1", seq), ("2.2.2.2", 2)) for seq in range(500)]
+    busy = [packet(seq, 5, ("1.1.1.1", 7), ("2.2.2.2", 2)) for seq in (5_000, 9_000)]
+    settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
+    data_dir = write_tables(tmp_path / "data", packets=idle + busy, **settings)
+    assert_sessions_stored(spark, streams.stream_detect_and_alert(spark, data_dir, str(tmp_path)), data_dir, tmp_path)
+    state = BatchTable(spark, f"{tmp_path}/session_state")
+    assert [state.read(name).count() for name in state.batches()] == [500, 1, 500]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_flow_sessions, streams.stream_detect_and_alert, partial(streams.stream_window_metrics, seconds=5)],
+)
 @pytest.mark.parametrize(("wait_seconds", "late"), [(60, 2), (None, 0)])
 def test_packets_beyond_the_wait_are_reported(spark, awkward, tmp_path, job, wait_seconds, late):
     packets = [packet(seq, at, ("1.1.1.1", 1), ("2.2.2.2", 2)) for seq, at in enumerate([0, 9000, 9001, 9002, 1, 2])]
