@@ -19,6 +19,7 @@ from floodsift.llm.arrays import KeyIndex, bounds_of, from_lists, mix, owners, r
 from floodsift.llm.documents import map_slabs, require, settle, texts, where_text
 from floodsift.llm.words import Words, slabs
 from floodsift.operators.joins import Lookup, use_all_cores
+from floodsift.operators.sampling import DEFAULT_SEED, random_draw
 from floodsift.shipping import ship_package
 from floodsift.sources.storage import read_document, write_document
 
@@ -95,7 +96,10 @@ class ToxicityModel:
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     require_columns(labels, ("doc_id", "toxic"), "label columns")
     known = labels.selectExpr("bigint(doc_id)", "int(toxic) != 0 AS toxic").dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    per_id = settle(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # Thinning first keeps the one task that merges the lowest draws from getting max_rows from every other.
+    draw = random_draw(["doc_id"], DEFAULT_SEED, "toxicity")
+    chosen = per_id.where(f"{draw} * {per_id.count()} < {2 * max_rows}").orderBy(F.expr(draw)).limit(max_rows)
     sample = settle(use_all_cores(texts(docs)).join(Lookup(chosen).hinted(), "doc_id"))
     first_copies = sample.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     return sample.join(Lookup(first_copies).hinted(), "doc_id")

@@ -34,7 +34,8 @@ def test_a_passage_whose_seeds_all_belong_to_earlier_fragments(spark):
 def test_removal_from_long_periodic_and_odd_texts(spark):
     rng = random.Random(16)
     long, first, second = prose(rng, 100_000), prose(rng, 60), prose(rng, 60)
-    listed = [long, f"{first} {second}", f"New: {second}; more {first.upper()}!", f"{long}.", "ha " * 3_000, "ha " * 900]
+    listed = [long, f"{first} {second}", f"New: {second}; more {first.upper()}!", f"{long}."]
+    listed += ["ha " * 3_000, "ha " * 900]
     rows, texts = with_odd_rows(dict(enumerate(listed)))
     cleaned = {doc_id: row["text"] for doc_id, row in by_id(remove_repeated_passages(table(spark, rows))).items()}
     assert cleaned == texts | {2: "New: ; more !", 3: ".", 5: " "}

@@ -14,7 +14,8 @@ def brute_force(texts: dict[int, str], window: int) -> dict[int, dict]:
     seen, rows = set(), {}
     for doc_id in sorted(texts):
         content = texts[doc_id].encode()
-        windows, removed = [content[at : at + window] for at in range(len(content) - window + 1)], bytearray(len(content))
+        windows = [content[at : at + window] for at in range(len(content) - window + 1)]
+        removed = bytearray(len(content))
         for at, string in enumerate(windows):
             if string in seen:
                 removed[at : at + window] = b"\1" * window

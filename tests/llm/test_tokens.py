@@ -78,7 +78,8 @@ def test_the_jobs_agree_and_leave_little_padding(spark, typical):
     expected = {doc["doc_id"]: len(encode(doc["text"])) for doc in docs}
     counts = {row.doc_id: (row.n_tokens, row.over_limit) for row in jobs.token_counts(spark, typical).collect()}
     assert counts == {doc_id: (count, count > 512) for doc_id, count in expected.items()}
-    tokens, sequences = jobs.packing_layout(spark, typical).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    layout = jobs.packing_layout(spark, typical)
+    tokens, sequences = layout.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert tokens == sum(expected.values()) + len(docs) > 0.98 * 2048 * sequences
 
 
