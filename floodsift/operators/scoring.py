@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from floodsift.errors import UnusableInput, require_columns
 from floodsift.functions.numbers import finite_or
-from floodsift.functions.sql import constant_array, let
+from floodsift.functions.sql import constant_array, literal, named
 from floodsift.schemas import MODEL_FEATURES
 
 # A model travels to every executor, at about 50 bytes a node.
 MAX_MODEL_NODES = 4_000_000
 
-# A tree within these bounds enters the plan as constant arrays and is walked inside the JVM.
-MAX_INLINE_NODES = 4_000
+# A tree within these bounds becomes nested conditions, in a method short enough for the JVM to compile.
+MAX_INLINE_NODES = 200
 MAX_INLINE_DEPTH = 32
 
 MODEL_INPUTS = tuple(finite_or(name, 0.0) for name in MODEL_FEATURES)
@@ -129,24 +129,24 @@ def _leaf_outcomes(tree: Trees) -> dict[str, np.ndarray]:
     }
 
 
-def _looked_up_leaf(tree: Trees) -> Column:
-    """One step down per level of the tree. A leaf leads to itself, so rows that arrive early stay there."""
+def _with_inlined_leaf(rows: DataFrame, tree: Trees) -> DataFrame:
+    """The generator keeps Spark from copying the whole tree into a later filter on the verdict."""
 
-    def at(node: str, values: np.ndarray, element_type: str) -> str:
-        return f"{constant_array(values.tolist(), element_type)}[{node}]"
+    def descend(node: int) -> str:
+        if not tree.feature_no[node]:
+            return str(node)
+        at_most = f"input_{tree.feature_no[node]} <= {literal(tree.threshold[node])}"
+        return f"if({at_most}, {descend(tree.left[node])}, {descend(tree.right[node])})"
 
-    tested = f"inputs[{at('node', np.maximum(tree.feature_no - 1, 0), 'INT')}]"
-    left, right = (at("node", side, "INT") for side in (tree.left, tree.right))
-    step = f"if({tested} <= {at('node', tree.threshold, 'DOUBLE')}, {left}, {right})"
+    inputs = {f"input_{number}": value for number, value in enumerate(MODEL_INPUTS, 1)}
     outcomes = (
-        f"{at('reached', values, _LEAF_TYPES[name])} AS {name}" for name, values in _leaf_outcomes(tree).items()
+        f"{constant_array(values.tolist(), _LEAF_TYPES[name])}[reached] AS {name}"
+        for name, values in _leaf_outcomes(tree).items()
     )
-    return F.expr(
-        let(
-            f"struct({', '.join(outcomes)})",
-            inputs=f"array({', '.join(MODEL_INPUTS)})",
-            reached=f"aggregate(array_repeat(0, {tree.depth.max()}), {tree.roots[0]}, (node, level) -> {step})",
-        )
+    return (
+        rows.select("*", *named(**inputs))
+        .selectExpr(f"* EXCEPT ({', '.join(inputs)})", f"explode(array({descend(tree.roots[0])})) AS reached")
+        .selectExpr("* EXCEPT (reached)", f"struct({', '.join(outcomes)}) AS leaf")
     )
 
 
@@ -170,7 +170,8 @@ def score_with_tree(rows: DataFrame, tree: Trees) -> DataFrame:
     """
     require_columns(rows, MODEL_FEATURES, "model features")
     is_small = tree.node_id.size <= MAX_INLINE_NODES and tree.depth.max() <= MAX_INLINE_DEPTH
-    return rows.withColumn("leaf", _looked_up_leaf(tree) if is_small else _routed_leaf(tree)).selectExpr(
+    placed = _with_inlined_leaf(rows, tree) if is_small else rows.withColumn("leaf", _routed_leaf(tree))
+    return placed.selectExpr(
         "* EXCEPT (leaf)",
         "leaf.leaf_id",
         "leaf.label AS predicted_label",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from floodsift.functions.sql import literal, named, one_of
 from floodsift.operators.joins import Lookup
-from floodsift.operators.sketches import even_cuts
-from floodsift.session import split_count
+from floodsift.operators.sketches import even_cuts, frequent_values
+from floodsift.session import run_together, split_count
 from floodsift.sources.storage import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -47,6 +47,15 @@ def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
     return materialize(bucketed.selectExpr("* EXCEPT (bucket)", f"({stretch}) * {parts + 1} + {lane} AS slice"))
 
 
+def slice_hot_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Like :func:`slice_by_number`, but a key that a sketch shows to fit one slice stays whole, in slice 0."""
+    parts = split_count(rows.sparkSession)
+    find_hot = frequent_values(rows, key, share=1 / parts, error=0.5 / parts).collect
+    hot, sliced = run_together(rows.sparkSession, [find_hot, lambda: slice_by_number(rows, position)])
+    is_hot = one_of(key, [row.value for row in hot]) if hot else "false"
+    return sliced.withColumn("slice", F.expr(f"if({is_hot}, slice, 0)"))
+
+
 def slice_by_order(rows: DataFrame, *order: str) -> DataFrame:
     """Add a ``slice`` that rises with any sort order. The checkpoint pins the sampled range bounds."""
     ranged = rows.repartitionByRange(*map(F.expr, order))

@@ -23,7 +23,7 @@ from floodsift.operators.conversations import (
 )
 from floodsift.operators.flows import FLOW_TIMES, stretch_of, with_session_numbers
 from floodsift.operators.joins import Lookup
-from floodsift.operators.slices import EARLIER_ROWS, over, slice_by_number
+from floodsift.operators.slices import EARLIER_ROWS, over, slice_by_number, slice_hot_keys
 
 # Two pieces tie on seq only if a packet was delivered twice; a loop's opening packet then goes first.
 PIECE_ORDER = "first_seq, last_seq, a_packets DESC, b_packets"
@@ -110,8 +110,8 @@ def summarize_pieces(keyed: DataFrame, piece: Sequence[str], within: Sequence[st
 
 
 def slice_summaries(packets: DataFrame) -> DataFrame:
-    """The summaries of normalized packets, about one per conversation and slice of the arrival order."""
-    return summarize_pieces(slice_by_number(by_conversation(packets), "seq"), ["slice"])
+    """The summaries of normalized packets, one per conversation, or for a hot one per slice of the arrival order."""
+    return summarize_pieces(slice_hot_keys(by_conversation(packets), "conversation_hash", "seq"), ["slice"])
 
 
 def burst_summaries(sessioned: DataFrame) -> DataFrame:

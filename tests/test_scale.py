@@ -65,6 +65,13 @@ def test_a_million_packet_flood_is_cut_into_small_pieces(spark):
     assert flow["fwd_gap_scatter"] == pytest.approx(statistics.pvariance(gaps) * len(gaps), rel=1e-12)
 
 
+def test_only_hot_flows_are_sliced(spark, typical):
+    pieces = slice_summaries(flows.normalize_packets(spark, typical).where("src_ip != dst_ip"))
+    per_flow = pieces.groupBy("conversation_hash").agg(F.count("*"), F.expr("sum(a_packets + b_packets)")).collect()
+    least_hot = sum(packets for *_, packets in per_flow) / (2 * split_count(spark))
+    assert min(packets for _, count, packets in per_flow if count > 1) >= least_hot
+
+
 @pytest.mark.parametrize("first_seq", [0, 2**62])
 def test_a_packet_that_is_a_third_of_the_table(spark, awkward, tmp_path, first_seq):
     loop, peer = ("10.0.0.20", 80), ("2.2.2.2", 2)
