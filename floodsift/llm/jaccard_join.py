@@ -4,10 +4,13 @@ Copies are folded into one representative, and :mod:`floodsift.llm.chosen_paths`
 leaves. A leaf is searched by brute force, in tiles of bounded size however large it is: first on short
 sketches, and then exactly, on the texts of just those members that have a likely partner. A pair belongs
 to the largest leaf that holds both, so it is verified and counted once without ever being a row.
+
+Counting links takes work in proportion to their number. Finding only the classes does not: once most
+of a large leaf is known to be one class, just its other members need to be compared with it.
 """
 
 import math
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ LEAF_SIZE = 256
 
 _BLOCK_SHINGLES = 400_000
 _SKETCH_DEVIATIONS = 5
+_DRAW = "xxhash64(leaf, doc_id)"
 _TILE = ["leaf", "low", "high"]
 _PARTNER = ["other_doc_id", "similarity"]
 _PLACED = "leaf BIGINT, low INT, high INT, block INT, doc_id BIGINT, copies BIGINT, larger_leaves ARRAY<BIGINT>"
@@ -49,20 +53,36 @@ def _sets(rows: DataFrame, width: int, seed: int) -> DataFrame:
     return settle(map_slabs(use_all_cores(rows), describe, schema))
 
 
-def _tiles(members: DataFrame, sets: DataFrame, leaf_size: int) -> DataFrame:
-    """Deal each leaf's members into blocks, and copy each member to the tiles that pair its block with any."""
-    blocks = f"int(least(members, ceil(greatest(members / {leaf_size}, volume / {_BLOCK_SHINGLES}))))"
-    ranked = f"sort_array(collect_set(struct(members, leaf, {blocks} AS blocks)), false)"
+def _dealt(members: DataFrame, block: str, reach: str, leaf: str = "leaf") -> DataFrame:
+    """Members of leaves, each in a ``block`` that is to meet all the leaf's blocks below ``reach``."""
+    return members.select("doc_id", "members", *named(leaf=leaf, block=f"int({block})", reach=f"int({reach})"))
+
+
+def _apart_from_main_class(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Deal each leaf so that every pair meets, except those within its largest class."""
+    classed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    sizes = classed.groupBy("leaf", "class_id").count()
+    largest = sizes.groupBy("leaf").agg(*named(main="max(struct(count, class_id))"))
+    mixed = Lookup(largest).join(classed, ["leaf"], "doc_id").where("main.count < members")
+    others = "ceil(blocks * (members - main.count) / members)"
+    return _dealt(
+        mixed,
+        block=f"if(class_id = main.class_id, {others} + pmod({_DRAW}, blocks), pmod({_DRAW}, {others}))",
+        reach=f"{others} + if(class_id = main.class_id, 0, blocks)",
+    )
+
+
+def _tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """Copy each member to the tiles that pair its block with another, along with its larger leaves."""
     return (
-        members.groupBy("doc_id")
-        .agg(*named(leaves=ranked))
+        dealt.groupBy("doc_id")
+        .agg(*named(leaves="sort_array(collect_set(struct(members, leaf, block, reach)), false)"))
         .join(sets.select("doc_id", "copies", "sketch"), "doc_id")
         .selectExpr("*", "posexplode(leaves) AS (rank, own)")
-        .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), own.blocks))"))
-        .selectExpr("*", "explode(sequence(0, own.blocks - 1)) AS other")
+        .selectExpr("*", "explode(sequence(0, own.reach - 1)) AS other")
         .select(
-            *named(leaf="own.leaf", low="least(block, other)", high="greatest(block, other)"),
-            *("block", "doc_id", "copies", F.expr("slice(leaves.leaf, 1, rank) AS larger_leaves"), "sketch"),
+            *named(leaf="own.leaf", low="least(own.block, other)", high="greatest(own.block, other)"),
+            *("own.block", "doc_id", "copies", F.expr("slice(leaves.leaf, 1, rank) AS larger_leaves"), "sketch"),
         )
     )
 
@@ -108,6 +128,17 @@ def _verify(tile: pa.Table, width: int, threshold: float) -> tuple:
     return doc_ids, linked @ tile["copies"].to_numpy(), _roots(linked, doc_ids), listed
 
 
+def _forest(links: DataFrame) -> DataFrame:
+    return settle(links.where("n_links > 0").selectExpr("doc_id AS tail", "root AS head").distinct())
+
+
+def _classes(forest: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of the representatives that have a link."""
+    components = connected_components(forest, finish_locally=False)
+    names = Lookup(components.groupBy("component").agg(*named(class_id="min(member)")))
+    return names.join(components, ["component"], "member").selectExpr("member AS doc_id", "class_id")
+
+
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
 
@@ -138,13 +169,25 @@ class JaccardJoin:
             .fillna({"copies": 1})
         )
         self._membership = folded.select("doc_id", "representative_id", "copies")
-
-        sets = folded.where("doc_id = representative_id")
-        tiles = _tiles(leaves(sets, threshold, target_recall, leaf_size, seed), sets, leaf_size)
-        likely = settle(map_groups([tiles], _TILE, partial(_screen, threshold=threshold), _PLACED))
-        needed_texts = rows.join(Lookup(likely.select("doc_id").distinct()).hinted(), "doc_id")
-        verify = partial(_verify, width=shingle_words, threshold=threshold)
-        self._links = map_groups([likely.join(needed_texts, "doc_id")], _TILE, verify, _LINKS)
+        self._rows, self._sets = rows, folded.where("doc_id = representative_id")
+        self._screen = partial(_screen, threshold=threshold)
+        self._verify = partial(_verify, width=shingle_words, threshold=threshold)
+        blocks = F.expr(f"least(members, ceil(greatest(members / {leaf_size}, volume / {_BLOCK_SHINGLES})))")
+        self._leaves = leaves(self._sets, threshold, target_recall, leaf_size, seed).withColumn("blocks", blocks)
+
+    def _links(self, dealt: DataFrame) -> DataFrame:
+        likely = settle(map_groups([_tiles(dealt, self._sets)], _TILE, self._screen, _PLACED))
+        needed_texts = self._rows.join(Lookup(likely.select("doc_id").distinct()).hinted(), "doc_id")
+        return map_groups([likely.join(needed_texts, "doc_id")], _TILE, self._verify, _LINKS)
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        return self._links(_dealt(self._leaves, block=f"pmod({_DRAW}, blocks)", reach="blocks"))
+
+    def _with_copies(self, classes: DataFrame) -> DataFrame:
+        by_representative = Lookup(classes.withColumnRenamed("doc_id", "representative_id"))
+        joined = by_representative.join(self._membership, ["representative_id"], "doc_id", "left")
+        return joined.withColumn("class_id", F.coalesce("class_id", "representative_id"))
 
     def membership(self) -> DataFrame:
         """``doc_id`` and ``representative_id``, the smallest id among the documents with the same words."""
@@ -152,27 +195,28 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """``doc_id, other_doc_id, similarity`` for linked representatives, each pair once with the smaller id first."""
-        return self._links.selectExpr("doc_id", "inline(partners)")
+        return self._all_links.selectExpr("doc_id", "inline(partners)")
+
+    def classes_with_link_counts(self) -> DataFrame:
+        """The rows of :meth:`classes` with ``n_links``, the number of similar documents, copies included."""
+        links = settle(self._all_links.drop("partners"))
+        counts = links.groupBy("doc_id").agg(*named(n_links="sum(n_links)"))
+        counted = self._with_copies(_classes(_forest(links)).join(counts, "doc_id"))
+        return counted.selectExpr("doc_id", "class_id", "coalesce(n_links, 0) + copies - 1 AS n_links")
 
     def classes(self) -> DataFrame:
-        """One row per document: ``doc_id``, ``class_id`` and ``n_links``, which counts copies too.
+        """One row per document: ``doc_id`` and ``class_id``, the smallest id that any chain of links leads to.
 
-        A class is what links connect, directly or not, and is named by its smallest id.
+        Each block is first searched alone. The leaves of different runs deal their blocks differently,
+        so that is enough to connect nearly all of a large class.
         """
-        links = settle(self._links.where("n_links > 0").drop("partners"))
-        forest = settle(links.selectExpr("doc_id AS tail", "root AS head").distinct())
-        components = connected_components(forest, finish_locally=False)
-        names = Lookup(components.groupBy("component").agg(*named(class_id="min(member)")))
-        counts = links.groupBy(F.col("doc_id").alias("member")).agg(*named(n_links="sum(n_links)"))
-        linked = names.join(components, ["component"], "member").join(counts, "member")
-        return (
-            Lookup(linked.selectExpr("member AS representative_id", "class_id", "n_links"))
-            .join(self._membership, ["representative_id"], "doc_id", "left")
-            .select(
-                "doc_id",
-                *named(class_id="coalesce(class_id, representative_id)", n_links="coalesce(n_links, 0) + copies - 1"),
-            )
-        )
+        alone = _dealt(self._leaves, block="0", reach="1", leaf=f"xxhash64(leaf, pmod({_DRAW}, blocks))")
+        forest = _forest(self._links(alone))
+        classes = _classes(forest)
+        doubtful = settle(_apart_from_main_class(self._leaves.where("blocks > 1").distinct(), classes))
+        if not doubtful.isEmpty():
+            classes = _classes(forest.union(_forest(self._links(doubtful))))
+        return self._with_copies(classes).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -44,7 +44,7 @@ def near_duplicate_classes(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Give every document its class of near duplicates and the number of documents that it is similar to."""
-    return JaccardJoin(read(spark, data_dir, "documents"), threshold, shingle_words).classes()
+    return JaccardJoin(read(spark, data_dir, "documents"), threshold, shingle_words).classes_with_link_counts()
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:

@@ -33,7 +33,7 @@ def test_chains_copies_long_texts_and_odd_rows(spark):
     rows, texts = with_odd_rows(dict(enumerate(rng.sample(listed, len(listed)))))
 
     join = JaccardJoin(table(spark, rows))
-    assert_rows(join.classes(), brute_force_classes(texts))
+    assert_rows(join.classes_with_link_counts(), brute_force_classes(texts))
     representatives = {row.representative_id: texts[row.representative_id] for row in join.membership().collect()}
     links = brute_force_links(representatives)
     assert sorted(join.pairs().collect()) == [(*pair, similarity) for pair, similarity in links.items()]
@@ -42,9 +42,11 @@ def test_chains_copies_long_texts_and_odd_rows(spark):
 def test_a_hot_class_is_tiled_and_a_hot_passage_is_split(spark, as_if_large):
     rng = random.Random(4)
     original, passage = prose(rng, 120), prose(rng, 50)
-    listed = [edited(rng, original, rng.randint(1, 2)) for _ in range(90)]
+    listed = [edited(rng, original, rng.randint(1, 3)) for _ in range(90)]
     texts = dict(enumerate(listed + [f"{passage} {prose(rng, 60)}" for _ in range(180)]))
-    assert_rows(JaccardJoin(table(spark, texts), leaf_size=24).classes(), brute_force_classes(texts))
+    join, expected = JaccardJoin(table(spark, texts), leaf_size=12), brute_force_classes(texts)
+    assert_rows(join.classes_with_link_counts(), expected)
+    assert dict(join.classes().collect()) == {row["doc_id"]: row["class_id"] for row in expected}
 
 
 def test_recall_at_the_very_threshold(spark):
@@ -62,4 +64,4 @@ def test_deeper_runs_prove_less_recall():
 
 
 def test_no_rows(spark):
-    assert not JaccardJoin(table(spark, [])).classes().collect()
+    assert not JaccardJoin(table(spark, [])).classes_with_link_counts().collect()
