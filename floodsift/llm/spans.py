@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodsift.functions.sql import named
-from floodsift.llm.documents import settle
-from floodsift.operators.joins import Lookup
 
 
 def _maximal_spans(ranges: DataFrame) -> DataFrame:
@@ -26,11 +24,10 @@ def cut_ranges(rows: DataFrame, column: str, ranges: DataFrame) -> DataFrame:
 
     Ranges count from 0, in the characters of a string column or the bytes of a binary one.
     """
-    spans = Lookup(settle(_maximal_spans(ranges)), stored=True)
     gaps = f"""zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length({column}))),
         (since, until) -> string(substring({column}, since + 1, until - since)))"""
     return (
-        rows.join(spans.hinted(), "doc_id", "left")
+        rows.join(_maximal_spans(ranges), "doc_id", "left")
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .withColumn("kept", F.expr(f"array_join({gaps}, '')").cast(rows.schema[column].dataType))
     )
