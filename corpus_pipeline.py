@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds ``labels`` and
 ``benchmark``. All but the last return the rows that they keep, unchanged and with all their columns,
-whatever those are named. A null text is treated as empty, and no rows in give no rows out. The first
-stage judges every row alone; the others leave out rows without an id and keep one row for each id.
+whatever those are named. Texts of any length are read whole, a null text is treated as empty, and no
+rows in give no rows out. The first stage judges every row alone. The others leave out rows without an
+id and keep one row for each id, with a warning; among equal documents the smallest id wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
