@@ -86,7 +86,8 @@ def find_benchmark_items(
     Case and punctuation are ignored. An item is present if a part of the text is at most
     ``max_edit_share`` of its words away; the nearest and then first such part is given, in characters.
     Null and empty texts hold nothing. Items with under ``min_item_words`` words, null ones included,
-    would be no evidence of a leak and match nothing. A repeated item counts once.
+    would be no evidence of a leak and match nothing. A repeated item counts once; repeated rows are each answered.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(0 <= max_edit_share < 1 and min_item_words > 0, "max_edit_share must be below 1, min_item_words above 0.")
     require_columns(items, ("item_id", "text"), "benchmark columns")

@@ -1,6 +1,6 @@
 """How the operators read a table of documents.
 
-* A null text is an empty text, and a table without rows gives a result without rows.
+* A null text is an empty text, no text is ever shortened, and a table without rows gives a result without rows.
 * Only ``doc_id`` and ``text`` are read. Other columns may hold nulls and have any name.
 * Operators that judge each text by itself answer every row, whatever its id.
 * Operators that relate documents or cut them up need an id to name one document. They read

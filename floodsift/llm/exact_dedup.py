@@ -42,6 +42,7 @@ def exact_duplicates(
 
     Of equal texts the one with the ``smallest`` or ``largest`` id is kept, so there are no ties. Null
     and empty texts are equal. Rows are read as by ``one_per_id``: a repeated row counts once.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(keep in _KEEPERS, f"keep must be one of {', '.join(_KEEPERS)}.")
     digests = dict(digests or {})

@@ -146,6 +146,7 @@ class JaccardJoin:
     found with a chance of at least ``target_recall``; more similar pairs are surer still. A text of fewer
     words than a shingle links only to its copies, and null, empty and blank texts are copies of each
     other. Rows are read as by ``one_per_id``, so a repeated row does not link to itself.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def __init__(

@@ -120,6 +120,7 @@ def score_documents(
     ``doc_id``, does not mark; with 0 steps they are used as given. ``base_score`` is that of an add-one word
     unigram model of the same ``train_tokens``, which has seen ``n_known`` of the document's tokens. Equal texts
     score alike, up to rounding. Rows are read as by ``one_per_id``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = use_all_cores(texts(one_per_id(docs))).withColumn("held_out", is_held_out)

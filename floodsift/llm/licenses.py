@@ -92,6 +92,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None) -> DataFr
     words must reach ``min_coverage`` too. Of overlapping matches the best aligned wins, then the best covered,
     then the first by name. Null and empty texts hold nothing, and repeated rows are each answered.
     Templates with a null or with fewer than three words match nothing.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     templates = common_templates(docs.sparkSession) if templates is None else templates
     require_columns(templates, ("license", "kind", "min_coverage", "text"), "template columns")

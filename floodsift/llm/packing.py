@@ -74,6 +74,7 @@ def pack_documents(
     ``start`` counts its tokens before the piece. ``ids`` holds little-endian 32-bit numbers; without
     ``with_ids`` only the layout is shuffled and returned. Equally long pieces go by id and start, and
     the layout depends on the documents and the seed alone. Rows are read as by ``one_per_id``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(sequence_length > 0 and group_bytes > 0, "sequence_length and group_bytes must be positive.")
     rows = texts(one_per_id(docs))

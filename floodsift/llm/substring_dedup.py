@@ -185,6 +185,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     The columns are ``doc_id, start, end, source_doc_id, source_start, source_end`` (characters),
     ``n_words`` and ``identity``. Case and punctuation are ignored, and passages may overlap. Null, empty
     and short texts have none. Rows are read as by ``one_per_id``, so a repeated row does not repeat itself.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = texts(one_per_id(docs))
     exchange = KeyExchange(rows, "text", "doc_id")

@@ -160,6 +160,7 @@ def remove_repeated_bytes(
     A byte goes if it lies in a string of ``window_bytes`` that also occurs in the input text of a document
     with a smaller id, so there are no ties and a text never removes from itself. A span may end inside a
     character. Null texts are empty, and short ones stay whole. Rows are read as by ``one_per_id``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(window_bytes > 1 and shard_bytes > 0, "window_bytes must be at least 2 and shard_bytes positive.")
     rows = contents(one_per_id(docs))

@@ -89,6 +89,7 @@ def count_tokens(
 
     The count is what the tokenizer gives for the whole text without begin and end tokens; a null or
     empty text has none. The tokenizer's split pattern must not look back. Rows are read as by ``one_per_id``.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(0 < overlap_chars <= chunk_chars, "overlap_chars must be positive and at most chunk_chars.")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)

@@ -172,7 +172,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     """For every row, repeated or without id too: ``doc_id``, ``score`` from 0 to 1, and ``sentences``.
 
     ``sentences`` lists the ``start``, ``end`` (characters) and ``score`` of each sentence that reaches the
-    threshold. A null or empty text has none and gets the lowest score that the model gives.
+    threshold. A null or empty text has none and gets the lowest score that the model gives. Equal texts tie.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     verdicts = texts(docs).select("doc_id", model.verdict(F.col("text"), sentence_threshold).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
