@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from floodsift.errors import UnusableInput
 from floodsift.session import is_local
 
+_ABSURD_SIZE = 10**100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
@@ -30,9 +32,17 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply those. In a loop the number soon has
+    millions of digits and planning stalls, so an absurd estimate is shed by wrapping the stored rows anew.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() < _ABSURD_SIZE:
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -17,6 +17,7 @@ from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, TCP_FLAGS
 from floodsift.session import session_settings, split_count
 from floodsift.sinks import batch_table
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
+from floodsift.sources.storage import materialize
 from floodsift.sources.tables import local_table
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.plain_flows import analyzed, only, packets_of
@@ -99,6 +100,13 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert joined.where("found <=> if(key < 4000, -key, NULL)").count() == joined.count() == 90_000
 
 
+def test_a_long_loop_of_checkpointed_joins_does_not_stall_the_planner(spark):
+    rows = spark.range(1, numPartitions=1)
+    for _ in range(20):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows.collect() == [(0,)]
+
+
 def test_running_totals_cross_slices(spark):
     sliced = slice_by_number(spark.range(3000).selectExpr("id", "id % 3 = 0 AS key"), "id")
     totals = rows_of(with_running_totals(sliced, ["key"], "id", place="1"))
