@@ -47,6 +47,10 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(self.hinted(), list(keys), how)
+        return self.salted_join(rows, keys, spread_by, how)
+
+    def salted_join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+        """The join of a large table, whatever the size of this one."""
         salted = _SaltPlan(rows, keys)
         return (
             salted.apply(rows, f"pmod(xxhash64({spread_by}), salts)")
