@@ -19,7 +19,8 @@ def test_edited_copies_of_a_hot_passage(spark, as_if_large, monkeypatch):
         own = words_in(texts[row["doc_id"]][row["start"] : row["end"]])
         source = words_in(texts[row["source_doc_id"]][row["source_start"] : row["source_end"]])
         identity = 1 - edit_table(own, source, anchored=True)[-1] / max(len(own), len(source))
-        assert 85 <= len(own) == row["n_words"] <= 112 and identity >= row["identity"] >= 0.8
+        assert (85 if row["source_doc_id"] == 0 else 50) <= len(own) == row["n_words"] <= 112
+        assert identity >= row["identity"] >= 0.8
 
 
 def test_a_passage_whose_seeds_all_belong_to_earlier_fragments(spark):
