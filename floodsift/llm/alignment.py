@@ -76,8 +76,10 @@ def extension(first: Sequence, second: Sequence, at: tuple[int, int], step: int,
             if score > best_score:
                 best_score, best = score, (taken, taken + diagonal, edits)
             if best_score - score < _EDIT_COST * patience:
-                for target, reach in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
-                    following[target] = max(following.get(target, (0, 0)), (reach, matches))
+                skipping, staying = (taken + 1, matches), (taken, matches)
+                for target, point in (diagonal - 1, skipping), (diagonal, skipping), (diagonal + 1, staying):
+                    if target not in following or following[target] < point:
+                        following[target] = point
         front, edits = following, edits + 1
     return best
 

@@ -90,19 +90,35 @@ def _chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 def _extended(text: Sequence, source: Sequence, chain: list[Match], edits: int, patience: int) -> Passage:
     first, last = chain[0], chain[-1]
-    back = extension(text, source, (first.start, first.source_start), -1, patience)
-    on = extension(text, source, (last.end, last.source_end), 1, patience)
-    return Passage(
-        first.start - back[0], last.end + on[0], first.source_start - back[1], last.source_end + on[1],
-        edits + back[2] + on[2],
-    )
+    back, source_back, edits_before = extension(text, source, (first.start, first.source_start), -1, patience)
+    on, source_on, edits_after = extension(text, source, (last.end, last.source_end), 1, patience)
+    in_source = first.source_start - source_back, last.source_end + source_on
+    return Passage(first.start - back, last.end + on, *in_source, edits_before + edits + edits_after)
 
 
 def aligned_passages(
     text: Sequence, source: Sequence, matches: Sequence[Match], min_words: int, min_identity: float
 ) -> Iterator[Passage]:
-    """Align each chain through its gaps and past its ends. One that falls short is split at its worst gap."""
-    reported = bytearray(len(text))
+    """Align each chain through its gaps and past its ends. One that falls short is split at its worst gap.
+
+    A repetitive text has a chain on every diagonal. So where a better chain has already been extended
+    with edits, others are extended only as far as they match exactly.
+    """
+    tried, reported = bytearray(len(text)), bytearray(len(text))
+
+    def passage_of(chain: list[Match], edits: int) -> Passage | None:
+        is_new = not all(tried[chain[0].start : chain[-1].end])
+        for patience in (_MAX_EDITS_IN_A_ROW, 0) if is_new else (0,):
+            passage = _extended(text, source, chain, edits, patience)
+            length = passage.end - passage.start
+            tried[passage.start : passage.end] = b"\1" * length
+            if length < min_words:
+                return None
+            if passage.identity >= min_identity:
+                reported[passage.start : passage.end] = b"\1" * length
+                return passage
+        return None
+
     for whole in _chains(sorted(matches)):
         gaps = [
             edit_distance(source[left.source_end : right.source_start], text[left.end : right.start])
@@ -114,13 +130,8 @@ def aligned_passages(
             if all(reported[chain[0].start : chain[-1].end]):
                 continue
             worst = max(gaps, default=0)
-            for patience in (_MAX_EDITS_IN_A_ROW, 0) if worst <= _MAX_EDITS_IN_A_ROW else ():
-                passage = _extended(text, source, chain, sum(gaps), patience)
-                if passage.end - passage.start >= min_words and passage.identity >= min_identity:
-                    reported[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
-                    yield passage
-                    break
-            else:
-                if gaps:
-                    cut = gaps.index(worst)
-                    pending += [(chain[cut + 1 :], gaps[cut + 1 :]), (chain[: cut + 1], gaps[:cut])]
+            if worst <= _MAX_EDITS_IN_A_ROW and (passage := passage_of(chain, sum(gaps))):
+                yield passage
+            elif gaps:
+                cut = gaps.index(worst)
+                pending += [(chain[cut + 1 :], gaps[cut + 1 :]), (chain[: cut + 1], gaps[:cut])]
