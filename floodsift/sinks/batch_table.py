@@ -96,17 +96,16 @@ class KeyedTable:
         return [unquote(name.split("-", 2)[2]) for name in self.versions.batches()]
 
     @staticmethod
-    def _first_write(name: str) -> int:
-        """The number of the earliest write that a batch holds."""
+    def _writes_in(name: str) -> range:
+        """The numbers of the writes that a batch holds."""
         number, kind, _ = name.split("-", 2)
-        return int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since")))
+        return range(int({"whole": 0, "changes": number}.get(kind, kind.removeprefix("since"))), int(number) + 1)
 
     def _live_versions(self) -> list[str]:
-        names, live = self.versions.batches(), []
-        before = len(names)
-        while before:
-            live.insert(0, names[before - 1])
-            before = self._first_write(live[0])
+        live = []
+        for name in reversed(self.versions.batches()):
+            if not live or self._writes_in(name).stop <= self._writes_in(live[0]).start:
+                live.insert(0, name)
         return live
 
     def _newest(self, versions: list[DataFrame], among: Lookup | None = None) -> DataFrame:
@@ -157,8 +156,9 @@ class KeyedTable:
         if absorbed == live:
             self._write("whole", label, self._newest([self._newest(earlier).where(f"NOT ({self.retired})"), changed]))
         else:
-            self._write(f"since{self._first_write(absorbed[0])}", label, self._newest([*earlier, changed]))
+            self._write(f"since{self._writes_in(absorbed[0]).start}", label, self._newest([*earlier, changed]))
 
     def _write(self, kind: str, label: str, rows: DataFrame) -> None:
-        name = f"{len(self.versions.batches()):010d}-{kind}-{quote(label, safe='')}"
-        self.versions.append(name, rows.sortWithinPartitions(self.key[0]))
+        names = self.versions.batches()
+        number = self._writes_in(names[-1]).stop if names else 0
+        self.versions.append(f"{number:010d}-{kind}-{quote(label, safe='')}", rows.sortWithinPartitions(self.key[0]))

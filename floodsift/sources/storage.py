@@ -1,9 +1,10 @@
-"""Folders on the cluster's shared file system. Nothing here overwrites or removes a file."""
+"""Folders on the cluster's shared file system. Nothing here overwrites or removes a user's file."""
 
 import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,12 @@ from floodsift.session import is_local
 _ABSURD_SIZE = 10**100
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and that goes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="floodsift-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
     context = spark.sparkContext
@@ -20,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise UnusableInput("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="floodsift-")
+        folder = _local_scratch().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

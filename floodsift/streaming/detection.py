@@ -29,7 +29,7 @@ from floodsift.sinks.batch_table import KeyedTable
 from floodsift.sinks.traffic_store import TrafficStore
 from floodsift.sources.storage import materialize
 from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, ArrivalLog, Arrivals
-from floodsift.streaming.runtime import batch_name, for_each_batch
+from floodsift.streaming.runtime import batch_name, for_each_batch, reading_once
 
 
 def settle_sessions(pieces: DataFrame, timeout_us: int, horizon_us: int) -> DataFrame:
@@ -116,4 +116,4 @@ def start_detection(
     """Monitor a packet stream, writing ``records``, ``alerts`` and ``audit`` under ``output``."""
     monitor = StreamMonitor(packets.sparkSession, detector, output, timeout_seconds, wait_seconds)
     checkpoint = f"{output}/checkpoints/detection"
-    return [for_each_batch(normalize_packets(packets), checkpoint, monitor.handle, interval_seconds)]
+    return [for_each_batch(normalize_packets(packets), checkpoint, reading_once(monitor.handle), interval_seconds)]

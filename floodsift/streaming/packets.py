@@ -14,7 +14,7 @@ from floodsift.operators.subnets import MonitoredNetworks
 from floodsift.sinks.batch_table import UniqueTable
 from floodsift.sinks.flow_table import FlowTable
 from floodsift.streaming.arrivals import DEFAULT_WAIT_SECONDS, start_arrival_log, waiting
-from floodsift.streaming.runtime import append_to_table, batch_name, for_each_batch
+from floodsift.streaming.runtime import append_to_table, batch_name, for_each_batch, reading_once
 
 
 def _without_heartbeats(packets: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def start_flow_features(
     """Keep the table ``flows`` up to date with the running features of every flow."""
     table = FlowTable(packets.sparkSession, f"{output}/flows", monitored)
 
+    @reading_once
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_name(batch_id), batch)
 

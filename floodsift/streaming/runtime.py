@@ -26,6 +26,18 @@ def for_each_batch(
     return _writer(stream, checkpoint, interval_seconds).foreachBatch(handle).start()
 
 
+def reading_once(handle: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """Cache each batch for a handler that passes over it several times. A lost part is read again."""
+
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 def stateful_settings(spark: SparkSession) -> AbstractContextManager:
     """The settings under which a watermarked aggregation is started.
 

@@ -14,7 +14,7 @@ from floodsift.streaming import watch
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.faults import stop_once
 from tests.support.plain_flows import MICROSECOND, analyzed, packets_of
-from tests.support.tables import at, packet, write_tables
+from tests.support.tables import at, packet, read_rows, write_tables
 
 # The protocol, flags and length of each kind of flood's packets.
 FLOODS = {"SYN Flood": ("TCP", "syn", 60), "UDP Flood": ("UDP", "", 1200), "HTTP Flood": ("TCP", "psh ack", 400)}
@@ -89,6 +89,14 @@ def test_a_stopped_stream_of_frames_gives_the_batch_verdicts_and_alerts(spark, m
     assert_rows(streams.stream_flood_alerts(spark, unseen, **options), expected)
 
 
+def test_watching_frames_raises_alerts_for_the_closed_windows(spark, model, unseen, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", capture_frames=read_rows(unseen, "capture_frames"))
+    queries = watch.flood_alerts(spark, inbox, model, str(tmp_path), wait_seconds=300, interval_seconds=0)
+    watch.wait_for(spark, queries, once=True)
+    raised = spark.read.parquet(f"{tmp_path}/flood_alerts").select("flood_type", "status").distinct()
+    assert dict(raised.collect()) == dict.fromkeys(FLOODS, "NEW")
+
+
 def test_a_missing_model_and_too_short_a_capture_are_reported(spark, tmp_path):
     with pytest.raises(UnusableInput, match="no saved model"):
         watch.flood_alerts(spark, str(tmp_path), str(tmp_path / "model"), str(tmp_path / "output"))
