@@ -2,7 +2,9 @@ import random
 
 import pyarrow.parquet as pq
 
+from floodsift import cli
 from floodsift.llm import jobs
+from floodsift.llm.__main__ import JOBS
 from floodsift.llm.license_templates import TEMPLATE_SCHEMA, common_templates
 from floodsift.llm.licenses import scan_licenses
 from floodsift.sources.tables import local_table
@@ -55,6 +57,12 @@ def test_the_job_finds_what_a_plain_search_does(spark, typical):
     assert {(row.doc_id, row.license) for row in jobs.license_matches(spark, typical).collect()} == expected
 
 
+def test_the_command_line(spark, typical, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
+    assert cli.main(["run", "license_matches", typical, "--save", f"{tmp_path}/found"], JOBS, {}) == 0
+    assert spark.read.parquet(f"{tmp_path}/found").count() > 0 and len(JOBS) == 10
+
+
 def test_no_rows(spark):
     assert not scan_licenses(table(spark, [])).collect()
     no_templates = local_table(spark, [], TEMPLATE_SCHEMA)
