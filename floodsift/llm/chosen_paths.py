@@ -23,6 +23,7 @@ _MAX_DEPTH = 16
 _MAX_RUNS = 1_000
 _ALIKE_SHARE = 0.7
 _SKETCH_BITS = 64
+_SIZES = {"members": "count(*)", "volume": "sum(shingles)"}
 
 
 def _survival(agreement: float, threshold: float, depth: int) -> float:
@@ -69,7 +70,7 @@ def _descend(sets: DataFrame, runs: range, threshold: float, leaf_size: int, see
     for depth in range(_FIRST_DEPTH, _MAX_DEPTH + 1):
         placed = _split(paths, threshold).drop("samples")
         # A leaf is named after its members, so that the same leaf found by many runs is searched once.
-        totals = named(members="count(*)", volume="sum(shingles)", leaf="bit_xor(xxhash64(doc_id))")
+        totals = named(**_SIZES, leaf="bit_xor(xxhash64(doc_id))")
         buckets = Lookup(settle(placed.groupBy("path").agg(*totals).where("members > 1")), stored=True)
         members = settle(buckets.join(placed, ["path"], "doc_id"))
         crowded = _mean_similarity(members.where(f"members > {leaf_size} AND {depth} < {_MAX_DEPTH}"))
@@ -81,6 +82,18 @@ def _descend(sets: DataFrame, runs: range, threshold: float, leaf_size: int, see
         paths = sets.join(deeper.hinted(), "doc_id")
 
 
+def _united(members: DataFrame) -> DataFrame:
+    """Unite the leaves whose member of least hash is the same, and then those unions by another hash.
+
+    Every run finds most of a large group of near copies, and the union lets it be searched once for all.
+    """
+    for step in range(2):
+        names = Lookup(members.groupBy("leaf").agg(*named(name=f"min(xxhash64({step}, doc_id))")))
+        renamed = names.join(members, ["leaf"], "doc_id").selectExpr("doc_id", "shingles", "name AS leaf")
+        members = settle(renamed.distinct())
+    return Lookup(members.groupBy("leaf").agg(*named(**_SIZES))).join(members, ["leaf"], "doc_id")
+
+
 def leaves(sets: DataFrame, threshold: float, target_recall: float, leaf_size: int, seed: int) -> DataFrame:
     """One row per set and ``leaf`` that it ends in, with the leaf's count of ``members`` and ``volume`` of shingles.
 
@@ -95,4 +108,6 @@ def leaves(sets: DataFrame, threshold: float, target_recall: float, leaf_size: i
         levels = _descend(sets, range(len(depths), len(depths + planned)), threshold, leaf_size, seed)
         depths += [_FIRST_DEPTH + len(levels) - 1] * len(planned)
         found += levels
-    return reduce(DataFrame.unionByName, found).select("doc_id", "leaf", "members", "volume")
+    members, columns = reduce(DataFrame.unionByName, found), ["doc_id", "leaf", *_SIZES]
+    small, crowded = members.where(f"members <= {leaf_size}").select(columns), members.where(f"members > {leaf_size}")
+    return small if crowded.isEmpty() else small.union(_united(crowded).select(columns))
