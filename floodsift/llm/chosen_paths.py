@@ -72,7 +72,9 @@ def _descend(sets: DataFrame, runs: range, threshold: float, leaf_size: int, see
         # A leaf is named after its members, so that the same leaf found by many runs is searched once.
         totals = named(**_SIZES, leaf="bit_xor(xxhash64(doc_id))")
         buckets = Lookup(settle(placed.groupBy("path").agg(*totals).where("members > 1")), stored=True)
-        members = settle(buckets.join(placed, ["path"], "doc_id"))
+        # The first level has about as many buckets as the corpus has documents, so it is never broadcast.
+        join = buckets.salted_join if depth == _FIRST_DEPTH else buckets.join
+        members = settle(join(placed, ["path"], "doc_id"))
         crowded = _mean_similarity(members.where(f"members > {leaf_size} AND {depth} < {_MAX_DEPTH}"))
         to_split = Lookup(crowded.where(f"similarity < {_ALIKE_SHARE * threshold}").select("path"))
         if not to_split.count:
