@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: document labels teach a sentence scorer, which finds the sentences.
 
-A sentence's features are its words and their stems. Spark counts them over a bounded sample of
-labelled texts and keeps as cues those that lean most towards toxic. Only the uses of those cues are
-collected for the fit, and the model that scores every text is no larger than the list of cues.
+A sentence's features are its words and their stems. A stem is a word without a short ending, so inflected
+forms share one, while a much longer word that merely begins alike does not. Spark counts the features over
+a bounded sample of labelled texts and keeps as cues those that lean most towards toxic. Only the uses of
+those cues are collected for the fit, and the model that scores every text is no larger than the list of cues.
 """
 
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ MAX_CUES = 4_000
 MAX_CUE_USES = 20_000_000
 THRESHOLD = 0.5
 
-_STEM_CHARS = (4, 5, 7)
+_ENDING_CHARS = (1, 2, 3, 4)
 _MIN_LIFT = 3
 _SENTENCE_FIELDS = ("start", "end", "score")
 _VERDICT = "score DOUBLE, sentences ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -38,17 +39,20 @@ class _Sentences:
     """The sentences of some texts, and the features of their words."""
 
     def __init__(self, some_texts: pa.Array):
-        self.words = Words(some_texts, stem_chars=_STEM_CHARS)
+        self.words = Words(some_texts, ending_chars=_ENDING_CHARS)
         self.bounds = self.words.sentence_bounds()
         self.texts = self.words.text_of(self.bounds[:-1])
         self.features = np.concatenate([self.words.hashes, self.words.stem_hashes])
         self.feature_words = np.concatenate([np.arange(len(self.words.hashes)), self.words.stemmed])
 
     def uses(self, cues: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (sentence, cue) pairs, in order."""
+        """The (sentence, cue) pairs in order, once for each different word of the sentence that has the cue."""
         found, cue = cues.hits(self.features)
-        pairs = np.unique(owners(self.bounds, self.feature_words[found]) << 32 | cue)
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        word = self.feature_words[found]
+        sentence, spelling = owners(self.bounds, word), self.words.hashes[word]
+        order = np.lexsort([spelling, cue, sentence])
+        once = order[run_bounds(sentence[order], cue[order], spelling[order])[:-1]]
+        return sentence[once], cue[once]
 
 
 @dataclass(frozen=True)

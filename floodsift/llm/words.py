@@ -19,6 +19,7 @@ SLAB_BYTES = 1 << 20
 _SENTENCE_ENDS = ".!?\n。！？"
 _BETWEEN, _IN_WORD, _STOP = range(3)
 _BASE = 0x9E3779B97F4A7C15
+_MIN_STEM_CHARS = 3
 _BLOCK_CHARS = 1 << 16
 _BLOCK_END = re.compile("[ \n]")
 
@@ -45,7 +46,7 @@ def _powers(count: int) -> list[np.ndarray]:
 _BLOCK_POWERS = _powers(2 * _BLOCK_CHARS)
 
 
-def _scan(block: str, offset: int, kinds: np.ndarray, stem_chars: Sequence[int]) -> tuple[np.ndarray, ...]:
+def _scan(block: str, offset: int, kinds: np.ndarray, ending_chars: Sequence[int]) -> tuple[np.ndarray, ...]:
     """Words and stems get polynomial hashes: a difference of two running sums, divided by the first power."""
     chars = np.frombuffer(block.encode("utf-32-le"), "<u4").astype(np.int64)
     kind = kinds[chars]
@@ -57,9 +58,9 @@ def _scan(block: str, offset: int, kinds: np.ndarray, stem_chars: Sequence[int])
     def hashes(first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((sums[end] - sums[first]) * falling[first])
 
-    long_enough = [starts[ends - starts >= length] for length in stem_chars]
-    stem_starts = np.concatenate([starts[:0], *long_enough])
-    stem_ends = np.concatenate([starts[:0], *map(np.add, long_enough, stem_chars)])
+    long_enough = {length: ends - starts >= _MIN_STEM_CHARS + length for length in ending_chars}
+    stem_starts = np.concatenate([starts[:0], *(starts[words] for words in long_enough.values())])
+    stem_ends = np.concatenate([ends[:0], *(ends[words] - length for length, words in long_enough.items())])
     places = starts, ends, np.flatnonzero(kind == _STOP), stem_starts
     return hashes(starts, ends), ~hashes(stem_starts, stem_ends), *(place + offset for place in places)
 
@@ -76,15 +77,16 @@ class Words:
     """The lower-cased words of some texts, numbered end to end.
 
     ``hashes`` has 64 bits for each word, and ``bounds`` says which words belong to which text. For each
-    length in ``stem_chars``, ``stem_hashes`` has the start of every word that long; ``stemmed`` names the words.
+    length in ``ending_chars``, ``stem_hashes`` has every word without an ending that long, if three
+    characters are left; ``stemmed`` names the words.
     """
 
     def __init__(
-        self, texts: pa.Array | pa.ChunkedArray, word_pattern: str = ALPHANUMERIC, stem_chars: Sequence[int] = ()
+        self, texts: pa.Array | pa.ChunkedArray, word_pattern: str = ALPHANUMERIC, ending_chars: Sequence[int] = ()
     ):
         lowered = pc.utf8_lower(texts).to_pylist()
         kinds = _character_kinds(word_pattern)
-        scans = zip(*(_scan(*block, kinds, stem_chars) for block in _blocks("\n".join(lowered) + "\n")))
+        scans = zip(*(_scan(*block, kinds, ending_chars) for block in _blocks("\n".join(lowered) + "\n")))
         self.hashes, self.stem_hashes, self._starts, self._ends, self._stops, stems = map(np.concatenate, scans)
         self._text_starts = bounds_of([len(text) + 1 for text in lowered])
         self.bounds = np.searchsorted(self._starts, self._text_starts)

@@ -40,6 +40,17 @@ def test_noisy_document_labels_teach_which_sentence_offends(spark, tmp_path):
     assert {row.score for row in unseen if row.doc_id < 0} == {min(row.score for row in scored)}
 
 
+def test_unseen_inflections_offend_but_longer_words_that_begin_alike_do_not(spark):
+    rng, stem = random.Random(22), INSULTS[1]
+    texts = {doc_id: prose(rng, 30) for doc_id in range(300)}
+    insulting = range(0, 300, 5)
+    texts |= {doc_id: f"{texts[doc_id]} {stem}{''.join(rng.choices('abcdefghijkl', k=2))}" for doc_id in insulting}
+    labels = labels_table(spark, [(doc_id, int(doc_id in insulting)) for doc_id in texts])
+    model = train_toxicity_model(table(spark, texts), labels)
+    unseen = table(spark, {1: f"{stem}s", 2: f"{stem}ry", 3: f"{stem}borough"})
+    assert {row.doc_id for row in score_toxicity(unseen, model).collect() if row.score >= 0.5} == {1, 2}
+
+
 def test_held_out_accuracy_of_the_job(spark, typical):
     larger = str(Path(typical).with_name("sf0.1"))
     judged = jobs.toxicity_scores(spark, larger).where("held_out").join(jobs.read(spark, larger, "labels"), "doc_id")
