@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from floodsift.llm.arrays import bounds_of, ranges, run_bounds
+from floodsift.llm.arrays import bounds_of, covered, owners, run_bounds
 from floodsift.llm.documents import require
 from floodsift.llm.tokenizer import WORD_MARK, read_tokenizer_file
 
@@ -75,25 +75,37 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of many words. The recursions take one byte of every word in each step."""
+    """The lattices of many words, cut into stretches wherever no piece spans two neighbouring bytes.
+
+    Every segmentation passes through such a cut, so a word's probability is the product of its stretches'.
+    The recursions take one byte of every stretch in each step, and so need few steps even for a text
+    that is written without spaces.
+    """
 
     def __init__(self, words: pa.StringArray, vocabulary: Vocabulary):
         spelled = [b" %b%c" % (word, _WORD_END) for word in words.cast(pa.binary()).to_pylist()]
-        lengths = np.array([len(word) for word in spelled])
-        bounds = bounds_of(lengths)
-        self._size, self._firsts, self._lasts = bounds[-1], bounds[:-1], bounds[1:] - 1
-        starts, ends, pieces = vocabulary.occurrences(np.frombuffer(b"".join(spelled), np.uint8))
-        depths = ranges(0, lengths).astype(np.min_scalar_type(lengths.max()))[starts]
+        data = np.frombuffer(b"".join(spelled), np.uint8)
+        starts, ends, pieces = vocabulary.occurrences(data)
+        is_cut = ~covered(len(data), starts + 1, ends)
+        cuts = np.flatnonzero(is_cut)
+        is_in_word = data[cuts[:-1]] != _WORD_END
+        firsts, lasts = cuts[:-1][is_in_word], cuts[1:][is_in_word]
+        self._words = owners(bounds_of([len(word) for word in spelled]), firsts)
+
+        stretches = np.cumsum(is_cut & (data != _WORD_END))[starts] - 1
+        depths = (starts - firsts[stretches]).astype(np.min_scalar_type((lasts - firsts).max()))
         order = np.argsort(depths, kind="stable")
-        self._starts, self._ends, self._pieces = starts[order], ends[order], pieces[order]
-        self._steps = run_bounds(depths[order])
+        self._steps, self._stretches, self._pieces = run_bounds(depths[order]), stretches[order], pieces[order]
+        # Each stretch is moved by its number, so that it shares no node with the next.
+        self._starts, self._ends = starts[order] + self._stretches, ends[order] + self._stretches
+        self._firsts, self._lasts = firsts + np.arange(len(firsts)), lasts + np.arange(len(lasts))
 
     def _sums(self, weights: np.ndarray, forward: bool) -> np.ndarray:
-        """The log probability of all paths between each byte and its word's first, or last."""
+        """The log probability of all paths between each node and its stretch's first, or last."""
         origins, tails, heads = (
             (self._firsts, self._starts, self._ends) if forward else (self._lasts, self._ends, self._starts)
         )
-        sums = np.full(self._size, -np.inf)
+        sums = np.full(self._lasts[-1] + 1, -np.inf)
         sums[origins] = 0
         for step in range(len(self._steps) - 1)[:: 1 if forward else -1]:
             edges = slice(self._steps[step], self._steps[step + 1])
@@ -102,11 +114,12 @@ class Lattice:
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
-        return self._sums(scores[self._pieces], forward=True)[self._lasts]
+        return np.bincount(self._words, self._sums(scores[self._pieces], forward=True)[self._lasts])
 
     def expected_counts(self, scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations, if the words occur so often."""
         weights = scores[self._pieces]
         before, after = self._sums(weights, forward=True), self._sums(weights, forward=False)
-        before += np.repeat(np.log(word_counts) - before[self._lasts], self._lasts - self._firsts + 1)
-        return np.bincount(self._pieces, np.exp(before[self._starts] + weights + after[self._ends]), len(scores))
+        scales = np.log(word_counts)[self._words] - before[self._lasts]
+        uses = np.exp(scales[self._stretches] + before[self._starts] + weights + after[self._ends])
+        return np.bincount(self._pieces, uses, len(scores))

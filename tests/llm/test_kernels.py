@@ -36,6 +36,16 @@ def test_words_are_found_and_hashed_alike(texts):
     assert len(set(zip(spelled, found.hashes))) == len(set(spelled)) == len(set(found.hashes))
 
 
+@REPEATABLY
+@given(st.lists(st.text("abé", min_size=1, max_size=7), max_size=12))
+def test_stems_are_words_without_their_endings(spelled):
+    found = Words(pa.array([" ".join(spelled)]), ending_chars=(1, 3))
+    stems = [(place, word[:-cut]) for cut in (1, 3) for place, word in enumerate(spelled) if len(word[:-cut]) >= 3]
+    assert found.stemmed.tolist() == [place for place, _ in stems]
+    kinds = {(stem, key) for (_, stem), key in zip(stems, found.stem_hashes)}
+    assert len(kinds) == len(dict(kinds)) == len(set(found.stem_hashes))
+
+
 def test_a_word_hashes_alike_anywhere_in_a_long_text():
     giant = "y" * 200_000
     found = Words(pa.array([f"same {giant} {prose(random.Random(0), 30_000)} same {giant}"])).hashes
@@ -152,3 +162,14 @@ def test_the_lattice_sums_over_every_segmentation():
     lattice = Lattice(pa.array(spelled), vocabulary)
     assert lattice.log_likelihoods(vocabulary.scores) == pytest.approx(likelihoods)
     assert lattice.expected_counts(vocabulary.scores, counts) == pytest.approx(uses)
+
+
+def test_a_huge_word_is_the_product_of_its_stretches():
+    vocabulary = Vocabulary({"a": -2.0, "ab": -1.5, "bab": -2.5, "▁": -2.0, "語": -3.0, "z": -6.0})
+    scores, space, repeats = vocabulary.scores, vocabulary.pieces.index(b" "), 200_000
+    once, often = (Lattice(pa.array(["abab語" * times]), vocabulary) for times in (1, repeats))
+    per_repeat = once.log_likelihoods(scores) - scores[space]
+    assert often.log_likelihoods(scores) == pytest.approx(scores[space] + repeats * per_repeat)
+    expected = once.expected_counts(scores, np.array([repeats]))
+    expected[space] = 1
+    assert often.expected_counts(scores, np.array([1])) == pytest.approx(expected)

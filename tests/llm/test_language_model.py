@@ -1,3 +1,4 @@
+import json
 import math
 import random
 import re
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from floodsift.errors import UnusableInput
 from floodsift.llm import jobs, jobs_sql, language_model
 from floodsift.llm.language_model import score_documents
 from floodsift.llm.lattice import Vocabulary
@@ -40,6 +42,17 @@ def test_scores_are_forward_sums_with_the_given_vocabulary(spark, as_if_large, m
         assert scored[doc_id]["score"] == pytest.approx(expected) and scored[doc_id]["n_tokens"] == len(spelled) + 1
 
 
+def test_a_unigram_file_gives_its_own_scores(tmp_path):
+    # A made-up vocabulary in the layout of a unigram tokenizer file, where special pieces score 0.
+    pieces = {"▁ka": -1.0, "lo": -2.5, "z": -9.0}
+    path = tmp_path / "unigram.json"
+    path.write_text(json.dumps({"model": {"type": "Unigram", "vocab": [("<unk>", 0.0), *pieces.items()]}}))
+    read, expected = Vocabulary.from_file(str(path)), Vocabulary(pieces)
+    assert read.pieces == expected.pieces and read.scores == pytest.approx(expected.scores)
+    with pytest.raises(UnusableInput, match="has no scores"):
+        Vocabulary.from_file(jobs.TOKENIZER)
+
+
 def test_fitting_helps_held_out_texts_and_never_sees_them(spark):
     rng, vocabulary = random.Random(18), Vocabulary.from_file(jobs.PIECE_VOCABULARY)
     texts = {doc_id: prose(rng, 300) for doc_id in range(-1, 100)}
