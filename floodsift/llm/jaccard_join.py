@@ -5,8 +5,9 @@ leaves. A leaf is searched by brute force, in tiles of bounded size however larg
 sketches, and then exactly, on the texts of just those members that have a likely partner. A pair belongs
 to the largest leaf that holds both, so it is verified and counted once without ever being a row.
 
-Counting links takes work in proportion to their number. Finding only the classes does not: once most
-of a large leaf is known to be one class, just its other members need to be compared with it.
+A large leaf need not cost the square of its size. Once most of it is known to be one class, just its other
+members have to be compared with it. To count links too, that class must be a clique, which
+:mod:`floodsift.llm.cliques` proves in one pass over the texts.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from floodsift.functions.sql import named
 from floodsift.llm.arrays import bounds_of, from_lists, to_lists
 from floodsift.llm.chosen_paths import SAMPLES, leaves
+from floodsift.llm.cliques import proven_cliques
 from floodsift.llm.documents import map_groups, map_slabs, one_per_id, require, settle, texts, without_ids
 from floodsift.llm.shingles import digests, intersections, min_hashes, shingle_hashes
 from floodsift.operators.components import connected_components
@@ -30,6 +32,9 @@ THRESHOLD = 0.8
 TARGET_RECALL = 0.999
 LEAF_SIZE = 256
 
+# Up to this many blocks, a leaf has too few tiles to pay for the extra stages that prove a clique.
+MAX_PLAIN_BLOCKS = 16
+
 _BLOCK_SHINGLES = 400_000
 _SKETCH_DEVIATIONS = 5
 _DRAW = "xxhash64(leaf, doc_id)"
@@ -58,6 +63,11 @@ def _dealt(members: DataFrame, block: str, reach: str, leaf: str = "leaf") -> Da
     return members.select("doc_id", "members", *named(leaf=leaf, block=f"int({block})", reach=f"int({reach})"))
 
 
+def _all_against_all(members: DataFrame) -> DataFrame:
+    """Deal each leaf so that every pair meets."""
+    return _dealt(members, block=f"pmod({_DRAW}, blocks)", reach="blocks")
+
+
 def _apart_from_main_class(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Deal each leaf so that every pair meets, except those within its largest class."""
     classed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
@@ -79,6 +89,7 @@ def _tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(*named(leaves="sort_array(collect_set(struct(members, leaf, block, reach)), false)"))
         .join(sets.select("doc_id", "copies", "sketch"), "doc_id")
         .selectExpr("*", "posexplode(leaves) AS (rank, own)")
+        .where("own.reach > 0")
         .selectExpr("*", "explode(sequence(0, own.reach - 1)) AS other")
         .select(
             *named(leaf="own.leaf", low="least(own.block, other)", high="greatest(own.block, other)"),
@@ -173,6 +184,7 @@ class JaccardJoin:
         self._rows, self._sets = rows, folded.where("doc_id = representative_id")
         self._screen = partial(_screen, threshold=threshold)
         self._verify = partial(_verify, width=shingle_words, threshold=threshold)
+        self._prove = partial(proven_cliques, width=shingle_words, threshold=threshold)
         blocks = F.expr(f"least(members, ceil(greatest(members / {leaf_size}, volume / {_BLOCK_SHINGLES})))")
         self._leaves = leaves(self._sets, threshold, target_recall, leaf_size, seed).withColumn("blocks", blocks)
 
@@ -183,7 +195,26 @@ class JaccardJoin:
 
     @cached_property
     def _all_links(self) -> DataFrame:
-        return self._links(_dealt(self._leaves, block=f"pmod({_DRAW}, blocks)", reach="blocks"))
+        return self._links(_all_against_all(self._leaves))
+
+    def _cliques_in(self, large: DataFrame) -> DataFrame:
+        """Each document is tried in its largest leaf only, so the cliques do not overlap."""
+        homes = _all_against_all(large).groupBy("doc_id").agg(*named(home="max(struct(members, leaf, block))"))
+        placed = Lookup(homes.join(self._sets, "doc_id").select("doc_id", "copies", "home.leaf", "home.block"))
+        return settle(self._prove(self._rows.join(placed.hinted(), "doc_id")))
+
+    def _counted_links(self) -> DataFrame:
+        """Rows of ``doc_id, n_links, root`` whose counts add up to each representative's links."""
+        is_large = F.col("blocks") > MAX_PLAIN_BLOCKS
+        if self._leaves.where(is_large).isEmpty():
+            return self._all_links.drop("partners")
+        large = settle(self._leaves.where(is_large).distinct())
+        cliques = self._cliques_in(large)
+        # A clique ranks above every leaf and has no tiles, so its pairs are counted nowhere else.
+        claimed = _dealt(cliques.withColumn("members", F.lit(2**63 - 1)), "0", "0", "xxhash64('clique', class_id)")
+        searched = _all_against_all(self._leaves.where(~is_large)).union(_apart_from_main_class(large, cliques))
+        found = self._links(searched.union(claimed)).drop("partners")
+        return found.union(cliques.select("doc_id", "n_links", "class_id"))
 
     def _with_copies(self, classes: DataFrame) -> DataFrame:
         by_representative = Lookup(classes.withColumnRenamed("doc_id", "representative_id"))
@@ -200,7 +231,7 @@ class JaccardJoin:
 
     def classes_with_link_counts(self) -> DataFrame:
         """The rows of :meth:`classes` with ``n_links``, the number of similar documents, copies included."""
-        links = settle(self._all_links.drop("partners"))
+        links = settle(self._counted_links())
         counts = links.groupBy("doc_id").agg(*named(n_links="sum(n_links)"))
         counted = self._with_copies(_classes(_forest(links)).join(counts, "doc_id"))
         return counted.selectExpr("doc_id", "class_id", "coalesce(n_links, 0) + copies - 1 AS n_links")

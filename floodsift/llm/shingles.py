@@ -37,11 +37,17 @@ def min_hashes(bounds: np.ndarray, hashes: np.ndarray, count: int, seed: int) ->
     return np.column_stack(samples).view(np.int32)
 
 
-def intersections(count: int, sets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """How many distinct tokens each two of ``count`` sets share. ``sets`` names each token's set, in order."""
+def distinct_tokens(sets: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a set and a token, each once, in the order of the tokens."""
     order = np.lexsort([sets, tokens])
     order = order[run_bounds(tokens[order], sets[order])[:-1]]
-    sets, holders = sets[order], np.diff(run_bounds(tokens[order]))
+    return sets[order], tokens[order]
+
+
+def intersections(count: int, sets: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How many distinct tokens each two of ``count`` sets share. ``sets`` names each token's set, in order."""
+    sets, tokens = distinct_tokens(sets, tokens)
+    holders = np.diff(run_bounds(tokens))
     shared_holders = holders[holders > 1]
     rows, columns = sets[np.repeat(holders > 1, holders)], np.repeat(np.arange(len(shared_holders)), shared_holders)
     sizes = np.zeros((count, count))

@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from floodsift.llm import chosen_paths
+from floodsift.llm import chosen_paths, jaccard_join
 from floodsift.llm.jaccard_join import JaccardJoin
 from tests.llm.corpus import edited, prose, table, with_odd_rows, words
 from tests.support.compare import assert_rows
@@ -49,6 +49,27 @@ def test_a_hot_class_is_tiled_and_a_hot_passage_is_split(spark, as_if_large):
     assert dict(join.classes().collect()) == {row["doc_id"]: row["class_id"] for row in expected}
 
 
+def test_links_of_cliques_and_of_their_neighbours_are_counted_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_PLAIN_BLOCKS", 2)
+    rng = random.Random(6)
+    originals = [prose(rng, 150), prose(rng, 300)]
+    listed = [edited(rng, text, rng.choice([1, 1, 1, 2, 3, 6])) for text in originals for _ in range(70)]
+    rows, texts = with_odd_rows(dict(enumerate(listed + rng.choices(listed, k=30))))
+    assert_rows(JaccardJoin(table(spark, rows), leaf_size=12).classes_with_link_counts(), brute_force_classes(texts))
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, threshold):
+        raise AssertionError("A tile was searched.")
+
+    monkeypatch.setattr(jaccard_join, "_screen", refuse)
+    rng = random.Random(7)
+    page = prose(rng, 400)
+    texts = {doc_id: f"{page} visitor{doc_id}" for doc_id in range(6_000)}
+    counted = JaccardJoin(table(spark, texts)).classes_with_link_counts()
+    assert sorted(counted.collect()) == [(doc_id, 0, len(texts) - 1) for doc_id in texts]
+
+
 def test_recall_at_the_very_threshold(spark):
     rng, texts = random.Random(5), {}
     for pair in range(400):
