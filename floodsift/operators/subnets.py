@@ -11,6 +11,7 @@ from floodsift.functions import addresses
 from floodsift.functions.sql import constant_array, let, literal, named
 from floodsift.functions.text import trimmed
 from floodsift.operators.joins import Lookup, collect_at_most
+from floodsift.sources.storage import materialize
 from floodsift.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -144,6 +145,9 @@ def subnet_traffic(flows: DataFrame, monitored: MonitoredNetworks) -> DataFrame:
         .agg(*named(**amounts))
         .selectExpr("*", "stack(2, 'inbound', destination_zone, 'outbound', source_zone) AS (way, zone)")
     )
+    if not networks_by_zone.is_small:
+        # A salted join first looks for hot keys, which would otherwise assemble the flows again.
+        ends = materialize(ends)
     crossings = networks_by_zone.join(ends, ["zone"], spread_by="source_zone, destination_zone").where(
         "way = 'inbound' OR destination_zone NOT BETWEEN first_zone AND last_zone"
     )

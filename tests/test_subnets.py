@@ -85,7 +85,7 @@ def test_every_prefix_length_and_mutated_spellings(spark, tmp_path):
     assert_rows(flows.inbound_addresses(spark, data_dir), expected_destinations(data_dir))
 
 
-def test_subnet_traffic(spark, data_dir):
+def expected_traffic(data_dir: str) -> list[dict]:
     networks = networks_of(data_dir)
     columns = [f"{way}_{amount}" for way in ("inbound", "outbound") for amount in ("flows", "packets", "bytes")]
     totals = {network: dict.fromkeys(columns, 0) for network in networks}
@@ -99,10 +99,19 @@ def test_subnet_traffic(spark, data_dir):
                     "flows": 1, "packets": flow["packet_count"], "bytes": flow["total_bytes"]
                 }.items():
                     totals[network][f"{way}_{amount}"] += value
-    expected = [
-        {"first_hex": net[0].packed.hex(), "prefix_length": net.prefixlen} | sums for net, sums in totals.items()
-    ]
-    assert_rows(flows.subnet_traffic(spark, data_dir), expected)
+    return [{"first_hex": net[0].packed.hex(), "prefix_length": net.prefixlen} | sums for net, sums in totals.items()]
+
+
+def test_subnet_traffic(spark, data_dir):
+    assert_rows(flows.subnet_traffic(spark, data_dir), expected_traffic(data_dir))
+
+
+def test_too_many_zones_are_joined_instead_of_broadcast(spark, awkward, as_if_large):
+    traffic = flows.subnet_traffic(spark, awkward)
+    plan = traffic._jdf.queryExecution().executedPlan().toString()
+    assert "Join [zone#" in plan and "BroadcastHashJoin [zone#" not in plan
+    assert "FileScan" not in plan
+    assert_rows(traffic, expected_traffic(awkward))
 
 
 def test_invalid_entries_are_skipped_with_a_warning(spark, awkward, caplog):
