@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,20 @@ def test_bytes_decide_whatever_the_hash(spark, as_if_large, content_hash):
     assert_rows(result, expected_groups(max, lambda text: text.encode().lower()))
 
 
+def test_no_step_runs_python_even_with_salting_and_collisions(spark, as_if_large, monkeypatch):
+    docs, steps = table(spark, TEXTS), []
+    checkpoint = type(docs).checkpoint
+
+    def recorded(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(docs), "checkpoint", recorded)
+    result = exact_duplicates(docs, ignore_ascii_case=True, content_hash=F.length)
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, result])
+    assert "salt" in plans and not re.search("Python|Pandas|Arrow", plans)
+
+
 def test_bytes_that_are_not_utf8_stay_distinct(spark):
     docs = spark.sql("SELECT col1 AS doc_id, string(col2) AS text FROM VALUES (1, x'41ff'), (2, x'61fe'), (3, x'61ff')")
     assert sorted(exact_duplicates(docs, ignore_ascii_case=True).select("doc_id", "keep_id").collect()) == [
