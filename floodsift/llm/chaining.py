@@ -1,7 +1,8 @@
 """Chaining the exact matches between two texts, and aligning the chains, inside a task."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -88,10 +89,10 @@ def _chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def _extended(text: Sequence, source: Sequence, chain: list[Match], edits: int, patience: int) -> Passage:
+def _extended(extend: Callable, chain: list[Match], edits: int, patience: int) -> Passage:
     first, last = chain[0], chain[-1]
-    back, source_back, edits_before = extension(text, source, (first.start, first.source_start), -1, patience)
-    on, source_on, edits_after = extension(text, source, (last.end, last.source_end), 1, patience)
+    back, source_back, edits_before = extend((first.start, first.source_start), -1, patience)
+    on, source_on, edits_after = extend((last.end, last.source_end), 1, patience)
     in_source = first.source_start - source_back, last.source_end + source_on
     return Passage(first.start - back, last.end + on, *in_source, edits_before + edits + edits_after)
 
@@ -101,17 +102,15 @@ def aligned_passages(
 ) -> Iterator[Passage]:
     """Align each chain through its gaps and past its ends. One that falls short is split at its worst gap.
 
-    A repetitive text has a chain on every diagonal. So where a better chain has already been extended
-    with edits, others are extended only as far as they match exactly.
+    Only chains inside reported passages are skipped. The parts of a split chain share its ends, so each
+    extension is worked out once.
     """
-    tried, reported = bytearray(len(text)), bytearray(len(text))
+    reported, extend = bytearray(len(text)), cache(partial(extension, text, source))
 
     def passage_of(chain: list[Match], edits: int) -> Passage | None:
-        is_new = not all(tried[chain[0].start : chain[-1].end])
-        for patience in (_MAX_EDITS_IN_A_ROW, 0) if is_new else (0,):
-            passage = _extended(text, source, chain, edits, patience)
+        for patience in _MAX_EDITS_IN_A_ROW, 0:
+            passage = _extended(extend, chain, edits, patience)
             length = passage.end - passage.start
-            tried[passage.start : passage.end] = b"\1" * length
             if length < min_words:
                 return None
             if passage.identity >= min_identity:

@@ -124,6 +124,13 @@ def test_fenwick_chaining_is_the_quadratic_recurrence(matches):
     assert [score for score, _ in chaining.chain_scores(matches)] == best
 
 
+def test_a_rejected_chain_does_not_keep_another_from_being_extended_through_edits():
+    text = list(range(56))
+    source = [*text[:30], *range(100, 140), *text[:30], -1, *text[31:]]
+    matches = [chaining.Match(0, 0, 30), chaining.Match(5, 75, 20)]
+    assert list(chaining.aligned_passages(text, source, matches, 50, 0.8)) == [(0, 56, 70, 126, 1)]
+
+
 @REPEATABLY
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_the_tournament_tree_finds_the_first_bin_with_room(lengths):
