@@ -1,15 +1,14 @@
 """Finding passages that repeat an earlier document's, even with edits, by collinear chaining.
 
-1. Seeds are word k-mers, thinned by winnowing. Each is joined to its earliest holder only, so a passage
-   in a million documents makes a million matches, not their square.
-2. Where a document is seeded densely enough, its matches and an excerpt go to their source.
+1. Seeds are all word k-mers, so short that every passage has some. Each is joined to its earliest holder,
+   so a passage in a million documents makes a million matches, not their square.
+2. Wherever a document shares enough seeds to hold a passage, its matches and an excerpt go to their source.
 3. There they are chained with gap costs, and the chains are aligned word by word.
 
 The seeds of a passage might all be claimed by earlier documents that hold only parts of it. Windows for
 which that is possible are therefore joined a second time, whole, so no exact repeat is overlooked.
 """
 
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -18,19 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from floodsift.functions.sql import named
-from floodsift.llm.arrays import (
-    covered,
-    gram_hashes,
-    owners,
-    run_bounds,
-    to_lists,
-    true_runs,
-    window_starts,
-    winnow,
-)
+from floodsift.llm.arrays import covered, gram_hashes, run_bounds, to_lists, window_starts
 from floodsift.llm.chaining import Match, aligned_passages
 from floodsift.llm.documents import map_groups, one_per_id, require, settle, texts
 from floodsift.llm.exchange import EarliestHolders, Holders, KeyExchange
+from floodsift.llm.passages import PassageRules
 from floodsift.llm.spans import cut_ranges
 from floodsift.llm.words import Words
 from floodsift.operators.joins import Lookup
@@ -43,29 +34,6 @@ _PASSAGES = """doc_id BIGINT, start BIGINT, end BIGINT, source_doc_id BIGINT, so
     n_words BIGINT, identity DOUBLE"""
 
 
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how hard edited ones are looked for.
-
-    Every ``seed_words + seed_window - 1`` unchanged words hold a seed. An edited passage is aligned if
-    the seeds in and near it span ``min_seeded_words``.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 8
-    min_seeded_words: int = 20
-
-    def __post_init__(self):
-        require(min(self.seed_words, self.seed_window) > 0, "seed_words and seed_window must be positive.")
-        surely_seeded = self.min_words - 2 * (self.seed_window - 1)
-        require(
-            max(self.seed_words, self.min_seeded_words) <= surely_seeded,
-            f"An exact passage is only sure to have {surely_seeded} words in seeds; ask for no more than that.",
-        )
-
-
 class _Matches(NamedTuple):
     """Ranges of a group's words that equal a source's, where ``shift`` is their place less the source's."""
 
@@ -84,11 +52,8 @@ class _Group:
 
     def __init__(self, rows: pa.Table, rules: PassageRules):
         self.rules, self.doc_ids, self.words = rules, rows["doc_id"].to_numpy(), Words(rows["text"])
-        grams = gram_hashes(self.words.hashes, rules.seed_words)
-        windows = window_starts(self.words.bounds, rules.seed_words + rules.seed_window - 1)
-        chosen = winnow(grams, rules.seed_window)[windows]
-        chosen = chosen[run_bounds(chosen)[:-1]]
-        self.seeds = chosen, grams[chosen]
+        places = window_starts(self.words.bounds, rules.seed_words)
+        self.seeds = places, gram_hashes(self.words.hashes, rules.seed_words)[places]
 
     def holders(self, places: np.ndarray, keys: np.ndarray) -> Holders:
         text = self.words.text_of(places)
@@ -104,9 +69,9 @@ class _Group:
 
     def doubtful_windows(self, seeded: _Matches) -> tuple[np.ndarray, np.ndarray]:
         """The places and keys of passage-long windows with no new seed, yet not inside a single match."""
-        size, width, slack = len(self.words.hashes), self.rules.min_words, self.rules.seed_window - 1
+        size, width = len(self.words.hashes), self.rules.min_words
         new, merged = np.setdiff1d(self.seeds[0], seeded.start, assume_unique=True), _merged(seeded)
-        is_plain = covered(size, new + self.rules.seed_words + slack - width, new - slack + 1)
+        is_plain = covered(size, new + self.rules.seed_words - width, new + 1)
         is_plain |= covered(size, merged.start, merged.end - width + 1)
         places = window_starts(self.words.bounds, width)
         places = places[~is_plain[places]]
@@ -140,12 +105,12 @@ def _promising_matches(group: _Group, earliest: EarliestHolders) -> _Matches:
     rules = group.rules
     seeded = group.anchors(*group.seeds, rules.seed_words, earliest)
     whole = group.anchors(*group.doubtful_windows(seeded), rules.min_words, earliest)
-    matches = _Matches(*map(np.concatenate, zip(_merged(seeded), _merged(whole))))
-    # Texts are moved apart, so that no stretch of seeds reaches from one into the next.
-    reach, moved = rules.min_words, matches.text * (rules.min_words + 1)
-    size = len(group.words.hashes) + len(group.doc_ids) * (reach + 1)
-    starts, ends = true_runs(covered(size, matches.start + moved, matches.end + moved + reach))
-    return matches.take((ends - reach - starts)[owners(starts, matches.start + moved)] >= rules.min_seeded_words)
+    places, keys = (column[earliest.find(group.seeds[1])[0]] for column in group.seeds)
+    first, end = np.arange(len(places)), rules.reach(group.words.text_of(places), places, rules.seed_words) + 1
+    is_enough = end - first >= rules.min_seeds
+    kept = covered(len(places), first[is_enough], end[is_enough])
+    seeded = group.anchors(places[kept], keys[kept], rules.seed_words, earliest)
+    return _Matches(*map(np.concatenate, zip(_merged(seeded), _merged(whole))))
 
 
 def _sites(rows: pa.Table, earliest: EarliestHolders, rules: PassageRules) -> tuple:

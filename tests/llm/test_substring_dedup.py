@@ -32,6 +32,26 @@ def test_a_passage_whose_seeds_all_belong_to_earlier_fragments(spark):
     assert [(row.doc_id, row.source_doc_id, row.n_words) for row in found] == [(3, 2, 50)]
 
 
+def replaced(passage: list[str], places) -> list[str]:
+    """A copy with made-up words at those places."""
+    return [f"x{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_recall_is_that_of_the_full_edit_table_down_to_the_least_identity(spark):
+    rng, texts, expected = random.Random(17), {}, set()
+    changes = [range(3, 57, step) for step in (5, 6, 8, 10)]
+    changes += [rng.sample(range(4, 56), count) for count in (6, 9, 12) for _ in range(40)] + [range(0, 60, 3)]
+    for number, places in enumerate(changes):
+        passage = words(rng, 60)
+        copy = replaced(passage, places)
+        for doc_id, part in enumerate([passage, copy], 2 * number):
+            texts[doc_id] = " ".join([*words(rng, 30), *part, *words(rng, 30)])
+        if edit_table(copy, passage, anchored=True)[-1] <= 12:
+            expected.add((2 * number + 1, 2 * number))
+    assert len(expected) == len(changes) - 1
+    assert {(row.doc_id, row.source_doc_id) for row in repeated_passages(table(spark, texts)).collect()} == expected
+
+
 def test_removal_from_long_periodic_and_odd_texts(spark):
     rng = random.Random(16)
     long, first, second = prose(rng, 100_000), prose(rng, 60), prose(rng, 60)
