@@ -54,6 +54,10 @@ def best_occurrence(pattern: Sequence, text: Sequence) -> tuple[int, int, int]:
     return least, end - length, end
 
 
+def _ahead(words: Sequence, at: int, step: int, count: int) -> Sequence:
+    return words[at : at + count] if step > 0 else words[max(at - count, 0) : at]
+
+
 def extension(first: Sequence, second: Sequence, at: tuple[int, int], step: int, patience: int) -> tuple[int, int, int]:
     """``(words of first, words of second, edits)`` that best continue an alignment from two places.
 
@@ -80,6 +84,11 @@ def extension(first: Sequence, second: Sequence, at: tuple[int, int], step: int,
                 for target, point in (diagonal - 1, skipping), (diagonal, skipping), (diagonal + 1, staying):
                     if target not in following or following[target] < point:
                         following[target] = point
+        if not edits:
+            # With no equal words within ``patience`` edits of the first difference, no diagonal can gain.
+            nearby = _ahead(first, at[0] + step * best[0], step, patience + 1)
+            if set(nearby).isdisjoint(_ahead(second, at[1] + step * best[1], step, patience + 1)):
+                break
         front, edits = following, edits + 1
     return best
 

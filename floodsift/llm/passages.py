@@ -1,13 +1,21 @@
 """What a repeated passage is, and where one can lie, inside a task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 
+from floodsift.llm.arrays import KeyIndex, bounds_of, covered, gram_hashes, mix, ranges, run_bounds, window_starts
+from floodsift.llm.chaining import Match, Passage, aligned_passages
 from floodsift.llm.documents import require
 
 _ROUNDING = 1e-9
+_DEPTH_GROWTH = 64
+_WORDS_AT_ONCE = 1 << 18
+
+# An extension takes in an edit only if this many equal words follow, since they must outweigh it.
+_END_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -45,3 +53,147 @@ class PassageRules:
         best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
         # The hundredth errs on the side of keeping a gram when large sums are rounded.
         return np.searchsorted(-best_ahead, width * (1 - density) + 0.01 - surplus, side="right") - 1
+
+
+def open_seeds(known: np.ndarray, width: int) -> np.ndarray:
+    """The places of the seeds that have a word outside the known passages."""
+    unknown = bounds_of(~known)
+    return np.flatnonzero(unknown[width:] > unknown[:-width])
+
+
+def _touching(mask: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    before = bounds_of(mask)
+    return before[ends] > before[starts]
+
+
+class Source:
+    """A text that others are aligned with, and the places of all its seeds."""
+
+    def __init__(self, words: np.ndarray, rules: PassageRules):
+        self._hashes, self._words, self._vocabulary, self._rules = words, words.tolist(), np.unique(words), rules
+        seeds = gram_hashes(words, rules.seed_words)
+        self._places = np.argsort(seeds, kind="stable")
+        self._seeds = seeds[self._places]
+
+    def _possible(
+        self, words: np.ndarray, vocabulary: np.ndarray, least: float, wanted: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The stretches of ``least`` words or more that have enough of the vocabulary for a passage."""
+        places = np.flatnonzero(vocabulary.take(vocabulary.searchsorted(words), mode="clip") == words)
+        ends = places[self._rules.reach(np.zeros_like(places), places, 1)] + 1
+        kept = ends - places >= least - _ROUNDING
+        if wanted is not None:
+            kept &= _touching(wanted, places, ends)
+        return covered(len(words), places[kept], ends[kept])
+
+    def passages(self, text: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[Passage]:
+        """The passages of the text. With ``wanted``, stretches that cannot reach such a word are passed over.
+
+        Seeds start with their first place in the source. Those left over get more places each time, until
+        none is left, so a periodic text is not matched on every diagonal.
+        """
+        rules, width = self._rules, self._rules.seed_words
+        in_text = self._possible(text, self._vocabulary, rules.min_words, wanted)
+        if not in_text.any():
+            return
+        in_source = self._possible(self._hashes, np.unique(text[in_text]), rules.min_words * rules.min_identity)
+        if not in_source.any():
+            return
+        seeds = gram_hashes(text, width)
+        first = self._seeds.searchsorted(seeds)
+        counts = self._seeds.searchsorted(seeds, side="right") - first
+        counts *= self._possible(text, np.unique(self._hashes[in_source]), rules.min_words, wanted)[: len(counts)]
+        words, known, depth = text.tolist(), np.zeros(len(text), bool), 0
+        while counts[waiting := open_seeds(known, width)].max(initial=0) > depth:
+            depth = max(_DEPTH_GROWTH * depth, 1)
+            taken = np.minimum(counts[waiting], depth)
+            starts = np.repeat(waiting, taken)
+            shifts = self._places[ranges(first[waiting], taken)] - starts
+            order = np.argsort(shifts, kind="stable")
+            order = order[in_source[starts + shifts][order]]
+            starts, shifts = starts[order], shifts[order]
+            runs = run_bounds(shifts, starts - np.arange(len(starts)))
+            fields = starts[runs[:-1]], (starts + shifts)[runs[:-1]], np.diff(runs) + width - 1
+            matches = list(map(Match, *(field.tolist() for field in fields)))
+            for passage in aligned_passages(words, self._words, matches, rules.min_words, rules.min_identity):
+                if not known[passage.start : passage.end].all():
+                    known[passage.start : passage.end] = True
+                    yield passage
+
+
+class Excerpts:
+    """Short texts, sorted by family and then by age, in which to find earlier relatives that share a passage.
+
+    A passage begins and ends with a few unchanged words, which lie too far apart for one frequent line to
+    hold both. So relatives are looked up by whichever end is rarer, and a shared line alone pairs nobody.
+    """
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, families: np.ndarray, rules: PassageRules):
+        self._words, self._bounds, self._rules = words, bounds, rules
+        self._width = min(_END_WORDS, rules.seed_words)
+        counts = np.maximum(np.diff(bounds) - self._width + 1, 0)
+        self._gram_bounds = bounds_of(counts)
+        grams = gram_hashes(words, self._width)[window_starts(bounds, self._width)]
+        grams ^= np.repeat(mix(families.astype(np.uint64)), counts)
+        order = np.argsort(grams, kind="stable")
+        runs = run_bounds(grams[order])
+        text = np.repeat(np.arange(len(families), dtype=np.int32), counts)
+        self._holders = text[order]
+        self._first, self._earlier = np.empty_like(text), np.empty_like(text)
+        self._first[order] = first = np.repeat(runs[:-1], np.diff(runs))
+        own = run_bounds(first, self._holders)
+        self._earlier[order] = np.repeat(own[:-1], np.diff(own)) - first
+        shared = np.flatnonzero(self._earlier)
+        self._starts, self._ends = (shared[mask] for mask in self._possible_ends(text[shared], shared))
+        self.hopeful = np.unique(text[self._starts])
+
+    def _possible_ends(self, text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the shared grams can begin a passage, and which can end one."""
+        nearest = np.searchsorted(places, places + self._rules.min_words - self._width)
+        furthest = self._rules.reach(text, places, self._width)
+        return nearest <= furthest, covered(len(places), nearest, furthest + 1)
+
+    def words(self, number: int) -> np.ndarray:
+        """The words of one excerpt."""
+        return self._words[self._bounds[number] : self._bounds[number + 1]]
+
+    def _probes(self, number: int) -> np.ndarray:
+        """The rarest choice of grams that has the first or the last one of every possible passage."""
+        own = self._gram_bounds[number : number + 2]
+        starts, ends = (places[slice(*places.searchsorted(own))] for places in (self._starts, self._ends))
+        needed = np.append(ends.searchsorted(starts + self._rules.min_words - self._width), len(ends))
+        cut = np.argmin(bounds_of(self._earlier[starts]) - bounds_of(self._earlier[ends])[needed])
+        probes = np.append(starts[:cut], ends[needed[cut] :])
+        return probes[np.unique(self._first[probes], return_index=True)[1]]
+
+    def _holding(self, others: np.ndarray, grams: np.ndarray, width: int) -> np.ndarray:
+        """Whether each of the other excerpts, in rows, holds each of the grams."""
+        lengths = self._bounds[others + 1] - self._bounds[others]
+        theirs = gram_hashes(self._words[ranges(self._bounds[others], lengths)], width)
+        distinct, columns = np.unique(grams, return_inverse=True)
+        places, entries = KeyIndex(distinct).hits(theirs)
+        holds = np.zeros((len(others), len(distinct)), bool)
+        holds[np.repeat(np.arange(len(others)), lengths)[places], entries] = True
+        return holds[:, columns]
+
+    def relatives(self, number: int, wanted: np.ndarray) -> Iterator[int]:
+        """Earliest first, those that may share a passage with a seed on the ``wanted`` words, while any are left."""
+        rules, words, probes = self._rules, self.words(number), self._probes(number)
+        is_holder = np.zeros(number, bool)
+        is_holder[self._holders[ranges(self._first[probes], self._earlier[probes])]] = True
+        largest = _WORDS_AT_ONCE // len(words) + 1
+        waiting, size = np.flatnonzero(is_holder), min(_DEPTH_GROWTH, largest)
+        while len(waiting):
+            others, waiting, size = waiting[:size], waiting[size:], min(2 * size, largest)
+            for width in range(self._width, 0, -1):
+                if not len(others):
+                    break
+                rows, places = np.nonzero(self._holding(others, gram_hashes(words, width), width))
+                ends = places[rules.reach(rows, places, width)] + width
+                others = others[np.unique(rows[(ends - places >= rules.min_words) & _touching(wanted, places, ends)])]
+            if len(others):
+                holds = self._holding(others, gram_hashes(words, rules.seed_words), rules.seed_words)
+                for other in others[holds[:, open_seeds(~wanted, rules.seed_words)].any(axis=1)].tolist():
+                    yield other
+                    if not wanted.any():
+                        return

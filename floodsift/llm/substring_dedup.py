@@ -2,148 +2,175 @@
 
 1. Seeds are all word k-mers, so short that every passage has some. Each is joined to its earliest holder,
    so a passage in a million documents makes a million matches, not their square.
-2. Wherever a document shares enough seeds to hold a passage, its matches and an excerpt go to their source.
-3. There they are chained with gap costs, and the chains are aligned word by word.
-
-The seeds of a passage might all be claimed by earlier documents that hold only parts of it. Windows for
-which that is possible are therefore joined a second time, whole, so no exact repeat is overlooked.
+2. Wherever a document shares enough seeds to hold a passage, an excerpt goes to each seed's earliest holder.
+3. There the matches are chained with gap costs, and the chains are aligned word by word.
+4. The earliest holder may have only a fragment. But all later holders of the seed have sent it an excerpt too,
+   so those that are left over are compared with the others, earliest first, until they are aligned or no
+   holder is left. The pairs of documents found in that way are aligned in full.
 """
 
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from floodsift.functions.sql import named
-from floodsift.llm.arrays import covered, gram_hashes, run_bounds, to_lists, window_starts
-from floodsift.llm.chaining import Match, aligned_passages
-from floodsift.llm.documents import map_groups, one_per_id, require, settle, texts
+from floodsift.llm.arrays import bounds_of, covered, gram_hashes, run_bounds, to_lists, window_starts
+from floodsift.llm.documents import map_groups, map_slabs, one_per_id, settle, texts
 from floodsift.llm.exchange import EarliestHolders, Holders, KeyExchange
-from floodsift.llm.passages import PassageRules
+from floodsift.llm.passages import Excerpts, PassageRules, Source
 from floodsift.llm.spans import cut_ranges
 from floodsift.llm.words import Words
 from floodsift.operators.joins import Lookup
+from floodsift.session import core_count
 
 EXCERPT_BYTES_PER_GROUP = 128 << 10
+EXCERPT_BYTES_PER_BLOCK = 4 << 20
 
-_SITES = """source_id BIGINT, doc_id BIGINT, excerpt_start BIGINT, excerpt STRING,
-    matches ARRAY<STRUCT<start: BIGINT, source_start: BIGINT, length: BIGINT>>"""
+_SITES = """source_id BIGINT, doc_id BIGINT, excerpt_start BIGINT, first_word BIGINT, excerpt STRING,
+    seeded ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"""
 _PASSAGES = """doc_id BIGINT, start BIGINT, end BIGINT, source_doc_id BIGINT, source_start BIGINT, source_end BIGINT,
-    n_words BIGINT, identity DOUBLE"""
-
-
-class _Matches(NamedTuple):
-    """Ranges of a group's words that equal a source's, where ``shift`` is their place less the source's."""
-
-    text: np.ndarray
-    source_id: np.ndarray
-    shift: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-
-    def take(self, places: np.ndarray) -> "_Matches":
-        return _Matches(*(column[places] for column in self))
-
-
-class _Group:
-    """The words and seeds of a group of documents."""
-
-    def __init__(self, rows: pa.Table, rules: PassageRules):
-        self.rules, self.doc_ids, self.words = rules, rows["doc_id"].to_numpy(), Words(rows["text"])
-        places = window_starts(self.words.bounds, rules.seed_words)
-        self.seeds = places, gram_hashes(self.words.hashes, rules.seed_words)[places]
-
-    def holders(self, places: np.ndarray, keys: np.ndarray) -> Holders:
-        text = self.words.text_of(places)
-        return Holders(keys, self.doc_ids[text], places - self.words.bounds[text])
-
-    def anchors(self, places: np.ndarray, keys: np.ndarray, length: int, earliest: EarliestHolders) -> _Matches:
-        """One match for each key that an earlier document holds."""
-        shared, sources = earliest.find(keys)
-        starts = places[shared]
-        text = self.words.text_of(starts)
-        found = _Matches(text, sources.doc_ids, starts - sources.positions, starts, starts + length)
-        return found.take(sources.doc_ids < self.doc_ids[text])
-
-    def doubtful_windows(self, seeded: _Matches) -> tuple[np.ndarray, np.ndarray]:
-        """The places and keys of passage-long windows with no new seed, yet not inside a single match."""
-        size, width = len(self.words.hashes), self.rules.min_words
-        new, merged = np.setdiff1d(self.seeds[0], seeded.start, assume_unique=True), _merged(seeded)
-        is_plain = covered(size, new + self.rules.seed_words - width, new + 1)
-        is_plain |= covered(size, merged.start, merged.end - width + 1)
-        places = window_starts(self.words.bounds, width)
-        places = places[~is_plain[places]]
-        return places, gram_hashes(self.words.hashes, width)[places]
-
+    n_words BIGINT, identity DOUBLE, first_word BIGINT"""
 
-def _clusters(matches: _Matches, columns: list[np.ndarray], max_gap: int) -> np.ndarray:
-    """The bounds of the runs of sorted matches that agree in the columns and lie close together."""
-    is_far = np.append(False, matches.start[1:] - matches.end[:-1] > max_gap)[: len(matches.start)]
-    return run_bounds(np.cumsum(is_far), *columns)
 
-
-def _merged(anchors: _Matches) -> _Matches:
-    """Join equally long anchors that touch on one diagonal."""
-    anchors = anchors.take(np.lexsort(anchors[::-1]))
-    bounds = _clusters(anchors, anchors[:3], 0)
-    return anchors.take(bounds[:-1])._replace(end=anchors.end[bounds[1:] - 1])
-
-
-def _seed_keys(rows: pa.Table, rules: PassageRules) -> Holders:
-    group = _Group(rows, rules)
-    return group.holders(*group.seeds)
-
-
-def _window_keys(rows: pa.Table, earliest: EarliestHolders, rules: PassageRules) -> Holders:
-    group = _Group(rows, rules)
-    return group.holders(*group.doubtful_windows(group.anchors(*group.seeds, rules.seed_words, earliest)))
-
-
-def _promising_matches(group: _Group, earliest: EarliestHolders) -> _Matches:
-    rules = group.rules
-    seeded = group.anchors(*group.seeds, rules.seed_words, earliest)
-    whole = group.anchors(*group.doubtful_windows(seeded), rules.min_words, earliest)
-    places, keys = (column[earliest.find(group.seeds[1])[0]] for column in group.seeds)
-    first, end = np.arange(len(places)), rules.reach(group.words.text_of(places), places, rules.seed_words) + 1
-    is_enough = end - first >= rules.min_seeds
-    kept = covered(len(places), first[is_enough], end[is_enough])
-    seeded = group.anchors(places[kept], keys[kept], rules.seed_words, earliest)
-    return _Matches(*map(np.concatenate, zip(_merged(seeded), _merged(whole))))
+def _seeds(rows: pa.Table, rules: PassageRules) -> tuple[Words, np.ndarray, Holders]:
+    """The words of some documents, the row of each seed, and the seeds."""
+    words = Words(rows["text"])
+    places = window_starts(words.bounds, rules.seed_words)
+    text, keys = words.text_of(places), gram_hashes(words.hashes, rules.seed_words)[places]
+    return words, text, Holders(keys, rows["doc_id"].to_numpy()[text], places - words.bounds[text])
 
 
 def _sites(rows: pa.Table, earliest: EarliestHolders, rules: PassageRules) -> tuple:
-    """One row per cluster of matches with one source, and the excerpt around it."""
-    group = _Group(rows, rules)
-    matches = _promising_matches(group, earliest)
-    matches = matches.take(np.lexsort([matches.end, matches.start, matches.source_id, matches.text]))
-    bounds = _clusters(matches, matches[:2], 2 * rules.min_words)
-    sites, text_bounds = matches.take(bounds[:-1]), group.words.bounds
-    first = np.maximum(sites.start - rules.min_words, text_bounds[sites.text])
-    end = np.minimum(np.maximum.reduceat(matches.end, bounds[:-1]) + rules.min_words, text_bounds[sites.text + 1])
-    starts, ends = group.words.span(first, end)
+    """One row per cluster of seeds with one earliest holder: the excerpt around it and the words in seeds."""
+    words, text, seeds = _seeds(rows, rules)
+    shared, sources = earliest.find(seeds.keys)
+    text, seeds = text[shared], seeds.take(shared)
+    own, beyond = np.arange(len(text)), rules.reach(text, seeds.positions, rules.seed_words) + 1
+    is_enough = beyond - own >= rules.min_seeds
+    kept = np.flatnonzero(covered(len(text), own[is_enough], beyond[is_enough]) & (sources.doc_ids < seeds.doc_ids))
+    if not len(kept):
+        return ()
+    kept = kept[np.lexsort([sources.doc_ids[kept], text[kept]])]
+    text, source_ids, places = text[kept], sources.doc_ids[kept], seeds.positions[kept]
+    gaps = np.diff(places, prepend=0) - rules.seed_words
+    runs, sites = (run_bounds(text, source_ids, np.cumsum(gaps > most)) for most in (0, 2 * rules.min_words))
+    spans = pa.StructArray.from_arrays([places[runs[:-1]], places[runs[1:] - 1] + rules.seed_words], ["start", "end"])
+
+    text, source_ids = text[sites[:-1]], source_ids[sites[:-1]]
+    first = np.maximum(places[sites[:-1]] - rules.min_words, 0)
+    end = np.minimum(places[sites[1:] - 1] + rules.seed_words + rules.min_words, np.diff(words.bounds)[text])
+    starts, ends = words.span(words.bounds[text] + first, words.bounds[text] + end)
     whole_texts = rows["text"].to_pylist()
-    excerpts = [whole_texts[text][start:stop] for text, start, stop in zip(sites.text, starts, ends)]
-    in_excerpt = matches.start - np.repeat(first, np.diff(bounds))
-    fields = in_excerpt, matches.start - matches.shift, matches.end - matches.start
-    listed = to_lists(bounds, pa.StructArray.from_arrays(fields, Match._fields))
-    return sites.source_id, group.doc_ids[sites.text], starts, excerpts, listed
+    excerpts = [whole_texts[row][start:stop] for row, start, stop in zip(text, starts, ends)]
+    seeded = to_lists(np.searchsorted(runs, sites), spans)
+    return source_ids, rows["doc_id"].to_numpy()[text], starts, first, excerpts, seeded
+
+
+def _inside(spans: pa.ListScalar, first_word: int, size: int) -> np.ndarray:
+    """Which of ``size`` words, from ``first_word`` of their document on, lie in the spans."""
+    mask = np.zeros(size, bool)
+    for span in spans.as_py() or ():
+        mask[max(span["start"] - first_word, 0) : max(span["end"] - first_word, 0)] = True
+    return mask
 
 
 def _align(source: pa.Table, sites: pa.Table, rules: PassageRules) -> tuple:
     words = Words(pa.chunked_array(source["text"].chunks + sites["excerpt"].chunks))
-    source_words, passages = words.hashes[: words.bounds[1]].tolist(), []
+    held, passages = Source(words.hashes[: words.bounds[1]], rules), []
     for site, first, end in zip(sites.drop_columns("excerpt").to_pylist(), words.bounds[1:], words.bounds[2:]):
-        matches = [Match(**match) for match in site["matches"]]
-        excerpt = words.hashes[first:end].tolist()
-        for found in aligned_passages(excerpt, source_words, matches, rules.min_words, rules.min_identity):
+        for found in held.passages(words.hashes[first:end]):
             span = (site["excerpt_start"] + place for place in words.span(first + found.start, first + found.end))
             origin = site["source_id"], *words.span(found.source_start, found.source_end)
-            passages.append((site["doc_id"], *span, *origin, found.end - found.start, found.identity))
+            measures = found.end - found.start, found.identity, site["first_word"] + found.start
+            passages.append((site["doc_id"], *span, *origin, *measures))
     return tuple(zip(*passages))
 
 
+def _with_earliest_holders(rows: DataFrame, sites: DataFrame, rules: PassageRules) -> DataFrame:
+    sites = sites.drop("seeded")
+    parts = named(parts=f"ceil(sum(octet_length(excerpt)) / {EXCERPT_BYTES_PER_GROUP})")
+    sources = Lookup(sites.groupBy("source_id").agg(*parts))
+    source_texts = rows.toDF("source_id", "text").join(sources.hinted(), "source_id")
+    sides = [
+        source_texts.selectExpr("source_id", "text", "explode(sequence(0, parts - 1)) AS part"),
+        sources.join(sites, ["source_id"], "doc_id").selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part"),
+    ]
+    return map_groups(sides, ["source_id", "part"], partial(_align, rules=rules), _PASSAGES)
+
+
+def _tiled(sites: DataFrame, known: Lookup) -> DataFrame:
+    """Deal the sites into tiles of bounded size, so that any two with one source meet in some tile."""
+    sizes = Lookup(sites.groupBy("source_id").agg(*named(bytes="sum(octet_length(excerpt))")))
+    total = sizes.rows.selectExpr("sum(bytes)").first()[0] or 0
+    buckets = max(total // EXCERPT_BYTES_PER_BLOCK + 1, core_count(sites.sparkSession))
+    large = sizes.rows.where(f"bytes > {EXCERPT_BYTES_PER_BLOCK // 4}")
+    blocks = Lookup(large.selectExpr("source_id", f"ceil(bytes / {EXCERPT_BYTES_PER_BLOCK}) AS blocks"), stored=True)
+    tile = f"""if(blocks IS NULL, pmod(xxhash64(source_id), {buckets}),
+        xxhash64(source_id, least(block, other), greatest(block, other))) AS tile"""
+    return (
+        sites.join(known.hinted(), "doc_id", "left")
+        .transform(blocks.join, ["source_id"], "doc_id", "left")
+        .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode_outer(sequence(0, blocks - 1)) AS other")
+        .selectExpr(
+            *("source_id", "doc_id", "first_word", "excerpt", "seeded", tile),
+            "filter(known, span -> span.end > seeded[0].start AND span.start < element_at(seeded, -1).end) AS known",
+        )
+    )
+
+
+def _later_holders(tile: pa.Table, rules: PassageRules) -> tuple:
+    """The pairs of a document and an earlier one that share a passage over seeds which are in none so far."""
+    tile = tile.sort_by([(column, "ascending") for column in ("source_id", "doc_id", "first_word")])
+    words, doc_ids, first_words = Words(tile["excerpt"]), tile["doc_id"].to_pylist(), tile["first_word"].to_pylist()
+    excerpts, pairs = Excerpts(words.hashes, words.bounds, tile["source_id"].to_numpy(), rules), set()
+    seeded, aligned = tile["seeded"], tile["known"]
+    for number in excerpts.hopeful.tolist():
+        text = excerpts.words(number)
+        wanted, known = (_inside(spans[number], first_words[number], len(text)) for spans in (seeded, aligned))
+        wanted &= ~known
+        for other in excerpts.relatives(number, wanted) if wanted.any() else ():
+            if doc_ids[other] < doc_ids[number]:
+                for found in Source(excerpts.words(other), rules).passages(text, wanted):
+                    if wanted[found.start : found.end].any():
+                        wanted[found.start : found.end] = False
+                        pairs.add((doc_ids[number], doc_ids[other]))
+    return tuple(zip(*pairs))
+
+
+def _align_pairs(pairs: pa.RecordBatch, rules: PassageRules) -> tuple:
+    words, held, passages = Words(pairs["text"]), Words(pairs["source_text"]), []
+    for row, (doc_id, source_id) in enumerate(zip(pairs["doc_id"].to_pylist(), pairs["source_id"].to_pylist())):
+        (first, end), (source_first, source_end) = words.bounds[row : row + 2], held.bounds[row : row + 2]
+        source = Source(held.hashes[source_first:source_end], rules)
+        for found in source.passages(words.hashes[first:end]):
+            span = words.span(first + found.start, first + found.end)
+            origin = source_id, *held.span(source_first + found.source_start, source_first + found.source_end)
+            passages.append((doc_id, *span, *origin, found.end - found.start, found.identity, found.start))
+    return tuple(zip(*passages))
+
+
+def _with_later_holders(rows: DataFrame, sites: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that lie neither inside one of those ``found`` nor inside one another."""
+    spans = named(known="collect_list(struct(first_word AS start, first_word + n_words AS end))")
+    tiles = _tiled(sites, Lookup(found.groupBy("doc_id").agg(*spans)))
+    pairs = map_groups([tiles], ["tile"], partial(_later_holders, rules=rules), "doc_id BIGINT, source_id BIGINT")
+    pairs = Lookup(settle(pairs.distinct()), stored=True)
+    sources = Lookup(rows.toDF("source_id", "source_text").join(pairs.hinted(), "source_id", "left_semi"))
+    both = sources.join(rows.join(pairs.hinted(), "doc_id"), ["source_id"], "doc_id")
+    later = map_slabs(both, partial(_align_pairs, rules=rules), _PASSAGES)
+    furthest = """max(end) OVER (PARTITION BY doc_id ORDER BY start, end DESC, is_later, source_doc_id, source_start
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS furthest"""
+    return (
+        found.selectExpr("*", "false AS is_later")
+        .union(later.selectExpr("*", "true"))
+        .selectExpr("*", furthest)
+        .where("is_later AND (furthest IS NULL OR furthest < end)")
+        .select(*found.columns)
+    )
+
+
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage that repeats a document with a smaller id, so there are no ties.
 
@@ -154,18 +181,10 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     rows = texts(one_per_id(docs))
     exchange = KeyExchange(rows, "text", "doc_id")
-    seeds = exchange.ask(partial(_seed_keys, rules=rules))
-    windows = exchange.ask(partial(_window_keys, rules=rules), seeds)
-    sites = settle(exchange.use(seeds.union(windows), partial(_sites, rules=rules), _SITES))
-
-    parts = named(parts=f"ceil(sum(octet_length(excerpt)) / {EXCERPT_BYTES_PER_GROUP})")
-    sources = Lookup(sites.groupBy("source_id").agg(*parts))
-    source_texts = rows.toDF("source_id", "text").join(sources.hinted(), "source_id")
-    sides = [
-        source_texts.selectExpr("source_id", "text", "explode(sequence(0, parts - 1)) AS part"),
-        sources.join(sites, ["source_id"], "doc_id").selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part"),
-    ]
-    return map_groups(sides, ["source_id", "part"], partial(_align, rules=rules), _PASSAGES)
+    seeds = exchange.ask(lambda group: _seeds(group, rules)[2])
+    sites = settle(exchange.use(seeds, partial(_sites, rules=rules), _SITES))
+    found = settle(_with_earliest_holders(rows, sites, rules))
+    return found.union(_with_later_holders(rows, sites, found, rules)).drop("first_word")
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

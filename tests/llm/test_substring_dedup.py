@@ -1,6 +1,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from floodsift.llm import jobs, substring_dedup
 from floodsift.llm.substring_dedup import remove_repeated_passages, repeated_passages
@@ -52,6 +53,27 @@ def test_recall_is_that_of_the_full_edit_table_down_to_the_least_identity(spark)
     assert {(row.doc_id, row.source_doc_id) for row in repeated_passages(table(spark, texts)).collect()} == expected
 
 
+@pytest.mark.parametrize("block_bytes", [None, 6_000])
+def test_edited_copies_behind_earlier_fragments(spark, monkeypatch, block_bytes):
+    if block_bytes:
+        monkeypatch.setattr(substring_dedup, "EXCERPT_BYTES_PER_BLOCK", block_bytes)
+    rng = random.Random(18)
+    short, long, inner = words(rng, 60), words(rng, 300), words(rng, 60)
+    parts = [short[:45], short[15:]] * 20 + [long[at : at + 30] for at in range(0, 300, 20)]
+    parts += [short, replaced(short, [30]), long, replaced(long, range(4, 296, 8))]
+    parts += [[*inner[:45], *words(rng, 70), *inner[15:], *words(rng, 70), *inner], replaced(inner, [30])]
+    texts = {doc_id: " ".join([*words(rng, 30), *part, *words(rng, 30)]) for doc_id, part in enumerate(parts)}
+    found = repeated_passages(table(spark, texts)).select("doc_id", "source_doc_id", "n_words").collect()
+    assert sorted(found) == [(56, 55, 60), (58, 57, 300), (60, 59, 60)]
+
+
+def test_a_later_holder_that_adds_one_word_to_a_passage(spark):
+    passage = words(random.Random(19), 61)
+    texts = dict(enumerate(map(" ".join, [passage[:60], passage, passage])))
+    cleaned = {doc_id: row["text"] for doc_id, row in by_id(remove_repeated_passages(table(spark, texts))).items()}
+    assert cleaned == {0: texts[0], 1: f" {passage[60]}", 2: ""}
+
+
 def test_removal_from_long_periodic_and_odd_texts(spark):
     rng = random.Random(16)
     long, first, second = prose(rng, 100_000), prose(rng, 60), prose(rng, 60)
