@@ -4,15 +4,33 @@ Spark's CSV reader assumes one header and one encoding per read. Exports differ
 read as lines, in parallel splits, and interpreted file by file afterwards.
 """
 
+import logging
 import re
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from floodsift.errors import UnusableInput
 from floodsift.functions.sql import named
 from floodsift.operators.joins import Lookup
 from floodsift.operators.slices import over
-from floodsift.sources.storage import absolute_path, copy_file, exists, materialize, output_folder, walk_files
+from floodsift.session import split_count
+from floodsift.shipping import ship_package
+from floodsift.sources.storage import (
+    absolute_path,
+    copy_file,
+    exists,
+    make_folder,
+    materialize,
+    output_folder,
+    resolved,
+    walk_files,
+)
 from floodsift.sources.tables import local_table
 
 _HIDDEN = ("_", ".")
@@ -20,6 +38,8 @@ _HIDDEN = ("_", ".")
 # Spark reports a scanned file as an encoded URI.
 _SCANNED_PATH = "url_decode(replace(regexp_replace(file_uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
 
+log = logging.getLogger(__name__)
+
 
 def _csv_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     if not exists(spark, folder):
@@ -32,14 +52,37 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, _csv_sizes(spark, folder).items(), "file_path STRING, listed_bytes BIGINT")
 
 
-def _visible_location(spark: SparkSession, folder: str, file_path: str) -> str:
-    """Spark refuses to open a file whose own name looks hidden, so such a file is read from a copy."""
-    location = f"{folder.rstrip('/')}/{file_path}"
-    if not location.rpartition("/")[2].startswith(_HIDDEN):
-        return location
-    copy = f"{output_folder(spark, None, 'export')}.txt"
-    copy_file(spark, location, copy)
-    return copy
+def _copy_in_task(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Each attempt writes under a new name, so a repeated task never disturbs a finished copy."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            name, error = f"{uuid.uuid4().hex}.txt", ""
+            try:
+                fs.copy_files(*(quote(uri, safe="%/:@") for uri in (file["uri"], f"{folder_uri}/{name}")))
+            except (OSError, pa.ArrowException) as failure:
+                error = repr(failure)
+            yield pa.record_batch({"file_path": [file["file_path"]], "name": [name], "error": [error]})
+
+
+def _visible_locations(spark: SparkSession, folder: str, file_paths: list[str]) -> dict[str, str]:
+    """Spark refuses to open a file whose own name looks hidden, so tasks make a copy that it can read."""
+    locations = {path: f"{folder.rstrip('/')}/{path}" for path in file_paths}
+    hidden = [path for path in file_paths if path.rpartition("/")[2].startswith(_HIDDEN)]
+    if not hidden:
+        return locations
+    copies = output_folder(spark, None, "export")
+    make_folder(spark, copies)
+    ship_package(spark)
+    uris = [(path, resolved(spark, locations[path])) for path in hidden]
+    files = local_table(spark, uris, "file_path STRING, uri STRING").repartition(min(len(uris), split_count(spark)))
+    copy = partial(_copy_in_task, folder_uri=resolved(spark, copies))
+    for path, name, error in files.mapInArrow(copy, "file_path STRING, name STRING, error STRING").collect():
+        if error:
+            log.warning("Tasks could not copy %s, so it is streamed through this process: %s", path, error)
+            name = f"streamed-{name}"
+            copy_file(spark, locations[path], f"{copies}/{name}")
+        locations[path] = f"{copies}/{name}"
+    return locations
 
 
 def _scan(spark: SparkSession, locations: list[str], skip_unreadable: bool) -> DataFrame:
@@ -61,7 +104,7 @@ def read_csv_lines(spark: SparkSession, folder: str, skip_unreadable: bool = Fal
     stored. Counting the stored lines of each split gives it its starting number without a shuffle.
     """
     sizes = _csv_sizes(spark, folder)
-    locations = {path: _visible_location(spark, folder, path) for path, size in sizes.items() if size}
+    locations = _visible_locations(spark, folder, [path for path, size in sizes.items() if size])
     scanned = [(path, absolute_path(spark, location)) for path, location in locations.items()]
     lines, split = materialize(_scan(spark, list(locations.values()), skip_unreadable)), ["file_uri", "split_start"]
     splits = Lookup(

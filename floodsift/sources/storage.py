@@ -75,6 +75,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The encoded URI of an existing path in the store that really holds it, behind any mount table."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that begin with the prefix, without it. An absent folder has none."""
     file_system, location = _locate(spark, folder)
