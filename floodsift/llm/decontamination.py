@@ -5,6 +5,7 @@ every occurrence holds a piece unchanged. Texts are searched for the pieces by h
 around each hit are verified by bit-parallel edit distance. No document is shuffled.
 """
 
+import logging
 from collections import defaultdict
 from itertools import pairwise
 
@@ -25,6 +26,8 @@ MIN_ITEM_WORDS = 8
 
 _MATCHES = "doc_id BIGINT, item_id BIGINT, item_words INT, edits INT, start BIGINT, end BIGINT"
 
+log = logging.getLogger(__name__)
+
 
 class _PieceIndex:
     """The pieces of a block of items, with one index for each length of piece."""
@@ -34,8 +37,11 @@ class _PieceIndex:
         self._item_ids, self._hashes, self._bounds = items["item_id"].to_pylist(), words.hashes, words.bounds
         self._lengths = np.diff(words.bounds)
         self._budgets = (self._lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._budgets[self._lengths < min_item_words] = 0
+        if wordless := np.count_nonzero(self._lengths == 0):
+            log.warning("Benchmark items left out because they have no words: %d", wordless)
         pieces = defaultdict(list)
-        for item in np.flatnonzero(self._lengths >= min_item_words).tolist():
+        for item in np.flatnonzero(self._lengths).tolist():
             count = self._budgets[item] + 1
             for start, end in pairwise((np.arange(count + 1) * self._lengths[item] // count).tolist()):
                 pieces[end - start].append((item, start))
@@ -85,8 +91,9 @@ def find_benchmark_items(
 
     Case and punctuation are ignored. An item is present if a part of the text is at most
     ``max_edit_share`` of its words away; the nearest and then first such part is given, in characters.
-    Null and empty texts hold nothing. Items with under ``min_item_words`` words, null ones included,
-    would be no evidence of a leak and match nothing. A repeated item counts once; repeated rows are each answered.
+    Null and empty texts hold nothing. Items with under ``min_item_words`` words must occur without edits.
+    Items with no words, null ones included, match nothing and are counted in a warning.
+    A repeated item counts once; repeated rows are each answered.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     require(0 <= max_edit_share < 1 and min_item_words > 0, "max_edit_share must be below 1, min_item_words above 0.")

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from floodsift.llm import blocks
-from floodsift.llm.decontamination import find_benchmark_items
+from floodsift.llm.decontamination import drop_contaminated, find_benchmark_items
 from floodsift.sources.tables import local_table
 from tests.llm.corpus import edit_table, edited, prose, table, with_odd_rows, words_in
 
@@ -25,7 +25,8 @@ def test_matches_are_those_of_the_full_edit_table(spark, monkeypatch, block_byte
     halves = items[4].split()
     listed += [items[3].upper().replace(" ", ",\n"), " ".join(halves[:20]), " ".join(halves[20:]), "ka " * 500]
     rows, _ = with_odd_rows(dict(enumerate(listed)))
-    odd_items = [(0, items[0]), (90, None), (91, ""), (92, "ka ka")]
+    odd_items = [(0, items[0]), (90, None), (91, "")]
+    items[92] = "ka ka"
 
     found = find_benchmark_items(table(spark, rows), items_table(spark, [*items.items(), *odd_items])).collect()
     distances = (
@@ -47,6 +48,15 @@ def test_the_first_of_equal_occurrences_at_the_end_of_a_very_long_text(spark):
     assert found.collect() == [(1, None, 20, 0, len(before) + 1, len(before) + 1 + len(item))]
 
 
+def test_short_items_are_found_word_for_word_and_wordless_ones_are_counted(spark, caplog):
+    # The items and documents are made up for the test.
+    items = items_table(spark, [(1, "ka lo mi ne su ta ri"), (2, "甲乙丙丁戊己庚辛壬癸"), (3, "?!"), (4, None)])
+    docs = table(spark, {1: "Po: KA lo mi, ne su ta ri.", 2: "ka lo mi ze su ta ri", 3: "问：甲乙丙丁戊己庚辛壬癸。"})
+    assert sorted(find_benchmark_items(docs, items).collect()) == [(1, 1, 7, 0, 4, 25), (3, 2, 1, 0, 2, 12)]
+    assert "they have no words: 2" in caplog.text
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_no_rows(spark):
     text = prose(random.Random(8), 20)
     assert not find_benchmark_items(table(spark, []), items_table(spark, [(1, text)])).collect()
