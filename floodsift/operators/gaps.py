@@ -6,12 +6,12 @@ from floodsift.functions.sql import named
 from floodsift.functions.times import micros
 from floodsift.operators.conversations import FLOW_ID, HASHED_CONVERSATION, IS_LOOP, ORIENTED_KEY, by_conversation, gap
 from floodsift.operators.flows import FLOW_TIMEOUT_SECONDS
-from floodsift.operators.slices import EARLIER_ROWS, ROWS_SO_FAR, over, slice_by_number
+from floodsift.operators.slices import EARLIER_ROWS, ROWS_SO_FAR, over, slice_by_number, sorting_tasks
 
 _PIECE = (*HASHED_CONVERSATION, "slice")
 
 
-def _carried_into_slices(sliced: DataFrame) -> DataFrame:
+def _carried_into_slices(sliced: DataFrame, tasks: int) -> DataFrame:
     """What each slice of a flow must know about the slices before it."""
     earlier = over(HASHED_CONVERSATION, "slice", EARLIER_ROWS)
     return (
@@ -25,6 +25,7 @@ def _carried_into_slices(sliced: DataFrame) -> DataFrame:
                 last_b_us="max_by(ts_us, if(from_a, NULL, seq))",
             )
         )
+        .repartition(tasks, *HASHED_CONVERSATION)
         .selectExpr(
             *_PIECE,
             f"first(begun_by_a) {over(HASHED_CONVERSATION, 'slice', ROWS_SO_FAR)} AS source_is_a",
@@ -33,19 +34,28 @@ def _carried_into_slices(sliced: DataFrame) -> DataFrame:
             f"last(last_a_us, true) {earlier} AS carried_a_us",
             f"last(last_b_us, true) {earlier} AS carried_b_us",
         )
+        .repartition(tasks, *_PIECE)
     )
 
 
 def packet_gaps(packets: DataFrame) -> DataFrame:
     """Each packet's flow, direction, and time since the previous packet of the flow and of its direction."""
-    sliced = slice_by_number(by_conversation(packets), "seq")
+    tasks = sorting_tasks(packets)
+    needed = by_conversation(packets).select(*HASHED_CONVERSATION, "from_a", "is_reply", "seq", "ts_us")
+    sliced = slice_by_number(needed, "seq", tasks).repartition(tasks, *_PIECE)
     earlier = over(_PIECE, "seq", EARLIER_ROWS)
-    placed = sliced.join(_carried_into_slices(sliced), list(_PIECE)).selectExpr(
+    within_slices = sliced.selectExpr(
         "*",
-        f"carried_packets + row_number() {over(_PIECE, 'seq')} AS place",
-        f"coalesce(last(ts_us) {earlier}, carried_us) AS previous_us",
-        f"""if(from_a, coalesce(last(if(from_a, ts_us, NULL), true) {earlier}, carried_a_us),
-                       coalesce(last(if(from_a, NULL, ts_us), true) {earlier}, carried_b_us)) AS same_side_us""",
+        f"row_number() {over(_PIECE, 'seq')} AS place_in_slice",
+        f"last(ts_us) {earlier} AS last_us",
+        f"last(if(from_a, ts_us, NULL), true) {earlier} AS last_a_us",
+        f"last(if(from_a, NULL, ts_us), true) {earlier} AS last_b_us",
+    )
+    placed = within_slices.join(_carried_into_slices(sliced, tasks).hint("merge"), list(_PIECE)).selectExpr(
+        "*",
+        "carried_packets + place_in_slice AS place",
+        "coalesce(last_us, carried_us) AS previous_us",
+        "if(from_a, coalesce(last_a_us, carried_a_us), coalesce(last_b_us, carried_b_us)) AS same_side_us",
         f"source_is_a AND {IS_LOOP} AS loop_opened_by_reply",
     )
     return placed.selectExpr(
@@ -60,7 +70,8 @@ def packet_gaps(packets: DataFrame) -> DataFrame:
 
 def late_packets(packets: DataFrame, timeout_seconds: float = FLOW_TIMEOUT_SECONDS) -> DataFrame:
     """The packets whose time is behind the greatest time of all packets that arrived before them."""
-    sliced = slice_by_number(packets.select("seq", "ts"), "seq")
+    tasks = sorting_tasks(packets)
+    sliced = slice_by_number(packets.select("seq", "ts"), "seq", tasks)
     before, earlier = over([], "slice", EARLIER_ROWS), over(["slice"], "seq", EARLIER_ROWS)
     carried = (
         sliced.groupBy("slice")
@@ -68,7 +79,8 @@ def late_packets(packets: DataFrame, timeout_seconds: float = FLOW_TIMEOUT_SECON
         .selectExpr("slice", f"max(ts) {before} AS carried_clock", f"max(seq) {before} AS carried_seq")
     )
     return (
-        sliced.selectExpr("*", f"max(ts) {earlier} AS clock", f"max(seq) {earlier} AS previous_seq")
+        sliced.repartition(tasks, "slice")
+        .selectExpr("*", f"max(ts) {earlier} AS clock", f"max(seq) {earlier} AS previous_seq")
         .join(carried, "slice")
         .selectExpr("*", "unix_micros(greatest(clock, carried_clock)) - unix_micros(ts) AS delay_us")
         .where("delay_us > 0 AND seq > coalesce(previous_seq, carried_seq)")

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from floodsift.functions.sql import literal, named, one_of
 from floodsift.operators.joins import Lookup
 from floodsift.operators.sketches import even_cuts, frequent_values
-from floodsift.session import run_together, split_count
+from floodsift.session import core_count, run_together, split_count
 from floodsift.sources.storage import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+SORTED_ROWS_PER_TASK = 400_000
+
 
 def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
@@ -28,13 +30,22 @@ def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     return f"OVER ({partition} {'ORDER BY ' + order if order else ''} {frame})"
 
 
-def slice_by_number(rows: DataFrame, position: str) -> DataFrame:
+def sorting_tasks(rows: DataFrame) -> int:
+    """How many tasks must share the rows so that each sorts a bounded number.
+
+    Spark sizes tasks by their compressed bytes, and rows that are much alike take many times that in a sort.
+    """
+    return max(math.ceil(rows.count() / SORTED_ROWS_PER_TASK), core_count(rows.sparkSession))
+
+
+def slice_by_number(rows: DataFrame, position: str, tasks: int = 1) -> DataFrame:
     """Add a ``slice`` that rises with a BIGINT column. Costs one scan of that column and no shuffle.
 
     The order of rows with the same position must mean nothing, as for copies. Those that would overfill a
-    slice are dealt out over slices of their own, and a checkpoint then pins who got which.
+    slice are dealt out over slices of their own, and a checkpoint then pins who got which. There are
+    several slices for each task of a shuffle, or for each of ``tasks`` if those are more.
     """
-    parts = split_count(rows.sparkSession)
+    parts = split_count(rows.sparkSession, tasks)
     cuts = Counter(even_cuts(rows, position, parts))
     splits = [-math.inf, *sorted(set(map(float, cuts or [0]))), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=position, outputCol="bucket").transform(rows)

@@ -40,9 +40,9 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def split_count(spark: SparkSession) -> int:
+def split_count(spark: SparkSession, min_tasks: int = 1) -> int:
     """How many ways a group that held every row would be split: a few times the tasks of a shuffle."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark), min_tasks)
     return min(_SPLITS_PER_TASK * tasks, _MAX_SPLITS)
 
 

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodsift.operators import slices
+from floodsift.operators.gaps import late_packets, packet_gaps
 from floodsift.operators.joins import Lookup
 from floodsift.operators.order_statistics import medians
 from floodsift.operators.slices import slice_by_number, with_new_ids, with_running_totals
@@ -66,6 +68,20 @@ def test_a_million_packet_flood_is_cut_into_small_pieces(spark):
     assert flow["fwd_gap_scatter"] == pytest.approx(statistics.pvariance(gaps) * len(gaps), rel=1e-12)
 
 
+@pytest.mark.parametrize("operator", [packet_gaps, late_packets])
+def test_more_packets_are_sorted_by_more_tasks(spark, monkeypatch, operator):
+    monkeypatch.setattr(slices, "SORTED_ROWS_PER_TASK", 1000, raising=False)
+    packets = spark.range(60_000).selectExpr(
+        "id AS seq",
+        "timestamp_micros(60000 - id) AS ts",
+        *("'1.1.1.1' AS src_ip", "'2.2.2.2' AS dst_ip", "1 AS src_port", "2 AS dst_port", "'TCP' AS protocol"),
+        *("60 AS length", "40 AS header_length", "0 AS tcp_window", *(f"false AS {flag}" for flag in TCP_FLAGS)),
+    )
+    sizes = [row["count"] for row in operator(packets).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 - (operator is late_packets)
+    assert max(sizes) < 5000
+
+
 def test_only_hot_flows_are_sliced(spark, typical):
     pieces = slice_summaries(flows.normalize_packets(spark, typical).where("src_ip != dst_ip"))
     per_flow = pieces.groupBy("conversation_hash").agg(F.count("*"), F.expr("sum(a_packets + b_packets)")).collect()
