@@ -81,10 +81,18 @@ class Contestants:
     def on_candidates_and_top(
         cls, trainer: Trainer, statuses: dict[str, str], get_ranking: Callable[[], FeatureRanking] | None = None
     ) -> "Contestants":
-        """Each kind on all candidates and on the top 20, which unless supplied the first forest ranks."""
-        on_candidates = cls.on_features(trainer, "candidate", candidates_among(statuses))
-        ranking = get_ranking() if get_ranking else FeatureRanking.learn(trainer, statuses)
-        return cls(on_candidates.models + cls.on_features(trainer, "top20", ranking.top).models, ranking)
+        """Each kind on all candidates and on the top 20, which unless supplied the first forest ranks.
+
+        The fits on the top 20 wait for the ranking alone, not for the other models on the candidates.
+        """
+
+        def fit_top() -> "Contestants":
+            ranking = get_ranking() if get_ranking else FeatureRanking.learn(trainer, statuses)
+            return cls(cls.on_features(trainer, "top20", ranking.top).models, ranking)
+
+        fit_candidates = partial(cls.on_features, trainer, "candidate", candidates_among(statuses))
+        on_candidates, on_top = run_together(trainer.examples.sparkSession, [fit_candidates, fit_top])
+        return cls(on_candidates.models + on_top.models, on_top.ranking)
 
     @classmethod
     def isolated(cls, train: DataFrame, columns: Sequence[str], seed: int, max_depth: int) -> "Contestants":

@@ -97,6 +97,7 @@ class Trainer:
             raise UnusableInput(f"max_depth must lie between 0 and {GREATEST_DEPTH}.")
         self.preprocessor, self.classes, self.seed, self.max_depth = preprocessor, list(classes), seed, max_depth
         self._fitted: dict[tuple, Bundle] = {}
+        self._fitting: dict[tuple, threading.Lock] = {}
         examples = rows.where(f"{target} IS NOT NULL")
         self.row_count = examples.count()
         if not self.row_count:
@@ -147,9 +148,10 @@ class Trainer:
         if not features:
             raise UnusableInput("There is no feature to learn from.")
         key = (kind, *features)
-        if key not in self._fitted:
-            with _running_fits:
-                self._fitted[key] = self._fit(kind, features)
+        with self._fitting.setdefault(key, threading.Lock()):
+            if key not in self._fitted:
+                with _running_fits:
+                    self._fitted[key] = self._fit(kind, features)
         return self._fitted[key]
 
     def _fit(self, kind: str, features: list[str]) -> Bundle:

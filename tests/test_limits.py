@@ -12,7 +12,9 @@ import pytest
 
 import floodsift
 from floodsift.errors import UnusableInput
+from floodsift.learning.comparison import Contestants
 from floodsift.learning.preprocessor import Preprocessor
+from floodsift.learning.selection import FeatureRanking
 from floodsift.learning.trainer import MAX_CONCURRENT_FITS, Trainer
 from floodsift.operators import raw_dataset
 from floodsift.plans import raw_exports
@@ -43,6 +45,28 @@ def test_only_a_few_models_are_fitted_at_once(spark, monkeypatch):
     assert len(loads) == len(features) and max(loads) == MAX_CONCURRENT_FITS
 
 
+@pytest.mark.parametrize("top", [["a"], ["a", "b"]])
+def test_top_features_wait_for_the_ranking_alone_and_nothing_is_fitted_twice(spark, monkeypatch, top):
+    rows = spark.range(20).selectExpr("int(id % 2) AS label", "double(id) AS a", "double(-id) AS b")
+    trainer, statuses = Trainer(rows, Preprocessor({"a": 0.0, "b": 0.0})), dict.fromkeys("ab", "candidate")
+    ranked, fitted = threading.Event(), []
+
+    def slow_fit(kind: str, chosen: list[str]) -> tuple:
+        assert kind != "logistic" or ranked.wait(20)
+        time.sleep(0.5)
+        fitted.append((kind, *chosen))
+        return kind, *chosen
+
+    def ranking() -> FeatureRanking:
+        ranked.set()
+        return FeatureRanking(statuses, dict.fromkeys(top, 1.0))
+
+    monkeypatch.setattr(trainer, "_fit", slow_fit)
+    models = [model for _, model in Contestants.on_candidates_and_top(trainer, statuses, ranking).models]
+    assert models == [(kind, *chosen) for chosen in ("ab", top) for kind in ("logistic", "tree", "forest")]
+    assert sorted(fitted) == sorted(set(models))
+
+
 def test_a_local_scratch_folder_goes_with_its_process(tmp_path):
     script = """from floodsift.sources.storage import _local_scratch
 with open(_local_scratch().name + "/part", "w") as part:
