@@ -20,6 +20,9 @@ _TOLERANCE = 1e-5
 # Multiples of the Newton step that one scan tries. Far from the minimum the plain step is too short.
 _STEP_LENGTHS = (0.5, 1.0, 2.0, 4.0)
 
+# So many rows stay in the processor's cache while all step lengths are tried on them.
+_BLOCK_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -45,7 +48,8 @@ def _sums_per_task(candidates: np.ndarray, means: np.ndarray, scales: np.ndarray
 
     def sum_partition(batches):
         sums = np.zeros((count, 1 + width + width * width))
-        for batch in batches:
+        blocks = (whole[at : at + _BLOCK_ROWS] for whole in batches for at in range(0, len(whole), _BLOCK_ROWS))
+        for batch in blocks:
             values = batch["features"].flatten().to_numpy().reshape(-1, width - 1)
             design = np.column_stack([(values - means) / scales, np.ones(len(values))])
             labels, copies = batch["class_index"].to_numpy(), batch["copies"].to_numpy()
@@ -53,7 +57,9 @@ def _sums_per_task(candidates: np.ndarray, means: np.ndarray, scales: np.ndarray
                 softplus = np.logaddexp(0, margins)
                 total[0] += copies @ (softplus - labels * margins)
                 total[1 : 1 + width] += (copies * (np.exp(margins - softplus) - labels)) @ design
-                total[1 + width :] += ((design.T * (copies * np.exp(margins - 2 * softplus))) @ design).ravel()
+                # NumPy works out only half of a matrix times its own transpose.
+                weighted = design * np.sqrt(copies * np.exp(margins - 2 * softplus))[:, None]
+                total[1 + width :] += (weighted.T @ weighted).ravel()
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["place", "amount"])
 
     return sum_partition

@@ -4,6 +4,7 @@ import math
 import threading
 import time
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import cached_property
 
 from pyspark.ml import Estimator
@@ -30,7 +31,7 @@ DEFAULT_MAX_DEPTH = 8
 DEFAULT_BOOSTED_DEPTH = 5
 GREATEST_DEPTH = 30
 
-# Every running fit caches its own binned copy of the training rows.
+# Every running fit of trees caches its own binned copy of the training rows. A logistic fit caches nothing.
 MAX_CONCURRENT_FITS = 4
 
 # Every pass of a fit costs a task per partition. Spark ML also seeds its samples by partition, so their
@@ -150,7 +151,7 @@ class Trainer:
         key = (kind, *features)
         with self._fitting.setdefault(key, threading.Lock()):
             if key not in self._fitted:
-                with _running_fits:
+                with nullcontext() if kind == "logistic" else _running_fits:
                     self._fitted[key] = self._fit(kind, features)
         return self._fitted[key]
 

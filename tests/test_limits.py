@@ -45,6 +45,16 @@ def test_only_a_few_models_are_fitted_at_once(spark, monkeypatch):
     assert len(loads) == len(features) and max(loads) == MAX_CONCURRENT_FITS
 
 
+def test_a_logistic_fit_takes_no_place_from_the_trees(spark, monkeypatch):
+    features = [f"feature_{number}" for number in range(MAX_CONCURRENT_FITS)]
+    rows = spark.range(20).selectExpr("int(id % 2) AS label", *(f"double(id) AS {name}" for name in features))
+    trainer = Trainer(rows, Preprocessor(dict.fromkeys(features, 0.0)))
+    fits = [partial(trainer.fit, "logistic"), *(partial(trainer.fit, "tree", [name]) for name in features)]
+    all_running = threading.Barrier(len(fits), timeout=20)
+    monkeypatch.setattr(trainer, "_fit", lambda kind, chosen: all_running.wait())
+    assert sorted(run_together(spark, fits)) == list(range(len(fits)))
+
+
 @pytest.mark.parametrize("top", [["a"], ["a", "b"]])
 def test_top_features_wait_for_the_ranking_alone_and_nothing_is_fitted_twice(spark, monkeypatch, top):
     rows = spark.range(20).selectExpr("int(id % 2) AS label", "double(id) AS a", "double(-id) AS b")
