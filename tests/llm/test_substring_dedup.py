@@ -3,7 +3,9 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from floodsift.llm import jobs, substring_dedup
+from floodsift.llm import documents, jobs, substring_dedup
+from floodsift.llm.alignment import extension
+from floodsift.llm.chaining import Match, aligned_passages
 from floodsift.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import by_id, edit_table, edited, prose, table, with_odd_rows, words, words_in
 
@@ -95,5 +97,60 @@ def test_the_job_flags_every_document_with_an_exact_repeat(spark, typical):
     assert {row.doc_id for row in found if row.identity == 1} <= expected <= {row.doc_id for row in found}
 
 
+def test_passes_give_the_same_rows_and_none_shuffles_much_more_than_the_texts(spark, monkeypatch):
+    rng = random.Random(20)
+    lines, passage = [" ".join(words(rng, 15)) for _ in range(200)], words(rng, 60)
+    parts = [passage[:45], passage[15:], passage, replaced(passage, [30]), replaced(passage, [30])]
+    pages = [" ".join(f"{line} {prose(rng, 25)}" for line in rng.sample(lines, 20)) for _ in range(200)]
+    texts = dict(enumerate([*lines, *map(" ".join, parts), *pages]))
+    at_once = sorted(repeated_passages(table(spark, texts)).collect())
+    assert {(row.doc_id, row.source_doc_id) for row in at_once} == {(203, 202), (204, 203)}
+    context, materialize, shuffled = spark.sparkContext._jsc.sc(), documents.materialize, []
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measured(rows):
+        before, stored = written(), materialize(rows)
+        shuffled.append(written() - before)
+        return stored
+
+    monkeypatch.setattr(documents, "materialize", measured)
+    monkeypatch.setattr(substring_dedup, "MIN_PASS_BYTES", 1, raising=False)
+    assert sorted(repeated_passages(table(spark, texts)).collect()) == at_once
+    assert 1 < max(shuffled) / sum(map(len, texts.values())) < 2
+
+
+def periodic_pair(periods: int) -> tuple[list[int], list[int]]:
+    """Made-up texts that differ in a quarter of their words: too many for a passage, too few to end an extension."""
+    return [-word if word % 12 in (5, 7, 11) else word for word in range(24)] * periods, [*range(24)] * periods
+
+
+def test_a_periodic_text_is_not_walked_to_its_end_from_every_match():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return super().__getitem__(place)
+
+    def reads(periods: int) -> int:
+        text, source = map(Counted, periodic_pair(periods))
+        assert not list(aligned_passages(text, source, [Match(at, at, 5) for at in range(0, len(text), 12)], 50, 0.9))
+        return text.reads
+
+    assert reads(80) < 6 * reads(20)
+
+
+def test_shared_outcomes_do_not_change_an_extension():
+    rng, (text, source), outcomes = random.Random(21), periodic_pair(12), {}
+    text, source = ([word for word in side if rng.random() > 0.02] for side in (text, source))
+    for _ in range(1500):
+        asked = text, source, (rng.randrange(len(text)), rng.randrange(len(source))), rng.choice([1, -1]), 8
+        assert extension(*asked, outcomes) == extension(*asked)
+    assert outcomes
+
+
 def test_no_rows(spark):
     assert not repeated_passages(table(spark, [])).collect()

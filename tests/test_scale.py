@@ -77,7 +77,8 @@ def test_more_packets_are_sorted_by_more_tasks(spark, monkeypatch, operator):
         *("'1.1.1.1' AS src_ip", "'2.2.2.2' AS dst_ip", "1 AS src_port", "2 AS dst_port", "'TCP' AS protocol"),
         *("60 AS length", "40 AS header_length", "0 AS tcp_window", *(f"false AS {flag}" for flag in TCP_FLAGS)),
     )
-    sizes = [row["count"] for row in operator(packets).groupBy(F.spark_partition_id()).count().collect()]
+    tasks = operator(materialize(packets)).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 60_000 - (operator is late_packets)
     assert max(sizes) < 5000
 
