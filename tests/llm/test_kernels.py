@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodsift.llm import alignment, chaining
-from floodsift.llm.arrays import KeyIndex, gram_hashes, mix, winnow
+from floodsift.llm.arrays import KeyIndex, bounds_of, from_blobs, gram_hashes, mix, sort_hashes, to_blobs, winnow
 from floodsift.llm.lattice import Lattice, Vocabulary
 from floodsift.llm.packing import first_fit
 from floodsift.llm.shingles import intersections
@@ -71,6 +71,21 @@ def test_index_gives_every_hit(keys, probes):
     ]
 
 
+@REPEATABLY
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1), max_size=70))
+def test_hashes_are_sorted_stably_even_if_only_their_lowest_bits_differ(values):
+    order, ordered = sort_hashes(np.array(values, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
+@REPEATABLY
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=9), max_size=5))
+def test_blobs_give_back_their_lists(lists):
+    blobs = to_blobs(bounds_of(list(map(len, lists))), np.array([item for part in lists for item in part], np.int64))
+    bounds, values = from_blobs(pa.chunked_array([blobs], pa.binary()), np.int64)
+    assert [values[start:end].tolist() for start, end in pairwise(bounds)] == lists
+
+
 @REPEATABLY
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=120), st.sampled_from([1, 3, 8, 200]))
 def test_two_stage_sort(values, depth):

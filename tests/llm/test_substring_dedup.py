@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from floodsift.llm import documents, jobs, substring_dedup
+from floodsift.llm import chaining, documents, jobs, substring_dedup
 from floodsift.llm.alignment import extension
 from floodsift.llm.chaining import Match, aligned_passages
+from floodsift.llm.passages import PassageRules, Source
 from floodsift.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import by_id, edit_table, edited, prose, table, with_odd_rows, words, words_in
 
@@ -122,6 +124,67 @@ def test_passes_give_the_same_rows_and_none_shuffles_much_more_than_the_texts(sp
     assert 1 < max(shuffled) / sum(map(len, texts.values())) < 2
 
 
+def test_phrases_that_no_one_document_holds_together_get_no_excerpts(spark, monkeypatch):
+    rng = random.Random(22)
+    phrases, passage = [prose(rng, 5) for _ in range(3 * 13)], prose(rng, 60)
+    # No two of these made-up pages have more than one phrase in common.
+    chosen = [(first, 13 + second, 26 + (first + second) % 13) for first in range(13) for second in range(13)]
+    pages = [f" x{number} ".join(phrases[place] for place in places) for number, places in enumerate(chosen)]
+    pages = [f"{page} y{number} {prose(rng, 50)}" for number, page in enumerate(pages)]
+    texts = dict(enumerate([passage, passage, *phrases, *pages]))
+    with_excerpts, cut = substring_dedup._with_excerpts, []
+
+    def recorded(stretches):
+        cut.extend(with_excerpts(stretches).select("doc_id", "source_id").collect())
+        return with_excerpts(stretches)
+
+    monkeypatch.setattr(substring_dedup, "_with_excerpts", recorded)
+    assert repeated_passages(table(spark, texts)).select("doc_id", "source_doc_id").collect() == [(1, 0)]
+    assert cut == [(1, 0)]
+
+
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(20, 0.9)])
+def test_screening_changes_no_row(spark, monkeypatch, rules):
+    rng = random.Random(23)
+    stock = [words(rng, 90) for _ in range(12)]
+
+    def piece() -> str:
+        start = rng.randrange(30)
+        taken = rng.choice(stock)[start : start + rng.choice([5, 8, 12, 20, 40, 60])]
+        return edited(rng, " ".join(taken), rng.randrange(len(taken) // 5))
+
+    texts = {doc_id: f" {prose(rng, 3)} ".join(piece() for _ in range(3)) for doc_id in range(-100, 100)}
+    screened = sorted(repeated_passages(table(spark, texts), rules).collect())
+
+    def unscreened(stretches, *_):
+        sites = substring_dedup._with_excerpts(stretches.select("doc_id", "stretch_start", "stretch", "sites"))
+        return sites.drop("first_seed", "end_seed")
+
+    monkeypatch.setattr(substring_dedup, "_screened", unscreened)
+    assert len(screened) > 30
+    assert sorted(repeated_passages(table(spark, texts), rules).collect()) == screened
+
+
+def test_short_runs_of_one_word_are_not_extended_from_every_diagonal(monkeypatch):
+    extended = []
+    monkeypatch.setattr(chaining, "extension", lambda *asked, outcomes: extended.append(asked) or extension(*asked))
+    text, source = (np.repeat(np.array(terms, np.uint64), times) for terms, times in [([1, 2, 3], 300), ([4, 2], 49)])
+    assert not list(Source(source, PassageRules()).passages(text))
+    assert not extended
+
+
+def test_matches_that_fall_short_give_no_passage():
+    rng, verdicts = random.Random(24), []
+    for _ in range(3000):
+        text, source = ([word for _ in range(4) for word in [rng.randrange(6)] * rng.randint(1, 16)] for _ in range(2))
+        pairs = [(here, there) for here in range(len(text) - 2) for there in range(len(source) - 2)]
+        matches = [Match(*at, 3) for at in pairs if text[at[0] : at[0] + 3] == source[at[1] : at[1] + 3]]
+        if matches := rng.sample(matches, min(len(matches), 3)):
+            verdicts.append(chaining.all_fall_short(np.array(text), np.array(source), np.array(matches).T, 12))
+            assert not (verdicts[-1] and list(aligned_passages(text, source, matches, 12, 0.5)))
+    assert 100 < sum(verdicts) < len(verdicts) - 100
+
+
 def periodic_pair(periods: int) -> tuple[list[int], list[int]]:
     """Made-up texts that differ in a quarter of their words: too many for a passage, too few to end an extension."""
     return [-word if word % 12 in (5, 7, 11) else word for word in range(24)] * periods, [*range(24)] * periods
