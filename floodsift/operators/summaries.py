@@ -121,11 +121,8 @@ def burst_summaries(sessioned: DataFrame) -> DataFrame:
     packet of the same session ends no piece, so a flood has about one per slice.
     """
     by_arrival = over([*HASHED_CONVERSATION, "slice"], "seq")
-    bursts = (
-        slice_by_number(sessioned, "seq")
-        .selectExpr("*", f"session != lag(session) {by_arrival} AS jumps")
-        .selectExpr("*", f"count_if(jumps) {by_arrival} AS burst")
-    )
+    marked = sessioned.selectExpr("*", f"session != lag(session) {by_arrival} AS jumps")
+    bursts = marked.selectExpr("*", f"count_if(jumps) {by_arrival} AS burst")
     return summarize_pieces(bursts, ["slice", "burst"])
 
 
@@ -200,9 +197,10 @@ def flow_statistics(packets: DataFrame) -> DataFrame:
 
 
 def with_sessions(packets: DataFrame, timeout_us: int, earlier: DataFrame | None = None) -> DataFrame:
-    """Normalized packets under their conversation key, each with the number of its ``session``.
+    """Normalized packets under their conversation key, each with its ``session`` and ``slice`` of the arrival order.
 
     ``earlier`` holds the summaries of sessions, or parts of them, that these packets may continue.
+    The slices are cut ahead of the join, which the search for the cuts would otherwise run as well.
     """
     stretched = by_conversation(packets).selectExpr("*", f"{stretch_of('ts_us', timeout_us)} AS stretch")
     keys = [*HASHED_CONVERSATION, "stretch"]
@@ -211,9 +209,10 @@ def with_sessions(packets: DataFrame, timeout_us: int, earlier: DataFrame | None
         spans = spans.unionByName(earlier.select(*HASHED_CONVERSATION, "start_us", "end_us"), allowMissingColumns=True)
     numbered = with_session_numbers(spans, HASHED_CONVERSATION, timeout_us)
     after_a_pause = Lookup(numbered.where("session > 0 AND stretch IS NOT NULL").select(*keys, "session"))
-    return after_a_pause.join(stretched, keys, spread_by="seq", how="left").fillna({"session": 0})
+    sliced = slice_by_number(stretched, "seq")
+    return after_a_pause.join(sliced, keys, spread_by="seq", how="left").fillna({"session": 0})
 
 
 def session_summaries(sessioned: DataFrame) -> DataFrame:
     """One merged summary per conversation and ``session`` of :func:`with_sessions`."""
-    return merge_summaries(summarize_pieces(slice_by_number(sessioned, "seq"), ["slice"], ["session"]), ["session"])
+    return merge_summaries(summarize_pieces(sessioned, ["slice"], ["session"]), ["session"])

@@ -1,5 +1,6 @@
 """Parquet tables that grow by whole batches, so that a job can stop anywhere and run again."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -58,22 +59,35 @@ class UniqueTable(BatchTable):
     number. New rows are checked only against the batches whose range they touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, dated_by: str | None = None
+    ):
+        """With ``dated_by``, a timestamp in the key, a writer also skips its own batches that are wholly older."""
         super().__init__(spark, path, schema)
-        self.key = list(key)
+        self.key, self.dated_by = list(key), dated_by
+        self._latest_us: dict[str, int] = {}
 
-    def _touched_batches(self, low: int, high: int) -> list[str]:
-        ranges = {name: [int(end) for end in name.split("_")[-2:]] for name in self.batches()}
+    def _touched_batches(self, low: int, high: int, earliest_us: int) -> list[str]:
+        recent = (name for name in self.batches() if self._latest_us.get(name, math.inf) >= earliest_us)
+        ranges = {name: [int(end) for end in name.split("_")[-2:]] for name in recent}
         return [name for name, (first, last) in ranges.items() if first <= high and low <= last]
 
     def add(self, rows: DataFrame, name: str = "", complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store those of the distinct rows whose key is new; ``complete`` may add columns to them first."""
-        number = self.key[0]
-        low, high = rows.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), -1)").first()
-        if touched := self._touched_batches(low, high):
+        number, time_us = self.key[0], f"unix_micros({self.dated_by})" if self.dated_by else "0"
+        low, high, earliest_us, latest_us = rows.selectExpr(
+            f"coalesce(min({number}), 0)",
+            f"coalesce(max({number}), -1)",
+            f"coalesce(min({time_us}), 0)",
+            f"coalesce(max({time_us}), 0)",
+        ).first()
+        if touched := self._touched_batches(low, high, earliest_us):
             stored = self.read(*touched).where(f"{number} >= {low} AND {number} <= {high}")
             rows = rows.join(stored.select(*self.key), self.key, "left_anti").select(*rows.columns)
-        self.append(f"{name or uuid.uuid4().hex}_{low}_{high}", complete(rows) if complete else rows)
+        batch = f"{name or uuid.uuid4().hex}_{low}_{high}"
+        if not self.has(batch):
+            self.append(batch, complete(rows) if complete else rows)
+            self._latest_us[batch] = latest_us
 
 
 class KeyedTable:

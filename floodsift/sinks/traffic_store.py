@@ -35,7 +35,7 @@ class TrafficStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.records = UniqueTable(spark, f"{folder}/records", ORIGIN, _RECORD_SCHEMA)
+        self.records = UniqueTable(spark, f"{folder}/records", ORIGIN, _RECORD_SCHEMA, dated_by="created_at")
         self.alerts = BatchTable(spark, f"{folder}/alerts", TABLE_SCHEMAS["alerts"])
         self.quarantine = UniqueTable(spark, f"{folder}/quarantine", ["request_id"], _QUARANTINE_SCHEMA)
         self.updates = UniqueTable(spark, f"{folder}/alert_updates", ["update_id"], TABLE_SCHEMAS["alert_updates"])

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -158,6 +159,23 @@ def test_unique_table_recognizes_a_much_later_redelivery(spark, tmp_path):
     assert sorted(row["id"] for row in rows_of(table.read())) == [*range(-5, 9), 20]
 
 
+def test_unique_table_skips_older_batches_and_still_finds_every_repeat(spark, tmp_path, monkeypatch):
+    def offer(table: UniqueTable, *keys: tuple) -> None:
+        table.add(local_table(spark, keys, "id BIGINT, at BIGINT").selectExpr("id", "timestamp_micros(at) AS at"))
+
+    table, restarted = (UniqueTable(spark, str(tmp_path), ["id", "at"], dated_by="at") for _ in range(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "read", None)
+        offer(table, (1, 10), (9, 20))
+        offer(table)
+        offer(table, (1, 21), (9, 30), (5, None))
+    offer(table, (9, 20), (2, 40))
+    offer(table, (5, None))
+    offer(restarted, (9, 30), (3, 50))
+    expected = [(1, 10), (9, 20), (1, 21), (9, 30), (5, None), (2, 40), (5, None), (3, 50)]
+    assert Counter(restarted.read().selectExpr("id", "unix_micros(at)").collect()) == Counter(expected)
+
+
 def test_keyed_table_is_rewritten_only_once_the_changes_are_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_SETS", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], retired="id = 99"), {}
@@ -202,3 +220,11 @@ def test_late_packets_of_an_open_flood_make_no_pieces(spark):
     )
     sessioned = with_sessions(packets.where("seq >= 1000"), 120_000_000, slice_summaries(packets.where("seq < 1000")))
     assert burst_summaries(sessioned).count() <= split_count(spark)
+
+
+def test_the_search_for_cuts_does_not_run_the_session_join(spark, awkward, as_if_large, capsys, monkeypatch):
+    searched, even_cuts = [], slices.even_cuts
+    monkeypatch.setattr(slices, "even_cuts", lambda rows, *rest: searched.append(rows) or even_cuts(rows, *rest))
+    pieces = burst_summaries(with_sessions(flows.normalize_packets(spark, awkward), 120_000_000))
+    assert ["Join" in physical_plan(rows, capsys) for rows in searched] == [False]
+    assert pieces.selectExpr("sum(a_packets + b_packets)").first()[0] == len(packets_of(awkward))

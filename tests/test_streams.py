@@ -4,13 +4,14 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from floodsift.operators.flows import FLOW_COLUMNS
 from floodsift.plans import alerts_sql, dashboard_sql, flows, flows_sql, rates_sql, streams
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, RECORD_COLUMNS
 from floodsift.sinks.alert_book import AlertBook
 from floodsift.sinks.audit_log import AuditLog
-from floodsift.sinks.batch_table import BatchTable, KeyedTable
+from floodsift.sinks.batch_table import BatchTable, KeyedTable, UniqueTable
 from floodsift.sinks.flow_table import FlowTable
 from floodsift.sinks.traffic_store import TrafficStore
 from floodsift.streaming.arrivals import ArrivalLog
@@ -103,6 +104,23 @@ def test_late_packet_unites_sessions_that_arrived_interleaved(spark, awkward, tm
     assert_sessions_stored(spark, result, data_dir, tmp_path)
 
 
+def test_closing_a_long_session_searches_no_earlier_records(spark, awkward, tmp_path, monkeypatch, capsys):
+    lasting = [packet(2 * step, 100 * step, ("1.1.1.1", 1), ("2.2.2.2", 2)) for step in range(30)]
+    brief = [packet(2 * step + 1, 100 * step, (None, step), ("2.2.2.2", None), protocol=None) for step in range(30)]
+    settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
+    data_dir = write_tables(tmp_path / "data", packets=lasting + brief + brief[::7], **settings)
+
+    def append(table: UniqueTable, name: str, rows: DataFrame) -> None:
+        rows.explain()
+        BatchTable.append(table, name, rows)
+
+    monkeypatch.setattr(UniqueTable, "append", append)
+    result = streams.stream_detect_and_alert(spark, data_dir, str(tmp_path), batches=2)
+    assert_sessions_stored(spark, result, data_dir, tmp_path)
+    plans = capsys.readouterr().out
+    assert (plans.count("Physical Plan"), plans.count("LeftAnti")) == (2, 0)
+
+
 def test_a_small_batch_rewrites_no_idle_session(spark, awkward, tmp_path):
     idle = [packet(seq, 0, ("1.1.1.1", seq), ("2.2.2.2", 2)) for seq in range(500)]
     busy = [packet(seq, 5, ("1.1.1.1", 7), ("2.2.2.2", 2)) for seq in (5_000, 9_000)]
