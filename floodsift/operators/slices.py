@@ -20,6 +20,7 @@ from floodsift.sources.storage import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+RANGE_SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 SORTED_ROWS_PER_TASK = 400_000
 
@@ -81,18 +82,39 @@ def equal_ranges(rows: DataFrame, column: str, parts: int) -> list[str]:
     return [f"{column} >= {start} AND {column} < {start + width}" for start in starts]
 
 
-def _totals_before_slice(sliced: DataFrame, keys: Sequence[str], amounts: dict[str, str]) -> DataFrame:
-    totals = sliced.groupBy(*keys, "slice").agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
+def _totals_before_slice(
+    sliced: DataFrame, keys: Sequence[str], amounts: dict[str, str], position: str | None = None
+) -> DataFrame:
+    """Each amount's sum over the earlier slices. Slices that share one crowded ``position`` also count each other."""
+    pieces, sums = sliced.groupBy(*keys, "slice"), {name: f"sum({sql})" for name, sql in amounts.items()}
+    if position:
+        totals = pieces.agg(*named(**sums, last_position=f"max({position})"))
+        so_far = over(keys, "last_position", RANGE_SO_FAR)
+        others = (f"sum({n}) {so_far} - coalesce({n}, 0) AS {n}_before" for n in amounts)
+        return totals.selectExpr(*keys, "slice", *others)
+    totals = pieces.agg(*named(**sums))
     earlier = over(keys, "slice", EARLIER_ROWS)
     return totals.selectExpr(*keys, "slice", *(f"coalesce(sum({n}) {earlier}, 0) AS {n}_before" for n in amounts))
 
 
-def with_running_totals(sliced: DataFrame, keys: Sequence[str], order: str, **amounts: str) -> DataFrame:
-    """Add, for each named amount, its sum over the group's rows up to and including this one."""
-    so_far = over([*keys, "slice"], order, ROWS_SO_FAR)
-    return sliced.join(_totals_before_slice(sliced, keys, amounts), [*keys, "slice"]).selectExpr(
-        *sliced.columns, *(f"{name}_before + sum({sql}) {so_far} AS {name}" for name, sql in amounts.items())
-    )
+def with_running_totals(
+    sliced: DataFrame, keys: Sequence[str], order: str, *, with_ties: bool = False, **amounts: str
+) -> DataFrame:
+    """Add, for each named amount, its sum over the group's rows up to and including this one.
+
+    ``with_ties`` also counts all rows at the same position. The order must then be the column that the rows
+    were sliced by, and neither it nor the keys may be null.
+    """
+    piece = [*keys, "slice"]
+    so_far = over(piece, order, RANGE_SO_FAR if with_ties else ROWS_SO_FAR)
+    within = sliced.selectExpr("*", *(f"sum({sql}) {so_far} AS {name}_within" for name, sql in amounts.items()))
+    before = _totals_before_slice(sliced, keys, amounts, order if with_ties else None)
+    if with_ties:
+        carried = Lookup(before.where(" OR ".join(f"{name}_before != 0" for name in amounts)))
+        joined = carried.join(within, piece, spread_by=order, how="left")
+    else:
+        joined = within.join(before, piece)
+    return joined.selectExpr(*sliced.columns, *(f"coalesce({n}_before, 0) + {n}_within AS {n}" for n in amounts))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, slice_of: str, limit: int) -> DataFrame:

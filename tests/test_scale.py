@@ -15,16 +15,16 @@ from floodsift.operators.order_statistics import medians
 from floodsift.operators.slices import slice_by_number, with_new_ids, with_running_totals
 from floodsift.operators.summaries import burst_summaries, flow_statistics, slice_summaries, with_sessions
 from floodsift.operators.threats import load_changes, risk_tiers
-from floodsift.plans import alerts, dashboard, flows, flows_sql, monitoring, rates, requests, threats
+from floodsift.plans import alerts, dashboard, flows, flows_sql, monitoring, rates, requests, threats, threats_sql
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, TCP_FLAGS
 from floodsift.session import session_settings, split_count
 from floodsift.sinks import batch_table
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.storage import materialize
-from floodsift.sources.tables import local_table
+from floodsift.sources.tables import local_table, read_table
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.plain_flows import analyzed, only, packets_of
-from tests.support.tables import packet, read_rows, write_tables
+from tests.support.tables import at, packet, read_rows, write_tables
 
 
 def physical_plan(rows: DataFrame, capsys) -> str:
@@ -211,6 +211,38 @@ def test_risk_tiers_spread_one_attack_at_microsecond_times(spark, as_if_large):
     assert risk_tiers(records).where("target_packets = if(id % 3 = 0, least(id / 3 + 1, 20000), 1)").count() == 90_000
 
 
+def test_risk_tiers_shuffle_the_records_once_and_join_no_loads_back(spark, typical, capsys):
+    plan = physical_plan(threats.risk_tiers(spark, typical), capsys)
+    assert (plan.count(") Exchange"), plan.count(") Sort"), plan.count(") Window")) == (1, 1, 1)
+    assert not any("created_at" in line for line in plan.splitlines() if "keys" in line)
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["small", "as if large"])
+def test_risk_tiers_with_a_crowded_instant_nulls_and_repeats(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(5)
+    # These records are made up for the test: a third share one second, and any field may be missing or odd.
+    records = [
+        {
+            "id": number if number % 50 else None,
+            "created_at": at(100) if number % 3 == 0 else at(rng.randrange(300)) if number % 40 else None,
+            "destination_ip": rng.choice(["hot"] * 6 + ["", None, str(number % 9)]),
+            "packet_count": rng.choice([None, 0, -7, 1, 400]) if number % 400 else 2_000_000_000,
+            "prediction": rng.choice(["DDoS", "ddos", " DDoS", "Normal", None]),
+            "confidence": rng.choice([0.9, 0.89, float("nan"), None]),
+        }
+        for number in range(1500)
+    ]
+    records += records[::11]
+    placed = [row for row in records if row["destination_ip"] is not None and row["created_at"]]
+    data_dir = write_tables(tmp_path / "all", traffic_records=records)
+    expected = run_sql(write_tables(tmp_path / "placed", traffic_records=placed), threats_sql.RISK_TIERS)
+    assert_rows(threats.risk_tiers(spark, data_dir), expected)
+    pieces = load_changes(read_table(spark, data_dir, "traffic_records"), 60_000_000).groupBy("slice").count()
+    assert max(row["count"] for row in pieces.collect()) < len(records) / 6
+
+
 def test_late_packets_of_an_open_flood_make_no_pieces(spark):
     packets = spark.range(50_000).selectExpr(
         "id AS seq",
