@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floodsift.functions.sql import literal, named, one_of
 from floodsift.operators.joins import Lookup
 from floodsift.operators.sketches import even_cuts, frequent_values
-from floodsift.session import core_count, run_together, split_count
+from floodsift.session import core_count, split_count
 from floodsift.sources.storage import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -60,12 +60,15 @@ def slice_by_number(rows: DataFrame, position: str, tasks: int = 1) -> DataFrame
 
 
 def slice_hot_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """Like :func:`slice_by_number`, but a key that a sketch shows to fit one slice stays whole, in slice 0."""
+    """Like :func:`slice_by_number`, but a key that a sketch shows to fit one slice stays whole, in slice 0.
+
+    The two sketches run in turn. Side by side, both would read the source of a cache that is not filled yet.
+    """
     parts = split_count(rows.sparkSession)
-    find_hot = frequent_values(rows, key, share=1 / parts, error=0.5 / parts).collect
-    hot, sliced = run_together(rows.sparkSession, [find_hot, lambda: slice_by_number(rows, position)])
-    is_hot = one_of(key, [row.value for row in hot]) if hot else "false"
-    return sliced.withColumn("slice", F.expr(f"if({is_hot}, slice, 0)"))
+    hot = [row.value for row in frequent_values(rows, key, share=1 / parts, error=0.5 / parts).collect()]
+    if not hot:
+        return rows.withColumn("slice", F.lit(0))
+    return slice_by_number(rows, position).withColumn("slice", F.expr(f"if({one_of(key, hot)}, slice, 0)"))
 
 
 def slice_by_order(rows: DataFrame, *order: str) -> DataFrame:

@@ -15,13 +15,25 @@ from floodsift.operators.order_statistics import medians
 from floodsift.operators.slices import slice_by_number, with_new_ids, with_running_totals
 from floodsift.operators.summaries import burst_summaries, flow_statistics, slice_summaries, with_sessions
 from floodsift.operators.threats import load_changes, risk_tiers
-from floodsift.plans import alerts, dashboard, flows, flows_sql, monitoring, rates, requests, threats, threats_sql
+from floodsift.plans import (
+    alerts,
+    dashboard,
+    flows,
+    flows_sql,
+    monitoring,
+    rates,
+    requests,
+    streams,
+    threats,
+    threats_sql,
+)
 from floodsift.schemas import FLOW_KEY, MODEL_FEATURES, TCP_FLAGS
 from floodsift.session import session_settings, split_count
 from floodsift.sinks import batch_table
 from floodsift.sinks.batch_table import KeyedTable, UniqueTable
 from floodsift.sources.storage import materialize
 from floodsift.sources.tables import local_table, read_table
+from floodsift.streaming.runtime import reading_once
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.plain_flows import analyzed, only, packets_of
 from tests.support.tables import at, packet, read_rows, write_tables
@@ -91,6 +103,28 @@ def test_only_hot_flows_are_sliced(spark, typical):
     assert min(packets for _, count, packets in per_flow if count > 1) >= least_hot
 
 
+def test_a_batch_is_cached_before_its_second_sketch_starts(spark, monkeypatch):
+    read, read_before_cuts, even_cuts = spark.sparkContext.accumulator(0), [], slices.even_cuts
+    monkeypatch.setattr(slices, "even_cuts", lambda *given: read_before_cuts.append(read.value) or even_cuts(*given))
+    counted_key = F.udf(lambda seq: read.add(1) or seq % 2, "BIGINT")
+    batch = spark.range(1000).select(F.col("id").alias("seq"), counted_key("id").alias("key"))
+    reading_once(lambda cached, _: slices.slice_hot_keys(cached, "key", "seq").collect())(batch, 0)
+    assert (read_before_cuts, read.value) == ([1000], 1000)
+
+
+def test_batches_without_a_hot_flow_are_not_searched_for_cuts(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "even_cuts", None)
+    ports = 8 * split_count(spark)
+    # The gap in seq leaves the second of the three batches empty.
+    numbers = [*range(2 * ports), *range(8 * ports, 10 * ports)]
+    packets = [packet(seq, seq * 37 % 200, (None, seq % ports), ("10.0.0.20", None), protocol=None) for seq in numbers]
+    settings = {name: read_rows(awkward, name) for name in ("model_nodes", "monitored_subnets")}
+    data_dir = write_tables(tmp_path, packets=packets + packets[::7], **settings)
+    columns = (*FLOW_KEY, "packet_count", *MODEL_FEATURES)
+    expected = [only(flow, *columns) for flow in analyzed(data_dir, packets_of(data_dir))]
+    assert_rows(streams.stream_flow_features(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("first_seq", [0, 2**62])
 def test_a_packet_that_is_a_third_of_the_table(spark, awkward, tmp_path, first_seq):
     loop, peer = ("10.0.0.20", 80), ("2.2.2.2", 2)
